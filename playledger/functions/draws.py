@@ -1,0 +1,53 @@
+"""Random draws that are a pure function of a row's key.
+
+``rand()`` follows the partitioning, so a retried task or a larger cluster would give other rows.
+Here each draw hashes the row's key together with a label that says what is being drawn.
+"""
+
+import math
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_FRACTION_BITS = 52
+
+
+@dataclass(frozen=True)
+class Draws:
+    """Independent random values per row: one for each distinct ``key`` and label."""
+
+    key: Column
+
+    def split(self, index: Column) -> "Draws":
+        """A separate family of draws for each value of ``index``, such as a position in an array."""
+        return Draws(F.xxhash64(self.key, index))
+
+    def uniform(self, label: str) -> Column:
+        """Uniform on the open interval from 0 to 1."""
+        bits = F.shiftrightunsigned(F.xxhash64(self.key, F.lit(label)), 64 - _FRACTION_BITS)
+        return (bits + 0.5) / 2.0**_FRACTION_BITS
+
+    def integer(self, label: str, low: Column | int, high: Column | int) -> Column:
+        """Uniform on the whole numbers from ``low`` up to but excluding ``high``."""
+        return F.floor(self.uniform(label) * (high - low)) + low
+
+    def choice(self, label: str, options: Column) -> Column:
+        """One element of an array."""
+        return F.get(options, self.integer(label, 0, F.size(options)).cast("int"))
+
+    def log_normal(self, label: str, median: Column | float, sigma: float) -> Column:
+        """Log-normal, by the Box-Muller transform."""
+        radius = F.sqrt(-2 * F.log(self.uniform(f"{label} radius")))
+        return F.exp(sigma * radius * F.cos(math.tau * self.uniform(f"{label} angle"))) * median
+
+    def poisson(self, label: str, mean: float, at_most: int) -> Column:
+        """A Poisson count whose tail is folded into ``at_most``, by inverting the distribution."""
+        masses = (math.exp(-mean) * mean**count / math.factorial(count) for count in range(at_most))
+        draw = self.uniform(label)
+        return sum(((draw > level).cast("int") for level in accumulate(masses)), F.lit(0))
+
+    def beta(self, label: str, alpha: float, beta: int) -> Column:
+        """Beta with a whole second shape, as a product of ``beta`` Beta(alpha + i, 1) draws."""
+        return math.prod(F.pow(self.uniform(f"{label} {i}"), 1 / (alpha + i)) for i in range(beta))

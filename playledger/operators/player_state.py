@@ -1,0 +1,75 @@
+"""The player dimension in a form into which later deliveries can be merged.
+
+It holds a little more than is published. The active dates, at most one per day of the reporting
+range, tell whether a late row adds an active day. And a user known only from undated purchases has
+a hidden row, so that their label is there once they appear.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playledger.functions.money import money
+from playledger.operators import marts
+from playledger.vocabulary import DAY, NON_PAYER, USER
+
+INSERTED = "inserted"
+UPDATED = "updated"
+UNCHANGED = "unchanged"
+
+
+def _add(stored: Column, new: Column) -> Column:
+    return F.zeroifnull(stored) + F.zeroifnull(new)
+
+
+def _add_money(stored: Column, new: Column) -> Column:
+    return money(_add(stored, new))
+
+
+def _unite(stored: Column, new: Column) -> Column:
+    return F.coalesce(F.sort_array(F.array_union(stored, new)), stored, new)
+
+
+_MERGE_RULES = {
+    "country": F.least,
+    "first_seen_date": F.least,
+    "last_seen_date": F.greatest,
+    "total_ad_revenue_usd": _add_money,
+    "total_iap_revenue_usd": _add_money,
+    "total_iap_purchases": _add,
+    "first_purchase_date": F.least,
+    "active_dates": _unite,
+    "payer_segment": F.least,
+}
+
+
+def summarize(signals: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The state that some deliveries give on their own, with every player marked as inserted."""
+    active_dates = F.sort_array(F.collect_set(F.when(marts.is_active(), F.col(DAY)))).alias("active_dates")
+    lifetimes = signals.groupBy(USER).agg(*marts.lifetime_totals(), active_dates)
+    return lifetimes.join(marts.payer_labels(purchases), USER, "full").withColumn("action", F.lit(INSERTED))
+
+
+def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Upsert ``new`` into ``stored``, noting as ``action`` what that did to each player's published row."""
+
+    def side(state: DataFrame, name: str) -> DataFrame:
+        return state.select(USER, F.struct(*_MERGE_RULES).alias(name))
+
+    def published(prefix: str) -> Column:
+        values = (F.col(prefix + name) for name in _MERGE_RULES if name not in ("country", "payer_segment"))
+        return F.struct(*values, F.coalesce(f"{prefix}payer_segment", F.lit(NON_PAYER)))
+
+    merged = {name: rule(F.col(f"stored.{name}"), F.col(f"new.{name}")) for name, rule in _MERGE_RULES.items()}
+    action = (
+        F.when(F.col("stored.first_seen_date").isNull(), INSERTED)
+        .when(published("stored.").eqNullSafe(published("")), UNCHANGED)
+        .otherwise(UPDATED)
+    )
+    both = side(stored, "stored").join(side(new, "new"), USER, "full")
+    return both.withColumns(merged).select(USER, *_MERGE_RULES, action.alias("action"))
+
+
+def as_dimension(state: DataFrame) -> DataFrame:
+    """The published dimension, with the ``action`` of the latest merge."""
+    players = state.where(F.col("first_seen_date").isNotNull())
+    return marts.as_dimension(players.withColumn("days_active", F.size("active_dates").cast("long")), "action")

@@ -1,0 +1,206 @@
+"""Seeded ad and purchase feeds for a game that has real players but no monetization data yet.
+
+Each session or payer expands into a bounded number of rows by itself, so the work follows the input
+partitions. The same seed gives the same rows on any cluster. Every row has ``is_synthetic`` set.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playledger.functions.dates import utc_date
+from playledger.functions.draws import Draws
+from playledger.functions.hashing import session_id
+from playledger.functions.money import cents
+from playledger.operators.ads import BOOKING_DELAY_US, IMPRESSION_DELAY_US, IMPRESSIONS_PER_ECPM, with_tier
+from playledger.operators.payers import segment_by_percentile
+from playledger.operators.sampling import DEFAULT_SEED, sample_share
+from playledger.operators.store import with_ladder_product
+from playledger.vocabulary import AD_IMPRESSION, AD_REQUEST, AD_REVENUE, DAY, PURCHASE, TIME_US, USER, WHALE
+
+
+@dataclass(frozen=True)
+class AdSlot:
+    """With probability ``reach``, a session makes one request plus a Poisson number more, up to a cap."""
+
+    placement: str
+    reach: float
+    extra_requests: float
+    max_requests: int
+
+
+@dataclass(frozen=True)
+class AdCalibration:
+    """Ad load, mediation networks and price spread usual for a casual puzzle game."""
+
+    slots: Sequence[AdSlot] = (
+        AdSlot("interstitial", reach=0.85, extra_requests=1.5, max_requests=12),
+        AdSlot("rewarded", reach=0.22, extra_requests=0.4, max_requests=4),
+        AdSlot("banner", reach=0.30, extra_requests=2.0, max_requests=12),
+    )
+    networks: Sequence[str] = ("applovin", "ironsource", "unity", "google_admob", "meta_audience")
+    price_sigma: float = 0.3
+
+
+@dataclass(frozen=True)
+class SpendCalibration:
+    """Spending usual for a casual puzzle game, in which a tenth of the payers bring most of the money."""
+
+    paying_share: float = 0.03
+    median_budget_usd: float = 5.0
+    budget_sigma: float = 2.0
+    max_purchases: int = 80
+    # How often a payer picks from their favoured half of the prices they can afford.
+    favoured_share: float = 0.7
+    # Shapes of the Beta distribution that places purchases early in a player's life.
+    timing_shape: tuple[float, int] = (1.5, 5)
+
+
+def _spread_in_time(items: str, start_us: str, end_us: str, fraction) -> Column:
+    """A generator of ``(number, entry)``: each array item in turn gets the next of as many random times."""
+    length = F.greatest(F.col(end_us) - F.col(start_us), F.lit(1))
+    times = F.sort_array(F.transform(items, lambda _, index: F.col(start_us) + F.floor(fraction(index) * length)))
+    entries = F.zip_with(items, times, lambda item, time: F.struct(item.alias("item"), time.alias("time")))
+    return F.posexplode(entries).alias("number", "entry")
+
+
+def ad_requests(
+    sessions: DataFrame, seed: int = DEFAULT_SEED, calibration: AdCalibration = AdCalibration()
+) -> DataFrame:
+    """The ad requests of each session, at uniform times within it."""
+    draws = Draws(F.col("draw_key"))
+
+    def requests_for(slot: AdSlot) -> Column:
+        count = 1 + draws.poisson(f"{slot.placement} requests", slot.extra_requests, slot.max_requests - 1)
+        reached = draws.uniform(f"{slot.placement} reach") < slot.reach
+        return F.array_repeat(F.lit(slot.placement), F.when(reached, count).otherwise(0))
+
+    requests = _spread_in_time("placements", "start_us", "end_us", lambda index: draws.split(index).uniform("time"))
+    return (
+        sessions.withColumn("draw_key", F.xxhash64(F.lit(seed), "ga_session_id", "country", "start_us", "end_us"))
+        .withColumn("placements", F.concat(*map(requests_for, calibration.slots)))
+        .select(USER, "ga_session_id", "country", "draw_key", requests)
+        .select(
+            F.col("entry.time").alias("request_us"),
+            USER,
+            "ga_session_id",
+            F.col("entry.item").alias("placement"),
+            "country",
+            draws.split(F.col("number")).key.alias("draw_key"),
+        )
+    )
+
+
+def ad_events(
+    requests: DataFrame,
+    country_tiers: DataFrame,
+    rate_card: DataFrame,
+    calibration: AdCalibration = AdCalibration(),
+) -> DataFrame:
+    """The ad feed: every request, and for those that fill, an impression and a revenue booking.
+
+    Fill and median price come from the rate card. All three rows carry the request's date.
+    """
+    draws = Draws(F.col("draw_key"))
+    fills = draws.uniform("fill") < F.col("fill_rate")
+    impression_us = F.col("request_us") + draws.integer("impression delay", *IMPRESSION_DELAY_US)
+    booking_us = impression_us + draws.integer("booking delay", *BOOKING_DELAY_US)
+    unfilled = F.create_map(F.lit(AD_REQUEST), "request_us")
+    followers = F.create_map(F.lit(AD_IMPRESSION), impression_us, F.lit(AD_REVENUE), booking_us)
+    outcomes = (
+        with_tier(requests, country_tiers)
+        .join(rate_card, ["placement", "tier"], "left")
+        .withColumns(
+            {
+                DAY: utc_date("request_us").cast("string"),
+                "network": draws.choice("network", F.lit(list(calibration.networks))),
+                "price": draws.log_normal("price", F.col("ecpm_usd"), calibration.price_sigma),
+                "times": F.when(fills, F.map_concat(unfilled, followers)).otherwise(unfilled),
+            }
+        )
+    )
+    name = F.col("event_name")
+    return outcomes.select("*", F.explode("times").alias("event_name", TIME_US)).select(
+        TIME_US,
+        DAY,
+        USER,
+        "ga_session_id",
+        "event_name",
+        "placement",
+        F.concat_ws("_", "placement", "tier").alias("ad_unit"),
+        "country",
+        F.when(name != AD_REQUEST, F.col("network")).alias("ad_network"),
+        F.when(name != AD_REQUEST, F.col("price")).alias("ecpm_usd"),
+        F.when(name == AD_REVENUE, F.col("price") / IMPRESSIONS_PER_ECPM).alias("revenue_usd"),
+        F.lit(True).alias("is_synthetic"),
+    )
+
+
+def payer_budgets(
+    spans: DataFrame, seed: int = DEFAULT_SEED, calibration: SpendCalibration = SpendCalibration()
+) -> DataFrame:
+    """An exact share of the players as payers, each with a log-normal lifetime ``budget_usd``."""
+    budget = Draws(F.col("draw_key")).log_normal("budget", calibration.median_budget_usd, calibration.budget_sigma)
+    return (
+        sample_share(spans, USER, calibration.paying_share, seed)
+        .withColumn("draw_key", F.xxhash64(F.lit(seed), USER))
+        .withColumn("budget_usd", budget)
+    )
+
+
+def _basket(draws: Draws, calibration: SpendCalibration) -> Column:
+    """The prices in cents that one payer pays, given the ascending ``prices`` of the ladder."""
+
+    def buy(wallet: Column, turn: Column) -> Column:
+        turn_draws = draws.split(turn)
+        in_reach = F.size(F.filter("prices", lambda price: price <= wallet["left"]))
+        favoured = F.greatest(F.floor(in_reach / 2), F.lit(1))
+        strays = (turn_draws.uniform("half") >= calibration.favoured_share) & (in_reach > 1)
+        low, high = F.when(strays, favoured).otherwise(0), F.when(strays, in_reach).otherwise(favoured)
+        # Whales count their preference from the dearest price in reach, all others from the cheapest.
+        preference = turn_draws.integer("pick", low, high)
+        rung = F.when(F.col("segment") == WHALE, in_reach - 1 - preference).otherwise(preference)
+        paid = F.array_append(wallet["paid"], F.get("prices", rung.cast("int")))
+        left = wallet["left"] - F.element_at(paid, -1)
+        bought = F.struct(left.alias("left"), paid.alias("paid"))
+        return F.when(wallet["left"] >= F.get("prices", 0), bought).otherwise(wallet)
+
+    # A budget may be overdrawn by a cent, so that a price just above it is still in reach.
+    opening = F.struct((F.col("budget_usd") * 100 + 1).alias("left"), F.array().cast("array<bigint>").alias("paid"))
+    paid = F.aggregate(F.sequence(F.lit(1), F.lit(calibration.max_purchases)), opening, buy)["paid"]
+    # Every payer buys something: one of the two cheapest products, if the budget covers none.
+    token = F.array(draws.choice("token purchase", F.slice("prices", 1, 2)))
+    return F.when(opening["left"] >= F.get("prices", 0), paid).otherwise(token)
+
+
+def purchase_events(
+    budgets: DataFrame, ladder: DataFrame, calibration: SpendCalibration = SpendCalibration()
+) -> DataFrame:
+    """The purchase feed: payers are segmented by budget and spend it on products of the ladder."""
+    draws = Draws(F.col("draw_key"))
+    prices = ladder.agg(F.sort_array(F.collect_set(cents("price_usd")))).scalar()
+    purchases = _spread_in_time(
+        "basket", "first_us", "last_us", lambda index: draws.split(index).beta("time", *calibration.timing_shape)
+    )
+    priced = (
+        segment_by_percentile(budgets, "budget_usd")
+        .withColumn("prices", prices)
+        .withColumn("basket", _basket(draws, calibration))
+        .select(USER, "country", "segment", purchases)
+        .withColumns({"price_cents": F.col("entry.item"), TIME_US: F.col("entry.time")})
+    )
+    return with_ladder_product(priced, ladder).select(
+        TIME_US,
+        utc_date(TIME_US).cast("string").alias(DAY),
+        USER,
+        session_id(USER, utc_date(TIME_US)).alias("ga_session_id"),
+        F.lit(PURCHASE).alias("event_name"),
+        F.col("ladder_product_id").alias("product_id"),
+        F.col("ladder_category").alias("product_category"),
+        (F.col("price_cents") / 100).alias("price_usd"),
+        "country",
+        F.col("segment").alias("payer_segment"),
+        F.lit(True).alias("is_synthetic"),
+    )

@@ -1,0 +1,20 @@
+"""Replaying how the warehouse learned its data.
+
+A job that keeps a table current takes a ``replay_from`` date. If its table does not exist yet, it
+first runs on the rows loaded before that date and then on all of them, so that its report shows
+what the later deliveries changed. With ``replay_from=None``, or once the table exists, it runs once.
+"""
+
+from datetime import date
+
+from playledger.sources.feeds import Feeds
+from playledger.sources.tables import StoredTable
+
+# The days from which the feeds' two large backlogs of late rows are replayed by default.
+FIRST_BACKLOG = date(2018, 9, 15)
+SECOND_BACKLOG = date(2018, 9, 28)
+
+
+def runs(feeds: Feeds, table: StoredTable, replay_from: date | None) -> list[Feeds]:
+    """What each successive run of a job gets to see."""
+    return [feeds.loaded_before(replay_from), feeds] if replay_from and not table.exists else [feeds]

@@ -1,0 +1,57 @@
+"""Deriving stand-in ad and purchase feeds from real gameplay."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playledger.functions.dates import strict_date
+from playledger.operators import sampling, sessions, synthetic
+from playledger.operators.sampling import DEFAULT_SEED
+from playledger.plans.warehouse import open_warehouse
+from playledger.sources.deliveries import write_delivery
+from playledger.sources.feeds import Feeds
+from playledger.sources.schemas import AD_EVENTS, AD_RATE_CARD, COUNTRY_TIERS, IAP_EVENTS, LOAD_DATE, PRICE_LADDER
+from playledger.sources.scratch import materialize
+from playledger.vocabulary import DAY
+
+
+def _delivered(events: DataFrame, out_dir: str | None, feed: str) -> DataFrame:
+    """Write the events as a raw feed if there is a folder for it, each loaded on its own date."""
+    if out_dir is None:
+        return events
+    feeds = Feeds(events.sparkSession, out_dir)
+    written = write_delivery(events.withColumn(LOAD_DATE, strict_date(DAY)), feeds.path(feed), feed)
+    return feeds.read(feed).drop(LOAD_DATE) if written else events
+
+
+def synthetic_ad_events(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_sessions: int | None = None,
+) -> DataFrame:
+    """A seeded ad feed for every play session, priced by the rate card.
+
+    ``max_sessions`` draws a sample of the sessions first, for a quick trial.
+    """
+    warehouse = open_warehouse(spark, data_dir)
+    played = sessions.day_sessions(warehouse.gameplay)
+    if max_sessions is not None:
+        played = sampling.sample_count(played, F.concat_ws("|", *played.columns), max_sessions, seed)
+    tiers, rate_card = warehouse.feeds.read(COUNTRY_TIERS), warehouse.feeds.read(AD_RATE_CARD)
+    return _delivered(synthetic.ad_events(synthetic.ad_requests(played, seed), tiers, rate_card), out_dir, AD_EVENTS)
+
+
+def synthetic_iap_events(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    paying_share: float = synthetic.SpendCalibration.paying_share,
+) -> DataFrame:
+    """A seeded purchase feed in which a share of the players spend a heavy-tailed budget in the store."""
+    warehouse = open_warehouse(spark, data_dir)
+    calibration = synthetic.SpendCalibration(paying_share=paying_share)
+    budgets = materialize(synthetic.payer_budgets(sessions.activity_spans(warehouse.gameplay), seed, calibration))
+    purchases = synthetic.purchase_events(budgets, warehouse.feeds.read(PRICE_LADDER), calibration)
+    return _delivered(purchases, out_dir, IAP_EVENTS)
