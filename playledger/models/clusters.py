@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.money import total
 from playledger.operators.sampling import DEFAULT_SEED
-from playledger.sources.scratch import cached
+from playledger.sources.scratch import materialize
 from playledger.vocabulary import USER
 
 TRAITS = ("days_active", "gameplay_event_count", "ad_impression_count", "iap_revenue_usd")
@@ -30,7 +30,7 @@ def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Col
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def with_cluster(traits: DataFrame, clusters: int = 5, restarts: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_cluster(traits: DataFrame, clusters: int = 5, restarts: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a ``cluster`` by k-means on the standardised logarithms of the traits.
 
     Most players look exactly like many others, so training runs on distinct points with weights.
@@ -42,9 +42,12 @@ def with_cluster(traits: DataFrame, clusters: int = 5, restarts: int = 3, seed:
         return traits.withColumn("cluster", F.lit(0))
     point = [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)]
 
-    distinct = traits.groupBy(*TRAITS).count().sortWithinPartitions(*TRAITS)
-    with cached(distinct.select(array_to_vector(F.array(*point)).alias("features"), "count")) as points:
-        trainer = KMeans(k=clusters, weightCol="count", maxIter=100, tol=1e-2)
-        fits = [trainer.setSeed(seed + attempt).fit(points) for attempt in range(restarts)]
+    distinct = traits.groupBy(F.array(*point).alias("point")).count().sortWithinPartitions("point")
+    points = materialize(distinct.select(array_to_vector("point").alias("features"), "count"))
+    # Among very few points the default seeding can come up short of centres, which MLlib does not survive.
+    point_count = points.count()
+    seeding = "k-means||" if point_count >= 10 * clusters else "random"
+    trainer = KMeans(k=min(clusters, point_count), initMode=seeding, weightCol="count", maxIter=100, tol=1e-3)
+    fits = [trainer.setSeed(seed + attempt).fit(points) for attempt in range(restarts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return traits.withColumn("cluster", _nearest(point, sorted(centre.tolist() for centre in best.clusterCenters())))

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Row
@@ -60,8 +59,12 @@ def _profile(examples: DataFrame, features: Sequence[str]) -> tuple[Row, list[st
     return profile, [name for name in features if profile[name] and profile[LABEL]]
 
 
-def _vectors(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=features, outputCol="features").transform(examples).select("features", LABEL)
+def _fit(examples: DataFrame, features: Sequence[str], link: str, **settings) -> LinearModel:
+    """Fit by reweighted least squares, which needs only a handful of passes for a few features."""
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+    with cached(vectors.select("features", LABEL)) as training:
+        fitted = GeneralizedLinearRegression(maxIter=12, tol=1e-2, **settings).fit(training)
+    return LinearModel(link, fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
 def fit_chance(examples: DataFrame, features: Sequence[str], prior_strength: float = 10.0) -> LinearModel:
@@ -72,9 +75,8 @@ def fit_chance(examples: DataFrame, features: Sequence[str], prior_strength: flo
     profile, varying = _profile(examples, features)
     if not varying:
         return LinearModel("identity", profile.mean)
-    trainer = LogisticRegression(regParam=prior_strength / profile.size, maxIter=50, tol=1e-5)
-    fitted = trainer.fit(_vectors(examples, varying))
-    return LinearModel("logit", fitted.intercept, dict(zip(varying, fitted.coefficients.toArray().tolist())))
+    information = profile.size * profile.mean * (1 - profile.mean)
+    return _fit(examples, varying, "logit", family="binomial", regParam=prior_strength / information)
 
 
 def fit_amount(examples: DataFrame, features: Sequence[str], ridge: float = 0.05) -> LinearModel:
@@ -85,10 +87,6 @@ def fit_amount(examples: DataFrame, features: Sequence[str], ridge: float = 0.05
     profile, varying = _profile(examples, features)
     if not varying or profile.mean <= 0:
         return LinearModel("identity", max(profile.mean, 0.0))
-    trainer = GeneralizedLinearRegression(
-        family="tweedie", variancePower=1.5, linkPower=0.0, regParam=ridge, maxIter=12, tol=1e-2
-    )
-    with cached(_vectors(examples.withColumn(LABEL, F.greatest(LABEL, F.lit(0.0))), varying)) as vectors:
-        fitted = trainer.fit(vectors)
-    model = LinearModel("log", fitted.intercept, dict(zip(varying, fitted.coefficients.toArray().tolist())))
+    gains = examples.withColumn(LABEL, F.greatest(LABEL, F.lit(0.0)))
+    model = _fit(gains, varying, "log", family="tweedie", variancePower=1.5, linkPower=0.0, regParam=ridge)
     return replace(model, scale=profile.mean / examples.agg(F.avg(model.predict())).first()[0])

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.money import ratio, total
 from playledger.models.kernels import chance_second_rate_is_higher, resampled_sums
 from playledger.operators.experiments import ARMS
 from playledger.operators.sampling import DEFAULT_SEED
@@ -21,7 +22,7 @@ def with_chance_to_win(looks: DataFrame) -> DataFrame:
 
 
 def _arm_difference(amount: Column, users: list[int]) -> Column:
-    control, treatment = (F.sum(F.when(F.col("arm") == arm, amount)) / size for arm, size in enumerate(users))
+    control, treatment = (ratio(total(amount, F.col("arm") == arm), F.lit(size)) for arm, size in enumerate(users))
     return treatment - control
 
 

@@ -37,27 +37,28 @@ def _steps_reached(events: DataFrame, keys: Sequence[str], length: int, slice_us
     far a user gets in it, for every number of steps they might enter it with. Applying those arrays
     in order gives the exact result, and a key has at most one of them per slice.
     """
-    in_slice = Window.partitionBy(*keys, "slice")
+    in_slice = Window.partitionBy("slice", *keys)
     events = events.withColumn("slice", floor_div(TIME_US, slice_us))
 
-    def reached_at(done: int, step: int) -> str:
-        return f"from_{done}_to_{step}"
+    def reached_at(done: int, step: int) -> Column:
+        """Aggregate over a slice: when a user who entered it with ``done`` steps reaches ``step``."""
+        counts = F.col("step") == step
+        if step > done + 1:
+            counts &= F.col(TIME_US) > F.col(f"from_{done}_to_{step - 1}")
+        return F.min(F.when(counts, F.col(TIME_US)))
 
-    for depth in range(1, length + 1):
-        times = {}
-        for done in range(length - depth + 1):
-            step = done + depth
-            counts = F.col("step") == step
-            if depth > 1:
-                counts &= F.col(TIME_US) > F.col(reached_at(done, step - 1))
-            times[reached_at(done, step)] = F.min(F.when(counts, F.col(TIME_US))).over(in_slice)
-        events = events.withColumns(times)
+    # Each time builds on the one before, so all but the last two steps are attached to the rows.
+    for depth in range(1, length - 1):
+        pairs = [(step - depth, step) for step in range(depth, length - 1)]
+        events = events.withColumns({f"from_{a}_to_{b}": reached_at(a, b).over(in_slice) for a, b in pairs})
 
     def leaves_with(done: int) -> Column:
-        gains = (F.col(reached_at(done, step)).isNotNull().cast("int") for step in range(done + 1, length + 1))
-        return F.max(sum(gains, F.lit(done)))
+        latest = F.max(F.when(F.col("step") == length, F.col(TIME_US)))
+        finishes = latest.isNotNull() if done == length - 1 else latest > reached_at(done, length - 1)
+        gains = (reached_at(done, step).isNotNull().cast("int") for step in range(done + 1, length))
+        return F.when(finishes, length).otherwise(sum(gains, F.lit(done)))
 
-    moves = events.groupBy(*keys, "slice").agg(F.array(*map(leaves_with, range(length + 1))).alias("moves"))
+    moves = events.groupBy("slice", *keys).agg(F.array(*map(leaves_with, range(length)), F.lit(length)).alias("moves"))
     history = F.sort_array(F.collect_list(F.struct("slice", "moves")))
     reached = F.aggregate(history, F.lit(0), lambda done, entry: F.get(entry["moves"], done))
     return moves.groupBy(*keys).agg(reached.alias("reached"))

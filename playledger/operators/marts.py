@@ -7,6 +7,7 @@ before the shuffle, which reduces even the busiest user to one row per day and t
 """
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from playledger.vocabulary import AD_IMPRESSION, AD_REQUEST, AD_REVENUE, DAY, NO
 
 _SIGNAL_KEYS = (DAY, USER, "country")
 _DERIVED = ("total_revenue_usd", "is_active_today", "is_paying_today")
+_HAS_COUNTRY = "has_country"
 
 Measures = Mapping[str, Column]
 
@@ -60,6 +62,10 @@ def purchase_signals(purchases: DataFrame, measures: Measures | None = None) ->
     )
 
 
+def _stacked(*feeds: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+
+
 def signals(
     gameplay: DataFrame,
     ads: DataFrame,
@@ -68,10 +74,8 @@ def signals(
     purchase_measures: Measures | None = None,
 ) -> DataFrame:
     """The three staged feeds stacked. An analysis can add measures of its own to the same pass."""
-    return (
-        gameplay_signals(gameplay, gameplay_measures)
-        .unionByName(ad_signals(ads), allowMissingColumns=True)
-        .unionByName(purchase_signals(purchases, purchase_measures), allowMissingColumns=True)
+    return _stacked(
+        gameplay_signals(gameplay, gameplay_measures), ad_signals(ads), purchase_signals(purchases, purchase_measures)
     )
 
 
@@ -91,7 +95,12 @@ def compact(signals: DataFrame) -> DataFrame:
     Picking one country is an aggregate over text, for which Spark has to sort its input. With the
     country as a key instead, the raw rows go through a hash aggregate and only its result is sorted.
     """
-    return signals.groupBy(*_SIGNAL_KEYS).agg(*_sums(signals))
+    return signals.groupBy(*(key for key in _SIGNAL_KEYS if key in signals.columns)).agg(*_sums(signals))
+
+
+def compact_signals(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The three feeds compacted one by one, so that gameplay rows pay nothing for decimal sums."""
+    return _stacked(*map(compact, (gameplay_signals(gameplay), ad_signals(ads), purchase_signals(purchases))))
 
 
 def daily_totals(signals: DataFrame) -> DataFrame:
@@ -116,24 +125,28 @@ def user_days(signals: DataFrame) -> DataFrame:
     return daily_totals(signals).withColumns(dict(zip(_DERIVED, (revenue, is_active(), is_paying()))))
 
 
-def as_fact(user_days: DataFrame) -> DataFrame:
-    """User-days in their published form, in which no column is null."""
-    return user_days.fillna(UNKNOWN, "country")
+def as_fact(rows: DataFrame) -> DataFrame:
+    """User-days or stored fact rows in their published form, in which no column is null."""
+    return rows.drop(_HAS_COUNTRY) if _HAS_COUNTRY in rows.columns else rows.fillna(UNKNOWN, "country")
+
 
+def stored_fact(compacted: DataFrame) -> DataFrame:
+    """The fact from compacted signals, in storage order. One shuffle serves grouping and layout.
 
-def from_fact(fact: DataFrame) -> DataFrame:
-    """Published fact rows as user-days again, so that a known country wins over the placeholder."""
-    return fact.withColumn("country", F.nullif("country", F.lit(UNKNOWN)))
+    An extra flag tells the placeholder for a missing country from a device that reports that word.
+    """
+    days = user_days(compacted.repartitionByRange(DAY, USER))
+    return days.withColumn(_HAS_COUNTRY, F.col("country").isNotNull()).fillna(UNKNOWN, "country")
 
 
-def fact_signals(fact: DataFrame) -> DataFrame:
-    """Published fact rows as signals, ready to be added to newer ones."""
-    return from_fact(fact).drop(*_DERIVED)
+def stored_user_days(stored: DataFrame) -> DataFrame:
+    """Stored fact rows as user-days again."""
+    return stored.withColumn("country", F.when(F.col(_HAS_COUNTRY), F.col("country"))).drop(_HAS_COUNTRY)
 
 
-def clustered_fact(compacted: DataFrame) -> DataFrame:
-    """The fact from compacted signals, in storage order. One shuffle serves grouping and layout."""
-    return as_fact(user_days(compacted.repartitionByRange(DAY, USER)))
+def stored_signals(stored: DataFrame) -> DataFrame:
+    """Stored fact rows as signals, ready to be added to newer ones."""
+    return stored_user_days(stored).drop(*_DERIVED)
 
 
 def payer_labels(purchases: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def _first_draws(rows: DataFrame, key: ColumnOrName, seed: int, size: Column) ->
     Hashes are uniform, so their leading digits cut the order into even slices. Counting the slices
     tells which of them hold the sample, and only those are shuffled and sorted.
     """
-    hashed = rows.withColumn("_hash", salted_md5(seed, key))
+    # A hash that cannot be null adds no filter to the join, so both of its sides share the input's shuffle.
+    hashed = rows.withColumn("_hash", F.coalesce(salted_md5(seed, key), F.lit("")))
     hashed = hashed.withColumn("_slice", F.substring("_hash", 1, _PREFIX_DIGITS))
     slices = (
         hashed.groupBy("_slice")

@@ -15,6 +15,9 @@ KEY_GAMEPLAY_EVENTS = ("session_start", "first_open", "level_start", "level_comp
 EVENT_PROPERTIES = ("placement", "revenue_usd", "product_id")
 USER_PROPERTIES = ("country", "payer_segment")
 
+# What an insert id is made of. Time comes first, as it is far quicker to sort by than text.
+INSERT_ID_PARTS = (TIME_US, USER)
+
 
 def filter_events(
     events: DataFrame, first_day: date | None = None, last_day: date | None = None, names: Sequence[str] = ()
@@ -59,6 +62,12 @@ def first_events(timeline: DataFrame, max_events: int) -> DataFrame:
     return kept.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *order)
 
 
+def one_per_insert_id(timeline: DataFrame) -> DataFrame:
+    """One event per user and microsecond. The smallest is kept, so that a retry picks the same one."""
+    details = F.struct(*(name for name in timeline.columns if name not in INSERT_ID_PARTS))
+    return timeline.groupBy(*INSERT_ID_PARTS).agg(F.min(details).alias("kept")).select(USER, TIME_US, "kept.*")
+
+
 def export_events(
     timeline: DataFrame, *leading_columns: str, platform: str = "iOS", language: str = "en"
 ) -> DataFrame:

@@ -36,14 +36,14 @@ def model_tests(table_name: str, rows: DataFrame) -> checks.Suite:
 def store_fact(feeds: Feeds, table: StoredTable) -> None:
     """Replace the stored fact, noting which deliveries it holds so that a refresh can go on from there."""
     deliveries = feeds.deliveries(EVENT_FEEDS)
-    fact = marts.clustered_fact(marts.compact(Warehouse(feeds).signals))
+    fact = marts.stored_fact(Warehouse(feeds).compact_signals)
     table.replace(fact, {DELIVERIES_NOTE: deliveries}, arranged=True)
 
 
 def store_player_marts(feeds: Feeds, tables: MartTables) -> None:
     """Rebuild the players and then the cohorts from the stored fact, without reading gameplay or ads."""
     stored = StoredWarehouse(feeds, tables)
-    tables.players.replace(marts.players(stored.signals.repartition(USER), stored.purchases))
+    tables.players.replace(marts.players(stored.signals.repartition(USER), stored.purchases), arranged=True)
     # Sorting one partition is enough for a table that has only 31 rows per calendar day.
     cohorts = retention.retention_cohorts(stored.player_days, stored.horizon)
     tables.cohorts.replace(cohorts.repartition(1), arranged=True)
@@ -80,8 +80,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
-def _read_tested(table_name: str, table: StoredTable) -> DataFrame:
-    rows = table.read()
+def _tested(table_name: str, rows: DataFrame) -> DataFrame:
     for name in checks.failed_checks(model_tests(table_name, rows).report()):
         log.warning("model test failed: %s", name)
     return with_double_amounts(rows)
@@ -91,18 +90,18 @@ def fct_revenue_daily(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Build, store and test the daily fact: activity and revenue per player and day."""
     table = MartTables.at(spark, output_dir(spark, out_dir)).fact
     store_fact(Feeds(spark, data_dir), table)
-    return _read_tested(FACT, table)
+    return _tested(FACT, marts.as_fact(table.read()))
 
 
 def dim_players(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build, store and test the player dimension: one row of lifetime totals per player."""
     table = MartTables.at(spark, output_dir(spark, out_dir)).players
-    table.replace(Warehouse(Feeds(spark, data_dir)).for_countries().players)
-    return _read_tested(PLAYERS, table)
+    table.replace(Warehouse(Feeds(spark, data_dir)).for_countries().players, arranged=True)
+    return _tested(PLAYERS, table.read())
 
 
 def fct_retention_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build, store and test exact-day retention per first-seen cohort, for days 0 to 30."""
     table = MartTables.at(spark, output_dir(spark, out_dir)).cohorts
     table.replace(Warehouse(Feeds(spark, data_dir)).cohorts.repartition(1), arranged=True)
-    return _read_tested(COHORTS, table)
+    return _tested(COHORTS, table.read())

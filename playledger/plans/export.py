@@ -74,7 +74,7 @@ def export_event_sample(
     if strict and not counts:
         raise NothingToExport(f"no events for a sample of {sample_size} players")
     if counts and not dry_run:
-        sample_outbox(spark, output_dir(spark, out_dir)).replace(exports.json_batches(events, batch_size, shards=1))
+        sample_outbox(spark, output_dir(spark, out_dir)).replace(exports.json_batches(events, batch_size))
     return events
 
 
@@ -96,4 +96,4 @@ def export_incremental(
     exporter = exports.Exporter(spark, f"{output_dir(spark, out_dir)}/event_export", render)
     for known in runs(Feeds(spark, data_dir), exporter.sent, replay_from):
         export_new_events(known, exporter)
-    return exports.unpack_batches(exporter.outbox.read()).select("insert_id", "run", "user_id", "time", "event_type")
+    return exports.batch_receipts(exporter.outbox.read()).select("insert_id", "run", "user_id", "time", "event_type")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import days_between
 from playledger.functions.money import with_double_amounts
 from playledger.operators import attribution, marts, player_state, refunds
+from playledger.plans.build import store_fact
 from playledger.plans.replay import FIRST_BACKLOG, SECOND_BACKLOG, runs
 from playledger.plans.warehouse import MartTables, Warehouse
 from playledger.sources.feeds import Arrivals, Feeds
@@ -23,14 +24,17 @@ from playledger.vocabulary import DAY, USER
 
 
 def _rebuild_days(feeds: Feeds, fact: StoredTable, days: Sequence[date], notes: dict | None = None) -> None:
-    signals = Warehouse(feeds.reported_on(days)).signals
-    fact.replace_partitions(marts.clustered_fact(marts.compact(signals)), notes, arranged=True, cleared=days)
+    signals = Warehouse(feeds.reported_on(days)).compact_signals
+    fact.replace_partitions(marts.stored_fact(signals), notes, arranged=True, cleared=days)
 
 
 def refresh_fact(feeds: Feeds, fact: StoredTable) -> list[date]:
     """Rebuild the dates that newly delivered rows count towards, however old, and return them."""
+    if not fact.exists:
+        store_fact(feeds, fact)
+        return sorted(map(date.fromisoformat, fact.partitions))
     arrivals = Arrivals.since(fact.notes, feeds, EVENT_FEEDS)
-    if arrivals.is_empty and fact.exists:
+    if arrivals.is_empty:
         return []
     touched = distinct_periods(Warehouse(arrivals.feeds).signals, DAY)
     _rebuild_days(feeds, fact, touched, arrivals.notes)
@@ -62,7 +66,7 @@ def refresh_revenue_daily(
         rewritten = backfill_fact(feeds, fact, first_day or last_day, last_day or first_day)
     else:
         rewritten = [refresh_fact(known, fact) for known in runs(feeds, fact, replay_from)][-1]
-    return with_double_amounts(fact.read()).withColumn("rewritten", F.col(DAY).isin(rewritten))
+    return with_double_amounts(marts.as_fact(fact.read())).withColumn("rewritten", F.col(DAY).isin(rewritten))
 
 
 def merge_players(feeds: Feeds, table: StoredTable) -> None:

@@ -10,18 +10,11 @@ from playledger.functions.money import total, with_double_amounts
 from playledger.plans.replay import FIRST_BACKLOG
 from playledger.sources.deliveries import append_new_deliveries, read_delivery, replace_with_delivery
 from playledger.sources.feeds import Feeds
-from playledger.sources.schemas import AD_EVENTS, IAP_EVENTS, LOAD_DATE, SCHEMAS
+from playledger.sources.schemas import AD_EVENTS, IAP_EVENTS, LOAD_DATE
 from playledger.sources.scratch import output_dir
-from playledger.sources.tables import StoredTable
 from playledger.vocabulary import AD_REVENUE, DAY, TIME_US, USER
 
 
-def raw_table(spark: SparkSession, raw_dir: str, feed: str) -> StoredTable:
-    """A stored raw feed. Ads grow by one folder per delivery; purchases are always replaced whole."""
-    partition_by = LOAD_DATE if feed == AD_EVENTS else None
-    return StoredTable(spark, f"{raw_dir}/{feed}", partition_by, schema=SCHEMAS[feed])
-
-
 def _contents(rows: DataFrame, by: str, faulty: Column, revenue: Column) -> DataFrame:
     summary = rows.groupBy(by).agg(
         F.count("*").alias("row_count"),
@@ -36,7 +29,7 @@ def load_ad_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, replay_from: date | None = FIRST_BACKLOG
 ) -> DataFrame:
     """Append the ad deliveries that are not loaded yet, and report the stored table per delivery."""
-    table = raw_table(spark, output_dir(spark, out_dir), AD_EVENTS)
+    table = Feeds(spark, output_dir(spark, out_dir)).loaded_table(AD_EVENTS)
     delivered = read_delivery(spark, Feeds(spark, data_dir).path(AD_EVENTS), AD_EVENTS)
     if replay_from and not table.exists:
         append_new_deliveries(table, delivered.where(F.col(LOAD_DATE) < replay_from))
@@ -49,7 +42,7 @@ def load_iap_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, replay_from: date | None = FIRST_BACKLOG
 ) -> DataFrame:
     """Replace the stored purchases with a full delivery, and report them per supplied date text."""
-    table = raw_table(spark, output_dir(spark, out_dir), IAP_EVENTS)
+    table = Feeds(spark, output_dir(spark, out_dir)).loaded_table(IAP_EVENTS)
     delivered = read_delivery(spark, Feeds(spark, data_dir).path(IAP_EVENTS), IAP_EVENTS)
     if replay_from and not table.exists:
         replace_with_delivery(table, delivered.where(F.col(LOAD_DATE) < replay_from))

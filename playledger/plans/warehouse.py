@@ -70,6 +70,11 @@ class Warehouse:
         """Additive measures by user and date, possibly in many rows for each."""
         return marts.signals(self.gameplay, self.ads, self.purchases)
 
+    @cached_property
+    def compact_signals(self) -> DataFrame:
+        """The raw feeds' signals in a few rows per user and date."""
+        return marts.compact_signals(self.gameplay, self.ads, self.purchases)
+
     @cached_property
     def user_days(self) -> DataFrame:
         """The daily fact, with an unknown country still null."""
@@ -121,7 +126,7 @@ class Warehouse:
 class _CountryWarehouse(Warehouse):
     @cached_property
     def signals(self) -> DataFrame:
-        return marts.compact(super().signals).repartition(USER)
+        return self.compact_signals.repartition(USER)
 
 
 class _SharedWarehouse(_CountryWarehouse):
@@ -146,16 +151,20 @@ class StoredWarehouse(Warehouse):
         self.tables = tables
 
     @cached_property
-    def fact(self) -> DataFrame:
+    def _stored_fact(self) -> DataFrame:
         return self.tables.fact.read()
 
+    @cached_property
+    def fact(self) -> DataFrame:
+        return marts.as_fact(self._stored_fact)
+
     @cached_property
     def signals(self) -> DataFrame:
-        return marts.fact_signals(self.fact)
+        return marts.stored_signals(self._stored_fact)
 
     @cached_property
     def user_days(self) -> DataFrame:
-        return marts.from_fact(self.fact)
+        return marts.stored_user_days(self._stored_fact)
 
     @cached_property
     def players(self) -> DataFrame:

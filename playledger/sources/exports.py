@@ -1,24 +1,20 @@
 """Writing events as JSON for a product-analytics service, each of them once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import WEEK_US, floor_div
-from playledger.operators.timeline import export_events, nest_properties
+from playledger.operators.timeline import INSERT_ID_PARTS, export_events, nest_properties, one_per_insert_id
 from playledger.sources.tables import StoredTable, distinct_periods
 from playledger.vocabulary import TIME_US
 
 DEFAULT_BATCH_SIZE = 1000
 
-EVENT_SCHEMA = """struct<
-    user_id: string, event_type: string, time: bigint,
-    event_properties: struct<placement: string, revenue_usd: double, product_id: string>,
-    user_properties: struct<country: string, payer_segment: string>,
-    platform: string, language: string, insert_id: string
->"""
+_RECEIPT = "struct<insert_id: string, user_id: string, time: bigint, event_type: string>"
 
 
 def json_events(events: DataFrame) -> DataFrame:
@@ -26,37 +22,30 @@ def json_events(events: DataFrame) -> DataFrame:
     return nest_properties(events).select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("value"))
 
 
-def json_batches(events: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, shards: int | None = None) -> DataFrame:
+def json_batches(events: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Export events packed into JSON objects with an ``events`` list of at most ``batch_size``.
 
-    Events are spread over ``shards`` by insert id, not by user, and are in time order within each.
-    Numbering and packing share that one shuffle.
+    Neighbouring rows are packed where they lie, in their order. Grouping them instead would shuffle
+    the entire export just to cut it into pieces.
     """
-    shards = shards or 8 * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = nest_properties(events).select(
-        F.pmod(F.xxhash64("insert_id"), F.lit(shards)).alias("shard"),
-        "time",
-        F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("event"),
-    )
-    number = F.row_number().over(Window.partitionBy("shard").orderBy("time", "event")) - 1
-    body = F.array_join(F.sort_array(F.collect_list(F.struct("number", "event")))["event"], ",")
-    return (
-        lines.withColumn("number", number)
-        .groupBy("shard", floor_div("number", batch_size))
-        .agg(F.concat(F.lit('{"events":['), body, F.lit("]}")).alias("value"))
-        .select("value")
-    )
 
+    def pack(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            lines = chunk["value"].to_numpy(zero_copy_only=False)
+            lists = (",".join(lines[start : start + batch_size]) for start in range(0, len(lines), batch_size))
+            yield pa.record_batch({"value": [f'{{"events":[{body}]}}' for body in lists]}, chunk.schema)
 
-def unpack_events(lines: DataFrame) -> DataFrame:
-    """The inverse of ``json_events``. Other columns are kept."""
-    return lines.withColumn("value", F.from_json("value", EVENT_SCHEMA)).select("*", "value.*").drop("value")
+    return json_events(events).mapInArrow(pack, "value string")
 
 
-def unpack_batches(lines: DataFrame) -> DataFrame:
-    """The inverse of ``json_batches``. Other columns are kept."""
-    events = F.from_json("value", f"events array<{EVENT_SCHEMA}>")["events"]
-    return lines.select("*", F.inline(events)).drop("value")
+def event_receipts(lines: DataFrame) -> DataFrame:
+    """The id, user, time and type of each event that ``json_events`` wrote. Other columns are kept."""
+    return lines.withColumn("value", F.from_json("value", _RECEIPT)).select("*", "value.*").drop("value")
+
+
+def batch_receipts(lines: DataFrame) -> DataFrame:
+    """The id, user, time and type of each event that ``json_batches`` wrote. Other columns are kept."""
+    return lines.select("*", F.inline(F.from_json("value", f"events array<{_RECEIPT}>")["events"])).drop("value")
 
 
 def deliver(batches: DataFrame, send: Callable[[str], None]) -> None:
@@ -102,15 +91,13 @@ class Exporter:
         """Export one event for each insert id in ``timeline`` that no earlier run has exported."""
         self.sent.append(self._unsent(timeline), notes, arranged=True)
         for run in range(self.outbox.version + 1, self.sent.version + 1):
-            self.outbox.append(self.render(self.sent.read_commit(run)).withColumn("run", F.lit(run)), arranged=True)
+            lines = self.render(export_events(self.sent.read_commit(run)))
+            self.outbox.append(lines.withColumn("run", F.lit(run)), arranged=True)
 
     def _unsent(self, timeline: DataFrame) -> DataFrame:
-        # The absolute time leads the key: it is part of the id, and far quicker to sort by than text.
-        key = ["instant", "insert_id"]
-        events = export_events(timeline.withColumn("instant", F.abs(TIME_US)), "instant")
-        week = floor_div("instant", WEEK_US).alias("week")
-        unsent = events.dropDuplicates(key)
+        week = floor_div(TIME_US, WEEK_US).alias("week")
+        unsent = one_per_insert_id(timeline)
         if self.sent.exists:
-            earlier = self.sent.read(distinct_periods(events.select(week), "week"))
-            unsent = unsent.join(earlier, key, "left_anti")
-        return unsent.select(*events.columns, week)
+            earlier = self.sent.read(distinct_periods(timeline.select(week), "week"))
+            unsent = unsent.join(earlier, list(INSERT_ID_PARTS), "left_anti")
+        return unsent.select(*timeline.columns, week)

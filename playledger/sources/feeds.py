@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from playledger.functions.dates import days_between, shard_name
 from playledger.sources.folders import Folder
 from playledger.sources.schemas import AD_EVENTS, DELIVERED_FEEDS, GAME_EVENTS, IAP_EVENTS, LOAD_DATE, SCHEMAS
-from playledger.sources.tables import no_rows
+from playledger.sources.tables import StoredTable, no_rows
 from playledger.vocabulary import DAY
 
 # The load dates of each feed, as ISO text so that they can be kept in a table's notes.
@@ -27,6 +27,7 @@ _SHARD_FOLDER_PREFIX = "events_"
 class Feeds:
     """The raw tables in one folder, each a Parquet file or folder called ``<name>.parquet``.
 
+    A feed that a load job has stored in this folder is read from that table instead.
     The narrowing methods return a copy whose filters apply to raw columns and so reach the scan.
     """
 
@@ -38,6 +39,11 @@ class Feeds:
         """Where a table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
+    def loaded_table(self, name: str) -> StoredTable:
+        """Where the load jobs keep a feed. Ads grow by one folder per delivery; purchases are replaced whole."""
+        partition_by = LOAD_DATE if name == AD_EVENTS else None
+        return StoredTable(self.spark, f"{self.data_dir}/{name}", partition_by, schema=SCHEMAS[name])
+
     def read(self, name: str) -> DataFrame:
         """A table under its fixed schema."""
         conditions = (condition for feed, condition in self.filters if feed == name)
@@ -64,13 +70,14 @@ class Feeds:
     def deliveries(self, names: Iterable[str]) -> Deliveries:
         """Which deliveries the named feeds hold. Only the load date column is read."""
         found = {name: [] for name in names}
-        tagged = (self.read(name).select(F.lit(name), LOAD_DATE) for name in found)
-        for name, day in sorted(reduce(DataFrame.union, tagged).dropna().distinct().collect()):
+        tagged = (self.read(name).select(LOAD_DATE).distinct().select(F.lit(name), LOAD_DATE) for name in found)
+        for name, day in sorted(reduce(DataFrame.union, tagged).collect()):
             found[name].append(day.isoformat())
         return found
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        loaded = self.loaded_table(name)
+        return loaded.read() if loaded.exists else self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def _narrowed(self, conditions: Mapping[str, Column]) -> "Feeds":
         return replace(self, filters=(*self.filters, *conditions.items()))

@@ -70,6 +70,11 @@ class StoredTable:
         """The progress notes that were committed with the current rows."""
         return self._document(self.version)["notes"]
 
+    @property
+    def partitions(self) -> set[str]:
+        """The values of ``partition_by`` that have rows, as text."""
+        return set(map(_partition_of, self._document(self.version)["folders"]))
+
     @property
     def latest_folder(self) -> str:
         """The folder of the latest commit. After ``replace``, any tool can read the whole table there."""
@@ -91,11 +96,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None, arranged: bool = False) -> None:
         """Replace all rows and notes. Pass ``arranged`` if the rows are already well distributed."""
-        self._commit(rows, notes or {}, arranged, keeps=lambda folder, written: False)
+        self._commit(rows, notes or {}, arranged, keeps=lambda partition, written: False)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None, arranged: bool = False) -> None:
         """Add rows and notes to those already stored."""
-        self._commit(rows, {**self.notes, **(notes or {})}, arranged, keeps=lambda folder, written: True)
+        self._commit(rows, {**self.notes, **(notes or {})}, arranged, keeps=lambda partition, written: True)
 
     def replace_partitions(
         self, rows: DataFrame, notes: Mapping | None = None, arranged: bool = False, cleared: Iterable = ()

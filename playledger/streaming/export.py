@@ -20,4 +20,4 @@ def stream_export_dedupe(
     exporter = exports.Exporter(spark, f"{output_dir(spark, out_dir)}/live_export", exports.json_events)
     events = timeline_of(Warehouse(FeedStreams(spark, data_dir, files_per_batch=files_per_batch)))
     consume(events, lambda batch, _: exporter.run(batch), exporter.path)
-    return exports.unpack_events(exporter.outbox.read()).select("insert_id", "user_id", "time", "event_type")
+    return exports.event_receipts(exporter.outbox.read()).drop("run")

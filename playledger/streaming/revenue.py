@@ -19,11 +19,11 @@ def upsert_user_days(fact: StoredTable, signals: DataFrame, batch_id: int) -> No
     if has_batch(fact, batch_id):
         return
     if not fact.exists:
-        fact.replace(marts.clustered_fact(marts.compact(signals)), batch_note(batch_id), arranged=True)
+        fact.replace(marts.stored_fact(marts.compact(signals)), batch_note(batch_id), arranged=True)
         return
     with cached(marts.compact(signals)) as new:
-        stored = marts.fact_signals(fact.read(distinct_periods(new, DAY)))
-        fact.replace_partitions(marts.clustered_fact(stored.unionByName(new)), batch_note(batch_id), arranged=True)
+        stored = marts.stored_signals(fact.read(distinct_periods(new, DAY)))
+        fact.replace_partitions(marts.stored_fact(stored.unionByName(new)), batch_note(batch_id), arranged=True)
 
 
 def stream_revenue_daily(
@@ -34,4 +34,5 @@ def stream_revenue_daily(
     fact = MartTables.at(spark, job_dir).fact
     signals = Warehouse(FeedStreams(spark, data_dir, files_per_batch=files_per_batch)).signals
     consume(signals, partial(upsert_user_days, fact), job_dir)
-    return with_double_amounts(fact.read() if fact.exists else marts.clustered_fact(no_rows(spark, signals.schema)))
+    rows = fact.read() if fact.exists else marts.user_days(no_rows(spark, signals.schema))
+    return with_double_amounts(marts.as_fact(rows))

@@ -1,0 +1,84 @@
+"""Synthetic feeds follow their calibration, repeat with their seed and can be loaded like real ones."""
+
+import math
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from playledger.operators import synthetic
+from playledger.plans import loading
+from playledger.plans.synthetic import synthetic_ad_events, synthetic_iap_events
+from playledger.sources.feeds import Feeds
+from tests.compare import assert_same_rows, defined
+from tests.feeds import LOOKUPS, PRICES, micros
+
+
+def test_ads_follow_the_slots_and_the_rate_card(spark, empty_data):
+    feeds, count = Feeds(spark, empty_data), 20_000
+    sessions = spark.range(count).selectExpr(
+        "string(id) AS user_pseudo_id",
+        "id AS ga_session_id",
+        "'Brazil' AS country",
+        f"{micros(0)} AS start_us",
+        f"{micros(0, 600)} AS end_us",
+    )
+    rows = synthetic.ad_events(synthetic.ad_requests(sessions), feeds.read("country_tiers"), feeds.read("ad_rate_card"))
+    events = dict(list(rows.toArrow().to_pandas().groupby("event_name")))
+    requests, impressions, bookings = events["ad_request"], events["ad_impression"], events["ad_revenue"]
+
+    for slot in synthetic.AdCalibration().slots:
+        per_session = requests[requests.placement == slot.placement].groupby("ga_session_id").size()
+        assert len(per_session) / count == pytest.approx(slot.reach, abs=0.01)
+        assert per_session.mean() == pytest.approx(1 + slot.extra_requests, rel=0.03)
+        assert per_session.max() <= slot.max_requests
+    assert requests.event_timestamp_us.between(micros(0), micros(0, 600)).all()
+    assert requests[["ad_network", "ecpm_usd", "revenue_usd"]].isna().all(axis=None)
+    assert set(requests.ad_unit) == {unit["ad_unit"] for unit in LOOKUPS["ad_rate_card"] if unit["tier"] == 2}
+    assert len(impressions) == len(bookings) == pytest.approx(0.9 * len(requests), rel=0.01)
+    assert (impressions.ecpm_usd.median(), np.log(impressions.ecpm_usd).std()) == pytest.approx((4.5, 0.3), rel=0.02)
+
+    pairs = impressions.merge(bookings, on=["ga_session_id", "ecpm_usd"], suffixes=("", "_booked"))
+    assert (pairs.event_timestamp_us_booked - pairs.event_timestamp_us).between(100_000, 1_000_000).all()
+    assert np.allclose(pairs.revenue_usd_booked * 1000, pairs.ecpm_usd) and pairs.revenue_usd.isna().all()
+
+
+def test_payers_spend_their_budgets_on_the_ladder(spark, empty_data):
+    spans = spark.range(100_000).selectExpr(
+        "string(id) AS user_pseudo_id", "'ZZ' AS country", f"{micros(0)} AS first_us", f"{micros(10)} AS last_us"
+    )
+    budgets = synthetic.payer_budgets(spans)
+    bought = synthetic.purchase_events(budgets, Feeds(spark, empty_data).read("price_ladder")).toArrow().to_pandas()
+    payers = bought.groupby("user_pseudo_id").agg(
+        spent=("price_usd", "sum"), purchases=("price_usd", "size"), segment=("payer_segment", "first")
+    )
+    payers["budget"] = budgets.toArrow().to_pandas().set_index("user_pseudo_id").budget_usd
+
+    assert payers.segment.value_counts().to_dict() == {"minnow": 1800, "dolphin": 900, "whale": 300}
+    assert (np.log(payers.budget).mean(), np.log(payers.budget).std()) == pytest.approx((math.log(5), 2), abs=0.1)
+    assert bought.price_usd.equals(bought.product_id.map(PRICES))
+    assert payers.purchases.max() <= 80
+    poor, others = payers[payers.budget < 0.98], payers[(payers.budget >= 0.98) & (payers.purchases < 80)]
+    assert set(poor.spent) == {0.99, 2.99}
+    assert (others.budget - others.spent).between(-0.0101, 0.98).all()
+    mean_prices = bought.groupby("payer_segment").price_usd.mean()
+    assert mean_prices["whale"] > mean_prices["dolphin"] > mean_prices["minnow"]
+    life_gone = (bought.event_timestamp_us - micros(0)) / (micros(10) - micros(0))
+    assert life_gone.between(0, 1).all() and life_gone.mean() == pytest.approx(1.5 / 6.5, abs=0.01)
+
+
+@pytest.mark.parametrize(
+    "job, load", [(synthetic_ad_events, loading.load_ad_events), (synthetic_iap_events, loading.load_iap_events)]
+)
+def test_the_seed_alone_decides_the_rows_and_they_load(spark, messy_data, out_dir, configured, job, load):
+    written = job(spark, messy_data, out_dir).toArrow()
+    assert load(spark, out_dir, replay_from=None).agg(F.sum("row_count")).first()[0] == written.num_rows > 0
+    configured({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"})
+    assert_same_rows(job(spark, messy_data), written)
+    assert set(job(spark, messy_data, seed=1).toArrow()["event_timestamp_us"]) != set(written["event_timestamp_us"])
+
+
+def test_payers_are_the_exact_sample_and_trials_use_few_sessions(spark, sample_data):
+    payers = synthetic_iap_events(spark, sample_data).toArrow()["user_pseudo_id"].to_pylist()
+    assert set(payers) == set(defined("exact_user_sample", sample_data)["user_pseudo_id"].to_pylist())
+    assert 10 <= synthetic_ad_events(spark, sample_data, max_sessions=20).select("ga_session_id").distinct().count() <= 20
