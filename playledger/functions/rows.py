@@ -14,3 +14,8 @@ def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
     """
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records]
     return F.inline(F.array(*structs))
+
+
+def one_row_per_dimension(dimensions: Iterable[str]) -> Column:
+    """A generator of ``(dimension, dimension_value)`` with the name and text of each of these columns."""
+    return one_row_each({"dimension": name, "dimension_value": F.col(name).cast("string")} for name in dimensions)

@@ -59,8 +59,8 @@ def current_sources(attributed: DataFrame) -> DataFrame:
     """Each player's traffic source. A verdict replaces the first touch whole, nulls included."""
     first_touch = _source_of("first_touch")
     source = F.when(F.col("verdict").isNotNull(), _source_of("verdict")).otherwise(first_touch)
-    changed = ~F.col("source").eqNullSafe(first_touch)
-    return attributed.withColumn("source", source).select(USER, "source.*", "verdict.update_id", changed.alias("changed"))
+    changed = (~F.col("source").eqNullSafe(first_touch)).alias("changed")
+    return attributed.withColumn("source", source).select(USER, "source.*", "verdict.update_id", changed)
 
 
 def campaign_returns(installs: DataFrame, install_costs: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from playledger.vocabulary import DAY
 OVERALL = "all"
 
 
-def _tile(name: str, rows: DataFrame, label: ColumnOrName, value: ColumnOrName, users: Column | None = None):
+def _tile(
+    name: str, rows: DataFrame, label: ColumnOrName, value: ColumnOrName, users: Column | None = None
+) -> DataFrame:
     return rows.select(
         F.lit(name).alias("tile"),
         as_column(label).cast("string").alias("label"),

@@ -9,6 +9,7 @@ from playledger.functions.dates import HOUR_US, floor_div
 from playledger.functions.events import named
 from playledger.functions.money import ratio
 from playledger.functions.rows import one_row_each
+from playledger.sources.scratch import materialize
 from playledger.vocabulary import PURCHASE, TIME_US, USER
 
 PURCHASE_STEPS = ("session_start", "level_complete", PURCHASE)
@@ -64,8 +65,12 @@ def _steps_reached(events: DataFrame, keys: Sequence[str], length: int, slice_us
     return moves.groupBy(*keys).agg(reached.alias("reached"))
 
 
+def _users_per_step(length: int) -> list[Column]:
+    return [F.count_if(F.col("reached") >= step).alias(f"users_{step}") for step in range(1, length + 1)]
+
+
 def _step_lines(steps: Sequence[str]) -> Column:
-    users = [F.count_if(F.col("reached") >= number) for number in range(1, len(steps) + 1)]
+    users = [F.zeroifnull(f"users_{step}") for step in range(1, len(steps) + 1)]
     return one_row_each(
         {
             "step": index + 1,
@@ -88,7 +93,7 @@ def funnel_events(gameplay: DataFrame, purchases: DataFrame) -> DataFrame:
 def funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_STEPS, slice_us: int = HOUR_US) -> DataFrame:
     """One row per step with the users who reached it, and their share of the previous and first step."""
     reached = _steps_reached(_decisive_events(events, [USER], steps), [USER], len(steps), slice_us)
-    return reached.select(_step_lines(steps))
+    return reached.agg(*_users_per_step(len(steps))).select(_step_lines(steps))
 
 
 def product_funnels(
@@ -96,16 +101,15 @@ def product_funnels(
 ) -> DataFrame:
     """A funnel for each row of ``products``. The first step names no product and opens all of them."""
     keys = [USER, "product_id"]
-    catalogue = products.agg(F.collect_list("product_id")).scalar()
-    without_first_product = events.withColumn("product_id", F.when(~named(steps[0]), F.col("product_id")))
-    # By now a user has a single first step, so only that one row is copied per product.
-    served = F.when(F.col("step") == 1, catalogue).otherwise(F.array("product_id"))
-    decisive = (
-        _decisive_events(without_first_product, keys, steps)
-        .withColumn("served", served)
-        .select(USER, F.explode("served").alias("product_id"), "step", TIME_US)
+    product = F.when(~named(steps[0]), F.col("product_id"))
+    decisive = materialize(_decisive_events(events.withColumn("product_id", product), keys, steps))
+    # A user has one first step by now. It is copied only to the products that they went on to.
+    entries = decisive.where(F.col("step") == 1).drop("product_id")
+    continued = decisive.where(F.col("step") == 2).select(*keys).distinct().join(entries, USER)
+    reached = _steps_reached(decisive.where(F.col("step") > 1).unionByName(continued), keys, len(steps), slice_us)
+    return (
+        products.select("product_id")
+        .join(reached.groupBy("product_id").agg(*_users_per_step(len(steps))), "product_id", "left")
+        .withColumn("users_1", entries.agg(F.count("*")).scalar())
+        .select("product_id", _step_lines(steps))
     )
-    reached = _steps_reached(decisive, keys, len(steps), slice_us).select("product_id", "reached")
-    nobody = products.select("product_id", F.lit(0))
-    lines = reached.union(nobody).groupBy("product_id").agg(_step_lines(steps))
-    return lines.join(products, "product_id", "left_semi")

@@ -7,6 +7,8 @@ tells each of them how many rows came before it.
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -66,6 +68,31 @@ def percent_rank(rows_ahead: Column, population: Column) -> Column:
     return F.coalesce(F.try_divide(rows_ahead, population - 1), F.lit(0.0))
 
 
+def _placed_counts(rows: DataFrame, value: str, order: Column, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """The histogram of each group, in slices that know their ``_size`` and the rows ``_before`` them."""
+    totals = [F.count("*").alias("count"), *(F.sum(name).alias(name) for name in sums)]
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(*totals)
+    # Structs are equal even if their fields are null, which keeps a null group in the join below.
+    counts = _sliced(histogram, *by, order).withColumn("_part", F.struct("_slice", *by))
+    in_group = Window.partitionBy(*by)
+    offsets = (
+        counts.groupBy(*by, "_slice", "_part")
+        .agg(F.sum("count").alias("_size"))
+        .select(
+            "_part",
+            "_size",
+            sum_before("_size", in_group.orderBy("_slice")).alias("_before"),
+            F.sum("_size").over(in_group).alias("population"),
+        )
+    )
+    return counts.join(offsets, "_part")
+
+
+def _with_rows_ahead(placed: DataFrame, order: Column) -> DataFrame:
+    in_part = Window.partitionBy("_part").orderBy(order)
+    return placed.withColumn("rows_ahead", F.col("_before") + sum_before("count", in_part))
+
+
 def cumulative_counts(
     rows: DataFrame, value: str, by: Sequence[str] = (), descending: bool = False, sums: Sequence[str] = ()
 ) -> DataFrame:
@@ -75,46 +102,31 @@ def cumulative_counts(
     it in its group and the group's ``population``. Equal values are counted before they are
     shuffled, and null is a group like any other.
     """
-    group = F.struct(F.lit(True).alias("_present"), *by).alias("_group")
     order = F.desc(value) if descending else F.asc(value)
-    totals = [F.count("*").alias("count"), *(F.sum(name).alias(name) for name in sums)]
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(*totals)
-    counts = _sliced(histogram, *by, order).select(group, "_slice", value, "count", *sums)
-
-    in_group = Window.partitionBy("_group")
-    offsets = (
-        counts.groupBy("_group", "_slice")
-        .agg(F.sum("count").alias("size"))
-        .select(
-            "_group",
-            "_slice",
-            sum_before("size", in_group.orderBy("_slice")).alias("_before"),
-            F.sum("size").over(in_group).alias("population"),
-        )
-    )
-    in_slice = Window.partitionBy("_group", "_slice").orderBy(order)
-    rows_ahead = F.col("_before") + sum_before("count", in_slice)
-    return counts.join(offsets, ["_group", "_slice"]).select(
-        *(f"_group.{name}" for name in by), value, "count", *sums, rows_ahead.alias("rows_ahead"), "population"
-    )
+    counts = _with_rows_ahead(_placed_counts(rows, value, order, by, sums), order)
+    return counts.select(*by, value, "count", *sums, "rows_ahead", "population")
 
 
 def quantiles(rows: DataFrame, value: str, fractions: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated quantiles of the non-null values, one column per named fraction.
 
     Spark's ``percentile`` gives the same numbers, but holds a group's distinct values in one task.
-    Positions are computed in decimals, so money and integers are interpolated without error.
+    Here only the slices that contain a wanted position are sorted. Positions are computed in
+    decimals, so money and integers are interpolated without error.
     """
+    positions = {name: F.lit(Decimal(str(share))) * (F.col("population") - 1) for name, share in fractions.items()}
+    is_near = (F.col("_before").between(F.floor(at) - F.col("_size") + 1, F.ceil(at)) for at in positions.values())
+    wanted = _placed_counts(rows, value, F.asc(value), by, sums=()).where(reduce(or_, is_near))
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.col("rows_ahead") <= position, F.col(value)))
 
-    columns = []
-    for name, fraction in fractions.items():
-        position = F.lit(Decimal(str(fraction))) * (F.col("population") - 1)
+    def interpolated(position: Column) -> Column:
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        columns.append((lower + F.max(position % 1) * (upper - lower)).alias(name))
-    return cumulative_counts(rows, value, by).groupBy(*by).agg(*columns)
+        return lower + F.max(position % 1) * (upper - lower)
+
+    columns = (interpolated(position).alias(name) for name, position in positions.items())
+    return _with_rows_ahead(wanted, F.asc(value)).groupBy(*by).agg(*columns)
 
 
 def with_previous(

@@ -1,12 +1,14 @@
 """Who pays, how much, and how payers move between segments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import week_start, weeks_between
 from playledger.functions.events import named
 from playledger.functions.money import money, ratio, total
-from playledger.functions.rows import one_row_each
+from playledger.functions.rows import one_row_each, one_row_per_dimension
 from playledger.operators.marts import payer_labels, with_segment
 from playledger.operators.ordering import group_total, quantiles
 from playledger.operators.staging import attributable
@@ -156,6 +158,43 @@ def lapsed_whales(gameplay: DataFrame, purchases: DataFrame, as_of: Column, quie
     )
 
 
+def whale_index(players: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Per value of each dimension, the share of players who are whales, and its ratio to the overall share."""
+    counts = {"players": F.lit(True), "payers": F.col("is_payer"), "whales": F.col("payer_segment") == WHALE}
+    overall = ratio(group_total("whales", by=["dimension"]), group_total("players", by=["dimension"]))
+    return (
+        players.select(one_row_per_dimension(dimensions), "is_payer", "payer_segment")
+        .groupBy("dimension", "dimension_value")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+        .withColumn("whale_rate", ratio("whales", "players"))
+        .withColumn("whale_index", ratio("whale_rate", overall))
+    )
+
+
+def time_to_first_purchase(players: DataFrame, horizon: Column) -> DataFrame:
+    """For each age at which anyone first bought, the share of players who have bought by then.
+
+    This is a Kaplan-Meier estimate: a young player who has not bought yet counts only for the days
+    on which they could be watched.
+    """
+    buys = F.coalesce(F.col("first_purchase_date") <= F.col("horizon"), F.lit(False))
+    leaves_at = F.datediff(F.least("first_purchase_date", "horizon"), "first_seen_date").alias("day_offset")
+    ages = (
+        players.withColumn("horizon", horizon)
+        .where(F.col("first_seen_date") <= F.col("horizon"))
+        .groupBy(leaves_at)
+        .agg(F.count("*").alias("leaving"), F.count_if(buys).alias("first_purchases"))
+    )
+    # One row per day of age is left, so these windows need no partitioning.
+    waiting = F.sum("leaving").over(Window.orderBy(F.desc("day_offset"))).alias("waiting_players")
+    still_waiting = F.product(1 - ratio("first_purchases", "waiting_players")).over(Window.orderBy("day_offset"))
+    return (
+        ages.select("day_offset", waiting, "first_purchases")
+        .where(F.col("first_purchases") > 0)
+        .withColumn("converted_share", 1 - still_waiting)
+    )
+
+
 def approximate_cutoffs(players: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Estimates of the thresholds behind segments and concentration buckets, from one pass.
 

@@ -49,8 +49,11 @@ def summarize(signals: DataFrame, purchases: DataFrame) -> DataFrame:
     return lifetimes.join(marts.payer_labels(purchases), USER, "full").withColumn("action", F.lit(INSERTED))
 
 
-def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert ``new`` into ``stored``, noting as ``action`` what that did to each player's published row."""
+def merge(stored: DataFrame, new: DataFrame, supersedes: bool = False) -> DataFrame:
+    """Upsert ``new`` into ``stored``, noting as ``action`` what that did to each player's published row.
+
+    If it ``supersedes`` the stored state, ``new`` covers all deliveries and is taken as it is.
+    """
 
     def side(state: DataFrame, name: str) -> DataFrame:
         return state.select(USER, F.struct(*_MERGE_RULES).alias(name))
@@ -65,7 +68,9 @@ def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
         .when(published("stored.").eqNullSafe(published("")), UNCHANGED)
         .otherwise(UPDATED)
     )
-    both = side(stored, "stored").join(side(new, "new"), USER, "full")
+    if supersedes:
+        merged = {name: F.col(f"new.{name}") for name in _MERGE_RULES}
+    both = side(stored, "stored").join(side(new, "new"), USER, "right" if supersedes else "full")
     return both.withColumns(merged).select(USER, *_MERGE_RULES, action.alias("action"))
 
 

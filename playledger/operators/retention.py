@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.money import ratio, rounded_ratio
-from playledger.functions.rows import one_row_each
+from playledger.functions.rows import one_row_each, one_row_per_dimension
 from playledger.operators.marts import active_on, is_active, observed, on_days, per_player
 from playledger.vocabulary import DAY, USER
 
@@ -98,8 +98,7 @@ def against_benchmarks(cohorts: DataFrame, benchmarks: Mapping[int, float] = GEN
 
 def by_dimension(split_cohorts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Weighted retention for each dimension on its own, from cohorts split by all of them at once."""
-    values = ({"dimension": name, "dimension_value": F.col(name).cast("string")} for name in dimensions)
-    stacked = split_cohorts.select("day_offset", "cohort_size", "retained_users", one_row_each(values))
+    stacked = split_cohorts.select("day_offset", "cohort_size", "retained_users", one_row_per_dimension(dimensions))
     return pooled(stacked, by=["dimension", "dimension_value"])
 
 

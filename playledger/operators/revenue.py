@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.money import money, ratio, rounded_ratio, total
-from playledger.functions.rows import one_row_each
+from playledger.functions.rows import one_row_per_dimension
 from playledger.operators.marts import observed, on_days, per_player
 from playledger.operators.ordering import cumulative_counts, group_total, percent_rank, rank_descending, top_k
 from playledger.vocabulary import DAY, USER
@@ -173,6 +173,22 @@ def windowed_ltv(player_days: DataFrame, horizon: Column, ages: Sequence[int] =
     )
 
 
+def ltv_curve(windowed: DataFrame) -> DataFrame:
+    """Revenue per player up to each age, from ``windowed_ltv`` at consecutive ages starting with 0.
+
+    Each age adds what the cohorts that have reached it earned on that day. Averaging their totals
+    instead would let the curve fall whenever a strong young cohort drops out of view.
+    """
+    earlier = F.lag("revenue_usd", default=0).over(Window.partitionBy("cohort_date").orderBy("horizon_days"))
+    ages = (
+        windowed.withColumn("earned", F.col("revenue_usd") - earlier)
+        .groupBy(F.col("horizon_days").alias("day_offset"))
+        .agg(F.sum("cohort_size").alias("players"), total("earned").alias("revenue_usd"))
+        .withColumn("revenue_per_player_usd", ratio("revenue_usd", "players"))
+    )
+    return ages.withColumn("ltv_usd", F.sum("revenue_per_player_usd").over(Window.orderBy("day_offset")))
+
+
 def early_revenue(player_days: DataFrame, horizon: Column, last_day: int) -> DataFrame:
     """Per player who has reached the age ``last_day``, their revenue up to and including it."""
     players = per_player(player_days, {"early_usd": total("total_revenue_usd", on_days(0, last_day))})
@@ -195,8 +211,7 @@ def arpdau_parts(group_days: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     absence may be the very drop that is being looked for.
     """
     group = ["dimension", "dimension_value"]
-    values = ({"dimension": name, "dimension_value": F.col(name)} for name in dimensions)
-    cells = group_days.select(DAY, one_row_each(values), "active_users", "ad_usd", "iap_usd")
+    cells = group_days.select(DAY, one_row_per_dimension(dimensions), "active_users", "ad_usd", "iap_usd")
     calendar = group_days.agg(F.collect_set(DAY)).scalar()
     blanks = cells.select(*group).distinct().withColumn(DAY, calendar).withColumn(DAY, F.explode(DAY))
     days = (

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.hashing import session_id
+from playledger.functions.rows import one_row_each
 from playledger.vocabulary import DAY, TIME_US, UNKNOWN, UNKNOWN_FEED_COUNTRY, USER
 
 ACTIVE_USER_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
@@ -59,16 +60,39 @@ def with_first_os(rows: DataFrame, gameplay: DataFrame) -> DataFrame:
     return rows.join(first_os, USER, "left").fillna(UNKNOWN, "device_os")
 
 
-def approximate_active_users(
-    gameplay: DataFrame, windows: Mapping[str, int] = ACTIVE_USER_WINDOWS, precision: int = 15
-) -> DataFrame:
-    """Distinct users in trailing windows, for every calendar day that the data spans.
+def growth_accounting(gameplay: DataFrame, horizon: Column) -> DataFrame:
+    """Each day's active users as new, continuing from yesterday or returning, and yesterday's who are gone."""
+    history = Window.partitionBy(USER).orderBy(DAY)
+    since, until = F.datediff(DAY, F.lag(DAY).over(history)), F.datediff(F.lead(DAY).over(history), DAY)
+    arrival = F.when(since.isNull(), "new").when(since == 1, "continuing").otherwise("returning")
+    departure = F.when(~until.eqNullSafe(1), "lapsed")
+    moves = [{DAY: F.col(DAY), "move": F.col("arrival")}, {DAY: F.date_add(DAY, 1), "move": F.col("departure")}]
+    move = F.col("move")
+    return (
+        gameplay.select(USER, DAY)
+        .distinct()
+        .withColumns({"arrival": arrival, "departure": departure})
+        .select(one_row_each(moves))
+        .groupBy(DAY)
+        .agg(
+            F.count_if(move != "lapsed").alias("dau"),
+            *(F.count_if(move == kind).alias(f"{kind}_users") for kind in ("new", "continuing", "returning", "lapsed")),
+        )
+        .where(F.col(DAY) <= horizon)
+    )
+
+
+def daily_user_sketches(gameplay: DataFrame, precision: int = 15) -> DataFrame:
+    """Each day's users as one HyperLogLog sketch of ``2 ** precision`` registers. No id is shuffled."""
+    return gameplay.groupBy(DAY).agg(F.hll_sketch_agg(F.xxhash64(USER), precision).alias("sketch"))
+
+
+def approximate_active_users(daily: DataFrame, windows: Mapping[str, int] = ACTIVE_USER_WINDOWS) -> DataFrame:
+    """Distinct users in trailing windows, for every calendar day that the ``daily`` sketches span.
 
-    Each day is reduced to one HyperLogLog sketch with ``2 ** precision`` registers, and windows are
-    unions of sketches, so user ids are never shuffled. The standard error is about 0.6%.
+    A window is the union of its days' sketches. At the default precision its standard error is 0.6%.
     """
-    daily = gameplay.groupBy(DAY).agg(F.hll_sketch_agg(F.xxhash64(USER), precision).alias("sketch"))
-    calendar = gameplay.agg(F.explode(F.sequence(F.min(DAY), F.max(DAY))).alias(DAY))
+    calendar = daily.agg(F.explode(F.sequence(F.min(DAY), F.max(DAY))).alias(DAY))
     aged = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(windows.values()) - 1))))
     estimates = aged.groupBy(F.date_add(DAY, "age").alias(DAY)).agg(
         *(

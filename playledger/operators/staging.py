@@ -1,8 +1,9 @@
 """Staging: raw feeds become flat, typed rows. Text is never cleaned and repeats stay."""
 
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import days_between, shard_date, shard_name, strict_date
@@ -13,11 +14,28 @@ FIRST_REPORTING_DAY = date(2018, 8, 1)
 LAST_REPORTING_DAY = date(2018, 12, 31)
 
 
+@cache
+def _gameplay_columns(details: bool) -> tuple[Column, ...]:
+    """Nearly every job needs these, and building them takes hundreds of calls into the JVM."""
+    extras = [level_number().alias("level"), store_product().alias("product_id")] if details else []
+    return (
+        F.col("event_timestamp").alias(TIME_US),
+        F.timestamp_micros("event_timestamp").alias("event_timestamp"),
+        shard_date("shard_suffix").alias(DAY),
+        F.col("event_name"),
+        F.col(USER),
+        F.col("geo.country"),
+        F.col("platform"),
+        F.col("device.category").alias("device_category"),
+        F.col("device.operating_system").alias("device_os"),
+        *(F.col(f"traffic_source.{part}").alias(f"traffic_source_{part}") for part in ("name", "medium", "source")),
+        event_param("engagement_time_msec")["int_value"].alias("engagement_time_msec"),
+        *extras,
+    )
+
+
 def stage_gameplay(
-    raw: DataFrame,
-    first_day: date = FIRST_REPORTING_DAY,
-    last_day: date = LAST_REPORTING_DAY,
-    details: bool = False,
+    raw: DataFrame, first_day: date = FIRST_REPORTING_DAY, last_day: date = LAST_REPORTING_DAY, details: bool = False
 ) -> DataFrame:
     """Flatten the gameplay events that have a user and lie in a shard of the reporting range.
 
@@ -30,23 +48,7 @@ def stage_gameplay(
     # The range prunes files; the list rejects names inside the range that are no real day.
     in_range = F.col("shard_suffix").between(shards[0], shards[-1])
     is_real_day = F.expr(f"shard_suffix IN ({', '.join(map(repr, shards))})")
-    extras = [level_number().alias("level"), store_product().alias("product_id")] if details else []
-    return raw.where(in_range & is_real_day & F.col(USER).isNotNull()).select(
-        F.col("event_timestamp").alias(TIME_US),
-        F.timestamp_micros("event_timestamp").alias("event_timestamp"),
-        shard_date("shard_suffix").alias(DAY),
-        "event_name",
-        USER,
-        "geo.country",
-        "platform",
-        F.col("device.category").alias("device_category"),
-        F.col("device.operating_system").alias("device_os"),
-        F.col("traffic_source.name").alias("traffic_source_name"),
-        F.col("traffic_source.medium").alias("traffic_source_medium"),
-        F.col("traffic_source.source").alias("traffic_source_source"),
-        event_param("engagement_time_msec")["int_value"].alias("engagement_time_msec"),
-        *extras,
-    )
+    return raw.where(in_range & is_real_day & F.col(USER).isNotNull()).select(*_gameplay_columns(details))
 
 
 def _stage_flat(raw: DataFrame, *own_columns: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each session or payer expands into a bounded number of rows by itself, so the wo
 partitions. The same seed gives the same rows on any cluster. Every row has ``is_synthetic`` set.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -58,7 +58,7 @@ class SpendCalibration:
     timing_shape: tuple[float, int] = (1.5, 5)
 
 
-def _spread_in_time(items: str, start_us: str, end_us: str, fraction) -> Column:
+def _spread_in_time(items: str, start_us: str, end_us: str, fraction: Callable[[Column], Column]) -> Column:
     """A generator of ``(number, entry)``: each array item in turn gets the next of as many random times."""
     length = F.greatest(F.col(end_us) - F.col(start_us), F.lit(1))
     times = F.sort_array(F.transform(items, lambda _, index: F.col(start_us) + F.floor(fraction(index) * length)))
@@ -159,9 +159,9 @@ def _basket(draws: Draws, calibration: SpendCalibration) -> Column:
         favoured = F.greatest(F.floor(in_reach / 2), F.lit(1))
         strays = (turn_draws.uniform("half") >= calibration.favoured_share) & (in_reach > 1)
         low, high = F.when(strays, favoured).otherwise(0), F.when(strays, in_reach).otherwise(favoured)
-        # Whales count their preference from the dearest price in reach, all others from the cheapest.
-        preference = turn_draws.integer("pick", low, high)
-        rung = F.when(F.col("segment") == WHALE, in_reach - 1 - preference).otherwise(preference)
+        # Whales count from the dearest price in reach, all others from the cheapest.
+        pick = turn_draws.integer("pick", low, high)
+        rung = F.when(F.col("segment") == WHALE, in_reach - 1 - pick).otherwise(pick)
         paid = F.array_append(wallet["paid"], F.get("prices", rung.cast("int")))
         left = wallet["left"] - F.element_at(paid, -1)
         bought = F.struct(left.alias("left"), paid.alias("paid"))

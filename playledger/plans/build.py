@@ -22,6 +22,7 @@ _REQUIRED_COLUMNS = {
     PLAYERS: (USER, "ltv_usd", "is_payer", "payer_segment"),
     COHORTS: ("cohort_date", "day_offset", "cohort_size", "retention_rate"),
 }
+_EXAMPLES = 20
 
 
 def model_tests(table_name: str, rows: DataFrame) -> checks.Suite:
@@ -44,9 +45,7 @@ def store_player_marts(feeds: Feeds, tables: MartTables) -> None:
     """Rebuild the players and then the cohorts from the stored fact, without reading gameplay or ads."""
     stored = StoredWarehouse(feeds, tables)
     tables.players.replace(marts.players(stored.signals.repartition(USER), stored.purchases), arranged=True)
-    # Sorting one partition is enough for a table that has only 31 rows per calendar day.
-    cohorts = retention.retention_cohorts(stored.player_days, stored.horizon)
-    tables.cohorts.replace(cohorts.repartition(1), arranged=True)
+    tables.cohorts.replace(retention.retention_cohorts(stored.player_days, stored.horizon))
 
 
 def build_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> StoredWarehouse:
@@ -81,8 +80,12 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _tested(table_name: str, rows: DataFrame) -> DataFrame:
-    for name in checks.failed_checks(model_tests(table_name, rows).report()):
-        log.warning("model test failed: %s", name)
+    """Run a mart's model tests and log each failure, with some of the values that caused it."""
+    suite = model_tests(table_name, rows)
+    for test, result in zip(suite.checks, suite.report().collect()):
+        if not result.passed:
+            values = [row[0] for row in test.offending_rows(rows).select(test.column).distinct().take(_EXAMPLES)]
+            log.warning("%d rows fail %s on %s.%s: %s", result.observed, test.name, table_name, test.column, values)
     return with_double_amounts(rows)
 
 
@@ -103,5 +106,5 @@ def dim_players(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def fct_retention_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build, store and test exact-day retention per first-seen cohort, for days 0 to 30."""
     table = MartTables.at(spark, output_dir(spark, out_dir)).cohorts
-    table.replace(Warehouse(Feeds(spark, data_dir)).cohorts.repartition(1), arranged=True)
+    table.replace(Warehouse(Feeds(spark, data_dir)).cohorts)
     return _tested(COHORTS, table.read())

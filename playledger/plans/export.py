@@ -17,6 +17,8 @@ from playledger.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
+_MAX_BROADCAST_SAMPLE = 100_000
+
 
 class NothingToExport(Exception):
     """The sampled players have no events, which points at a broken build."""
@@ -66,7 +68,10 @@ def export_event_sample(
     With ``strict``, finding no event raises ``NothingToExport``.
     """
     warehouse = open_warehouse(spark, data_dir, marts_dir)
-    histories = timeline.for_users(timeline_of(warehouse), sampling.stratified_sample(warehouse.players, sample_size))
+    sample = sampling.stratified_sample(warehouse.players, sample_size)
+    if sample_size <= _MAX_BROADCAST_SAMPLE:
+        sample = sample.hint("broadcast")
+    histories = timeline.for_users(timeline_of(warehouse), sample)
     events = materialize(timeline.export_events(timeline.first_events(histories, max_events), "position"))
 
     counts = dict(timeline.counts_by_type(events).collect())
@@ -91,9 +96,12 @@ def export_incremental(
     replay_from: date | None = FIRST_BACKLOG,
     batch_size: int = exports.DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
-    """Export every event that no earlier run has sent, and list all events in the outbox with their run."""
+    """Export every event that no earlier run has sent, and list all events in the outbox with their run.
+
+    A replay ends with one more run over the same rows, to show that it sends nothing.
+    """
     render = partial(exports.json_batches, batch_size=batch_size)
     exporter = exports.Exporter(spark, f"{output_dir(spark, out_dir)}/event_export", render)
-    for known in runs(Feeds(spark, data_dir), exporter.sent, replay_from):
+    for known in runs(Feeds(spark, data_dir), exporter.sent, replay_from, repeat_last=True):
         export_new_events(known, exporter)
     return exports.batch_receipts(exporter.outbox.read()).select("insert_id", "run", "user_id", "time", "event_type")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.models.level_difficulty import fit_level_difficulty
 from playledger.operators import levels, sampling, sessions
 from playledger.plans.warehouse import open_warehouse
+from playledger.sources.scratch import materialize
 from playledger.vocabulary import USER
 
 
@@ -28,7 +29,14 @@ def exact_user_sample(
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly active users for every day."""
-    return sessions.approximate_active_users(open_warehouse(spark, data_dir).gameplay)
+    sketches = sessions.daily_user_sketches(open_warehouse(spark, data_dir).gameplay)
+    return sessions.approximate_active_users(materialize(sketches))
+
+
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why daily active users moved: how many were new, stayed on, came back or stayed away."""
+    warehouse = open_warehouse(spark, data_dir)
+    return sessions.growth_accounting(warehouse.gameplay, warehouse.horizon)
 
 
 def first_day_activation(spark: SparkSession, data_dir: str) -> DataFrame:

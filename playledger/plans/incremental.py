@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import days_between
 from playledger.functions.money import with_double_amounts
 from playledger.operators import attribution, marts, player_state, refunds
-from playledger.plans.build import store_fact
+from playledger.plans.build import store_fact, store_player_marts
 from playledger.plans.replay import FIRST_BACKLOG, SECOND_BACKLOG, runs
 from playledger.plans.warehouse import MartTables, Warehouse
 from playledger.sources.feeds import Arrivals, Feeds
@@ -48,6 +48,12 @@ def backfill_fact(feeds: Feeds, fact: StoredTable, first_day: date, last_day: da
     return days
 
 
+def refresh_marts(feeds: Feeds, tables: MartTables) -> None:
+    """Refresh the fact and rebuild the other marts from it, as one late row can move a player's cohort."""
+    refresh_fact(feeds, tables.fact)
+    store_player_marts(feeds, tables)
+
+
 def refresh_revenue_daily(
     spark: SparkSession,
     data_dir: str,
@@ -70,13 +76,18 @@ def refresh_revenue_daily(
 
 
 def merge_players(feeds: Feeds, table: StoredTable) -> None:
-    """Fold newly delivered rows into the stored player state. Earlier deliveries are not read again."""
+    """Fold newly delivered rows into the stored player state, without aggregating earlier ones again.
+
+    Only if a delivery has changed after it was folded in are the sums rebuilt from all rows.
+    """
     arrivals = Arrivals.since(table.notes, feeds, EVENT_FEEDS)
     if arrivals.is_empty and table.exists:
         return
-    delivered = Warehouse(arrivals.feeds).for_countries()
+    delivered = Warehouse(feeds if arrivals.has_revisions else arrivals.feeds).for_countries()
     state = player_state.summarize(delivered.signals, delivered.purchases)
-    table.replace(player_state.merge(table.read(), state) if table.exists else state, arrivals.notes, arranged=True)
+    if table.exists:
+        state = player_state.merge(table.read(), state, supersedes=arrivals.has_revisions)
+    table.replace(state, arrivals.notes, arranged=True)
 
 
 def merge_dim_players(

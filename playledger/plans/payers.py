@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.functions.money import with_double_amounts
-from playledger.operators import funnels, payers, store
+from playledger.operators import attribution, funnels, payers, sessions, store
 from playledger.plans.warehouse import open_warehouse
 from playledger.sources.schemas import PRICE_LADDER
 from playledger.sources.scratch import materialize
@@ -45,6 +45,20 @@ def lapsed_whales(spark: SparkSession, data_dir: str, quiet_days: int = 14) -> D
     return with_double_amounts(lapsed)
 
 
+def whale_index(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Which countries, operating systems and campaigns bring more than their share of whales."""
+    warehouse = open_warehouse(spark, data_dir, marts_dir).for_countries()
+    campaigns = attribution.current_sources(warehouse.attribution).withColumnRenamed("traffic_source_name", "campaign")
+    players = sessions.with_first_os(warehouse.players, warehouse.gameplay).join(campaigns, USER, "left")
+    return payers.whale_index(players, ["country", "device_os", "campaign"])
+
+
+def time_to_first_purchase(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """How conversion builds up with the days since install, to choose how long a starter offer runs."""
+    warehouse = open_warehouse(spark, data_dir, marts_dir)
+    return payers.time_to_first_purchase(warehouse.players, warehouse.horizon)
+
+
 def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the raw purchase feed: rows, revenue and the whales' share in percent."""
     return with_double_amounts(store.control_totals(open_warehouse(spark, data_dir).purchases))

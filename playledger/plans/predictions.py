@@ -27,7 +27,7 @@ def _examples(spark: SparkSession, data_dir: str, predictor: Predictor) -> DataF
     return predictor.examples(warehouse.player_days_with(predictors.feature_measures()), warehouse.horizon)
 
 
-def train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None, predictor: Predictor) -> DataFrame:
+def _train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None, predictor: Predictor) -> DataFrame:
     """Train a model, store it with its held-out quality, and return all examples with a prediction."""
     examples = materialize(_examples(spark, data_dir, predictor))
     model = predictor.train(examples)
@@ -55,17 +55,17 @@ def _chances(scored: DataFrame, outcome: str) -> DataFrame:
 
 def day1_return_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict from a player's first day whether they return on the next, to target re-engagement."""
-    return _chances(train_and_score(spark, data_dir, out_dir, predictors.DAY1_RETURN), "returned")
+    return _chances(_train_and_score(spark, data_dir, out_dir, predictors.DAY1_RETURN), "returned")
 
 
 def payer_propensity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict from a player's first two days whether they buy on days 2 to 30, to steer offers."""
-    return _chances(train_and_score(spark, data_dir, out_dir, predictors.PAYER_PROPENSITY), "bought")
+    return _chances(_train_and_score(spark, data_dir, out_dir, predictors.PAYER_PROPENSITY), "bought")
 
 
 def ltv_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast each player's revenue on days 8 to 30 from the first week, to judge campaigns early."""
-    scored = train_and_score(spark, data_dir, out_dir, predictors.LATER_REVENUE)
+    scored = _train_and_score(spark, data_dir, out_dir, predictors.LATER_REVENUE)
     amounts = ["early_usd", F.col(LABEL).alias("later_usd"), F.col(PREDICTION).alias("forecast_usd")]
     return with_double_amounts(scored.select(USER, "is_test", *amounts))
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from playledger.operators import checks, payers, retention, revenue
 from playledger.operators.checkout import ladder_prices
 from playledger.operators.checks import Band, Suite
-from playledger.plans.build import build_marts
-from playledger.plans.warehouse import Warehouse, open_warehouse
+from playledger.plans.incremental import refresh_marts
+from playledger.plans.warehouse import MartTables, Warehouse, open_warehouse
 from playledger.sources.catalog import register_views
 from playledger.sources.feeds import Feeds
 from playledger.sources.schemas import AD_EVENTS, IAP_EVENTS, PRICE_LADDER
@@ -136,11 +136,13 @@ def daily_quality_run(
 ) -> DataFrame:
     """Run all thirty checks on the raw feeds and stored marts, keep the report and sum it up per table.
 
-    Without ``marts_dir`` the marts are built into ``out_dir`` first. The full report is stored there
-    as ``quality_report`` before ``strict`` raises ``ChecksFailed`` for any failure.
+    Without ``marts_dir``, the marts in ``out_dir`` are built or brought up to date first. The full report
+    is stored there as ``quality_report`` before ``strict`` raises ``ChecksFailed`` for any failure.
     """
     out_dir = output_dir(spark, out_dir)
-    stored = open_warehouse(spark, data_dir, marts_dir) if marts_dir else build_marts(spark, data_dir, out_dir)
+    if marts_dir is None:
+        refresh_marts(Feeds(spark, data_dir), MartTables.at(spark, out_dir))
+    stored = open_warehouse(spark, data_dir, marts_dir or out_dir)
     report = StoredTable(spark, f"{out_dir}/quality_report")
     report.replace(checks.run_suites([*raw_suites(stored.feeds, thresholds), *mart_suites(stored, thresholds)]))
     if strict:

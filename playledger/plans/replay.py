@@ -15,6 +15,8 @@ FIRST_BACKLOG = date(2018, 9, 15)
 SECOND_BACKLOG = date(2018, 9, 28)
 
 
-def runs(feeds: Feeds, table: StoredTable, replay_from: date | None) -> list[Feeds]:
+def runs(feeds: Feeds, table: StoredTable, replay_from: date | None, repeat_last: bool = False) -> list[Feeds]:
     """What each successive run of a job gets to see."""
-    return [feeds.loaded_before(replay_from), feeds] if replay_from and not table.exists else [feeds]
+    if replay_from is None or table.exists:
+        return [feeds]
+    return [feeds.loaded_before(replay_from), feeds, *([feeds] if repeat_last else [])]

@@ -8,7 +8,7 @@ from playledger.functions.money import with_double_amounts
 from playledger.operators import attribution, dashboard, marts, revenue
 from playledger.operators.timeline import filter_events
 from playledger.plans.warehouse import open_warehouse
-from playledger.sources.schemas import ATTRIBUTION_UPDATES, INSTALL_COSTS
+from playledger.sources.schemas import INSTALL_COSTS
 from playledger.sources.scratch import materialize
 from playledger.vocabulary import DAY, USER
 
@@ -87,11 +87,17 @@ def windowed_ltv(spark: SparkSession, data_dir: str, marts_dir: str | None = Non
     return with_double_amounts(revenue.windowed_ltv(warehouse.player_days, warehouse.horizon))
 
 
+def ltv_curve(spark: SparkSession, data_dir: str, marts_dir: str | None = None, max_age: int = 90) -> DataFrame:
+    """How revenue per player builds up day by day after install, to see when a cost per install pays back."""
+    warehouse = open_warehouse(spark, data_dir, marts_dir)
+    windowed = revenue.windowed_ltv(warehouse.player_days, warehouse.horizon, range(max_age + 1))
+    return with_double_amounts(revenue.ltv_curve(windowed))
+
+
 def campaign_roas(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Day-7 return on acquisition spend and cost per whale for each paid campaign, after late verdicts."""
     warehouse = open_warehouse(spark, data_dir, marts_dir)
-    attributed = attribution.attribute(attribution.touches(warehouse.gameplay), warehouse.feeds.read(ATTRIBUTION_UPDATES))
-    sources = attribution.current_sources(attributed.where("is_install"))
+    sources = attribution.current_sources(warehouse.attribution.where("is_install"))
     installs = revenue.early_revenue(warehouse.player_days, warehouse.horizon, _PAYBACK_DAY).join(sources, USER)
     segmented = marts.with_segment(installs, warehouse.purchases)
     return with_double_amounts(attribution.campaign_returns(segmented, warehouse.feeds.read(INSTALL_COSTS)))

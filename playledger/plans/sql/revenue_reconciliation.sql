@@ -7,8 +7,9 @@ WITH amounts AS (
     SELECT 'iap', user_pseudo_id, event_date, price_usd::DECIMAL(28, 8), row_number() OVER (PARTITION BY p)
     FROM stage_purchases p
 ), marts (revenue_stream, in_fact, in_players) AS (
-    VALUES ('ad', (SELECT sum(ad_revenue_usd) FROM exact_fact), (SELECT sum(total_ad_revenue_usd) FROM exact_players)),
-           ('iap', (SELECT sum(iap_revenue_usd) FROM exact_fact), (SELECT sum(total_iap_revenue_usd) FROM exact_players))
+    VALUES
+        ('ad', (SELECT sum(ad_revenue_usd) FROM exact_fact), (SELECT sum(total_ad_revenue_usd) FROM exact_players)),
+        ('iap', (SELECT sum(iap_revenue_usd) FROM exact_fact), (SELECT sum(total_iap_revenue_usd) FROM exact_players))
 ), totals AS (
     SELECT revenue_stream,
            ifnull(sum(usd), 0) AS raw_usd,

@@ -21,7 +21,8 @@ def stage_gameplay(
     """Flatten the gameplay shards of a range of days into the view ``stg_gameplay``."""
     default_first, default_last = reporting_range(spark)
     raw = Feeds(spark, data_dir).read(GAME_EVENTS)
-    return _offered_as("stg_gameplay", staging.stage_gameplay(raw, first_day or default_first, last_day or default_last))
+    staged = staging.stage_gameplay(raw, first_day or default_first, last_day or default_last)
+    return _offered_as("stg_gameplay", staged)
 
 
 def stage_ads(spark: SparkSession, data_dir: str) -> DataFrame:

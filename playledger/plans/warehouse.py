@@ -7,9 +7,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from playledger.operators import marts, retention, staging
+from playledger.operators.attribution import attribute, touches
 from playledger.operators.marts import Measures
 from playledger.sources.feeds import Feeds
-from playledger.sources.schemas import AD_EVENTS, GAME_EVENTS, IAP_EVENTS
+from playledger.sources.schemas import AD_EVENTS, ATTRIBUTION_UPDATES, GAME_EVENTS, IAP_EVENTS
 from playledger.sources.scratch import materialize
 from playledger.sources.tables import StoredTable
 from playledger.vocabulary import COHORTS, DAY, FACT, PLAYERS, USER
@@ -105,6 +106,11 @@ class Warehouse:
         """The last day on which anyone played."""
         return marts.latest_day(self.gameplay)
 
+    @cached_property
+    def attribution(self) -> DataFrame:
+        """Each player's first-touch traffic source and the latest verdict on it."""
+        return attribute(touches(self.gameplay), self.feeds.read(ATTRIBUTION_UPDATES))
+
     def player_days_with(self, gameplay: Measures | None = None, purchases: Measures | None = None) -> DataFrame:
         """``player_days`` with further daily sums that the fact lacks, taken from the raw feeds."""
         signals = marts.signals(self.gameplay, self.ads, self.purchases, gameplay, purchases)

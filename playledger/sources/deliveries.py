@@ -1,5 +1,6 @@
 """Taking in delivered Parquet files, and writing event files in the same form."""
 
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.sources.schemas import LOAD_DATE, SCHEMAS
-from playledger.sources.tables import StoredTable, distinct_periods
+from playledger.sources.tables import StoredTable
 
-_LOADED_NOTE = "load_dates"
+_LOADED_NOTE = "rows_per_delivery"
 
 
 class DeliveryRefused(ValueError):
@@ -52,17 +53,19 @@ def read_delivery(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return rows
 
 
-def append_new_deliveries(table: StoredTable, delivered: DataFrame) -> list[str]:
+def append_new_deliveries(table: StoredTable, delivered: DataFrame) -> list[date]:
     """Append the deliveries that the table does not hold yet, unchanged, and return their dates.
 
-    The list of loaded dates is committed together with the rows, so no rerun can load one twice.
+    What has been loaded is committed together with the rows, so no rerun can load a delivery twice.
+    One that has grown since it was loaded takes the place of its earlier copy.
     """
-    loaded = table.notes.get(_LOADED_NOTE, [])
-    new = [day for day in distinct_periods(delivered, LOAD_DATE) if day.isoformat() not in loaded]
-    names = [day.isoformat() for day in new]
+    loaded = table.notes.get(_LOADED_NOTE, {})
+    offered = delivered.groupBy(LOAD_DATE).count().collect()
+    new = {day: size for day, size in offered if size > loaded.get(day.isoformat(), 0)}
     if new:
-        table.append(delivered.where(F.col(LOAD_DATE).isin(new)), {_LOADED_NOTE: sorted(loaded + names)})
-    return names
+        notes = {_LOADED_NOTE: loaded | {day.isoformat(): size for day, size in new.items()}}
+        table.replace_partitions(delivered.where(F.col(LOAD_DATE).isin(list(new))), notes)
+    return sorted(new)
 
 
 def replace_with_delivery(table: StoredTable, delivered: DataFrame) -> bool:

@@ -16,8 +16,8 @@ from playledger.sources.schemas import AD_EVENTS, DELIVERED_FEEDS, GAME_EVENTS,
 from playledger.sources.tables import StoredTable, no_rows
 from playledger.vocabulary import DAY
 
-# The load dates of each feed, as ISO text so that they can be kept in a table's notes.
-Deliveries = Mapping[str, list[str]]
+# Each feed's row count per load date. Dates are ISO text, so that this can be kept in a table's notes.
+Deliveries = Mapping[str, Mapping[str, int]]
 DELIVERIES_NOTE = "deliveries"
 
 _SHARD_FOLDER_PREFIX = "events_"
@@ -69,10 +69,10 @@ class Feeds:
 
     def deliveries(self, names: Iterable[str]) -> Deliveries:
         """Which deliveries the named feeds hold. Only the load date column is read."""
-        found = {name: [] for name in names}
-        tagged = (self.read(name).select(LOAD_DATE).distinct().select(F.lit(name), LOAD_DATE) for name in found)
-        for name, day in sorted(reduce(DataFrame.union, tagged).collect()):
-            found[name].append(day.isoformat())
+        found = {name: {} for name in names}
+        sizes = (self.read(name).groupBy(LOAD_DATE).count().withColumn("feed", F.lit(name)) for name in found)
+        for day, size, name in sorted(reduce(DataFrame.union, sizes).collect()):
+            found[name][day.isoformat()] = size
         return found
 
     def _open(self, name: str) -> DataFrame:
@@ -105,20 +105,26 @@ class FeedStreams(Feeds):
 class Arrivals:
     """What has been delivered since a table was last brought up to date.
 
-    ``feeds`` shows just the new rows. ``notes`` is to be committed together with their effect.
+    ``feeds`` shows just those deliveries, and ``notes`` is to be committed together with their effect.
+    A delivery whose size has changed since it was applied, such as that of a day that was not over
+    yet, is offered again in full. ``has_revisions`` warns jobs for which that would count twice.
     """
 
     feeds: Feeds
     notes: dict
     is_empty: bool
+    has_revisions: bool
 
     @classmethod
     def since(cls, notes: Mapping, feeds: Feeds, names: Iterable[str]) -> "Arrivals":
-        """The deliveries of the named feeds that a table's ``notes`` do not list yet."""
-        applied = notes.get(DELIVERIES_NOTE, {})
-        new = {name: sorted(set(days) - set(applied.get(name, []))) for name, days in feeds.deliveries(names).items()}
-        together = {name: sorted(days + applied.get(name, [])) for name, days in new.items()}
-        return cls(feeds.delivered(new), {DELIVERIES_NOTE: together}, is_empty=not any(new.values()))
+        """The deliveries of the named feeds that a table's ``notes`` do not list as they are now."""
+        new, together, has_revisions = {}, {}, False
+        for name, offered in feeds.deliveries(names).items():
+            applied = notes.get(DELIVERIES_NOTE, {}).get(name, {})
+            new[name] = {day: size for day, size in offered.items() if applied.get(day) != size}
+            together[name] = applied | offered
+            has_revisions |= any(day in applied for day in new[name])
+        return cls(feeds.delivered(new), {DELIVERIES_NOTE: together}, not any(new.values()), has_revisions)
 
 
 def read_shard_folders(spark: SparkSession, root: str, first_day: date, last_day: date) -> DataFrame:

@@ -3,5 +3,6 @@
 Events can be a month late and none may be dropped, so no job uses a watermark. State that grows with
 the players lives in stored tables partitioned by event time, of which a micro-batch reads only the
 periods it touches. A call consumes the files that have arrived and returns the stored result; the
-next call with the same ``out_dir`` resumes from the saved progress.
+next call with the same ``out_dir`` resumes from the saved progress. With ``every_seconds`` a job
+keeps running until it is stopped, and ``files_per_batch`` bounds the size of its micro-batches.
 """

@@ -9,12 +9,16 @@ from playledger.sources.scratch import output_dir
 from playledger.sources.tables import StoredTable
 from playledger.streaming.runner import consume
 
-_WINDOW_SCHEMA = "window_start timestamp, tier int, requests bigint, impressions bigint, fill_rate double, alert boolean"
+_SCHEMA = "window_start timestamp, tier int, requests bigint, impressions bigint, fill_rate double, alert boolean"
 _STATE_PARTITIONS = 2
 
 
 def stream_ad_fill_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Watch ad fill per country tier in sliding six-hour windows, and flag mediation outages.
 
@@ -22,11 +26,11 @@ def stream_ad_fill_monitor(
     that late rows still count, and each micro-batch simply replaces the stored windows.
     """
     job_dir = f"{output_dir(spark, out_dir)}/live_ad_fill"
-    windows = StoredTable(spark, f"{job_dir}/windows", schema=_WINDOW_SCHEMA)
+    windows = StoredTable(spark, f"{job_dir}/windows", schema=_SCHEMA)
     # Every shuffle partition gets a state store, so this stream has a session with only a few.
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
     feeds = FeedStreams(session, data_dir, files_per_batch=files_per_batch)
     hourly = ads.hourly_traffic(feeds.read(AD_EVENTS), feeds.read(COUNTRY_TIERS))
-    consume(hourly, lambda hours, _: windows.replace(ads.sliding_fill(hours)), job_dir, output_mode="complete")
+    consume(hourly, lambda hours, _: windows.replace(ads.sliding_fill(hours)), job_dir, every_seconds, "complete")
     return windows.read()

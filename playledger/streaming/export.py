@@ -11,7 +11,11 @@ from playledger.streaming.runner import consume
 
 
 def stream_export_dedupe(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Append arriving events to a JSON feed in which no insert id appears twice.
 
@@ -19,5 +23,5 @@ def stream_export_dedupe(
     """
     exporter = exports.Exporter(spark, f"{output_dir(spark, out_dir)}/live_export", exports.json_events)
     events = timeline_of(Warehouse(FeedStreams(spark, data_dir, files_per_batch=files_per_batch)))
-    consume(events, lambda batch, _: exporter.run(batch), exporter.path)
+    consume(events, lambda batch, _: exporter.run(batch), exporter.path, every_seconds)
     return exports.event_receipts(exporter.outbox.read()).drop("run")

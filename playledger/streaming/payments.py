@@ -44,7 +44,11 @@ def route_purchases(
 
 
 def stream_purchase_validation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Store each sound purchase once as it arrives, quarantine all others with a reason, and count both."""
     job_dir = f"{output_dir(spark, out_dir)}/live_purchases"
@@ -54,7 +58,7 @@ def stream_purchase_validation(
     # A row's place in its file tells it from its copies, and is the same when a task is retried.
     origin = F.concat_ws("@", "_metadata.row_index", "_metadata.file_path")
     purchases = feeds.read(IAP_EVENTS).withColumns({"week": _week(TIME_US), "origin": origin})
-    consume(purchases, partial(route_purchases, clean, quarantine, feeds.read(PRICE_LADDER)), job_dir)
+    consume(purchases, partial(route_purchases, clean, quarantine, feeds.read(PRICE_LADDER)), job_dir, every_seconds)
     return with_double_amounts(checkout.outcome_totals(clean.read().unionByName(quarantine.read())))
 
 
@@ -73,7 +77,11 @@ def settle_attempts(seen: StoredTable, outcomes: StoredTable, batch: DataFrame,
 
 
 def stream_checkout_outcomes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Match checkout attempts in the gameplay stream with the payment stream, to expose failing payments."""
     job_dir = f"{output_dir(spark, out_dir)}/live_checkouts"
@@ -83,5 +91,5 @@ def stream_checkout_outcomes(
     # An event in a week's first minute is also filed under the week before, whose attempts it may settle.
     weeks = F.sequence(_week(F.col(TIME_US) - checkout.CHECKOUT_TIMEOUT_US), _week(TIME_US))
     events = checkout.checkout_events(streams.gameplay, streams.purchases).withColumn("week", F.explode(weeks))
-    consume(events, partial(settle_attempts, seen, outcomes), job_dir)
+    consume(events, partial(settle_attempts, seen, outcomes), job_dir, every_seconds)
     return outcomes.read().drop("week")

@@ -27,12 +27,16 @@ def upsert_user_days(fact: StoredTable, signals: DataFrame, batch_id: int) -> No
 
 
 def stream_revenue_daily(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the daily fact current from gameplay, ad and purchase files as they arrive."""
     job_dir = f"{output_dir(spark, out_dir)}/live_revenue"
     fact = MartTables.at(spark, job_dir).fact
     signals = Warehouse(FeedStreams(spark, data_dir, files_per_batch=files_per_batch)).signals
-    consume(signals, partial(upsert_user_days, fact), job_dir)
+    consume(signals, partial(upsert_user_days, fact), job_dir, every_seconds)
     rows = fact.read() if fact.exists else marts.user_days(no_rows(spark, signals.schema))
     return with_double_amounts(marts.as_fact(rows))

@@ -10,14 +10,20 @@ _BATCH_NOTE = "batch_id"
 
 
 def consume(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], job_dir: str, output_mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    job_dir: str,
+    every_seconds: int | None = None,
+    output_mode: str = "append",
 ) -> None:
-    """Pass all files that have arrived to ``handle`` in micro-batches, and then stop.
+    """Pass arriving files to ``handle`` in micro-batches.
 
+    It stops once the files present at its start are done, unless told to look again ``every_seconds``.
     Progress is saved next to the job's tables, so that the two are never moved or lost apart.
     """
+    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{job_dir}/progress")
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(handle).trigger(**trigger).start().awaitTermination()
 
 
 def batch_note(batch_id: int) -> dict:

@@ -17,7 +17,7 @@ def duck(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
@@ -58,3 +58,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """A small result as sorted tuples, with nulls first."""
     selected = rows.select(*columns) if columns else rows
     return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark runs."""
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -92,7 +92,8 @@ def deliver(folder: Path | str, **feeds: Iterable[dict]) -> str:
         if name in feeds or not table_dir.exists():
             table_dir.mkdir(parents=True, exist_ok=True)
             rows = feeds.get(name, LOOKUPS.get(name, []))
-            pq.write_table(arrow_table(name, rows), table_dir / f"{uuid.uuid4().hex}.parquet")
+            pq.write_table(arrow_table(name, rows), table_dir / "_incoming")
+            (table_dir / "_incoming").rename(table_dir / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -172,7 +173,8 @@ class _MessyGame:
         for _ in range(self.pick([0, 0, 1, 2])):
             case = {"refund_id": self.random.getrandbits(40), "user_pseudo_id": self.sometimes(0.1, None, user)}
             for revision in range(self.pick([1, 2, 3])):
-                status, amount = self.pick(["approved", "approved", "pending", None]), self.pick([0.5, 30.0, -1.0, None])
+                status = self.pick(["approved", "approved", "pending", None])
+                amount = self.pick([0.5, 30.0, -1.0, None])
                 notice = {"revision": revision, "status": status, "amount_usd": amount, "load_date": day(on)}
                 self.emit("iap_refunds", case | notice | {"purchase_timestamp_us": row["event_timestamp_us"]})
 

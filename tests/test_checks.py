@@ -64,7 +64,8 @@ def test_the_raw_scan_offers_its_offenders(spark, data_dir):
 
 
 def test_the_daily_run_keeps_its_report_and_fails_until_thresholds_fit(spark, data_dir, out_dir):
-    deliver(data_dir, game_events=[play("a", 0)], ad_events=[ad("a", 0)], iap_events=[buy("a", 0, payer_segment="whale")])
+    purchase = buy("a", 0, payer_segment="whale")
+    deliver(data_dir, game_events=[play("a", 0)], ad_events=[ad("a", 0)], iap_events=[purchase])
     with pytest.raises(checks.ChecksFailed, match="ad_events.row_band"):
         quality.daily_quality_run(spark, data_dir, out_dir, strict=True)
     assert StoredTable(spark, f"{out_dir}/quality_report").read().count() == 30

@@ -57,7 +57,8 @@ def test_active_users_are_within_five_percent(spark, data):
 def test_price_quantiles_are_within_a_hundredth_in_rank(spark, data):
     query = """SELECT ad_network, ad_unit, list(ecpm_usd) AS prices FROM result
                WHERE event_name = 'ad_impression' AND ecpm_usd IS NOT NULL GROUP BY ALL"""
-    prices = {(row["ad_network"], row["ad_unit"]): row["prices"] for row in defined("stage_ads", data, query).to_pylist()}
+    groups = defined("stage_ads", data, query).to_pylist()
+    prices = {(row["ad_network"], row["ad_unit"]): row["prices"] for row in groups}
     rows = ads.approx_ecpm_quantiles(spark, data).collect()
     assert {row[:2]: row.impressions for row in rows} == {group: len(values) for group, values in prices.items()}
     for row in rows:

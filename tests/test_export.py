@@ -50,7 +50,8 @@ def test_the_sample_is_written_as_bounded_batches_without_nulls(spark, data_dir,
 
 def test_a_dry_run_only_counts(spark, data_dir, out_dir, caplog):
     caplog.set_level("INFO", "playledger")
-    assert export.export_event_sample(spark, deliver(data_dir, **FEEDS), out_dir, max_events=1, dry_run=True).count() == 1
+    deliver(data_dir, **FEEDS)
+    assert export.export_event_sample(spark, data_dir, out_dir, max_events=1, dry_run=True).count() == 1
     assert "{'session_start': 1}" in caplog.text
     assert not Path(out_dir).exists()
 

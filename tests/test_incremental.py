@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 
 from playledger.plans import incremental
+from playledger.plans.export import export_incremental
+from playledger.plans.loading import load_ad_events
 from playledger.plans.warehouse import MartTables
 from playledger.sources.tables import StoredTable
 from tests.compare import assert_same_rows, defined, tuples
@@ -30,6 +32,17 @@ def test_a_stop_and_a_rerun_change_nothing(spark, messy_data, out_dir, stopped_a
     assert_same_rows(job(spark, messy_data, out_dir).drop(*marker), expected.drop_columns(marker))
 
 
+def test_a_delivery_that_grows_after_it_was_applied_counts_once(spark, data_dir, out_dir):
+    jobs = [incremental.refresh_revenue_daily, incremental.merge_dim_players, load_ad_events, export_incremental]
+    for at in (0, 1):
+        deliver(data_dir, ad_events=[ad("a", 0, "ad_impression", at)], iap_events=[buy("a", 0, at=at + 0.5)])
+        fact, players, loaded, exported = (job(spark, data_dir, out_dir, replay_from=None) for job in jobs)
+    assert tuples(fact, "ad_impression_count", "iap_revenue_usd") == [(2, 1.98)]
+    assert tuples(players, "ltv_usd", "action") == [(1.98, "updated")]
+    assert tuples(loaded, "row_count") == [(2,)]
+    assert tuples(exported, "run") == [(1,), (1,), (2,), (2,)]
+
+
 def test_a_refresh_leaves_the_files_of_untouched_dates_alone(spark, data_dir, out_dir):
     deliver(data_dir, game_events=[play("a", 0), play("a", 1), play("a", 2)])
     incremental.refresh_revenue_daily(spark, data_dir, out_dir)

@@ -1,7 +1,5 @@
 """The player models, judged on held-out players and against simple baselines."""
 
-import hashlib
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -84,10 +82,10 @@ def test_held_out_outcomes_and_payer_labels_reach_no_score(spark, messy_data, da
     stored = dict(tuples(predictions.score_players(spark, messy_data, out_dir, "day1_return")))
     assert {user: stored[user] for user in scores} == scores
 
-    first_days = defined("dim_players", messy_data, "SELECT user_pseudo_id, first_seen_date - DATE '2018-08-01' FROM result")
-    held_out = [row for row in zip(*first_days.to_pydict().values()) if hashlib.md5(row[0].encode()).hexdigest() < "4"]
+    query = "SELECT user_pseudo_id, first_seen_date - DATE '2018-07-31' FROM result WHERE md5(user_pseudo_id) < '4'"
+    second_days = zip(*defined("dim_players", messy_data, query).to_pydict().values())
     feeds = messy_feeds()
-    feeds["game_events"] += [play(user, first + 1) for user, first in held_out if first < 60]
+    feeds["game_events"] += [play(user, second) for user, second in second_days if second <= 60]
     feeds["iap_events"] = [row | {"payer_segment": "whale"} for row in feeds["iap_events"]]
     changed = predictions.day1_return_model(spark, deliver(data_dir, **feeds))
     assert dict(tuples(changed, "user_pseudo_id", "score")) == pytest.approx(scores)

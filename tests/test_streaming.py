@@ -1,5 +1,8 @@
 """Streams end with the batch result, whatever the batching, the lateness and the stops in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playledger.sources.tables import StoredTable
@@ -49,3 +52,17 @@ def test_a_faulty_copy_does_not_block_a_sound_one(spark, data_dir, out_dir):
     clean, quarantine = (StoredTable(spark, f"{out_dir}/live_purchases/{name}") for name in ("clean", "quarantine"))
     assert tuples(clean.read(), "outcome") == [("accepted",)]
     assert tuples(quarantine.read(), "outcome") == [("bad_segment",), ("repeat",), ("repeat",)]
+
+
+def test_a_running_stream_picks_up_new_files(spark, data_dir, out_dir):
+    deliver(data_dir, game_events=[play("a", 0)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_revenue_daily, spark, data_dir, out_dir, every_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            deliver(data_dir, game_events=[play("a", 0)])
+            query.processAllAvailable()
+            query.stop()
+    assert tuples(job.result(), "gameplay_event_count") == [(2,)]

@@ -81,4 +81,5 @@ def test_the_seed_alone_decides_the_rows_and_they_load(spark, messy_data, out_di
 def test_payers_are_the_exact_sample_and_trials_use_few_sessions(spark, sample_data):
     payers = synthetic_iap_events(spark, sample_data).toArrow()["user_pseudo_id"].to_pylist()
     assert set(payers) == set(defined("exact_user_sample", sample_data)["user_pseudo_id"].to_pylist())
-    assert 10 <= synthetic_ad_events(spark, sample_data, max_sessions=20).select("ga_session_id").distinct().count() <= 20
+    trial = synthetic_ad_events(spark, sample_data, max_sessions=20)
+    assert 10 <= trial.select("ga_session_id").distinct().count() <= 20
