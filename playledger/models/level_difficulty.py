@@ -83,17 +83,17 @@ def _fit_by_broadcast(players: DataFrame, start: DataFrame) -> DataFrame:
     raise RuntimeError(f"level difficulties did not settle in {_MAX_PASSES} passes")
 
 
-def _fit_by_join(cells: DataFrame, levels: DataFrame) -> DataFrame:
+def _fit_by_join(cells: DataFrame, levels: DataFrame, parameter_count: int) -> DataFrame:
     """Keep the difficulties in a table. This takes more passes, but no machine holds all levels."""
-    difficulty = F.col("difficulty")
-    newton = (F.col("slope") - difficulty) / (F.col("curvature") + 1)
-    step = F.greatest(F.least(newton, F.lit(1.0)), F.lit(-1.0))
+    slope = F.col("slope") - F.col("difficulty")
     for _ in range(_MAX_PASSES):
         players = _by_player(cells.join(levels.select("level", "difficulty"), "level"), "difficulty")
-        terms = _sum_terms(players, lambda batch: flat(batch, "difficulty"))
-        moved = levels.join(terms, "level").withColumns({"difficulty": difficulty + step, "step": step})
-        levels = materialize(moved.drop(*_TERMS))
-        if levels.where(F.abs("step") >= _TOLERANCE).isEmpty():
+        sums = materialize(levels.join(_sum_terms(players, lambda batch: flat(batch, "difficulty")), "level"))
+        # Only the prior resists a shift of all parameters together, so steps level by level hardly find it.
+        shift = sums.agg(F.sum(slope)).scalar() / (2 * parameter_count)
+        step = F.greatest(F.least(slope / (F.col("curvature") + 1) + shift, F.lit(1.0)), F.lit(-1.0))
+        levels = sums.withColumn("difficulty", F.col("difficulty") + step).drop(*_TERMS)
+        if sums.where(F.abs(step) >= _TOLERANCE).isEmpty():
             return levels
     raise RuntimeError(f"level difficulties did not settle in {_MAX_PASSES} passes")
 
@@ -116,7 +116,7 @@ def fit_level_difficulty(cells: DataFrame, max_broadcast_levels: int = MAX_BROAD
     )
     level_count = start.count()
     if level_count > max_broadcast_levels:
-        fitted = _fit_by_join(materialize(cells), start)
+        fitted = _fit_by_join(materialize(cells), start, level_count + players.count())
     else:
         fitted = _fit_by_broadcast(players, start) if level_count else start
     fail_rate = 1 / (1 + F.exp(-F.col("difficulty")))

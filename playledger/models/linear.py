@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -12,10 +12,13 @@ from playledger.sources.scratch import cached
 
 LABEL = "label"
 
+# The ridge penalty is fixed in total, so it steadies small samples and fades in large ones.
+_PRIOR_STRENGTH = 10.0
+
 _INVERSE_LINKS = {
     "identity": lambda linear: linear,
     "logit": lambda linear: 1 / (1 + F.exp(-linear)),
-    "log": F.exp,
+    "log1p": lambda linear: F.greatest(F.expm1(linear), F.lit(0.0)),
 }
 
 
@@ -59,34 +62,34 @@ def _profile(examples: DataFrame, features: Sequence[str]) -> tuple[Row, list[st
     return profile, [name for name in features if profile[name] and profile[LABEL]]
 
 
-def _fit(examples: DataFrame, features: Sequence[str], link: str, **settings) -> LinearModel:
-    """Fit by reweighted least squares, which needs only a handful of passes for a few features."""
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-    with cached(vectors.select("features", LABEL)) as training:
-        fitted = GeneralizedLinearRegression(maxIter=12, tol=1e-2, **settings).fit(training)
-    return LinearModel(link, fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+def _vectors(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=features, outputCol="features").transform(examples).select("features", LABEL)
 
 
-def fit_chance(examples: DataFrame, features: Sequence[str], prior_strength: float = 10.0) -> LinearModel:
+def fit_chance(examples: DataFrame, features: Sequence[str]) -> LinearModel:
     """Logistic regression on a 0/1 ``label``. With nothing to learn from, it predicts the base rate.
 
-    The ridge penalty is fixed in total, so it steadies small samples and fades in large ones.
+    For so few features, reweighted least squares needs a handful of passes where L-BFGS needs dozens.
     """
     profile, varying = _profile(examples, features)
     if not varying:
         return LinearModel("identity", profile.mean)
-    information = profile.size * profile.mean * (1 - profile.mean)
-    return _fit(examples, varying, "logit", family="binomial", regParam=prior_strength / information)
+    ridge = _PRIOR_STRENGTH / (profile.size * profile.mean * (1 - profile.mean))
+    with cached(_vectors(examples, varying)) as vectors:
+        fitted = GeneralizedLinearRegression(family="binomial", regParam=ridge, maxIter=12, tol=1e-2).fit(vectors)
+    return LinearModel("logit", fitted.intercept, dict(zip(varying, map(float, fitted.coefficients))))
 
 
-def fit_amount(examples: DataFrame, features: Sequence[str], ridge: float = 0.05) -> LinearModel:
-    """Tweedie regression on a ``label`` that is mostly zero and sometimes huge, as revenue is.
+def fit_amount(examples: DataFrame, features: Sequence[str]) -> LinearModel:
+    """Ridge regression on the logarithm of a ``label`` that is mostly tiny and sometimes huge.
 
-    Predictions are never negative, and are scaled to add up to the training labels.
+    On the plain scale a few whales would decide every weight. Predictions are never negative, and
+    are scaled to add up to the training labels, which the logarithm alone would understate.
     """
     profile, varying = _profile(examples, features)
     if not varying or profile.mean <= 0:
         return LinearModel("identity", max(profile.mean, 0.0))
-    gains = examples.withColumn(LABEL, F.greatest(LABEL, F.lit(0.0)))
-    model = _fit(gains, varying, "log", family="tweedie", variancePower=1.5, linkPower=0.0, regParam=ridge)
+    logged = examples.withColumn(LABEL, F.log1p(F.greatest(LABEL, F.lit(0.0))))
+    fitted = LinearRegression(solver="normal", regParam=_PRIOR_STRENGTH / profile.size).fit(_vectors(logged, varying))
+    model = LinearModel("log1p", fitted.intercept, dict(zip(varying, map(float, fitted.coefficients))))
     return replace(model, scale=profile.mean / examples.agg(F.avg(model.predict())).first()[0])

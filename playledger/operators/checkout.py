@@ -65,7 +65,8 @@ def checkout_events(gameplay: DataFrame, purchases: DataFrame) -> DataFrame:
 def checkout_outcomes(events: DataFrame) -> DataFrame:
     """Each distinct attempt with the first purchase of its product that followed within the timeout."""
     purchase = Partner(PURCHASE, nearest_us=1, farthest_us=CHECKOUT_TIMEOUT_US)
-    return match_nearest(events, [USER, "product_id"], ATTEMPT, {"purchase_us": purchase}).select(
+    matched = match_nearest(events, [USER, "product_id"], ATTEMPT, {"purchase_us": purchase}, CHECKOUT_TIMEOUT_US)
+    return matched.select(
         USER,
         F.col(TIME_US).alias("attempt_us"),
         "product_id",

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import HOUR_US, floor_div
+from playledger.functions.dates import floor_div
 from playledger.functions.events import named
 from playledger.functions.money import ratio
 from playledger.functions.rows import one_row_each
+from playledger.operators.ordering import TIME_SLICE_US
 from playledger.sources.scratch import materialize
 from playledger.vocabulary import PURCHASE, TIME_US, USER
 
@@ -90,14 +91,14 @@ def funnel_events(gameplay: DataFrame, purchases: DataFrame) -> DataFrame:
     return played.union(purchases.select(*columns, F.lit(PURCHASE)))
 
 
-def funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_STEPS, slice_us: int = HOUR_US) -> DataFrame:
+def funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_STEPS, slice_us: int = TIME_SLICE_US) -> DataFrame:
     """One row per step with the users who reached it, and their share of the previous and first step."""
     reached = _steps_reached(_decisive_events(events, [USER], steps), [USER], len(steps), slice_us)
     return reached.agg(*_users_per_step(len(steps))).select(_step_lines(steps))
 
 
 def product_funnels(
-    events: DataFrame, products: DataFrame, steps: Sequence[str] = STORE_STEPS, slice_us: int = HOUR_US
+    events: DataFrame, products: DataFrame, steps: Sequence[str] = STORE_STEPS, slice_us: int = TIME_SLICE_US
 ) -> DataFrame:
     """A funnel for each row of ``products``. The first step names no product and opens all of them."""
     keys = [USER, "product_id"]

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import MINUTE_US, floor_div
+from playledger.functions.dates import floor_div
 from playledger.functions.events import named
 from playledger.vocabulary import TIME_US
 
@@ -39,17 +39,14 @@ def _closest(partner: Partner, cell: Sequence[str]) -> Column:
 
 
 def match_nearest(
-    events: DataFrame,
-    keys: Sequence[str],
-    anchor: str,
-    partners: Mapping[str, Partner],
-    cell_us: int = 10 * MINUTE_US,
+    events: DataFrame, keys: Sequence[str], anchor: str, partners: Mapping[str, Partner], cell_us: int
 ) -> DataFrame:
     """For each distinct ``anchor`` event, the time of the nearest partner of each kind, or null.
 
     This is an as-of join with a tolerance, done without a join, so no pairs are ever formed. Each
     partner is moved to the nearest instant at which it could serve an anchor, and a running minimum
-    or maximum then hands it on. Windows cover one key and one cell of time, which splits a hot key.
+    or maximum then hands it on. A window covers one key and one cell of ``cell_us``, and repeats are
+    dropped first, so it holds at most one row per name and microsecond however hot the key is.
     A partner whose reach crosses a cell border is copied into the neighbouring cell.
     """
     if any(abs(partner.farthest_us - partner.nearest_us) > cell_us for partner in partners.values()):

@@ -13,9 +13,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import HOUR_US, floor_div
+from playledger.functions.dates import MINUTE_US, floor_div
 from playledger.sources.scratch import materialize
 
+# Short enough to spread a hot key over thousands of tasks, long enough to hold a whole play session.
+TIME_SLICE_US = 10 * MINUTE_US
+
 
 def _sliced(rows: DataFrame, *order: Column | str) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored to mean the same in every later read.
@@ -130,7 +133,7 @@ def quantiles(rows: DataFrame, value: str, fractions: Mapping[str, float], by: S
 
 
 def with_previous(
-    events: DataFrame, keys: Sequence[str], time_us: str, tiebreak: Sequence[str], slice_us: int = HOUR_US
+    events: DataFrame, keys: Sequence[str], time_us: str, tiebreak: Sequence[str], slice_us: int = TIME_SLICE_US
 ) -> DataFrame:
     """Add ``previous``, a struct with the time and ``tiebreak`` columns of the key's preceding row.
 

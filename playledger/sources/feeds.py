@@ -8,26 +8,27 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from playledger.functions.dates import days_between, shard_name
+from playledger.functions.dates import shard_date, shard_name
 from playledger.sources.folders import Folder
 from playledger.sources.schemas import AD_EVENTS, DELIVERED_FEEDS, GAME_EVENTS, IAP_EVENTS, LOAD_DATE, SCHEMAS
-from playledger.sources.tables import StoredTable, no_rows
+from playledger.sources.tables import StoredTable
 from playledger.vocabulary import DAY
 
 # Each feed's row count per load date. Dates are ISO text, so that this can be kept in a table's notes.
 Deliveries = Mapping[str, Mapping[str, int]]
 DELIVERIES_NOTE = "deliveries"
 
-_SHARD_FOLDER_PREFIX = "events_"
+_SHARD_FOLDER = r"events_(\d{8})"
 
 
 @dataclass(frozen=True)
 class Feeds:
     """The raw tables in one folder, each a Parquet file or folder called ``<name>.parquet``.
 
-    A feed that a load job has stored in this folder is read from that table instead.
+    A feed that a load job has stored in this folder is read from that table instead, and gameplay
+    may also come as one ``game_events/events_yyyyMMdd`` folder per day.
+
     The narrowing methods return a copy whose filters apply to raw columns and so reach the scan.
     """
 
@@ -76,8 +77,13 @@ class Feeds:
         return found
 
     def _open(self, name: str) -> DataFrame:
-        loaded = self.loaded_table(name)
-        return loaded.read() if loaded.exists else self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        folder = Folder(self.spark, f"{self.data_dir}/{name}")
+        entries = folder.names()
+        if shards := [entry for entry in entries if re.fullmatch(_SHARD_FOLDER, entry)]:
+            return _read_shard_folders(folder, shards)
+        if entries and self.loaded_table(name).exists:
+            return self.loaded_table(name).read()
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def _narrowed(self, conditions: Mapping[str, Column]) -> "Feeds":
         return replace(self, filters=(*self.filters, *conditions.items()))
@@ -127,15 +133,11 @@ class Arrivals:
         return cls(feeds.delivered(new), {DELIVERIES_NOTE: together}, not any(new.values()), has_revisions)
 
 
-def read_shard_folders(spark: SparkSession, root: str, first_day: date, last_day: date) -> DataFrame:
-    """Read gameplay that was exported as one ``events_yyyyMMdd`` folder per day.
+def _read_shard_folders(root: Folder, names: Iterable[str]) -> DataFrame:
+    """Gameplay that was exported as one folder per day, whose name stands in for the missing columns.
 
-    Only the folders in the range are listed. Each row gets its folder's date as ``shard_suffix``.
+    Spark applies filters on the file path while it plans the scan, so other days' files stay unread.
     """
-    wanted = {_SHARD_FOLDER_PREFIX + shard_name(day) for day in days_between(first_day, last_day)}
-    paths = [f"{root}/{name}" for name in Folder(spark, root).names() if name in wanted]
-    if not paths:
-        return no_rows(spark, StructType.fromDDL(SCHEMAS[GAME_EVENTS]))
-    pattern = rf".*/{re.escape(_SHARD_FOLDER_PREFIX)}(\d{{8}})/"
-    events = spark.read.schema(SCHEMAS[GAME_EVENTS]).parquet(*paths)
-    return events.withColumn("shard_suffix", F.regexp_extract("_metadata.file_path", pattern, 1))
+    events = root.spark.read.schema(SCHEMAS[GAME_EVENTS]).parquet(*(f"{root.path}/{name}" for name in names))
+    suffix = F.regexp_extract("_metadata.file_path", f".*/{_SHARD_FOLDER}/", 1)
+    return events.withColumns({"shard_suffix": suffix, LOAD_DATE: F.coalesce(LOAD_DATE, shard_date(suffix))})

@@ -10,7 +10,6 @@ from playledger.operators import payers, retention, revenue
 from playledger.operators.checks import ChecksFailed
 from playledger.plans import build, staging
 from playledger.plans.warehouse import FIRST_DAY_SETTING, MartTables
-from playledger.sources.feeds import read_shard_folders
 from tests.compare import tuples
 from tests.feeds import ad, arrow_table, buy, day, deliver, play
 
@@ -92,14 +91,17 @@ def test_the_reporting_range_comes_from_arguments_or_the_session(spark, stored,
     assert tuples(staging.stage_gameplay(spark, data_dir), "event_date") == [(day(2),)]
 
 
-def test_gameplay_can_come_as_one_folder_per_day(spark, tmp_path):
-    for name in ("20180801", "20180802", "20180803", "intraday_20180802"):
-        (tmp_path / f"events_{name}").mkdir()
-        shard = arrow_table("game_events", [play(name, 0)]).drop_columns("shard_suffix")
-        pq.write_table(shard, tmp_path / f"events_{name}" / "part.parquet")
-    rows = read_shard_folders(spark, str(tmp_path), day(1), day(5))
-    assert tuples(rows, "shard_suffix", "user_pseudo_id") == [("20180802", "20180802"), ("20180803", "20180803")]
-    assert read_shard_folders(spark, str(tmp_path), day(8), day(9)).count() == 0
+def test_gameplay_can_come_as_one_folder_per_day_and_other_days_stay_unread(spark, tmp_path):
+    for name in ("20180731", "20180801", "20180802", "intraday_20180802"):
+        folder = tmp_path / "game_events" / f"events_{name}"
+        folder.mkdir(parents=True)
+        shard = arrow_table("game_events", [play(name, 0)]).drop_columns(["shard_suffix", "load_date"])
+        pq.write_table(shard, folder / "part.parquet")
+    fact = build.fct_revenue_daily(spark, deliver(tmp_path))
+    assert tuples(fact, "event_date", "user_pseudo_id") == [(day(0), "20180801"), (day(1), "20180802")]
+    # Made-up garbage, which would fail the job if the file were opened.
+    (tmp_path / "game_events" / "events_20180731" / "part.parquet").write_text("not Parquet")
+    assert staging.stage_gameplay(spark, tmp_path).count() == 2
 
 
 def test_fact_files_hold_one_date_each_in_user_order(spark, messy_data, out_dir):
