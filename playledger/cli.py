@@ -22,6 +22,20 @@ log = logging.getLogger("playledger")
 # A scheduled run fails loudly, and does its work once instead of replaying history.
 _SCHEDULED_DEFAULTS = {"strict": True, "replay_from": None}
 
+_OPTION_HELP = {
+    "out_dir": "folder for what the job stores",
+    "marts_dir": "folder of built marts, to read instead of deriving them from the feeds",
+    "models_dir": "folder in which a training job stored its model",
+    "strict": "exit with 1 if the job finds a fault",
+    "replay_from": "first run on the rows loaded before this date",
+    "first_day": "first date to cover, as YYYY-MM-DD",
+    "last_day": "last date to cover, as YYYY-MM-DD",
+    "files_per_batch": "most files of a feed in one micro-batch",
+    "every_seconds": "keep running and look for new files this often",
+    "thresholds": "JSON object that overrides some of these",
+    "expected": "JSON object with a low and a high bound per check",
+}
+
 
 def instant(text: str) -> datetime:
     """An ISO timestamp, in UTC unless it names an offset."""
@@ -45,12 +59,14 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="folder of the raw feeds")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag, default = "--" + name.replace("_", "-"), _SCHEDULED_DEFAULTS.get(name, parameter.default)
+        text = _OPTION_HELP.get(name, name.replace("_", " "))
+        if default not in (None, parameter.empty):
+            text += " [%(default)s]"
         if parameter.annotation is bool:
-            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-        elif default is parameter.empty:
-            command.add_argument(flag, type=_converter(parameter.annotation), required=True)
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=text)
         else:
-            command.add_argument(flag, type=_converter(parameter.annotation), default=default, help="[%(default)s]")
+            convert, required = _converter(parameter.annotation), default is parameter.empty
+            command.add_argument(flag, type=convert, default=default, required=required, help=text)
     command.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
     command.add_argument("--show", metavar="ROWS", type=int, default=40, help="rows to print without --save [40]")
     command.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
@@ -75,10 +91,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, save, show, settings = (options.pop(name) for name in ("job", "save", "show", "conf"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    if options.get("out_dir", "") is None:
+        log.warning("without --out-dir, nothing that this job stores is kept")
     spark = start_session(settings=dict(setting.split("=", 1) for setting in settings))
     try:
         result = job(spark, **options)
-    except (ChecksFailed, DeliveryRefused, NothingToExport, QueryRefused) as error:
+    except (ChecksFailed, DeliveryRefused, FileNotFoundError, NothingToExport, QueryRefused) as error:
         log.error("%s", error)
         return 1
     if save:

@@ -8,6 +8,7 @@ from playledger.functions.events import named
 from playledger.functions.money import total
 from playledger.operators.funnels import funnel_events
 from playledger.operators.matching import Partner, match_nearest
+from playledger.operators.store import with_off_ladder
 from playledger.vocabulary import DAY, PAYER_SEGMENTS, PURCHASE, TIME_US, USER
 
 ACCEPTED = "accepted"
@@ -17,18 +18,13 @@ ATTEMPT = "iap_attempt"
 CHECKOUT_TIMEOUT_US = MINUTE_US
 
 
-def ladder_prices(ladder: DataFrame) -> Column:
-    """The list prices of the store's few products, as an array."""
-    return ladder.agg(F.collect_set("price_usd")).scalar()
-
-
-def _fault(ladder: DataFrame) -> Column:
+def _fault() -> Column:
     return (
         F.when(F.col(USER).isNull(), "no_user")
         .when(F.col(TIME_US).isNull(), "no_timestamp")
         .when(F.col("price_usd").isNull(), "no_price")
         .when(strict_date(DAY).isNull(), "bad_date")
-        .when(~F.array_contains(ladder_prices(ladder), F.col("price_usd")), "off_ladder")
+        .when(F.col("is_off_ladder"), "off_ladder")
         .when(~F.col("payer_segment").isin(*PAYER_SEGMENTS), "bad_segment")
     )
 
@@ -39,13 +35,15 @@ def judge_purchases(raw: DataFrame, row_id: str, ladder: DataFrame, accepted_bef
     The winner among copies is found by an aggregate and marked by a join on the unique ``row_id``.
     Numbering the copies in a window would instead send all of them to one task.
     """
-    identity = F.struct(USER, TIME_US, DAY, "product_id", "price_usd").alias("identity")
-    checked = raw.withColumn("fault", _fault(ladder))
+    # Only the product can be null in a sound row, and inside a struct it equals itself even then.
+    identity = [TIME_US, USER, DAY, "price_usd", F.struct("product_id").alias("product")]
+    checked = with_off_ladder(raw, ladder).withColumn("fault", _fault())
+    taken = accepted_before.select(*identity)
     winners = (
         checked.where(F.col("fault").isNull())
-        .groupBy(identity)
+        .groupBy(*identity)
         .agg(F.min(row_id).alias(row_id))
-        .join(accepted_before.select(identity), "identity", "left_anti")
+        .join(taken, taken.columns, "left_anti")
         .select(row_id, F.lit(ACCEPTED).alias("verdict"))
     )
     outcome = F.coalesce("fault", "verdict", F.lit(REPEAT)).alias("outcome")

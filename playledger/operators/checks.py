@@ -80,10 +80,9 @@ def not_null(name: str, column: str) -> Check:
     return no_rows_where(name, F.col(column).isNull(), column)
 
 
-def accepted_values(name: str, column: str, values: Sequence | Column) -> Check:
-    """Every non-null value is one of ``values``, which may be an array column."""
-    allowed = values if isinstance(values, Column) else F.lit(list(values))
-    return no_rows_where(name, ~F.array_contains(allowed, F.col(column)), column)
+def accepted_values(name: str, column: str, values: Sequence) -> Check:
+    """Every non-null value is one of ``values``."""
+    return no_rows_where(name, ~F.col(column).isin(*values), column)
 
 
 def unique(name: str, *key: str) -> Check:

@@ -103,12 +103,6 @@ def compact_signals(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) -
     return _stacked(*map(compact, (gameplay_signals(gameplay), ad_signals(ads), purchase_signals(purchases))))
 
 
-def daily_totals(signals: DataFrame) -> DataFrame:
-    """Add up signals of any feed per date and user, keeping the smallest country if there is one."""
-    country = [F.min("country").alias("country")] if "country" in signals.columns else []
-    return signals.groupBy(DAY, USER).agg(*country, *_sums(signals))
-
-
 def is_active() -> Column:
     """True for a signal or user-day with gameplay. Ads and purchases alone are not activity."""
     return F.col("gameplay_event_count") > 0
@@ -121,8 +115,9 @@ def is_paying() -> Column:
 
 def user_days(signals: DataFrame) -> DataFrame:
     """One row per date and user seen in any feed. An unknown country is still null here."""
+    days = signals.groupBy(DAY, USER).agg(F.min("country").alias("country"), *_sums(signals))
     revenue = money(F.col("ad_revenue_usd") + F.col("iap_revenue_usd"))
-    return daily_totals(signals).withColumns(dict(zip(_DERIVED, (revenue, is_active(), is_paying()))))
+    return days.withColumns(dict(zip(_DERIVED, (revenue, is_active(), is_paying()))))
 
 
 def as_fact(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Staging: raw feeds become flat, typed rows. Text is never cleaned and repeats stay."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cache
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import days_between, shard_date, shard_name, strict_date
-from playledger.functions.events import event_param, level_number, store_product
+from playledger.functions.events import event_param, level_number, named, store_product
 from playledger.vocabulary import DAY, TIME_US, USER
 
 FIRST_REPORTING_DAY = date(2018, 8, 1)
@@ -77,3 +78,15 @@ def stage_purchases(raw: DataFrame) -> DataFrame:
 def attributable(events: DataFrame) -> DataFrame:
     """The staged events that can be booked, because they have both a user and a date."""
     return events.where(F.col(USER).isNotNull() & F.col(DAY).isNotNull())
+
+
+def filter_events(
+    events: DataFrame, first_day: date | None = None, last_day: date | None = None, names: Sequence[str] = ()
+) -> DataFrame:
+    """The staged events that have a user, optionally within a range of dates and with given names."""
+    events = events.where(F.col(USER).isNotNull())
+    if first_day:
+        events = events.where(F.col(DAY) >= first_day)
+    if last_day:
+        events = events.where(F.col(DAY) <= last_day)
+    return events.where(named(*names)) if names else events

@@ -42,6 +42,13 @@ def product_performance(purchases: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def with_off_ladder(purchases: DataFrame, ladder: DataFrame) -> DataFrame:
+    """Add ``is_off_ladder``, which is true if a price was paid that no product lists."""
+    listed = ladder.select("price_usd", F.lit(True).alias("_listed")).distinct()
+    stray = F.col("price_usd").isNotNull() & F.col("_listed").isNull()
+    return purchases.join(listed, "price_usd", "left").select(*purchases.columns, stray.alias("is_off_ladder"))
+
+
 def with_ladder_product(priced: DataFrame, ladder: DataFrame) -> DataFrame:
     """Add the product and category whose list price equals ``price_cents``, or nulls."""
     products = ladder.select(

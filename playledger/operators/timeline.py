@@ -1,35 +1,15 @@
-"""The event timeline, and its form as events for a product-analytics service."""
+"""The event timeline: what each player did, saw and bought, in one table."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import MILLISECOND_US, floor_div
-from playledger.functions.events import named
-from playledger.vocabulary import AD_IMPRESSION, DAY, PURCHASE, TIME_US, USER
+from playledger.operators.staging import filter_events
+from playledger.vocabulary import AD_IMPRESSION, PURCHASE, TIME_US, USER
 
 KEY_GAMEPLAY_EVENTS = ("session_start", "first_open", "level_start", "level_complete", "level_fail")
 
-EVENT_PROPERTIES = ("placement", "revenue_usd", "product_id")
-USER_PROPERTIES = ("country", "payer_segment")
-
-# What an insert id is made of. Time comes first, as it is far quicker to sort by than text.
-INSERT_ID_PARTS = (TIME_US, USER)
-
-
-def filter_events(
-    events: DataFrame, first_day: date | None = None, last_day: date | None = None, names: Sequence[str] = ()
-) -> DataFrame:
-    """The staged events that have a user, optionally within a range of dates and with given names."""
-    events = events.where(F.col(USER).isNotNull())
-    if first_day:
-        events = events.where(F.col(DAY) >= first_day)
-    if last_day:
-        events = events.where(F.col(DAY) <= last_day)
-    return events.where(named(*names)) if names else events
-
 
 def event_timeline(
     gameplay: DataFrame, ads: DataFrame, purchases: DataFrame, gameplay_events: Sequence[str] = KEY_GAMEPLAY_EVENTS
@@ -62,43 +42,6 @@ def first_events(timeline: DataFrame, max_events: int) -> DataFrame:
     return kept.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *order)
 
 
-def one_per_insert_id(timeline: DataFrame) -> DataFrame:
-    """One event per user and microsecond. The smallest is kept, so that a retry picks the same one."""
-    details = F.struct(*(name for name in timeline.columns if name not in INSERT_ID_PARTS))
-    return timeline.groupBy(*INSERT_ID_PARTS).agg(F.min(details).alias("kept")).select(USER, TIME_US, "kept.*")
-
-
-def export_events(
-    timeline: DataFrame, *leading_columns: str, platform: str = "iOS", language: str = "en"
-) -> DataFrame:
-    """Timeline rows in the service's vocabulary. It drops events whose ``insert_id`` it has seen."""
-    return timeline.select(
-        *leading_columns,
-        F.col(USER).alias("user_id"),
-        F.col("event_name").alias("event_type"),
-        floor_div(TIME_US, MILLISECOND_US).alias("time"),
-        *EVENT_PROPERTIES,
-        *(F.nullif(name, F.lit("")).alias(name) for name in USER_PROPERTIES),
-        F.lit(platform).alias("platform"),
-        F.lit(language).alias("language"),
-        F.concat(USER, F.lit("-"), TIME_US).alias("insert_id"),
-    )
-
-
-def nest_properties(events: DataFrame) -> DataFrame:
-    """Export events as they are sent. Nulls are left out when the two structs become JSON."""
-    return events.select(
-        "user_id",
-        "event_type",
-        "time",
-        F.struct(*EVENT_PROPERTIES).alias("event_properties"),
-        F.struct(*USER_PROPERTIES).alias("user_properties"),
-        "platform",
-        "language",
-        "insert_id",
-    )
-
-
-def counts_by_type(events: DataFrame) -> DataFrame:
-    """Export events per type."""
-    return events.groupBy("event_type").agg(F.count("*").alias("events"))
+def counts_by_type(timeline: DataFrame) -> DataFrame:
+    """Timeline events per name."""
+    return timeline.groupBy(F.col("event_name").alias("event_type")).agg(F.count("*").alias("events"))

@@ -36,7 +36,7 @@ def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeline events per type, repeats included, to size a full export before paying for it."""
-    return timeline.counts_by_type(timeline.export_events(event_timeline(spark, data_dir)))
+    return timeline.counts_by_type(event_timeline(spark, data_dir))
 
 
 def stratified_user_sample(
@@ -72,9 +72,10 @@ def export_event_sample(
     if sample_size <= _MAX_BROADCAST_SAMPLE:
         sample = sample.hint("broadcast")
     histories = timeline.for_users(timeline_of(warehouse), sample)
-    events = materialize(timeline.export_events(timeline.first_events(histories, max_events), "position"))
+    kept = materialize(timeline.first_events(histories, max_events))
+    events = exports.export_events(kept, "position")
 
-    counts = dict(timeline.counts_by_type(events).collect())
+    counts = dict(timeline.counts_by_type(kept).collect())
     log.info("events to export: %s", counts)
     if strict and not counts:
         raise NothingToExport(f"no events for a sample of {sample_size} players")

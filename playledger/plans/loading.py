@@ -1,5 +1,6 @@
 """Loading delivered files into the stored raw tables."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from playledger.functions.events import named
 from playledger.functions.money import total, with_double_amounts
 from playledger.plans.replay import FIRST_BACKLOG
-from playledger.sources.deliveries import append_new_deliveries, read_delivery, replace_with_delivery
+from playledger.sources.deliveries import DeliveredFiles, append_new_deliveries, replace_with_delivery
 from playledger.sources.feeds import Feeds
 from playledger.sources.schemas import AD_EVENTS, IAP_EVENTS, LOAD_DATE
 from playledger.sources.scratch import output_dir
@@ -30,10 +31,10 @@ def load_ad_events(
 ) -> DataFrame:
     """Append the ad deliveries that are not loaded yet, and report the stored table per delivery."""
     table = Feeds(spark, output_dir(spark, out_dir)).loaded_table(AD_EVENTS)
-    delivered = read_delivery(spark, Feeds(spark, data_dir).path(AD_EVENTS), AD_EVENTS)
+    files = DeliveredFiles(spark, Feeds(spark, data_dir).path(AD_EVENTS), AD_EVENTS)
     if replay_from and not table.exists:
-        append_new_deliveries(table, delivered.where(F.col(LOAD_DATE) < replay_from))
-    append_new_deliveries(table, delivered)
+        append_new_deliveries(table, replace(files, before=replay_from))
+    append_new_deliveries(table, files)
     faulty = F.col(TIME_US).isNull() | ~F.col("is_synthetic")
     return _contents(table.read(), LOAD_DATE, faulty, total("revenue_usd", named(AD_REVENUE)))
 
@@ -43,8 +44,8 @@ def load_iap_events(
 ) -> DataFrame:
     """Replace the stored purchases with a full delivery, and report them per supplied date text."""
     table = Feeds(spark, output_dir(spark, out_dir)).loaded_table(IAP_EVENTS)
-    delivered = read_delivery(spark, Feeds(spark, data_dir).path(IAP_EVENTS), IAP_EVENTS)
+    files = DeliveredFiles(spark, Feeds(spark, data_dir).path(IAP_EVENTS), IAP_EVENTS)
     if replay_from and not table.exists:
-        replace_with_delivery(table, delivered.where(F.col(LOAD_DATE) < replay_from))
-    replace_with_delivery(table, delivered)
+        replace_with_delivery(table, replace(files, before=replay_from))
+    replace_with_delivery(table, files)
     return _contents(table.read(), DAY, F.col("price_usd").isNull(), total("price_usd"))

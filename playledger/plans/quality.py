@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators import checks, payers, retention, revenue
-from playledger.operators.checkout import ladder_prices
+from playledger.operators import checks, payers, retention, revenue, store
 from playledger.operators.checks import Band, Suite
 from playledger.plans.incremental import refresh_marts
 from playledger.plans.warehouse import MartTables, Warehouse, open_warehouse
@@ -64,13 +63,13 @@ def raw_suites(feeds: Feeds, thresholds: Thresholds) -> list[Suite]:
         checks.row_count("row_band", thresholds.purchase_rows),
         checks.not_null("null_user", USER),
         checks.not_null("null_price", "price_usd"),
-        checks.accepted_values("off_ladder", "price_usd", ladder_prices(feeds.read(PRICE_LADDER))),
+        checks.no_rows_where("off_ladder", F.col("is_off_ladder"), "price_usd"),
         checks.accepted_values("bad_segment", "payer_segment", PAYER_SEGMENTS),
         checks.metric_between("whale_share", payers.whale_share("price_usd"), thresholds.whale_share, null_passes=True),
     ]
     return [
         Suite(AD_EVENTS, feeds.read(AD_EVENTS), ad_checks),
-        Suite(IAP_EVENTS, feeds.read(IAP_EVENTS), purchase_checks),
+        Suite(IAP_EVENTS, store.with_off_ladder(feeds.read(IAP_EVENTS), feeds.read(PRICE_LADDER)), purchase_checks),
     ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.functions.money import with_double_amounts
 from playledger.operators import attribution, dashboard, marts, revenue
-from playledger.operators.timeline import filter_events
+from playledger.operators.staging import filter_events
 from playledger.plans.warehouse import open_warehouse
 from playledger.sources.schemas import INSTALL_COSTS
 from playledger.sources.scratch import materialize

@@ -1,8 +1,10 @@
 """Taking in delivered Parquet files, and writing event files in the same form."""
 
+from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,58 +23,70 @@ def _columns(schema: StructType) -> set[str]:
     return {f"{field.name} {field.dataType.simpleString()}" for field in schema}
 
 
-def _require_schema(spark: SparkSession, root: str, path: str, expected: StructType) -> None:
-    reader = spark.read.option("mergeSchema", True)
-    try:
-        found = (reader if path == root else reader.option("basePath", root)).parquet(path).schema
-    except Exception as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-        raise DeliveryRefused(f"the files in {path} disagree on their column types") from error
-    missing, surplus = _columns(expected) - _columns(found), _columns(found) - _columns(expected)
-    if missing or surplus:
-        raise DeliveryRefused(f"{path} lacks {sorted(missing)} and has unexpected {sorted(surplus)}")
-
-
-def read_delivery(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read delivered files under their feed's schema, or refuse them all if one does not fit.
-
-    Spark merges the files' footers on the executors, which shows surplus columns and wrong types.
-    A column that only some files lack would silently read as null, so files in which a column is
-    entirely null also have their own footer checked.
-    """
-    expected = StructType.fromDDL(SCHEMAS[feed])
-    rows = spark.read.schema(expected).parquet(path)
-    file_count = len(rows.inputFiles())
-    if file_count > 0:
-        _require_schema(spark, path, path, expected)
-    if file_count > 1:
-        fill = rows.groupBy("_metadata.file_path").agg(F.least(*map(F.count, expected.names)).alias("fewest"))
-        for suspect in fill.where(F.col("fewest") == 0).toLocalIterator():
-            _require_schema(spark, path, unquote(suspect.file_path), expected)
-    return rows
-
-
-def append_new_deliveries(table: StoredTable, delivered: DataFrame) -> list[date]:
+@dataclass(frozen=True)
+class DeliveredFiles:
+    """The Parquet files that were delivered for a feed. With ``before``, later deliveries are hidden."""
+
+    spark: SparkSession
+    path: str
+    feed: str
+    before: date | None = None
+
+    def read(self) -> DataFrame:
+        """The rows, once the files' footers, merged on the executors, show the feed's columns and types."""
+        rows = self.spark.read.schema(SCHEMAS[self.feed]).parquet(self.path)
+        if rows.inputFiles():
+            self._require_schema(self.path)
+        return rows if self.before is None else rows.where(F.col(LOAD_DATE) < self.before)
+
+    def require_all_columns(self, rows: DataFrame) -> None:
+        """Refuse ``rows`` if one of their files lacks a column that the others have.
+
+        Such a column would silently read as null, so each file with an all-null column has its own
+        footer checked.
+        """
+        if len(rows.inputFiles()) > 1:
+            fewest = F.least(*map(F.count, rows.columns)).alias("fewest")
+            for suspect in rows.groupBy("_metadata.file_path").agg(fewest).where("fewest = 0").toLocalIterator():
+                self._require_schema(unquote(suspect.file_path), basePath=self.path)
+
+    def _require_schema(self, path: str, **options: str) -> None:
+        try:
+            found = _columns(self.spark.read.options(mergeSchema=True, **options).parquet(path).schema)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            raise DeliveryRefused(f"the files in {path} disagree on their column types") from error
+        expected = _columns(StructType.fromDDL(SCHEMAS[self.feed]))
+        if found != expected:
+            raise DeliveryRefused(f"{path} lacks {sorted(expected - found)} and adds {sorted(found - expected)}")
+
+
+def append_new_deliveries(table: StoredTable, files: DeliveredFiles) -> list[date]:
     """Append the deliveries that the table does not hold yet, unchanged, and return their dates.
 
     What has been loaded is committed together with the rows, so no rerun can load a delivery twice.
     One that has grown since it was loaded takes the place of its earlier copy.
     """
-    loaded = table.notes.get(_LOADED_NOTE, {})
-    offered = delivered.groupBy(LOAD_DATE).count().collect()
-    new = {day: size for day, size in offered if size > loaded.get(day.isoformat(), 0)}
+    delivered, loaded = files.read(), table.notes.get(_LOADED_NOTE, {})
+    offered = dict(delivered.groupBy(LOAD_DATE).count().collect())
+    if None in offered:
+        raise DeliveryRefused(f"{offered[None]} rows in {files.path} have no {LOAD_DATE}")
+    new = sorted(day for day, size in offered.items() if size > loaded.get(day.isoformat(), 0))
     if new:
-        notes = {_LOADED_NOTE: loaded | {day.isoformat(): size for day, size in new.items()}}
-        table.replace_partitions(delivered.where(F.col(LOAD_DATE).isin(list(new))), notes)
-    return sorted(new)
+        rows = delivered.where(F.col(LOAD_DATE).isin(new))
+        files.require_all_columns(rows)
+        table.replace_partitions(rows, {_LOADED_NOTE: loaded | {day.isoformat(): offered[day] for day in new}})
+    return new
 
 
-def replace_with_delivery(table: StoredTable, delivered: DataFrame) -> bool:
+def replace_with_delivery(table: StoredTable, files: DeliveredFiles) -> bool:
     """Make a full delivery the table's new contents. An empty one is taken for a fault and ignored."""
-    if delivered.isEmpty():
+    rows = files.read()
+    if rows.isEmpty():
         return False
-    table.replace(delivered)
+    files.require_all_columns(rows)
+    table.replace(rows)
     return True
 
 

@@ -7,19 +7,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import WEEK_US, floor_div
-from playledger.operators.timeline import INSERT_ID_PARTS, export_events, nest_properties, one_per_insert_id
+from playledger.functions.dates import MILLISECOND_US, WEEK_US, floor_div
 from playledger.sources.tables import StoredTable, distinct_periods
-from playledger.vocabulary import TIME_US
+from playledger.vocabulary import TIME_US, USER
 
 DEFAULT_BATCH_SIZE = 1000
 
+EVENT_PROPERTIES = ("placement", "revenue_usd", "product_id")
+USER_PROPERTIES = ("country", "payer_segment")
+
+# What an insert id is made of. Time comes first, as it is far quicker to sort by than text.
+_INSERT_ID_PARTS = (TIME_US, USER)
 _RECEIPT = "struct<insert_id: string, user_id: string, time: bigint, event_type: string>"
 
 
+def _one_per_insert_id(timeline: DataFrame) -> DataFrame:
+    """One event per user and microsecond. The smallest is kept, so that a retry picks the same one."""
+    details = F.struct(*(name for name in timeline.columns if name not in _INSERT_ID_PARTS))
+    return timeline.groupBy(*_INSERT_ID_PARTS).agg(F.min(details).alias("kept")).select(USER, TIME_US, "kept.*")
+
+
+def export_events(
+    timeline: DataFrame, *leading_columns: str, platform: str = "iOS", language: str = "en"
+) -> DataFrame:
+    """Timeline rows in the service's vocabulary. It drops events whose ``insert_id`` it has seen."""
+    return timeline.select(
+        *leading_columns,
+        F.col(USER).alias("user_id"),
+        F.col("event_name").alias("event_type"),
+        floor_div(TIME_US, MILLISECOND_US).alias("time"),
+        *EVENT_PROPERTIES,
+        *(F.nullif(name, F.lit("")).alias(name) for name in USER_PROPERTIES),
+        F.lit(platform).alias("platform"),
+        F.lit(language).alias("language"),
+        F.concat(USER, F.lit("-"), TIME_US).alias("insert_id"),
+    )
+
+
+def _nest_properties(events: DataFrame) -> DataFrame:
+    """Export events as they are sent. Nulls are left out when the two structs become JSON."""
+    return events.select(
+        "user_id",
+        "event_type",
+        "time",
+        F.struct(*EVENT_PROPERTIES).alias("event_properties"),
+        F.struct(*USER_PROPERTIES).alias("user_properties"),
+        "platform",
+        "language",
+        "insert_id",
+    )
+
+
 def json_events(events: DataFrame) -> DataFrame:
     """One JSON object per export event, in the column ``value``."""
-    return nest_properties(events).select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("value"))
+    return _nest_properties(events).select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("value"))
 
 
 def json_batches(events: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -78,7 +119,7 @@ class Exporter:
 
     @property
     def sent(self) -> StoredTable:
-        """The record of every exported event. Its commit numbers are the run numbers."""
+        """The record of every exported event."""
         return StoredTable(self.spark, f"{self.path}/sent", partition_by="week")
 
     @property
@@ -89,15 +130,22 @@ class Exporter:
 
     def run(self, timeline: DataFrame, notes: dict | None = None) -> None:
         """Export one event for each insert id in ``timeline`` that no earlier run has exported."""
-        self.sent.append(self._unsent(timeline), notes, arranged=True)
-        for run in range(self.outbox.version + 1, self.sent.version + 1):
-            lines = self.render(export_events(self.sent.read_commit(run)))
-            self.outbox.append(lines.withColumn("run", F.lit(run)), arranged=True)
+        self._complete_outbox()
+        progress = {"run": self.sent.notes.get("run", 0) + 1, "run_commit": self.sent.version + 1}
+        self.sent.append(self._unsent(timeline), (notes or {}) | progress, arranged=True)
+        self._complete_outbox()
+
+    def _complete_outbox(self) -> None:
+        recorded = self.sent.notes
+        run = recorded.get("run", 0)
+        if run > self.outbox.notes.get("run", 0):
+            lines = self.render(export_events(self.sent.read_commit(recorded["run_commit"])))
+            self.outbox.append(lines.withColumn("run", F.lit(run)), {"run": run}, arranged=True)
 
     def _unsent(self, timeline: DataFrame) -> DataFrame:
         week = floor_div(TIME_US, WEEK_US).alias("week")
-        unsent = one_per_insert_id(timeline)
+        unsent = _one_per_insert_id(timeline)
         if self.sent.exists:
             earlier = self.sent.read(distinct_periods(timeline.select(week), "week"))
-            unsent = unsent.join(earlier, list(INSERT_ID_PARTS), "left_anti")
+            unsent = unsent.join(earlier, list(_INSERT_ID_PARTS), "left_anti")
         return unsent.select(*timeline.columns, week)

@@ -29,6 +29,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def last_name(self, prefix: str) -> str | None:
+        """The greatest name that starts with ``prefix``. Unlike ``names``, this is quick in a large folder."""
+        matches = self._fs.globStatus((self / f"{prefix}*")._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_json(self, name: str) -> dict:
         """Read a small document in this folder."""
         with closing(self._fs.open((self / name)._path)) as stream:

@@ -11,6 +11,7 @@ table has one writer at a time. Nothing is ever deleted here; see ``superseded_f
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -34,6 +35,10 @@ def distinct_periods(rows: DataFrame, column: str) -> list:
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
+def _commit_name(version: int) -> str:
+    return f"{_COMMIT_PREFIX}{version:08d}"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -57,8 +62,8 @@ class StoredTable:
     @property
     def version(self) -> int:
         """The number of the latest commit, or 0."""
-        names = Folder(self.spark, self.path).names(_COMMIT_PREFIX)
-        return max((int(name.removeprefix(_COMMIT_PREFIX)) for name in names), default=0)
+        latest = Folder(self.spark, self.path).last_name(_COMMIT_PREFIX)
+        return int(latest.removeprefix(_COMMIT_PREFIX)) if latest else 0
 
     @property
     def exists(self) -> bool:
@@ -78,7 +83,7 @@ class StoredTable:
     @property
     def latest_folder(self) -> str:
         """The folder of the latest commit. After ``replace``, any tool can read the whole table there."""
-        return f"{self.path}/{_COMMIT_PREFIX}{self.version}"
+        return f"{self.path}/{_commit_name(self.version)}"
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, optionally of some partitions only. Later commits do not affect them."""
@@ -114,8 +119,12 @@ class StoredTable:
         self._commit(rows, {**self.notes, **(notes or {})}, arranged, keeps)
 
     def compact(self) -> None:
-        """Rewrite the table as one commit, to merge the small files of many appends."""
-        self.replace(self.read(), self.notes)
+        """Merge the files of many appends. Partitions that lie in a single folder are left alone."""
+        if self.partition_by is None:
+            self.replace(self.read(), self.notes)
+            return
+        folders = Counter(map(_partition_of, self._document(self.version)["folders"]))
+        self.replace_partitions(self.read(partition for partition, count in folders.items() if count > 1))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for the storage's retention policy to expire."""
@@ -125,7 +134,7 @@ class StoredTable:
         return [f"{self.path}/{folder}" for folder in written if folder not in live]
 
     def _document(self, version: int) -> dict:
-        commit = Folder(self.spark, f"{self.path}/{_COMMIT_PREFIX}{version}")
+        commit = Folder(self.spark, f"{self.path}/{_commit_name(version)}")
         if not commit.exists():
             return {"schema": None, "folders": [], "written": [], "notes": {}}
         return commit.read_json(_COMMIT_FILE)
@@ -156,7 +165,7 @@ class StoredTable:
     ) -> None:
         root = Folder(self.spark, self.path)
         version = self.version
-        name = f"{_COMMIT_PREFIX}{version + 1}"
+        name = _commit_name(version + 1)
         pending = root / f"_pending-{uuid.uuid4().hex}"
 
         writer = self._laid_out(rows, arranged).write

@@ -25,6 +25,11 @@ def _week(time_us: ColumnOrName) -> Column:
     return floor_div(time_us, WEEK_US)
 
 
+def _origin() -> Column:
+    """A row's file and place in it, as one number. It tells the row from its copies, also after a retry."""
+    return F.xxhash64("_metadata.file_path").cast("decimal(19,0)") * 10**12 + F.col("_metadata.row_index")
+
+
 def route_purchases(
     clean: StoredTable, quarantine: StoredTable, ladder: DataFrame, batch: DataFrame, batch_id: int
 ) -> None:
@@ -55,9 +60,7 @@ def stream_purchase_validation(
     clean = StoredTable(spark, f"{job_dir}/clean", partition_by="week", schema=_JUDGED_SCHEMA)
     quarantine = StoredTable(spark, f"{job_dir}/quarantine", schema=_JUDGED_SCHEMA)
     feeds = FeedStreams(spark, data_dir, files_per_batch=files_per_batch)
-    # A row's place in its file tells it from its copies, and is the same when a task is retried.
-    origin = F.concat_ws("@", "_metadata.row_index", "_metadata.file_path")
-    purchases = feeds.read(IAP_EVENTS).withColumns({"week": _week(TIME_US), "origin": origin})
+    purchases = feeds.read(IAP_EVENTS).withColumns({"week": _week(TIME_US), "origin": _origin()})
     consume(purchases, partial(route_purchases, clean, quarantine, feeds.read(PRICE_LADDER)), job_dir, every_seconds)
     return with_double_amounts(checkout.outcome_totals(clean.read().unionByName(quarantine.read())))
 

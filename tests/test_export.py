@@ -63,11 +63,12 @@ def test_an_export_without_events_fails(spark, empty_data, out_dir):
 
 def test_repeated_and_stopped_runs_send_each_event_once(spark, messy_data, out_dir, stopped_at):
     expected = defined("export_incremental", messy_data)
-    for stop in ("outbox/commit=1", "sent/commit=2"):
+    for stop in ("outbox/commit=00000001", "sent/commit=00000002"):
         with stopped_at(stop):
             export.export_incremental(spark, messy_data, out_dir, batch_size=50)
     for _ in range(2):
         assert_same_rows(export.export_incremental(spark, messy_data, out_dir, batch_size=50), expected)
+        exports.Exporter(spark, f"{out_dir}/event_export").sent.compact()
     sizes = [len(batch["events"]) for batch in batches_in(out_dir)]
     assert (max(sizes), sum(sizes)) == (50, expected.num_rows)
 

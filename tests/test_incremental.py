@@ -18,10 +18,10 @@ LATE = date(2018, 10, 1)
 @pytest.mark.parametrize(
     "job, stop, marker",
     [
-        (incremental.refresh_revenue_daily, "commit=2", ["rewritten"]),
-        (incremental.merge_dim_players, "commit=2", []),
-        (incremental.merge_refunds, "refund_cases/commit=2", []),
-        (incremental.attribution_backfill, "unplaced_attribution/commit=1", []),
+        (incremental.refresh_revenue_daily, "commit=00000002", ["rewritten"]),
+        (incremental.merge_dim_players, "commit=00000002", []),
+        (incremental.merge_refunds, "refund_cases/commit=00000002", []),
+        (incremental.attribution_backfill, "unplaced_attribution/commit=00000001", []),
     ],
 )
 def test_a_stop_and_a_rerun_change_nothing(spark, messy_data, out_dir, stopped_at, job, stop, marker):

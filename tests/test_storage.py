@@ -29,7 +29,7 @@ def test_partitions_are_replaced_appended_cleared_and_compacted(spark, out_dir):
     assert tuples(table.read()) == [(1, "a"), (2, "B"), (2, "more")]
     assert tuples(table.read(partitions=[1, 9])) == [(1, "a")]
     assert tuples(before) == [(1, "a"), (2, "b"), (3, "c")]
-    assert table.superseded_folders() == [f"{out_dir}/commit=1/part=2", f"{out_dir}/commit=1/part=3"]
+    assert table.superseded_folders() == [f"{out_dir}/commit=00000001/part=2", f"{out_dir}/commit=00000001/part=3"]
 
     table.compact()
     assert (table.read().count(), len(table.read().inputFiles())) == (3, 2)
