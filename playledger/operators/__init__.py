@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. They know no paths, and money in them is exact."""
+"""DataFrame-to-DataFrame building blocks. They take no paths, and money in them is exact."""

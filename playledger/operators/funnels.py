@@ -49,7 +49,8 @@ def _steps_reached(events: DataFrame, keys: Sequence[str], length: int, slice_us
             counts &= F.col(TIME_US) > F.col(f"from_{done}_to_{step - 1}")
         return F.min(F.when(counts, F.col(TIME_US)))
 
-    # Each time builds on the one before, so all but the last two steps are attached to the rows.
+    # A step's events are compared with the time of the step before, which windows put on every row.
+    # The last step needs no such column: it is reached if its latest event comes late enough.
     for depth in range(1, length - 1):
         pairs = [(step - depth, step) for step in range(depth, length - 1)]
         events = events.withColumns({f"from_{a}_to_{b}": reached_at(a, b).over(in_slice) for a, b in pairs})

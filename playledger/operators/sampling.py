@@ -13,7 +13,7 @@ from playledger.vocabulary import USER
 DEFAULT_SEED = 42
 MIN_PAYER_QUOTA = 5
 
-_PREFIX_DIGITS = 4
+_PREFIX_DIGITS = 3
 
 
 def first_by_hash(players: DataFrame, size: int) -> DataFrame:
@@ -55,7 +55,7 @@ def _first_draws(rows: DataFrame, key: ColumnOrName, seed: int, size: Column) ->
         .where(F.col("_before") < F.col("_size"))
     )
     draw = F.col("_before") + F.row_number().over(Window.partitionBy("_slice").orderBy("_hash", key))
-    # Four hex digits allow at most 65,536 slices, whatever the size of the input.
+    # Three hex digits allow at most 4,096 slices, whatever the size of the input.
     return (
         hashed.join(F.broadcast(slices), "_slice")
         .withColumn("draw", draw)

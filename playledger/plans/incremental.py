@@ -71,8 +71,10 @@ def refresh_revenue_daily(
     if first_day or last_day:
         rewritten = backfill_fact(feeds, fact, first_day or last_day, last_day or first_day)
     else:
-        rewritten = [refresh_fact(known, fact) for known in runs(feeds, fact, replay_from)][-1]
-    return with_double_amounts(marts.as_fact(fact.read())).withColumn("rewritten", F.col(DAY).isin(rewritten))
+        for known in runs(feeds, fact, replay_from):
+            rewritten = refresh_fact(known, fact)
+    was_rewritten = F.col(DAY).cast("string").isin([day.isoformat() for day in rewritten])
+    return with_double_amounts(marts.as_fact(fact.read())).withColumn("rewritten", was_rewritten)
 
 
 def merge_players(feeds: Feeds, table: StoredTable) -> None:

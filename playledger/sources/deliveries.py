@@ -76,7 +76,9 @@ def append_new_deliveries(table: StoredTable, files: DeliveredFiles) -> list[dat
     if new:
         rows = delivered.where(F.col(LOAD_DATE).isin(new))
         files.require_all_columns(rows)
-        table.replace_partitions(rows, {_LOADED_NOTE: loaded | {day.isoformat(): offered[day] for day in new}})
+        notes = {_LOADED_NOTE: loaded | {day.isoformat(): offered[day] for day in new}}
+        # Delivered files are grouped by load date as it is, so the rows need no shuffle.
+        table.replace_partitions(rows, notes, arranged=True)
     return new
 
 

@@ -73,10 +73,10 @@ def settle_attempts(seen: StoredTable, outcomes: StoredTable, batch: DataFrame,
     if has_batch(outcomes, batch_id):
         return
     if not has_batch(seen, batch_id):
-        seen.append(batch.distinct(), batch_note(batch_id))
+        seen.append(batch.distinct(), batch_note(batch_id), arranged=True)
     weeks = distinct_periods(seen.read_commit(seen.version), "week")
     settled = checkout.checkout_outcomes(seen.read(weeks)).withColumn("week", _week("attempt_us"))
-    outcomes.replace_partitions(settled.where(F.col("week").isin(weeks)), batch_note(batch_id))
+    outcomes.replace_partitions(settled.where(F.col("week").isin(weeks)), batch_note(batch_id), arranged=True)
 
 
 def stream_checkout_outcomes(

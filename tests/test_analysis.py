@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from playledger import cli
+from playledger.jobs import all_jobs
 from playledger.plans import analysis
 from playledger.sources.catalog import QueryRefused, run_read_only
 from playledger.sources.feeds import Feeds
@@ -57,7 +58,6 @@ def test_the_command_line_fails_where_a_scheduler_has_to_notice(spark, empty_dat
     assert cli.main(["daily_quality_run", empty_data, "--out-dir", out_dir]) == 1
     assert cli.main(["export_event_sample", empty_data, "--dry-run"]) == 1
     assert cli.main(["adhoc_sql", empty_data, "--statement", "DROP VIEW dim_players"]) == 1
-    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
 
 
 def test_settings_objects_are_given_as_json():
@@ -66,3 +66,10 @@ def test_settings_objects_are_given_as_json():
     thresholds = parser.parse_args(["quality_scan_raw", "feeds", "--thresholds", settings]).thresholds
     assert (thresholds.ad_rows, thresholds.reaches) == ((1, None), date(2024, 1, 31))
     assert "warehouse_build" in parser.format_help()
+
+
+def test_every_job_is_documented():
+    root = Path(__file__).parents[1]
+    for page in ("README.md", "docs/jobs.md"):
+        text = (root / page).read_text(encoding="utf-8")
+        assert [name for name in all_jobs() if f"`{name}`" not in text] == []

@@ -49,9 +49,10 @@ def test_a_refresh_leaves_the_files_of_untouched_dates_alone(spark, data_dir, ou
     fact = MartTables.at(spark, out_dir).fact
     untouched = set(fact.read([day(0), day(2)]).inputFiles())
 
-    deliver(data_dir, ad_events=[ad("b", 1, load_date=LATE), ad(None, 2, load_date=LATE)])
-    refreshed = incremental.refresh_revenue_daily(spark, data_dir, out_dir)
-    assert tuples(refreshed.where("rewritten"), "event_date", "user_pseudo_id") == [(day(1), "a"), (day(1), "b")]
+    late = [ad("b", 1), ad(None, 2), ad("c", 0, event_date="0001-01-01")]
+    deliver(data_dir, ad_events=[row | {"load_date": LATE} for row in late])
+    rewritten = incremental.refresh_revenue_daily(spark, data_dir, out_dir).where("rewritten")
+    assert tuples(rewritten, "event_date", "user_pseudo_id") == [(date.min, "c"), (day(1), "a"), (day(1), "b")]
     assert untouched < set(fact.read().inputFiles())
 
 

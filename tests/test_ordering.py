@@ -40,6 +40,19 @@ def test_ranks_are_exact_when_ties_span_slices(spark, many_slices):
     assert tuples(ranked) == expected
 
 
+def test_a_single_hot_key_is_spread_over_many_tasks(spark, many_slices):
+    name = "if(id % 2 = 0, 'x', 'y') AS event_name"
+    events = spark.range(20_000).selectExpr(f"'hot' AS {USER}", name, f"id AS {TIME_US}", "0 AS value")
+    results = [
+        ordering.rank_descending(events, "value", TIME_US),
+        ordering.with_previous(events, [USER], TIME_US, [], slice_us=100),
+        match_nearest(events, [USER], "y", {"before": Partner("x", -1, -9)}, cell_us=100),
+    ]
+    for result in results:
+        sizes = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+        assert max(sizes.values()) < sizes.total() / 3
+
+
 def test_quantiles_match_numpy_in_every_group(spark, many_slices):
     rng = random.Random(2)
     sizes = {"hot": 900, None: 10, "pair": 2, "lone": 1}
