@@ -30,7 +30,7 @@ def _gameplay_columns(details: bool) -> tuple[Column, ...]:
         F.col("device.category").alias("device_category"),
         F.col("device.operating_system").alias("device_os"),
         *(F.col(f"traffic_source.{part}").alias(f"traffic_source_{part}") for part in ("name", "medium", "source")),
-        event_param("engagement_time_msec")["int_value"].alias("engagement_time_msec"),
+        event_param("engagement_time_msec", "int_value").alias("engagement_time_msec"),
         *extras,
     )
 

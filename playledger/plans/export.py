@@ -2,7 +2,6 @@
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,8 +100,7 @@ def export_incremental(
 
     A replay ends with one more run over the same rows, to show that it sends nothing.
     """
-    render = partial(exports.json_batches, batch_size=batch_size)
-    exporter = exports.Exporter(spark, f"{output_dir(spark, out_dir)}/event_export", render)
+    exporter = exports.Exporter(spark, f"{output_dir(spark, out_dir)}/event_export", batch_size)
     for known in runs(Feeds(spark, data_dir), exporter.sent, replay_from, repeat_last=True):
         export_new_events(known, exporter)
-    return exports.batch_receipts(exporter.outbox.read()).select("insert_id", "run", "user_id", "time", "event_type")
+    return exporter.receipts()

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ USER_PROPERTIES = ("country", "payer_segment")
 
 # What an insert id is made of. Time comes first, as it is far quicker to sort by than text.
 _INSERT_ID_PARTS = (TIME_US, USER)
-_RECEIPT = "struct<insert_id: string, user_id: string, time: bigint, event_type: string>"
+_RECEIPT = "insert_id string, user_id string, time bigint, event_type string"
 
 
 def _one_per_insert_id(timeline: DataFrame) -> DataFrame:
@@ -58,11 +59,6 @@ def _nest_properties(events: DataFrame) -> DataFrame:
     )
 
 
-def json_events(events: DataFrame) -> DataFrame:
-    """One JSON object per export event, in the column ``value``."""
-    return _nest_properties(events).select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("value"))
-
-
 def json_batches(events: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Export events packed into JSON objects with an ``events`` list of at most ``batch_size``.
 
@@ -72,21 +68,12 @@ def json_batches(events: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> Dat
 
     def pack(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            lines = chunk["value"].to_numpy(zero_copy_only=False)
-            lists = (",".join(lines[start : start + batch_size]) for start in range(0, len(lines), batch_size))
-            yield pa.record_batch({"value": [f'{{"events":[{body}]}}' for body in lists]}, chunk.schema)
-
-    return json_events(events).mapInArrow(pack, "value string")
-
-
-def event_receipts(lines: DataFrame) -> DataFrame:
-    """The id, user, time and type of each event that ``json_events`` wrote. Other columns are kept."""
-    return lines.withColumn("value", F.from_json("value", _RECEIPT)).select("*", "value.*").drop("value")
-
+            borders = [*range(0, len(chunk), batch_size), len(chunk)]
+            yield pa.record_batch({"body": pc.binary_join(pa.ListArray.from_arrays(borders, chunk["event"]), ",")})
 
-def batch_receipts(lines: DataFrame) -> DataFrame:
-    """The id, user, time and type of each event that ``json_batches`` wrote. Other columns are kept."""
-    return lines.select("*", F.inline(F.from_json("value", f"events array<{_RECEIPT}>")["events"])).drop("value")
+    objects = _nest_properties(events).select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("event"))
+    envelope = F.concat(F.lit('{"events":['), "body", F.lit("]}"))
+    return objects.mapInArrow(pack, "body string").select(envelope.alias("value"))
 
 
 def deliver(batches: DataFrame, send: Callable[[str], None]) -> None:
@@ -115,7 +102,7 @@ class Exporter:
 
     spark: SparkSession
     path: str
-    render: Callable[[DataFrame], DataFrame] = json_batches
+    batch_size: int | None = DEFAULT_BATCH_SIZE
 
     @property
     def sent(self) -> StoredTable:
@@ -124,9 +111,19 @@ class Exporter:
 
     @property
     def outbox(self) -> StoredTable:
-        """JSON lines, in one folder per ``run``."""
-        schema = "value string, run int"
-        return StoredTable(self.spark, f"{self.path}/outbox", partition_by="run", schema=schema, file_format="text")
+        """JSON lines in one folder per ``run``. A line is a batch, or one event if there is no ``batch_size``."""
+        columns, file_format = ("value string", "text") if self.batch_size else (_RECEIPT, "json")
+        return StoredTable(
+            self.spark, f"{self.path}/outbox", partition_by="run", schema=f"{columns}, run int", file_format=file_format
+        )
+
+    def receipts(self) -> DataFrame:
+        """Every exported event with its run, read back from the outbox."""
+        events = self.outbox.read()
+        if self.batch_size:
+            batch = F.from_json("value", f"events array<struct<{_RECEIPT}>>")
+            events = events.select("run", F.inline(batch["events"]))
+        return events.select("insert_id", "run", "user_id", "time", "event_type")
 
     def run(self, timeline: DataFrame, notes: dict | None = None) -> None:
         """Export one event for each insert id in ``timeline`` that no earlier run has exported."""
@@ -139,7 +136,8 @@ class Exporter:
         recorded = self.sent.notes
         run = recorded.get("run", 0)
         if run > self.outbox.notes.get("run", 0):
-            lines = self.render(export_events(self.sent.read_commit(recorded["run_commit"])))
+            events = export_events(self.sent.read_commit(recorded["run_commit"]))
+            lines = json_batches(events, self.batch_size) if self.batch_size else _nest_properties(events)
             self.outbox.append(lines.withColumn("run", F.lit(run)), {"run": run}, arranged=True)
 
     def _unsent(self, timeline: DataFrame) -> DataFrame:

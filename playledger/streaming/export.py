@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.plans.export import timeline_of
 from playledger.plans.warehouse import Warehouse
-from playledger.sources import exports
+from playledger.sources.exports import Exporter
 from playledger.sources.feeds import FeedStreams
 from playledger.sources.scratch import output_dir
 from playledger.streaming.runner import consume
@@ -21,7 +21,7 @@ def stream_export_dedupe(
 
     A micro-batch that is offered again needs no special care: all its ids are then on record.
     """
-    exporter = exports.Exporter(spark, f"{output_dir(spark, out_dir)}/live_export", exports.json_events)
+    exporter = Exporter(spark, f"{output_dir(spark, out_dir)}/live_export", batch_size=None)
     events = timeline_of(Warehouse(FeedStreams(spark, data_dir, files_per_batch=files_per_batch)))
     consume(events, lambda batch, _: exporter.run(batch), exporter.path, every_seconds)
-    return exports.event_receipts(exporter.outbox.read()).drop("run")
+    return exporter.receipts().drop("run")

@@ -8,6 +8,7 @@ import pytest
 
 from playledger.plans import export
 from playledger.sources import exports
+from playledger.streaming.export import stream_export_dedupe
 from tests.compare import assert_same_rows, defined
 from tests.feeds import ad, buy, deliver, micros, play
 
@@ -20,8 +21,8 @@ FEEDS = {
 }
 
 
-def batches_in(folder: str) -> list[dict]:
-    files = (file for file in Path(folder).glob("**/commit=*/**/part-*.txt"))
+def lines_in(folder: str) -> list[dict]:
+    files = (file for file in Path(folder).glob("**/commit=*/**/part-*") if file.suffix != ".parquet")
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
@@ -38,14 +39,21 @@ def sent(name: str, at: float, event_properties: dict, user_properties: dict) ->
     }
 
 
+EVENTS = [
+    sent("session_start", 0.001999, {}, {}),
+    sent("ad_impression", 1, {"placement": "banner"}, {"country": "Japan"}),
+    sent("iap_purchase", 2, {"revenue_usd": 0.99, "product_id": "coins_small"}, {"payer_segment": "whale"}),
+]
+
+
 def test_the_sample_is_written_as_bounded_batches_without_nulls(spark, data_dir, out_dir):
     export.export_event_sample(spark, deliver(data_dir, **FEEDS), out_dir, batch_size=2)
-    events = [
-        sent("session_start", 0.001999, {}, {}),
-        sent("ad_impression", 1, {"placement": "banner"}, {"country": "Japan"}),
-        sent("iap_purchase", 2, {"revenue_usd": 0.99, "product_id": "coins_small"}, {"payer_segment": "whale"}),
-    ]
-    assert batches_in(out_dir) == [{"events": events[:2]}, {"events": events[2:]}]
+    assert lines_in(out_dir) == [{"events": EVENTS[:2]}, {"events": EVENTS[2:]}]
+
+
+def test_the_stream_writes_the_same_events_one_per_line(spark, data_dir, out_dir):
+    stream_export_dedupe(spark, deliver(data_dir, **FEEDS), out_dir)
+    assert sorted(lines_in(out_dir), key=lambda event: event["time"]) == EVENTS
 
 
 def test_a_dry_run_only_counts(spark, data_dir, out_dir, caplog):
@@ -69,7 +77,7 @@ def test_repeated_and_stopped_runs_send_each_event_once(spark, messy_data, out_d
     for _ in range(2):
         assert_same_rows(export.export_incremental(spark, messy_data, out_dir, batch_size=50), expected)
         exports.Exporter(spark, f"{out_dir}/event_export").sent.compact()
-    sizes = [len(batch["events"]) for batch in batches_in(out_dir)]
+    sizes = [len(batch["events"]) for batch in lines_in(out_dir)]
     assert (max(sizes), sum(sizes)) == (50, expected.num_rows)
 
 

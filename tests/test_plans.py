@@ -31,6 +31,11 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filters(spark, messy_dat
     assert "GreaterThanOrEqual(shard_suffix,20180801)" in field(gameplay, "PushedFilters")
 
 
+@pytest.mark.parametrize("name", ["stage_gameplay", "level_difficulty"])
+def test_numeric_parameters_are_read_without_the_long_texts(spark, messy_data, name):
+    assert "string_value" not in physical_plan(all_jobs()[name](spark, messy_data))
+
+
 def test_a_refresh_pushes_its_dates_into_every_scan(spark, messy_data):
     plan = physical_plan(Warehouse(Feeds(spark, messy_data).reported_on([day(3)])).signals)
     pushed = [field(scan, "PushedFilters") for scan in scans(plan, "_events")]
