@@ -55,7 +55,7 @@ def _ascent_direction(
 
 
 def _fit_by_broadcast(players: DataFrame, start: DataFrame) -> DataFrame:
-    """Keep the difficulties in one vector. This needs under ten passes at any number of players."""
+    """Keep the difficulties in one vector. This needs about ten passes at any number of players."""
     spark = players.sparkSession
     table = start.toArrow().sort_by("level")
     levels, difficulty = table["level"].to_numpy(), table["difficulty"].to_numpy()

@@ -52,26 +52,30 @@ def summarize(signals: DataFrame, purchases: DataFrame) -> DataFrame:
 def merge(stored: DataFrame, new: DataFrame, supersedes: bool = False) -> DataFrame:
     """Upsert ``new`` into ``stored``, noting as ``action`` what that did to each player's published row.
 
-    If it ``supersedes`` the stored state, ``new`` covers all deliveries and is taken as it is.
+    If it ``supersedes`` the stored state, ``new`` covers all deliveries and is taken as it is. A change
+    of country alone is no update, since any of a player's countries would do.
     """
 
     def side(state: DataFrame, name: str) -> DataFrame:
         return state.select(USER, F.struct(*_MERGE_RULES).alias(name))
 
-    def published(prefix: str) -> Column:
-        values = (F.col(prefix + name) for name in _MERGE_RULES if name not in ("country", "payer_segment"))
-        return F.struct(*values, F.coalesce(f"{prefix}payer_segment", F.lit(NON_PAYER)))
+    def compared(state: str) -> Column:
+        row = F.col(state)
+        values = (row[name] for name in _MERGE_RULES if name not in ("country", "payer_segment"))
+        return F.struct(*values, F.coalesce(row["payer_segment"], F.lit(NON_PAYER)))
 
-    merged = {name: rule(F.col(f"stored.{name}"), F.col(f"new.{name}")) for name, rule in _MERGE_RULES.items()}
+    sums = (rule(F.col("stored")[name], F.col("new")[name]).alias(name) for name, rule in _MERGE_RULES.items())
     action = (
         F.when(F.col("stored.first_seen_date").isNull(), INSERTED)
-        .when(published("stored.").eqNullSafe(published("")), UNCHANGED)
+        .when(compared("stored").eqNullSafe(compared("merged")), UNCHANGED)
         .otherwise(UPDATED)
     )
-    if supersedes:
-        merged = {name: F.col(f"new.{name}") for name in _MERGE_RULES}
-    both = side(stored, "stored").join(side(new, "new"), USER, "right" if supersedes else "full")
-    return both.withColumns(merged).select(USER, *_MERGE_RULES, action.alias("action"))
+    return (
+        side(stored, "stored")
+        .join(side(new, "new"), USER, "right" if supersedes else "full")
+        .withColumn("merged", F.col("new") if supersedes else F.struct(*sums))
+        .select(USER, "merged.*", action.alias("action"))
+    )
 
 
 def as_dimension(state: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Keeping stored tables current as new and late rows arrive.
 
 Each job commits the list of deliveries it has applied together with its table. It can therefore be
-stopped at any point or run twice, and every delivery still counts exactly once.
+stopped at any point or run twice, and every delivery still counts exactly once. The feeds have to keep
+their history, since whatever must be recomputed is recomputed from them.
 """
 
 from collections.abc import Sequence

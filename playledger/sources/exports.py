@@ -31,7 +31,7 @@ def _one_per_insert_id(timeline: DataFrame) -> DataFrame:
 def export_events(
     timeline: DataFrame, *leading_columns: str, platform: str = "iOS", language: str = "en"
 ) -> DataFrame:
-    """Timeline rows in the service's vocabulary. It drops events whose ``insert_id`` it has seen."""
+    """Timeline rows in the service's vocabulary, with the ``insert_id`` by which it recognises repeats."""
     return timeline.select(
         *leading_columns,
         F.col(USER).alias("user_id"),
@@ -145,5 +145,6 @@ class Exporter:
         unsent = _one_per_insert_id(timeline)
         if self.sent.exists:
             earlier = self.sent.read(distinct_periods(timeline.select(week), "week"))
-            unsent = unsent.join(earlier, list(_INSERT_ID_PARTS), "left_anti")
+            # The events are already partitioned and sorted on these columns, and the record only grows.
+            unsent = unsent.join(earlier.hint("merge"), list(_INSERT_ID_PARTS), "left_anti")
         return unsent.select(*timeline.columns, week)
