@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import floor_div
 from playledger.functions.events import named
 from playledger.functions.money import ratio
 from playledger.functions.rows import one_row_each
-from playledger.operators.ordering import TIME_SLICE_US
+from playledger.operators.ordering import in_slices, task_per_slice
 from playledger.sources.scratch import materialize
 from playledger.vocabulary import PURCHASE, TIME_US, USER
 
@@ -32,15 +31,15 @@ def _decisive_events(events: DataFrame, keys: Sequence[str], steps: Sequence[str
     )
 
 
-def _steps_reached(events: DataFrame, keys: Sequence[str], length: int, slice_us: int) -> DataFrame:
+def _steps_reached(events: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
     """Per key, the number of steps ``reached``.
 
-    No task sees all events of a key. Each slice of time is reduced to a tiny array that says how
-    far a user gets in it, for every number of steps they might enter it with. Applying those arrays
-    in order gives the exact result, and a key has at most one of them per slice.
+    A hot key's history is cut into as many slices as it needs. Each is reduced to a tiny array that
+    says how far the user gets in it, for every number of steps they might enter it with. Applying
+    those arrays in order gives the exact result, and a key has at most one per shuffle partition.
     """
-    in_slice = Window.partitionBy("slice", *keys)
-    events = events.withColumn("slice", floor_div(TIME_US, slice_us))
+    in_slice = Window.partitionBy(*keys, "_slice")
+    events = task_per_slice(in_slices(events, *keys, TIME_US))
 
     def reached_at(done: int, step: int) -> Column:
         """Aggregate over a slice: when a user who entered it with ``done`` steps reaches ``step``."""
@@ -61,8 +60,8 @@ def _steps_reached(events: DataFrame, keys: Sequence[str], length: int, slice_us
         gains = (reached_at(done, step).isNotNull().cast("int") for step in range(done + 1, length))
         return F.when(finishes, length).otherwise(sum(gains, F.lit(done)))
 
-    moves = events.groupBy("slice", *keys).agg(F.array(*map(leaves_with, range(length)), F.lit(length)).alias("moves"))
-    history = F.sort_array(F.collect_list(F.struct("slice", "moves")))
+    moves = events.groupBy(*keys, "_slice").agg(F.array(*map(leaves_with, range(length)), F.lit(length)).alias("moves"))
+    history = F.sort_array(F.collect_list(F.struct("_slice", "moves")))
     reached = F.aggregate(history, F.lit(0), lambda done, entry: F.get(entry["moves"], done))
     return moves.groupBy(*keys).agg(reached.alias("reached"))
 
@@ -92,15 +91,13 @@ def funnel_events(gameplay: DataFrame, purchases: DataFrame) -> DataFrame:
     return played.union(purchases.select(*columns, F.lit(PURCHASE)))
 
 
-def funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_STEPS, slice_us: int = TIME_SLICE_US) -> DataFrame:
+def funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_STEPS) -> DataFrame:
     """One row per step with the users who reached it, and their share of the previous and first step."""
-    reached = _steps_reached(_decisive_events(events, [USER], steps), [USER], len(steps), slice_us)
+    reached = _steps_reached(_decisive_events(events, [USER], steps), [USER], len(steps))
     return reached.agg(*_users_per_step(len(steps))).select(_step_lines(steps))
 
 
-def product_funnels(
-    events: DataFrame, products: DataFrame, steps: Sequence[str] = STORE_STEPS, slice_us: int = TIME_SLICE_US
-) -> DataFrame:
+def product_funnels(events: DataFrame, products: DataFrame, steps: Sequence[str] = STORE_STEPS) -> DataFrame:
     """A funnel for each row of ``products``. The first step names no product and opens all of them."""
     keys = [USER, "product_id"]
     product = F.when(~named(steps[0]), F.col("product_id"))
@@ -108,7 +105,7 @@ def product_funnels(
     # A user has one first step by now. It is copied only to the products that they went on to.
     entries = decisive.where(F.col("step") == 1).drop("product_id")
     continued = decisive.where(F.col("step") == 2).select(*keys).distinct().join(entries, USER)
-    reached = _steps_reached(decisive.where(F.col("step") > 1).unionByName(continued), keys, len(steps), slice_us)
+    reached = _steps_reached(decisive.where(F.col("step") > 1).unionByName(continued), keys, len(steps))
     return (
         products.select("product_id")
         .join(reached.groupBy("product_id").agg(*_users_per_step(len(steps))), "product_id", "left")

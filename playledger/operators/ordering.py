@@ -13,16 +13,27 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import MINUTE_US, floor_div
 from playledger.sources.scratch import materialize
 
-# Short enough to spread a hot key over thousands of tasks, long enough to hold a whole play session.
-TIME_SLICE_US = 10 * MINUTE_US
 
+def _numbered(ranges: DataFrame) -> DataFrame:
+    """Range borders come from a sample, so slices are stored to mean the same in every later read."""
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
-def _sliced(rows: DataFrame, *order: Column | str) -> DataFrame:
-    # Range bounds come from a sample, so the slices are stored to mean the same in every later read.
-    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``_slice``, which numbers stretches of about equally many rows along a sort order.
+
+    Ties stay together. The number of slices is given outright: left to itself, Spark merges ranges
+    by compressed size, which would put the well-compressing rows of a hot key back together.
+    """
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _numbered(rows.repartitionByRange(count, *order))
+
+
+def task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Give each stored slice a task of its own for a window. Hashing would pile some of them up."""
+    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
 
 
 def sum_before(size: str, window: WindowSpec) -> Column:
@@ -36,7 +47,7 @@ def rank_descending(rows: DataFrame, value: str, unique_key: str) -> DataFrame:
     ``value`` must not be null. Slices are cut on the key as well, so a value that a large share of
     the rows have in common is spread over as many tasks as it needs.
     """
-    sliced = _sliced(rows, F.desc(value), unique_key)
+    sliced = in_slices(rows, F.desc(value), unique_key)
     slices = (
         sliced.groupBy("_slice", value)
         .count()
@@ -61,7 +72,7 @@ def rank_descending(rows: DataFrame, value: str, unique_key: str) -> DataFrame:
     local_rank = F.rank().over(Window.partitionBy("_slice").orderBy(F.desc(value)))
     tied_before = F.when(F.col(value) == F.col("_top"), F.col("_tied_before")).otherwise(0)
     # The offsets have one row per shuffle partition.
-    return sliced.join(F.broadcast(offsets), "_slice").select(
+    return task_per_slice(sliced).join(F.broadcast(offsets), "_slice").select(
         *rows.columns, (F.col("_before") - tied_before + local_rank).alias("rank"), "population"
     )
 
@@ -76,7 +87,7 @@ def _placed_counts(rows: DataFrame, value: str, order: Column, by: Sequence[str]
     totals = [F.count("*").alias("count"), *(F.sum(name).alias(name) for name in sums)]
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(*totals)
     # Structs are equal even if their fields are null, which keeps a null group in the join below.
-    counts = _sliced(histogram, *by, order).withColumn("_part", F.struct("_slice", *by))
+    counts = _numbered(histogram.repartitionByRange(*by, order)).withColumn("_part", F.struct("_slice", *by))
     in_group = Window.partitionBy(*by)
     offsets = (
         counts.groupBy(*by, "_slice", "_part")
@@ -132,23 +143,21 @@ def quantiles(rows: DataFrame, value: str, fractions: Mapping[str, float], by: S
     return _with_rows_ahead(wanted, F.asc(value)).groupBy(*by).agg(*columns)
 
 
-def with_previous(
-    events: DataFrame, keys: Sequence[str], time_us: str, tiebreak: Sequence[str], slice_us: int = TIME_SLICE_US
-) -> DataFrame:
-    """Add ``previous``, a struct with the time and ``tiebreak`` columns of the key's preceding row.
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``previous``, a struct with the ``order`` columns of the key's preceding row, or null.
 
-    Rows must be distinct in those columns. Most find their predecessor inside their own slice of
-    time. Only the first and last row of each slice meet again to bridge the gaps between slices.
+    A key's rows must be distinct in those columns. Most find their predecessor inside their own
+    slice. Only a key's first and last row in each slice meet again, to bridge the borders.
     """
-    order = [time_us, *tiebreak]
-    in_slice = Window.partitionBy(floor_div(time_us, slice_us), *keys).orderBy(*order)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across_slices = Window.partitionBy(*keys).orderBy(*order)
     preceding = F.lag(F.struct(*order))
 
-    linked = events.withColumns({"previous": preceding.over(in_slice), "_next": F.lead(time_us).over(in_slice)})
+    neighbours = {"previous": preceding.over(in_slice), "_next": F.lead("_slice").over(in_slice)}
+    linked = task_per_slice(in_slices(rows, *keys, *order)).withColumns(neighbours)
     on_edge = F.col("previous").isNull() | F.col("_next").isNull()
     edges = linked.where(on_edge).withColumn("previous", F.coalesce("previous", preceding.over(across_slices)))
-    return linked.where(~on_edge).unionByName(edges).drop("_next")
+    return linked.where(~on_edge).unionByName(edges).select(*rows.columns, "previous")
 
 
 def top_k(rows: DataFrame, measure: str, tiebreak: str, k: int, by: Sequence[str] = ()) -> DataFrame:

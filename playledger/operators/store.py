@@ -108,7 +108,7 @@ def hourly_against_earlier(purchases: DataFrame, lag_hours: int = HOURS_PER_WEEK
 def purchase_steps(purchases: DataFrame) -> DataFrame:
     """Each distinct purchase as a step from the buyer's previous product, with the time in between."""
     distinct = purchases.select(USER, TIME_US, "product_id").dropna().distinct()
-    return with_previous(distinct, [USER], TIME_US, ["product_id"]).select(
+    return with_previous(distinct, [USER], [TIME_US, "product_id"]).select(
         USER,
         F.col("previous.product_id").alias("from_product"),
         F.col("product_id").alias("to_product"),

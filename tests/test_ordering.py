@@ -20,7 +20,7 @@ from tests.compare import tuples
 
 @pytest.fixture
 def many_slices(configured):
-    configured({"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configured({"spark.sql.shuffle.partitions": "90", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 def frame(spark, rows: list[tuple], *columns: str):
@@ -45,7 +45,7 @@ def test_a_single_hot_key_is_spread_over_many_tasks(spark, many_slices):
     events = spark.range(20_000).selectExpr(f"'hot' AS {USER}", name, f"id AS {TIME_US}", "0 AS value")
     results = [
         ordering.rank_descending(events, "value", TIME_US),
-        ordering.with_previous(events, [USER], TIME_US, [], slice_us=100),
+        ordering.with_previous(events, [USER], [TIME_US]),
         match_nearest(events, [USER], "y", {"before": Partner("x", -1, -9)}, cell_us=100),
     ]
     for result in results:
@@ -65,9 +65,9 @@ def test_quantiles_match_numpy_in_every_group(spark, many_slices):
         assert values == pytest.approx(np.quantile(groups[group], list(fractions.values())).tolist())
 
 
-def test_predecessors_are_found_across_slices(spark):
+def test_predecessors_are_found_across_slices(spark, many_slices):
     rows = sorted({(user, time, name) for user, name, time in random_events("ab", users=5, count=400, span=150)})
-    linked = ordering.with_previous(frame(spark, rows, "user", "time", "name"), ["user"], "time", ["name"], slice_us=10)
+    linked = ordering.with_previous(frame(spark, rows, "user", "time", "name"), ["user"], ["time", "name"])
     expected = [(*row, before[1:] if before[0] == row[0] else None) for before, row in zip([(None,), *rows], rows)]
     assert tuples(linked) == expected
 
@@ -87,9 +87,9 @@ def test_nearest_partners_match_a_search_of_all_pairs(spark):
     ]
 
 
-@pytest.mark.parametrize("steps, slice_us", [("a", 5), ("ab", 5), ("abc", 1), ("abcd", 7), ("abcde", 9), ("abcde", 99)])
-def test_funnels_match_a_walk_through_each_history(spark, steps, slice_us):
-    rows = random_events("abcde", users=150, count=3000, span=15)
+@pytest.mark.parametrize("steps", ["a", "ab", "abc", "abcd", "abcde", "edcba"])
+def test_funnels_match_a_walk_through_each_history(spark, many_slices, steps):
+    rows = random_events("abcde", users=50, count=900, span=8)
     histories, reached = defaultdict(list), Counter()
     for user, name, time in rows:
         histories[user].append((name, time))
@@ -100,7 +100,7 @@ def test_funnels_match_a_walk_through_each_history(spark, steps, slice_us):
             if now is None:
                 break
             reached[step] += 1
-    result = funnels.funnel(frame(spark, rows, USER, "event_name", TIME_US), list(steps), slice_us)
+    result = funnels.funnel(frame(spark, rows, USER, "event_name", TIME_US), list(steps))
     assert tuples(result, "event_name", "users") == sorted(reached.items())
 
 

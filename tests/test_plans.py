@@ -61,7 +61,6 @@ def test_a_date_range_prunes_the_stored_fact_and_skips_the_raw_feeds(spark, mess
         ("arpdau_by_day", 2),
         ("cohort_revenue_curve", 2),
         ("stratified_user_sample", 2),
-        ("purchase_funnel", 3),
         ("exact_user_sample", 4),
     ],
 )
@@ -71,6 +70,13 @@ def test_gameplay_is_scanned_once_with_few_shuffles(spark, messy_data, name, mos
     assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= most_shuffles
 
 
+@pytest.mark.parametrize("name, most_shuffles", [("purchase_funnel", 1), ("ltv_percent_rank", 3)])
+def test_windows_over_stored_slices_need_no_shuffle_of_their_own(spark, messy_data, name, most_shuffles):
+    plan = physical_plan(all_jobs()[name](spark, messy_data))
+    assert not scans(plan, "game_events")
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= most_shuffles
+
+
 @pytest.mark.parametrize("name, operator", [("top_country_revenue", "TakeOrdered"), ("top_event_names", "GroupLimit")])
 def test_top_lists_are_cut_before_the_shuffle(spark, messy_data, name, operator):
     assert operator in physical_plan(all_jobs()[name](spark, messy_data))
