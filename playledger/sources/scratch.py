@@ -1,6 +1,5 @@
 """Working storage that outlives the loss of an executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,13 +12,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, or failing that a place in its warehouse, if all executors can reach it."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
-        return tempfile.gettempdir()
-    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return f"{warehouse}/scratch"
 
 
 def scratch_dir(spark: SparkSession) -> str:
