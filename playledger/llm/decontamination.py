@@ -40,9 +40,9 @@ class LeakSearch:
     """
 
     passage_words: int = 32
-    rank: int = 192
+    rank: int = 256
     fit_passages: int = 40_000
-    min_cosine: float = 0.45
+    min_cosine: float = 0.5
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_rare_overlap: float = 0.4
