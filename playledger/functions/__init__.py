@@ -1,4 +1,4 @@
-"""Column expressions: dates, money, hashes, event parameters and seeded random draws."""
+"""Column expressions: dates, money, hashes and event parameters."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

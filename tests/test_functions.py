@@ -1,7 +1,6 @@
 """Column expressions, against plain Python."""
 
 import hashlib
-import math
 from datetime import date
 from decimal import Decimal
 
@@ -9,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.functions import dates, hashing, money
-from playledger.functions.draws import Draws
 
 
 def evaluate(spark, *columns) -> list:
@@ -51,18 +49,3 @@ def test_halves_go_away_from_zero(spark):
 def test_totals_are_exact_beyond_the_reach_of_doubles(spark):
     amounts = spark.range(1001, numPartitions=7).select(F.when(F.col("id") == 0, 1e15).otherwise(1e-8).alias("usd"))
     assert amounts.agg(money.total("usd")).first()[0] == Decimal("1000000000000000.00001")
-
-
-def test_draws_have_the_moments_of_their_distributions(spark):
-    draws = Draws(F.col("id"))
-    expected = [
-        (draws.uniform("a"), 0.5, 1 / 12),
-        (draws.integer("b", 10, 14), 11.5, 1.25),
-        (F.log(draws.log_normal("c", 5.0, 2.0)), math.log(5), 4.0),
-        (draws.poisson("d", 1.5, 12), 1.5, 1.5),
-        (draws.beta("e", 1.5, 5), 1.5 / 6.5, 7.5 / (6.5**2 * 7.5)),
-        (draws.split(F.lit(1)).uniform("a") + draws.split(F.lit(2)).uniform("a"), 1.0, 2 / 12),
-    ]
-    moments = spark.range(200_000).agg(*(F.array(F.avg(draw), F.variance(draw)) for draw, _, _ in expected)).first()
-    for measured, (_, mean, variance) in zip(moments, expected):
-        assert measured == pytest.approx([mean, variance], rel=0.02)

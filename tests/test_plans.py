@@ -56,7 +56,6 @@ def test_a_date_range_prunes_the_stored_fact_and_skips_the_raw_feeds(spark, mess
         ("event_timeline", 0),
         ("assign_variant", 1),
         ("user_day_sessions", 1),
-        ("synthetic_ad_events", 1),
         ("revenue_totals", 1),
         ("arpdau_by_day", 2),
         ("cohort_revenue_curve", 2),
