@@ -14,20 +14,22 @@ from playledger.jobs import Job, all_jobs
 from playledger.operators.checks import ChecksFailed
 from playledger.plans.export import NothingToExport
 from playledger.session import start_session
+from playledger.sources.arrivals import DeliveryRefused
 from playledger.sources.catalog import QueryRefused
-from playledger.sources.deliveries import DeliveryRefused
+from playledger.sources.tables import TableInFlux
 
 log = logging.getLogger("playledger")
 
-# A scheduled run fails loudly, and does its work once instead of replaying history.
-_SCHEDULED_DEFAULTS = {"strict": True, "replay_from": None}
+# A scheduled run fails loudly, and has to say which moment it is about.
+_SCHEDULED_DEFAULTS = {"strict": True, "as_of": inspect.Parameter.empty, "published_on": inspect.Parameter.empty}
 
 _OPTION_HELP = {
     "out_dir": "folder for what the job stores",
     "marts_dir": "folder of built marts, to read instead of deriving them from the feeds",
     "models_dir": "folder in which a training job stored its model",
     "strict": "exit with 1 if the job finds a fault",
-    "replay_from": "first run on the rows loaded before this date",
+    "loaded_before": "leave the rows loaded from this date on for a later run",
+    "database": "catalog database in which to offer the tables of --out-dir",
     "first_day": "first date to cover, as YYYY-MM-DD",
     "last_day": "last date to cover, as YYYY-MM-DD",
     "files_per_batch": "most files of a feed in one micro-batch",
@@ -96,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = start_session(settings=dict(setting.split("=", 1) for setting in settings))
     try:
         result = job(spark, **options)
-    except (ChecksFailed, DeliveryRefused, FileNotFoundError, NothingToExport, QueryRefused) as error:
+    except (ChecksFailed, DeliveryRefused, FileNotFoundError, NothingToExport, QueryRefused, TableInFlux) as error:
         log.error("%s", error)
         return 1
     if save:

@@ -23,13 +23,18 @@ def names() -> list[str]:
     return sorted(_texts())
 
 
-def _needed_by(name: str) -> list[str]:
-    header = _texts()[name].splitlines()[0]
+def _needed_by(sql: str) -> list[str]:
+    header = sql.splitlines()[0]
     direct = header.removeprefix(_USES).replace(",", " ").split() if header.startswith(_USES) else []
-    return list(dict.fromkeys(needed for used in direct for needed in (*_needed_by(used), used)))
+    return list(dict.fromkeys(needed for used in direct for needed in (*_needed_by(_texts()[used]), used)))
+
+
+def with_dependencies(sql: str) -> str:
+    """A query that may build on definitions, as one statement over the raw tables."""
+    steps = [*(f"{step} AS (\n{_texts()[step]})" for step in _needed_by(sql)), f"defined AS (\n{sql})"]
+    return "WITH " + ",\n".join(steps) + "\nSELECT * FROM defined"
 
 
 def standalone_sql(name: str) -> str:
     """A definition as one statement over the raw tables."""
-    steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in (*_needed_by(name), name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return with_dependencies(_texts()[name])

@@ -16,12 +16,30 @@ from pyspark.sql.types import DecimalType
 from playledger.functions.events import named
 from playledger.functions.money import money, total
 from playledger.operators.staging import attributable
-from playledger.vocabulary import AD_IMPRESSION, AD_REQUEST, AD_REVENUE, DAY, NON_PAYER, UNKNOWN, USER
+from playledger.vocabulary import (
+    AD_IMPRESSION,
+    AD_REQUEST,
+    AD_REVENUE,
+    COHORTS,
+    DAY,
+    FACT,
+    NON_PAYER,
+    PLAYERS,
+    UNKNOWN,
+    USER,
+)
 
 _SIGNAL_KEYS = (DAY, USER, "country")
 _DERIVED = ("total_revenue_usd", "is_active_today", "is_paying_today")
 _HAS_COUNTRY = "has_country"
 
+# For each mart, its date, and a count and an amount whose sums show that a copy of it is whole.
+_CONTROL_COLUMNS = {
+    FACT: (DAY, "gameplay_event_count", "total_revenue_usd"),
+    PLAYERS: ("first_seen_date", "days_active", "ltv_usd"),
+    COHORTS: ("cohort_date", "retained_users", "cohort_size"),
+}
+
 Measures = Mapping[str, Column]
 
 
@@ -144,6 +162,14 @@ def stored_signals(stored: DataFrame) -> DataFrame:
     return stored_user_days(stored).drop(*_DERIVED)
 
 
+def days_with_other_purchases(fact: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The date of each user-day for which the purchases are not what the fact has booked."""
+    measures = ["iap_purchase_count", "iap_revenue_usd"]
+    booked = fact.where(is_paying()).select(DAY, USER, *((-F.col(name)).alias(name) for name in measures))
+    differences = compact(purchase_signals(purchases).unionByName(booked))
+    return differences.where(" OR ".join(f"{name} != 0" for name in measures)).select(DAY)
+
+
 def payer_labels(purchases: DataFrame) -> DataFrame:
     """Each buyer's supplied segment, the smallest if rows disagree. Undated purchases count too."""
     labelled = purchases.where(F.col(USER).isNotNull() & F.col("payer_segment").isNotNull())
@@ -234,3 +260,17 @@ def per_player(player_days: DataFrame, aggregates: Measures) -> DataFrame:
 def latest_day(rows: DataFrame) -> Column:
     """The latest date in a table, as a scalar subquery."""
     return rows.agg(F.max(DAY)).scalar()
+
+
+def control_sums(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per mart and date, its rows and two sums by which copies of it can be compared."""
+
+    def summed(name: str) -> DataFrame:
+        day, count, amount = _CONTROL_COLUMNS[name]
+        return (
+            tables[name]
+            .groupBy(F.lit(name).alias("table_name"), F.col(day).alias("table_date"))
+            .agg(F.count("*").alias("row_count"), F.sum(count).alias("control_count"), total(amount).alias("control_total"))
+        )
+
+    return reduce(DataFrame.union, map(summed, tables))

@@ -47,24 +47,25 @@ def warehouse_snapshot(
     data_dir: str,
     out_dir: str | None = None,
     marts_dir: str | None = None,
-    raw_database: str = "raw",
-    marts_database: str = "analytics",
+    raw_database: str | None = None,
+    marts_database: str | None = None,
 ) -> DataFrame:
     """Copy the marts and the raw ad and purchase tables for offline analysis, replacing the last copy.
 
-    The copies are offered to SQL as ``raw.<table>`` and ``analytics.<table>``. The result gives the
-    rows and a control total of each, read back from the copy.
+    The copies are plain Parquet folders under ``raw`` and ``analytics``. This session's SQL sees them as
+    ``raw_<table>`` and ``analytics_<table>``; given an ``out_dir`` and databases, they go into the catalog instead.
+    The result gives the rows and a control total of each, read back from the copy.
     """
-    warehouse, out_dir = open_warehouse(spark, data_dir, marts_dir).for_many_reads(), output_dir(spark, out_dir)
+    warehouse, home = open_warehouse(spark, data_dir, marts_dir).for_many_reads(), output_dir(spark, out_dir)
+    areas = ("raw", raw_database, _raw_tables(warehouse)), ("analytics", marts_database, _published_marts(warehouse))
     totals = []
-    for database, tables in ((raw_database, _raw_tables(warehouse)), (marts_database, _published_marts(warehouse))):
-        home = f"{out_dir}/{database}"
-        copies = {name: StoredTable(spark, f"{home}/{name}") for name in tables}
+    for area, database, tables in areas:
+        copies = {name: StoredTable(spark, f"{home}/{area}/{name}") for name in tables}
         for name, copy in copies.items():
             copy.replace(tables[name])
+        for name, rows in catalog.register_tables(spark, copies, database if out_dir else None, f"{area}_").items():
             control = total(_CONTROL_COLUMNS[name]).cast("double").alias("control_total")
-            totals.append(copy.read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), control))
-        catalog.register_folders(spark, database, home, {name: copy.latest_folder for name, copy in copies.items()})
+            totals.append(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), control))
     return reduce(DataFrame.union, totals)
 
 

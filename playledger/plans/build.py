@@ -1,6 +1,7 @@
 """Building the three marts in full, storing them and testing what was stored."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from playledger.functions.money import with_double_amounts
 from playledger.operators import checks, marts, retention
 from playledger.plans.staging import stage_ads, stage_gameplay, stage_purchases
 from playledger.plans.warehouse import MartTables, StoredWarehouse, Warehouse
-from playledger.sources.feeds import DELIVERIES_NOTE, Feeds
+from playledger.sources.arrivals import FILES_NOTE, list_files
+from playledger.sources.catalog import register_tables, register_views
+from playledger.sources.feeds import Feeds
 from playledger.sources.schemas import EVENT_FEEDS
 from playledger.sources.scratch import materialize, output_dir
 from playledger.sources.tables import StoredTable
@@ -22,7 +25,6 @@ _REQUIRED_COLUMNS = {
     PLAYERS: (USER, "ltv_usd", "is_payer", "payer_segment"),
     COHORTS: ("cohort_date", "day_offset", "cohort_size", "retention_rate"),
 }
-_EXAMPLES = 20
 
 
 def model_tests(table_name: str, rows: DataFrame) -> checks.Suite:
@@ -34,30 +36,46 @@ def model_tests(table_name: str, rows: DataFrame) -> checks.Suite:
     return checks.Suite(table_name, rows, tests)
 
 
+def _built_from(feeds: Feeds) -> dict:
+    """The notes of a mart that is built in full. A refresh goes on from them, and equal notes mean marts in step."""
+    return {FILES_NOTE: list_files(feeds, EVENT_FEEDS)}
+
+
 def store_fact(feeds: Feeds, table: StoredTable) -> None:
-    """Replace the stored fact, noting which deliveries it holds so that a refresh can go on from there."""
-    deliveries = feeds.deliveries(EVENT_FEEDS)
-    fact = marts.stored_fact(Warehouse(feeds).compact_signals)
-    table.replace(fact, {DELIVERIES_NOTE: deliveries}, arranged=True)
+    """Replace the stored fact."""
+    notes = _built_from(feeds)
+    table.replace(marts.stored_fact(Warehouse(feeds).compact_signals), notes, arranged=True)
+
+
+def store_players(stored: StoredWarehouse) -> None:
+    """Rebuild the players from the stored fact, without reading gameplay or ads."""
+    players = marts.players(stored.signals.repartition(USER), stored.purchases)
+    stored.tables.players.replace(players, stored.tables.fact.notes)
+
+
+def store_cohorts(stored: StoredWarehouse) -> None:
+    """Rebuild the cohorts from the stored fact alone."""
+    cohorts = retention.retention_cohorts(stored.player_days, stored.horizon)
+    stored.tables.cohorts.replace(cohorts, stored.tables.fact.notes)
 
 
-def store_player_marts(feeds: Feeds, tables: MartTables) -> None:
-    """Rebuild the players and then the cohorts from the stored fact, without reading gameplay or ads."""
-    stored = StoredWarehouse(feeds, tables)
-    tables.players.replace(marts.players(stored.signals.repartition(USER), stored.purchases), arranged=True)
-    tables.cohorts.replace(retention.retention_cohorts(stored.player_days, stored.horizon))
+def offer_marts(tables: MartTables, database: str | None = None) -> dict[str, DataFrame]:
+    """Make the stored marts available to SQL under their names, in this session or in a catalog ``database``."""
+    by_name = {FACT: tables.fact, PLAYERS: tables.players, COHORTS: tables.cohorts}
+    return register_tables(tables.fact.spark, by_name, database)
 
 
 def build_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> StoredWarehouse:
     """Store the three marts in dependency order. Each appears whole or not at all."""
-    feeds, tables = Feeds(spark, data_dir), MartTables.at(spark, output_dir(spark, out_dir))
-    store_fact(feeds, tables.fact)
-    store_player_marts(feeds, tables)
-    return StoredWarehouse(feeds, tables)
+    stored = StoredWarehouse(Feeds(spark, data_dir), MartTables.at(spark, output_dir(spark, out_dir)))
+    store_fact(stored.feeds, stored.tables.fact)
+    store_players(stored)
+    store_cohorts(stored)
+    return stored
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Offer the staging views, build and store all marts, and report their model tests.
+    """Build and store all marts, offer them and the staging views by name, and report the model tests.
 
     The marts are built whatever the tests say. With ``strict``, a failed test then raises
     ``ChecksFailed``; otherwise it shows as ``passed`` being false.
@@ -65,6 +83,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     for stage in (stage_gameplay, stage_ads, stage_purchases):
         stage(spark, data_dir)
     stored = build_marts(spark, data_dir, out_dir)
+    register_views(stored.marts())
     report = checks.run_suites(model_tests(name, rows) for name, rows in stored.marts().items())
     if strict:
         report = materialize(report)
@@ -79,13 +98,18 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
-def _tested(table_name: str, rows: DataFrame) -> DataFrame:
-    """Run a mart's model tests and log each failure, with some of the values that caused it."""
-    suite = model_tests(table_name, rows)
+def _tested(table_name: str, table: StoredTable, rows: DataFrame) -> DataFrame:
+    """Run a mart's model tests. Every value that fails one is stored with its count in ``<mart>_findings``."""
+    suite, findings = model_tests(table_name, rows), StoredTable(table.spark, f"{table.path}_findings")
+    offending = []
     for test, result in zip(suite.checks, suite.report().collect()):
         if not result.passed:
-            values = [row[0] for row in test.offending_rows(rows).select(test.column).distinct().take(_EXAMPLES)]
-            log.warning("%d rows fail %s on %s.%s: %s", result.observed, test.name, table_name, test.column, values)
+            log.warning("%d rows fail %s on %s; see %s", result.observed, test.name, test.column, findings.path)
+            keys = F.lit(test.column), F.lit(test.name), F.col(test.column).cast("string")
+            counts = test.offending_rows(rows).groupBy(*keys).count()
+            offending.append(counts.toDF("column_name", "test_name", "value", "row_count"))
+    if offending or findings.exists:
+        findings.replace(reduce(DataFrame.union, offending or [findings.read().limit(0)]))
     return with_double_amounts(rows)
 
 
@@ -93,18 +117,20 @@ def fct_revenue_daily(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Build, store and test the daily fact: activity and revenue per player and day."""
     table = MartTables.at(spark, output_dir(spark, out_dir)).fact
     store_fact(Feeds(spark, data_dir), table)
-    return _tested(FACT, marts.as_fact(table.read()))
+    return _tested(FACT, table, marts.as_fact(table.read()))
 
 
 def dim_players(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build, store and test the player dimension: one row of lifetime totals per player."""
-    table = MartTables.at(spark, output_dir(spark, out_dir)).players
-    table.replace(Warehouse(Feeds(spark, data_dir)).for_countries().players, arranged=True)
-    return _tested(PLAYERS, table.read())
+    feeds, table = Feeds(spark, data_dir), MartTables.at(spark, output_dir(spark, out_dir)).players
+    notes = _built_from(feeds)
+    table.replace(Warehouse(feeds).for_countries().players, notes)
+    return _tested(PLAYERS, table, table.read())
 
 
 def fct_retention_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build, store and test exact-day retention per first-seen cohort, for days 0 to 30."""
-    table = MartTables.at(spark, output_dir(spark, out_dir)).cohorts
-    table.replace(Warehouse(Feeds(spark, data_dir)).cohorts)
-    return _tested(COHORTS, table.read())
+    feeds, table = Feeds(spark, data_dir), MartTables.at(spark, output_dir(spark, out_dir)).cohorts
+    notes = _built_from(feeds)
+    table.replace(Warehouse(feeds).cohorts, notes)
+    return _tested(COHORTS, table, table.read())

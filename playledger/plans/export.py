@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.operators import sampling, timeline
-from playledger.plans.replay import FIRST_BACKLOG, runs
 from playledger.plans.warehouse import Warehouse, open_warehouse
 from playledger.sources import exports
-from playledger.sources.feeds import Arrivals, Feeds
+from playledger.sources.arrivals import Arrivals
+from playledger.sources.feeds import Feeds
 from playledger.sources.schemas import EVENT_FEEDS
 from playledger.sources.scratch import materialize, output_dir
 from playledger.sources.tables import StoredTable
@@ -93,14 +93,10 @@ def export_incremental(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    replay_from: date | None = FIRST_BACKLOG,
+    loaded_before: date | None = None,
     batch_size: int = exports.DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
-    """Export every event that no earlier run has sent, and list all events in the outbox with their run.
-
-    A replay ends with one more run over the same rows, to show that it sends nothing.
-    """
+    """Export every event that no earlier run has sent, and list all events in the outbox with their run."""
     exporter = exports.Exporter(spark, f"{output_dir(spark, out_dir)}/event_export", batch_size)
-    for known in runs(Feeds(spark, data_dir), exporter.sent, replay_from, repeat_last=True):
-        export_new_events(known, exporter)
+    export_new_events(Feeds(spark, data_dir, loaded_before), exporter)
     return exporter.receipts()

@@ -1,10 +1,12 @@
 """Keeping stored tables current as new and late rows arrive.
 
-Each job commits the list of deliveries it has applied together with its table. It can therefore be
-stopped at any point or run twice, and every delivery still counts exactly once. The feeds have to keep
-their history, since whatever must be recomputed is recomputed from them.
+Each job commits the list of files it has applied together with its table. It can therefore be stopped at
+any point or run twice, and every row still counts exactly once. With ``loaded_before``, a job leaves the
+rows loaded from that date on for a later run. The feeds have to keep their history, since whatever must
+be recomputed is recomputed from them.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,115 +15,191 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import days_between
 from playledger.functions.money import with_double_amounts
-from playledger.operators import attribution, marts, player_state, refunds
-from playledger.plans.build import store_fact, store_player_marts
-from playledger.plans.replay import FIRST_BACKLOG, SECOND_BACKLOG, runs
-from playledger.plans.warehouse import MartTables, Warehouse
-from playledger.sources.feeds import Arrivals, Feeds
-from playledger.sources.schemas import ATTRIBUTION_UPDATES, EVENT_FEEDS, GAME_EVENTS, IAP_REFUNDS, SCHEMAS
-from playledger.sources.scratch import output_dir
+from playledger.operators import attribution, marts, player_changes, refunds
+from playledger.plans.build import offer_marts, store_cohorts, store_fact, store_players
+from playledger.plans.warehouse import MartTables, StoredWarehouse, Warehouse
+from playledger.sources.arrivals import FILES_NOTE, Arrivals
+from playledger.sources.feeds import Feeds
+from playledger.sources.schemas import (
+    AD_EVENTS,
+    ATTRIBUTION_UPDATES,
+    EVENT_FEEDS,
+    GAME_EVENTS,
+    IAP_EVENTS,
+    IAP_REFUNDS,
+    SCHEMAS,
+)
+from playledger.sources.scratch import materialize, output_dir
 from playledger.sources.tables import StoredTable, distinct_periods
 from playledger.vocabulary import DAY, USER
 
+# A backfill changes the fact without any new file, so it leaves this mark for the other marts to notice.
+_BACKFILL_NOTE = "backfill"
 
-def _rebuild_days(feeds: Feeds, fact: StoredTable, days: Sequence[date], notes: dict | None = None) -> None:
+
+def _rebuild_days(feeds: Feeds, fact: StoredTable, days: Sequence[date], notes: dict) -> None:
     signals = Warehouse(feeds.reported_on(days)).compact_signals
     fact.replace_partitions(marts.stored_fact(signals), notes, arranged=True, cleared=days)
 
 
 def refresh_fact(feeds: Feeds, fact: StoredTable) -> list[date]:
-    """Rebuild the dates that newly delivered rows count towards, however old, and return them."""
-    if not fact.exists:
+    """Rebuild the dates that newly delivered rows count towards, however old, and return them.
+
+    Purchases come as full deliveries, so when their files are replaced, the dates on which they differ from
+    the fact are rebuilt. A gameplay or ad file that has changed is refused.
+    """
+    if FILES_NOTE not in fact.notes:
         store_fact(feeds, fact)
         return sorted(map(date.fromisoformat, fact.partitions))
     arrivals = Arrivals.since(fact.notes, feeds, EVENT_FEEDS)
-    if arrivals.is_empty:
+    arrivals.refuse_changes(GAME_EVENTS, AD_EVENTS)
+    if arrivals.is_empty and arrivals.only_grew(IAP_EVENTS):
         return []
-    touched = distinct_periods(Warehouse(arrivals.feeds).signals, DAY)
-    _rebuild_days(feeds, fact, touched, arrivals.notes)
-    return touched
+    arrived, notes = Warehouse(arrivals.feeds), arrivals.notes
+    touched = arrived.signals.select(DAY)
+    if not arrivals.only_grew(IAP_EVENTS):
+        corrected = marts.days_with_other_purchases(fact.read(), Warehouse(feeds).purchases)
+        touched = arrived.signals.where(F.col("iap_purchase_count").isNull()).select(DAY).union(corrected)
+        notes[FILES_NOTE][IAP_EVENTS] = arrivals.offered[IAP_EVENTS]
+    days = distinct_periods(touched, DAY)
+    _rebuild_days(feeds, fact, days, notes)
+    return days
 
 
 def backfill_fact(feeds: Feeds, fact: StoredTable, first_day: date, last_day: date) -> list[date]:
-    """Rebuild a range of dates whether or not anything new arrived, as after a corrected feed."""
+    """Rebuild a range of dates whether or not anything new arrived, as from a corrected copy of the feeds."""
     days = days_between(first_day, last_day)
-    _rebuild_days(feeds, fact, days)
+    _rebuild_days(feeds, fact, days, {_BACKFILL_NOTE: uuid.uuid4().hex})
     return days
 
 
-def refresh_marts(feeds: Feeds, tables: MartTables) -> None:
-    """Refresh the fact and rebuild the other marts from it, as one late row can move a player's cohort."""
+def _users_to_recompute(stored: StoredWarehouse, before: DataFrame) -> DataFrame:
+    """The users whose rows may differ between the fact and the stored dimension ``before``."""
+    had, has = stored.tables.players.notes, stored.tables.fact.notes
+    arrivals = Arrivals(stored.feeds, had.get(FILES_NOTE), has[FILES_NOTE])
+    is_traceable = FILES_NOTE in had and had.get(_BACKFILL_NOTE) == has.get(_BACKFILL_NOTE)
+    if not (is_traceable and arrivals.only_grew(GAME_EVENTS) and arrivals.only_grew(AD_EVENTS)):
+        return stored.signals.select(USER).union(before.select(USER)).distinct()
+    arrived = Warehouse(arrivals.feeds)
+    # An undated purchase is no signal, but can still change a player's segment.
+    users = arrived.signals.select(USER).union(arrived.purchases.select(USER))
+    if not arrivals.only_grew(IAP_EVENTS):
+        users = users.union(stored.purchases.select(USER)).union(player_changes.known_buyers(before))
+    return users.distinct()
+
+
+def merge_players(stored: StoredWarehouse, changes: StoredTable) -> None:
+    """Upsert the players whom the fact's newer files name, and list in ``changes`` what that did to them.
+
+    Their rows are recomputed from the fact, not added to, so applying a delivery again changes nothing.
+    """
+    table, notes = stored.tables.players, stored.tables.fact.notes
+    if not table.exists:
+        changes.replace(stored.signals.select(USER, F.lit(player_changes.INSERTED).alias("action")).distinct())
+        store_players(stored)
+    elif table.notes != notes:
+        before = table.read()
+        users = materialize(_users_to_recompute(stored, before))
+        fresh = materialize(marts.players(stored.signals.join(users, USER, "left_semi"), stored.purchases))
+        changes.replace(player_changes.actions(before, fresh))
+        table.replace(before.join(users, USER, "left_anti").unionByName(fresh), notes)
+
+
+def _catch_up(stored: StoredWarehouse, create: bool = False) -> None:
+    """Rebuild the marts that lag behind the fact, as one late row can move a player's cohort."""
+    tables = stored.tables
+    for table, store in ((tables.players, store_players), (tables.cohorts, store_cohorts)):
+        if (create or table.exists) and table.notes != tables.fact.notes:
+            store(stored)
+
+
+def refresh_marts(feeds: Feeds, tables: MartTables) -> StoredWarehouse:
+    """Refresh the fact and bring the other marts in step with it. If nothing has arrived, nothing is written."""
     refresh_fact(feeds, tables.fact)
-    store_player_marts(feeds, tables)
+    stored = StoredWarehouse(feeds, tables)
+    _catch_up(stored, create=True)
+    return stored
+
+
+def publish_marts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    loaded_before: date | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Bring all three marts up to date together, and publish them for any tool to read by path or name.
+
+    Each is a plain Parquet folder ``<out_dir>/<mart>``, and a view of this session or of a catalog ``database``.
+    The result gives row counts and control sums per table and date, read from those folders as any tool would.
+    """
+    tables = MartTables.at(spark, output_dir(spark, out_dir))
+    refresh_marts(Feeds(spark, data_dir, loaded_before), tables)
+    return with_double_amounts(marts.control_sums(offer_marts(tables, database if out_dir else None)))
 
 
 def refresh_revenue_daily(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    replay_from: date | None = SECOND_BACKLOG,
+    loaded_before: date | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
     """Bring the stored fact up to date by rewriting only the dates that new rows touch.
 
-    Given ``first_day`` or ``last_day``, it backfills that range instead. The result is the whole
-    fact, with ``rewritten`` marking the dates that the last run replaced.
+    Given ``first_day`` or ``last_day``, it backfills that range instead. Other marts in the folder are kept
+    in step. The result is the whole fact, with ``rewritten`` marking the dates that this run replaced.
     """
-    feeds, fact = Feeds(spark, data_dir), MartTables.at(spark, output_dir(spark, out_dir)).fact
+    feeds, tables = Feeds(spark, data_dir, loaded_before), MartTables.at(spark, output_dir(spark, out_dir))
     if first_day or last_day:
-        rewritten = backfill_fact(feeds, fact, first_day or last_day, last_day or first_day)
+        rewritten = backfill_fact(feeds, tables.fact, first_day or last_day, last_day or first_day)
     else:
-        for known in runs(feeds, fact, replay_from):
-            rewritten = refresh_fact(known, fact)
+        rewritten = refresh_fact(feeds, tables.fact)
+    stored = StoredWarehouse(feeds, tables)
+    _catch_up(stored)
     was_rewritten = F.col(DAY).cast("string").isin([day.isoformat() for day in rewritten])
-    return with_double_amounts(marts.as_fact(fact.read())).withColumn("rewritten", was_rewritten)
-
-
-def merge_players(feeds: Feeds, table: StoredTable) -> None:
-    """Fold newly delivered rows into the stored player state, without aggregating earlier ones again.
-
-    Only if a delivery has changed after it was folded in are the sums rebuilt from all rows.
-    """
-    arrivals = Arrivals.since(table.notes, feeds, EVENT_FEEDS)
-    if arrivals.is_empty and table.exists:
-        return
-    delivered = Warehouse(feeds if arrivals.has_revisions else arrivals.feeds).for_countries()
-    state = player_state.summarize(delivered.signals, delivered.purchases)
-    if table.exists:
-        state = player_state.merge(table.read(), state, supersedes=arrivals.has_revisions)
-    table.replace(state, arrivals.notes, arranged=True)
+    return with_double_amounts(stored.fact).withColumn("rewritten", was_rewritten)
 
 
 def merge_dim_players(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, replay_from: date | None = SECOND_BACKLOG
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loaded_before: date | None = None
 ) -> DataFrame:
-    """Upsert new activity into the stored player dimension, and say what the last merge did to each player."""
-    table = StoredTable(spark, f"{output_dir(spark, out_dir)}/player_state", cluster_by=[USER])
-    for known in runs(Feeds(spark, data_dir), table, replay_from):
-        merge_players(known, table)
-    return with_double_amounts(player_state.as_dimension(table.read()))
+    """Upsert new activity into the stored player dimension, and say what the last merge did to each player.
+
+    The fact is refreshed first, and cohorts in the folder are kept in step. Inserted and updated players are
+    also listed in ``player_changes``, for systems that copy the dimension.
+    """
+    feeds, out_dir = Feeds(spark, data_dir, loaded_before), output_dir(spark, out_dir)
+    tables = MartTables.at(spark, out_dir)
+    changes = StoredTable(spark, f"{out_dir}/player_changes", schema=f"{USER} string, action string")
+    refresh_fact(feeds, tables.fact)
+    stored = StoredWarehouse(feeds, tables)
+    merge_players(stored, changes)
+    _catch_up(stored)
+    merged = with_double_amounts(stored.players).join(changes.read(), USER, "left")
+    return merged.fillna(player_changes.UNCHANGED, "action")
 
 
 def merge_refund_cases(feeds: Feeds, cases: StoredTable) -> None:
     """Upsert newly delivered notices into the case table, where the highest revision wins."""
     arrivals = Arrivals.since(cases.notes, feeds, [IAP_REFUNDS])
+    arrivals.refuse_changes(IAP_REFUNDS)
     if not arrivals.is_empty:
         cases.replace(refunds.latest_cases(cases.read().unionByName(arrivals.feeds.read(IAP_REFUNDS))), arrivals.notes)
 
 
 def merge_refunds(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, replay_from: date | None = FIRST_BACKLOG
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loaded_before: date | None = None
 ) -> DataFrame:
     """Upsert refund notices and restate net purchase revenue on the original purchase dates.
 
     It keeps ``refund_cases`` and writes ``net_revenue_daily``. Approved cases that match no payment
     go to ``unmatched_refunds`` for someone to look into.
     """
-    feeds, out_dir = Feeds(spark, data_dir), output_dir(spark, out_dir)
+    feeds, out_dir = Feeds(spark, data_dir, loaded_before), output_dir(spark, out_dir)
     cases = StoredTable(spark, f"{out_dir}/refund_cases", schema=SCHEMAS[IAP_REFUNDS])
-    for known in runs(feeds, cases, replay_from):
-        merge_refund_cases(known, cases)
+    merge_refund_cases(feeds, cases)
 
     current, payments = cases.read(), refunds.payments(Warehouse(feeds).purchases)
     StoredTable(spark, f"{out_dir}/unmatched_refunds").replace(refunds.unmatched_cases(current, payments))
@@ -134,11 +212,13 @@ def merge_attribution(feeds: Feeds, table: StoredTable, set_aside: StoredTable)
     """Fold newly delivered gameplay and verdicts into the stored attribution.
 
     A verdict can arrive before its player's first event, so those set aside are tried again in every
-    run. They are committed after the table and track their own deliveries, which makes a stop between
+    run. They are committed after the table and track their own files, which makes a stop between
     the two commits harmless: applying a verdict twice changes nothing.
     """
     gameplay = Arrivals.since(table.notes, feeds, [GAME_EVENTS])
     verdicts = Arrivals.since(set_aside.notes, feeds, [ATTRIBUTION_UPDATES])
+    gameplay.refuse_changes(GAME_EVENTS)
+    verdicts.refuse_changes(ATTRIBUTION_UPDATES)
     updates = set_aside.read().unionByName(verdicts.feeds.read(ATTRIBUTION_UPDATES))
     touches = attribution.touches(Warehouse(gameplay.feeds).gameplay)
     table.replace(attribution.attribute(touches, updates, table.read() if table.exists else None), gameplay.notes)
@@ -146,7 +226,7 @@ def merge_attribution(feeds: Feeds, table: StoredTable, set_aside: StoredTable)
 
 
 def attribution_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, replay_from: date | None = FIRST_BACKLOG
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loaded_before: date | None = None
 ) -> DataFrame:
     """Upsert late attribution verdicts over each player's first-touch traffic source.
 
@@ -155,6 +235,5 @@ def attribution_backfill(
     out_dir = output_dir(spark, out_dir)
     table = StoredTable(spark, f"{out_dir}/attribution")
     set_aside = StoredTable(spark, f"{out_dir}/unplaced_attribution", schema=SCHEMAS[ATTRIBUTION_UPDATES])
-    for known in runs(Feeds(spark, data_dir), table, replay_from):
-        merge_attribution(known, table, set_aside)
+    merge_attribution(Feeds(spark, data_dir, loaded_before), table, set_aside)
     return attribution.current_sources(table.read())

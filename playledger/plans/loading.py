@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from playledger.functions.events import named
 from playledger.functions.money import total, with_double_amounts
-from playledger.plans.replay import FIRST_BACKLOG
-from playledger.sources.deliveries import DeliveredFiles, append_new_deliveries, replace_with_delivery
+from playledger.plans.warehouse import Warehouse
+from playledger.sources.deliveries import append_new_files, replace_with_delivery
 from playledger.sources.feeds import Feeds
-from playledger.sources.schemas import AD_EVENTS, IAP_EVENTS, LOAD_DATE
+from playledger.sources.schemas import AD_EVENTS, GAME_EVENTS, IAP_EVENTS, LOAD_DATE
 from playledger.sources.scratch import output_dir
 from playledger.vocabulary import AD_REVENUE, DAY, TIME_US, USER
 
@@ -27,25 +27,48 @@ def _contents(rows: DataFrame, by: str, faulty: Column, revenue: Column) -> Data
 
 
 def load_ad_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, replay_from: date | None = FIRST_BACKLOG
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loaded_before: date | None = None
 ) -> DataFrame:
-    """Append the ad deliveries that are not loaded yet, and report the stored table per delivery."""
+    """Append the ad files that are not loaded yet, and report the stored table per load date."""
     table = Feeds(spark, output_dir(spark, out_dir)).loaded_table(AD_EVENTS)
-    files = DeliveredFiles(spark, Feeds(spark, data_dir).path(AD_EVENTS), AD_EVENTS)
-    if replay_from and not table.exists:
-        append_new_deliveries(table, replace(files, before=replay_from))
-    append_new_deliveries(table, files)
+    append_new_files(table, Feeds(spark, data_dir, loaded_before), AD_EVENTS)
     faulty = F.col(TIME_US).isNull() | ~F.col("is_synthetic")
     return _contents(table.read(), LOAD_DATE, faulty, total("revenue_usd", named(AD_REVENUE)))
 
 
 def load_iap_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, replay_from: date | None = FIRST_BACKLOG
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loaded_before: date | None = None
 ) -> DataFrame:
     """Replace the stored purchases with a full delivery, and report them per supplied date text."""
     table = Feeds(spark, output_dir(spark, out_dir)).loaded_table(IAP_EVENTS)
-    files = DeliveredFiles(spark, Feeds(spark, data_dir).path(IAP_EVENTS), IAP_EVENTS)
-    if replay_from and not table.exists:
-        replace_with_delivery(table, replace(files, before=replay_from))
-    replace_with_delivery(table, files)
+    replace_with_delivery(table, Feeds(spark, data_dir, loaded_before), IAP_EVENTS)
     return _contents(table.read(), DAY, F.col("price_usd").isNull(), total("price_usd"))
+
+
+def load_game_shards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loaded_before: date | None = None
+) -> DataFrame:
+    """File new gameplay under ``game_events/events_<shard>``, late rows with their old shard, and report each shard.
+
+    Shards without new rows are not touched, and ``out_dir`` can then serve as any job's folder of feeds.
+    ``staged_rows`` says how many of a shard's rows reach the staging view.
+    """
+    landed = Feeds(spark, output_dir(spark, out_dir))
+    table = landed.loaded_table(GAME_EVENTS)
+    append_new_files(table, Feeds(spark, data_dir, loaded_before), GAME_EVENTS)
+    if not table.partitions:
+        landed = replace(landed, substitutes={GAME_EVENTS: landed.read(GAME_EVENTS, files=[])})
+    per_user_and_delivery = landed.read(GAME_EVENTS).groupBy("shard_suffix", USER, LOAD_DATE)
+    shards = (
+        per_user_and_delivery.agg(F.count("*").alias("rows"), F.sum(F.array_size("event_params.key")).alias("entries"))
+        .groupBy("shard_suffix")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.countDistinct(USER).alias("users"),
+            F.countDistinct(LOAD_DATE).alias("deliveries"),
+            F.sum("entries").alias("param_entries"),
+        )
+    )
+    staged = Warehouse(landed).gameplay.groupBy(DAY).agg(F.count("*").alias("staged_rows"))
+    by_shard = staged.select(F.date_format(DAY, "yyyyMMdd").alias("shard_suffix"), "staged_rows")
+    return shards.join(by_shard, "shard_suffix", "left").fillna(0)

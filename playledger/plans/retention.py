@@ -1,15 +1,17 @@
 """Retention reports."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.models.retention_curves import fit_curves
 from playledger.operators import ads, marts, retention, sessions
-from playledger.plans.replay import FIRST_BACKLOG
 from playledger.plans.warehouse import Warehouse, open_warehouse
 from playledger.sources.schemas import COUNTRY_TIERS
 
+MID_SEPTEMBER_REPORT = date(2018, 9, 15)
+
 
 def retention_full_curve(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """The overall exact-day retention curve for days 0 to 30, weighted by cohort size."""
@@ -45,11 +47,12 @@ def rolling_retention(spark: SparkSession, data_dir: str, marts_dir: str | None
 
 
 def retention_restatement(
-    spark: SparkSession, data_dir: str, marts_dir: str | None = None, published_on: date = FIRST_BACKLOG
+    spark: SparkSession, data_dir: str, marts_dir: str | None = None, published_on: date = MID_SEPTEMBER_REPORT
 ) -> DataFrame:
     """The retention figures published on an earlier morning that late rows have since changed."""
     current = open_warehouse(spark, data_dir, marts_dir)
-    return retention.restated_cells(Warehouse(current.feeds.loaded_before(published_on)).cohorts, current.cohorts)
+    published = Warehouse(replace(current.feeds, loaded_before=published_on))
+    return retention.restated_cells(published.cohorts, current.cohorts)
 
 
 def retention_curve_fit(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,6 @@
 -- uses: loaded_timeline
--- Events that share an insert id are represented by the one with the smallest name.
-SELECT user_pseudo_id || '-' || event_timestamp_us AS insert_id,
-       if(load_date < DATE '2018-09-15', 1, 2) AS run,
-       user_pseudo_id AS user_id,
-       floor(event_timestamp_us * 0.001)::BIGINT AS time,
-       event_name AS event_type
+-- A first run. Events that share an insert id are represented by the one with the smallest name.
+SELECT user_pseudo_id || '-' || event_timestamp_us AS insert_id, 1 AS run, user_pseudo_id AS user_id,
+       floor(event_timestamp_us * 0.001)::BIGINT AS time, min(event_name) AS event_type
 FROM loaded_timeline
-QUALIFY row_number() OVER (PARTITION BY insert_id ORDER BY run, event_type) = 1
+GROUP BY ALL

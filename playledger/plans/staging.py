@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.functions.dates import days_between
 from playledger.operators import staging
 from playledger.plans.warehouse import reporting_range
 from playledger.sources.feeds import Feeds
@@ -20,9 +21,9 @@ def stage_gameplay(
 ) -> DataFrame:
     """Flatten the gameplay shards of a range of days into the view ``stg_gameplay``."""
     default_first, default_last = reporting_range(spark)
-    raw = Feeds(spark, data_dir).read(GAME_EVENTS)
-    staged = staging.stage_gameplay(raw, first_day or default_first, last_day or default_last)
-    return _offered_as("stg_gameplay", staged)
+    days = first_day or default_first, last_day or default_last
+    raw = Feeds(spark, data_dir).opening_shards_of(days_between(*days)).read(GAME_EVENTS)
+    return _offered_as("stg_gameplay", staging.stage_gameplay(raw, *days))
 
 
 def stage_ads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from playledger.functions.dates import days_between
 from playledger.operators import marts, retention, staging
 from playledger.operators.attribution import attribute, touches
 from playledger.operators.marts import Measures
 from playledger.sources.feeds import Feeds
 from playledger.sources.schemas import AD_EVENTS, ATTRIBUTION_UPDATES, GAME_EVENTS, IAP_EVENTS
 from playledger.sources.scratch import materialize
-from playledger.sources.tables import StoredTable
+from playledger.sources.tables import StoredTable, TableInFlux
 from playledger.vocabulary import COHORTS, DAY, FACT, PLAYERS, USER
 
 FIRST_DAY_SETTING = "spark.playledger.firstDay"
@@ -35,14 +36,21 @@ class MartTables:
     cohorts: StoredTable
 
     @classmethod
-    def at(cls, spark: SparkSession, marts_dir: str) -> "MartTables":
+    def at(cls, spark: SparkSession, marts_dir: str, read_only: bool = False) -> "MartTables":
         """The marts in a folder, whether or not they have been built yet."""
+        table = partial(StoredTable, spark, read_only=read_only)
         return cls(
-            StoredTable(spark, f"{marts_dir}/{FACT}", partition_by=DAY, cluster_by=[USER]),
-            StoredTable(spark, f"{marts_dir}/{PLAYERS}", cluster_by=[USER]),
-            StoredTable(spark, f"{marts_dir}/{COHORTS}", cluster_by=["cohort_date", "day_offset"]),
+            table(f"{marts_dir}/{FACT}", partition_by=DAY, cluster_by=[USER]),
+            table(f"{marts_dir}/{PLAYERS}", cluster_by=[USER]),
+            table(f"{marts_dir}/{COHORTS}", cluster_by=["cohort_date", "day_offset"]),
         )
 
+    def read_in_step(self, table: StoredTable) -> DataFrame:
+        """The players or cohorts, unless they were built from other files than the stored fact."""
+        if table.exists and self.fact.exists and table.notes != self.fact.notes:
+            raise TableInFlux(f"{table.path} is out of step with {self.fact.path}; run publish_marts")
+        return table.read()
+
 
 class Warehouse:
     """Marts as lazy plans over the raw feeds, so that a report pays only for the columns it uses."""
@@ -53,8 +61,9 @@ class Warehouse:
     @cached_property
     def gameplay(self) -> DataFrame:
         """Staged gameplay, with the level and product parameters."""
-        first_day, last_day = reporting_range(self.feeds.spark)
-        return staging.stage_gameplay(self.feeds.read(GAME_EVENTS), first_day, last_day, details=True)
+        days = reporting_range(self.feeds.spark)
+        raw = self.feeds.opening_shards_of(days_between(*days)).read(GAME_EVENTS)
+        return staging.stage_gameplay(raw, *days, details=True)
 
     @cached_property
     def ads(self) -> DataFrame:
@@ -174,11 +183,11 @@ class StoredWarehouse(Warehouse):
 
     @cached_property
     def players(self) -> DataFrame:
-        return self.tables.players.read()
+        return self.tables.read_in_step(self.tables.players)
 
     @cached_property
     def cohorts(self) -> DataFrame:
-        return self.tables.cohorts.read()
+        return self.tables.read_in_step(self.tables.cohorts)
 
     @cached_property
     def horizon(self) -> Column:
@@ -194,4 +203,6 @@ class StoredWarehouse(Warehouse):
 def open_warehouse(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> Warehouse:
     """The warehouse over a folder of raw feeds, using the marts in ``marts_dir`` if one is given."""
     feeds = Feeds(spark, data_dir)
-    return Warehouse(feeds) if marts_dir is None else StoredWarehouse(feeds, MartTables.at(spark, marts_dir))
+    if marts_dir is None:
+        return Warehouse(feeds)
+    return StoredWarehouse(feeds, MartTables.at(spark, marts_dir, read_only=True))

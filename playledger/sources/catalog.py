@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.sources.tables import StoredTable
+
 
 class QueryRefused(ValueError):
     """A statement is not a valid, read-only query."""
@@ -20,13 +22,31 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def register_folders(spark: SparkSession, database: str, home: str, folders: Mapping[str, str]) -> None:
-    """Offer Parquet folders as views in a catalog database, which is created at ``home`` if it is new."""
-    location = home.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{location}'")
-    for name, folder in folders.items():
-        view = f"{_quoted(database)}.{_quoted(name)}"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folder)}")
+def _whole_folder(table: StoredTable) -> str:
+    if table.partition_by and not table.partitions:
+        # A partitioned table without rows has no file from which a reader could learn its columns.
+        columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in table.read().schema)
+        return f"SELECT {', '.join(columns)} WHERE false"
+    return f"SELECT * FROM parquet.{_quoted(table.path)}"
+
+
+def register_tables(
+    spark: SparkSession, stored: Mapping[str, StoredTable], database: str | None = None, prefix: str = ""
+) -> dict[str, DataFrame]:
+    """Offer stored Parquet tables by name, and return them as read through these names.
+
+    The views go into a catalog ``database``, which is created if it is new. Without one they last for the
+    session and their names get a ``prefix``. Either kind lists its folder anew for every query.
+    """
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    tables = {}
+    for name, table in stored.items():
+        view = f"{_quoted(database)}.{_quoted(name)}" if database else _quoted(prefix + name)
+        kind = "VIEW" if database else "TEMPORARY VIEW"
+        spark.sql(f"CREATE OR REPLACE {kind} {view} AS {_whole_folder(table)}")
+        tables[name] = spark.table(view)
+    return tables
 
 
 def run_read_only(spark: SparkSession, statement: str) -> DataFrame:

@@ -1,101 +1,110 @@
-"""Taking in delivered Parquet files, and writing event files in the same form."""
+"""Taking delivered Parquet files into the stored raw tables."""
 
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Sequence
+from dataclasses import replace
+from itertools import compress
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, StructField, StructType
 
-from playledger.sources.schemas import LOAD_DATE, SCHEMAS
+from playledger.sources.arrivals import Arrivals, DeliveryRefused
+from playledger.sources.feeds import SHARD_FOLDER, SHARD_PREFIX, Feeds
+from playledger.sources.folders import Folder, literal_path
+from playledger.sources.schemas import GAME_EVENTS, LOAD_DATE, SCHEMAS
 from playledger.sources.tables import StoredTable
 
-_LOADED_NOTE = "rows_per_delivery"
 
+def _columns(schema: StructType) -> set[str]:
+    return {f"{field.name} {field.dataType.simpleString()}" for field in schema}
 
-class DeliveryRefused(ValueError):
-    """A delivered file does not have its feed's columns and types."""
 
+def _reader(root: Folder) -> DataFrameReader:
+    return root.spark.read.option("basePath", root.path) if root.exists() else root.spark.read
 
-def _columns(schema: StructType) -> set[str]:
-    return {f"{field.name} {field.dataType.simpleString()}" for field in schema}
 
+def _require_schema(root: Folder, files: Sequence[str], schema: StructType) -> None:
+    """Refuse files unless their footers, merged on the executors, show the feed's columns and types."""
+    try:
+        found = _columns(_reader(root).parquet(*map(literal_path, files), mergeSchema=True).schema)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise DeliveryRefused(f"the files in {root.path} disagree on their column types") from error
+    if found != (expected := _columns(schema)):
+        raise DeliveryRefused(f"{root.path} lacks {sorted(expected - found)} and adds {sorted(found - expected)}")
 
-@dataclass(frozen=True)
-class DeliveredFiles:
-    """The Parquet files that were delivered for a feed. With ``before``, later deliveries are hidden."""
-
-    spark: SparkSession
-    path: str
-    feed: str
-    before: date | None = None
-
-    def read(self) -> DataFrame:
-        """The rows, once the files' footers, merged on the executors, show the feed's columns and types."""
-        rows = self.spark.read.schema(SCHEMAS[self.feed]).parquet(self.path)
-        if rows.inputFiles():
-            self._require_schema(self.path)
-        return rows if self.before is None else rows.where(F.col(LOAD_DATE) < self.before)
-
-    def require_all_columns(self, rows: DataFrame) -> None:
-        """Refuse ``rows`` if one of their files lacks a column that the others have.
-
-        Such a column would silently read as null, so each file with an all-null column has its own
-        footer checked.
-        """
-        if len(rows.inputFiles()) > 1:
-            fewest = F.least(*map(F.count, rows.columns)).alias("fewest")
-            for suspect in rows.groupBy("_metadata.file_path").agg(fewest).where("fewest = 0").toLocalIterator():
-                self._require_schema(unquote(suspect.file_path), basePath=self.path)
-
-    def _require_schema(self, path: str, **options: str) -> None:
-        try:
-            found = _columns(self.spark.read.options(mergeSchema=True, **options).parquet(path).schema)
-        except Py4JJavaError as error:
-            if "CANNOT_MERGE_SCHEMAS" not in str(error):
-                raise
-            raise DeliveryRefused(f"the files in {path} disagree on their column types") from error
-        expected = _columns(StructType.fromDDL(SCHEMAS[self.feed]))
-        if found != expected:
-            raise DeliveryRefused(f"{path} lacks {sorted(expected - found)} and adds {sorted(found - expected)}")
-
-
-def append_new_deliveries(table: StoredTable, files: DeliveredFiles) -> list[date]:
-    """Append the deliveries that the table does not hold yet, unchanged, and return their dates.
-
-    What has been loaded is committed together with the rows, so no rerun can load a delivery twice.
-    One that has grown since it was loaded takes the place of its earlier copy.
-    """
-    delivered, loaded = files.read(), table.notes.get(_LOADED_NOTE, {})
-    offered = dict(delivered.groupBy(LOAD_DATE).count().collect())
-    if None in offered:
-        raise DeliveryRefused(f"{offered[None]} rows in {files.path} have no {LOAD_DATE}")
-    new = sorted(day for day, size in offered.items() if size > loaded.get(day.isoformat(), 0))
-    if new:
-        rows = delivered.where(F.col(LOAD_DATE).isin(new))
-        files.require_all_columns(rows)
-        notes = {_LOADED_NOTE: loaded | {day.isoformat(): offered[day] for day in new}}
-        # Delivered files are grouped by load date as it is, so the rows need no shuffle.
-        table.replace_partitions(rows, notes, arranged=True)
-    return new
+
+def _any_value(kind: DataType) -> str:
+    """SQL for some value of a type other than null."""
+    if isinstance(kind, StructType):
+        return f"named_struct({', '.join(f'{field.name!r}, {_any_value(field.dataType)}' for field in kind)})"
+    if isinstance(kind, ArrayType):
+        return f"array({_any_value(kind.elementType)})"
+    return "DATE '1970-01-01'" if isinstance(kind, DateType) else f"CAST(1 AS {kind.simpleString()})"
+
+
+def _require_columns(root: Folder, files: Sequence[str], all_null: Sequence[StructField]) -> None:
+    """Refuse files in which columns read as null because they are absent. Spark fills only those with a default."""
+    probe = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _any_value(f.dataType)}) for f in all_null]
+    rows = _reader(root).schema(StructType(probe)).parquet(*map(literal_path, files))
+    filled = rows.agg(*map(F.count, rows.columns)).first()
+    if absent := list(compress(rows.columns, filled)):
+        raise DeliveryRefused(f"a file in {root.path} lacks {absent}")
 
 
-def replace_with_delivery(table: StoredTable, files: DeliveredFiles) -> bool:
-    """Make a full delivery the table's new contents. An empty one is taken for a fault and ignored."""
-    rows = files.read()
-    if rows.isEmpty():
+def _has_sound_rows(arrivals: Arrivals, feed: str) -> bool:
+    """Whether the new files hold any rows. Raises ``DeliveryRefused`` unless each file fits the feed."""
+    source, files = replace(arrivals.source, loaded_before=None), arrivals.new_files(feed)
+    if not files:
         return False
-    files.require_all_columns(rows)
-    table.replace(rows)
+    root, rows = Folder(source.spark, source.path(feed)), source.read(feed, files)
+    _require_schema(root, files, rows.schema)
+    keys = [name for name in (LOAD_DATE, "shard_suffix") if name in rows.columns]
+    per_file = rows.groupBy(F.input_file_name().alias("file")).agg(
+        F.array(*(F.count(name) == 0 for name in rows.columns)).alias("all_null"),
+        F.count_if(F.expr(" OR ".join(f"{key} IS NULL" for key in keys))).alias("unplaced"),
+    )
+    groups = per_file.groupBy("all_null").agg(F.collect_list("file"), F.sum("unplaced")).collect()
+    for all_null, members, unplaced in groups:
+        if unplaced:
+            raise DeliveryRefused(f"{unplaced} rows in {root.path} have no {' or '.join(keys)}")
+        if any(all_null) and len(files) > 1:
+            _require_columns(root, list(map(unquote, members)), list(compress(rows.schema, all_null)))
+    return bool(groups)
+
+
+def _in_feed_schema(events: DataFrame, feed: str) -> DataFrame:
+    schema = StructType.fromDDL(SCHEMAS[feed])
+    return events.select(*schema.names).to(schema)
+
+
+def append_new_files(table: StoredTable, source: Feeds, feed: str) -> bool:
+    """Append, unchanged, the delivered files that the table does not hold yet. Empty input writes nothing.
+
+    The list of loaded files is committed together with the rows, so no rerun can load one twice, while a
+    further file for a load date that is already there is simply added. A loaded file must not change.
+    """
+    arrivals = Arrivals.since(table.notes, source, [feed])
+    arrivals.refuse_changes(feed)
+    if not _has_sound_rows(arrivals, feed):
+        return False
+    rows = _in_feed_schema(arrivals.feeds.read(feed), feed)
+    if feed == GAME_EVENTS:
+        # Late rows scatter over a month of shards, so they are gathered to avoid a file per task and shard.
+        table.append(rows.withColumn(SHARD_FOLDER, F.concat(F.lit(SHARD_PREFIX), "shard_suffix")), arrivals.notes)
+    else:
+        # Delivered files are grouped by load date as it is, so the rows need no shuffle.
+        table.append(rows, arrivals.notes, arranged=True)
     return True
 
 
-def write_delivery(events: DataFrame, path: str, feed: str) -> bool:
-    """Write events to a new folder of Snappy Parquet in a feed's schema. Empty input writes nothing."""
-    if events.isEmpty():
+def replace_with_delivery(table: StoredTable, source: Feeds, feed: str) -> bool:
+    """Make a full delivery the table's new contents, unless it is already. An empty one is taken for a fault."""
+    arrivals = Arrivals.since({}, source, [feed])
+    if arrivals.notes == table.notes or not _has_sound_rows(arrivals, feed) or arrivals.feeds.read(feed).isEmpty():
         return False
-    schema = StructType.fromDDL(SCHEMAS[feed])
-    events.select(*schema.names).to(schema).write.parquet(path, compression="snappy")
+    table.replace(_in_feed_schema(arrivals.feeds.read(feed), feed), arrivals.notes)
     return True

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import MILLISECOND_US, WEEK_US, floor_div
+from playledger.functions.dates import DAY_US, MILLISECOND_US, floor_div
+from playledger.operators.screening import screened
+from playledger.sources.scratch import cached
 from playledger.sources.tables import StoredTable, distinct_periods
 from playledger.vocabulary import TIME_US, USER
 
@@ -96,20 +99,21 @@ class Exporter:
     A run first commits its new events to the ``sent`` table and then renders that commit into the
     ``outbox``. If it stops in between, the next run finds the outbox behind and completes it.
 
-    An insert id contains its event's time, so all its copies fall in the same week. A run compares
-    its events with those weeks only, and needs no watermark after which a late copy would slip by.
+    An insert id contains its event's time, so all its copies fall on the same day. A run opens just
+    those days of the record and shuffles just the entries that may match, so its cost follows its own
+    size, and it needs no watermark after which a late copy would slip by.
     """
 
     spark: SparkSession
     path: str
     batch_size: int | None = DEFAULT_BATCH_SIZE
 
-    @property
+    @cached_property
     def sent(self) -> StoredTable:
         """The record of every exported event."""
-        return StoredTable(self.spark, f"{self.path}/sent", partition_by="week")
+        return StoredTable(self.spark, f"{self.path}/sent", partition_by="day")
 
-    @property
+    @cached_property
     def outbox(self) -> StoredTable:
         """JSON lines in one folder per ``run``. A line is a batch, or one event if there is no ``batch_size``."""
         columns, file_format = ("value string", "text") if self.batch_size else (_RECEIPT, "json")
@@ -128,23 +132,22 @@ class Exporter:
     def run(self, timeline: DataFrame, notes: dict | None = None) -> None:
         """Export one event for each insert id in ``timeline`` that no earlier run has exported."""
         self._complete_outbox()
-        progress = {"run": self.sent.notes.get("run", 0) + 1, "run_commit": self.sent.version + 1}
-        self.sent.append(self._unsent(timeline), (notes or {}) | progress, arranged=True)
+        notes = (notes or {}) | {"run": self.sent.notes.get("run", 0) + 1}
+        events = _one_per_insert_id(timeline).select(*timeline.columns, floor_div(TIME_US, DAY_US).alias("day"))
+        with cached(events):
+            days = distinct_periods(events, "day") if self.sent.exists else []
+            self.sent.append(self._unsent(events, days) if days else events, notes)
         self._complete_outbox()
+        self.sent.compact(days)
 
     def _complete_outbox(self) -> None:
-        recorded = self.sent.notes
-        run = recorded.get("run", 0)
+        run = self.sent.notes.get("run", 0)
         if run > self.outbox.notes.get("run", 0):
-            events = export_events(self.sent.read_commit(recorded["run_commit"]))
+            events = export_events(self.sent.read_latest())
             lines = json_batches(events, self.batch_size) if self.batch_size else _nest_properties(events)
             self.outbox.append(lines.withColumn("run", F.lit(run)), {"run": run}, arranged=True)
 
-    def _unsent(self, timeline: DataFrame) -> DataFrame:
-        week = floor_div(TIME_US, WEEK_US).alias("week")
-        unsent = _one_per_insert_id(timeline)
-        if self.sent.exists:
-            earlier = self.sent.read(distinct_periods(timeline.select(week), "week"))
-            # The events are already partitioned and sorted on these columns, and the record only grows.
-            unsent = unsent.join(earlier.hint("merge"), list(_INSERT_ID_PARTS), "left_anti")
-        return unsent.select(*timeline.columns, week)
+    def _unsent(self, events: DataFrame, days: list[int]) -> DataFrame:
+        earlier = screened(self.sent.read(days), events, _INSERT_ID_PARTS)
+        # The record only grows, so it is never broadcast.
+        return events.join(earlier.hint("merge"), list(_INSERT_ID_PARTS), "left_anti").select(*events.columns)

@@ -1,143 +1,107 @@
 """Reading the raw feeds, in batch or as file streams."""
 
-import re
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playledger.functions.dates import shard_date, shard_name
-from playledger.sources.folders import Folder
+from playledger.sources.folders import Folder, literal_path
 from playledger.sources.schemas import AD_EVENTS, DELIVERED_FEEDS, GAME_EVENTS, IAP_EVENTS, LOAD_DATE, SCHEMAS
-from playledger.sources.tables import StoredTable
+from playledger.sources.tables import StoredTable, no_rows
 from playledger.vocabulary import DAY
 
-# Each feed's row count per load date. Dates are ISO text, so that this can be kept in a table's notes.
-Deliveries = Mapping[str, Mapping[str, int]]
-DELIVERIES_NOTE = "deliveries"
-
-_SHARD_FOLDER = r"events_(\d{8})"
+SHARD_PREFIX = "events_"
+SHARD_FOLDER = "shard_folder"
 
 
 @dataclass(frozen=True)
 class Feeds:
     """The raw tables in one folder, each a Parquet file or folder called ``<name>.parquet``.
 
-    A feed that a load job has stored in this folder is read from that table instead, and gameplay
-    may also come as one ``game_events/events_yyyyMMdd`` folder per day.
-
-    The narrowing methods return a copy whose filters apply to raw columns and so reach the scan.
+    A folder called just ``<name>``, as the load jobs write it, is read instead. That of gameplay holds one
+    ``events_<shard>`` folder per shard. With ``loaded_before``, the feeds are seen as the warehouse held them
+    at the start of that day. The narrowing methods return a copy whose filters reach the scan.
     """
 
     spark: SparkSession
     data_dir: str
-    filters: tuple[tuple[str, Column], ...] = ()
+    loaded_before: date | None = None
+    days: Sequence[date] | None = None
+    shard_days: Sequence[date] | None = None
+    substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.data_dir}/{name}.parquet"
+        loaded = Folder(self.spark, f"{self.data_dir}/{name}")
+        return loaded.path if loaded.exists() else f"{loaded.path}.parquet"
 
     def loaded_table(self, name: str) -> StoredTable:
-        """Where the load jobs keep a feed. Ads grow by one folder per delivery; purchases are replaced whole."""
-        partition_by = LOAD_DATE if name == AD_EVENTS else None
-        return StoredTable(self.spark, f"{self.data_dir}/{name}", partition_by, schema=SCHEMAS[name])
-
-    def read(self, name: str) -> DataFrame:
-        """A table under its fixed schema."""
-        conditions = (condition for feed, condition in self.filters if feed == name)
-        return reduce(DataFrame.where, conditions, self._open(name))
-
-    def loaded_before(self, cutoff: date) -> "Feeds":
-        """The feeds as the warehouse held them at the start of a day."""
-        return self._narrowed(dict.fromkeys(DELIVERED_FEEDS, F.col(LOAD_DATE) < cutoff))
-
-    def delivered(self, deliveries: Deliveries) -> "Feeds":
-        """Only the rows of some deliveries."""
-        load_date = F.col(LOAD_DATE)
-        return self._narrowed(
-            {name: load_date.isin(list(map(date.fromisoformat, days))) for name, days in deliveries.items()}
-        )
+        """Where the load jobs keep a feed: gameplay by shard, ads by load date, and purchases whole."""
+        partition_by = {GAME_EVENTS: SHARD_FOLDER, AD_EVENTS: LOAD_DATE}.get(name)
+        path = f"{self.data_dir}/{name}"
+        return StoredTable(self.spark, path, partition_by, schema=SCHEMAS[name], bare_folders=name == GAME_EVENTS)
+
+    def read(self, name: str, files: Sequence[str] | None = None) -> DataFrame:
+        """A table under its fixed schema, or just some of its ``files``."""
+        rows = self.substitutes[name] if name in self.substitutes else self._open(name, files)
+        if self.loaded_before and name in DELIVERED_FEEDS:
+            rows = rows.where(F.col(LOAD_DATE) < self.loaded_before)
+        if self.days is not None and name == GAME_EVENTS:
+            rows = rows.where(F.col("shard_suffix").isin([shard_name(day) for day in self.days]))
+        if self.days is not None and name in (AD_EVENTS, IAP_EVENTS):
+            rows = rows.where(F.col(DAY).isin([day.isoformat() for day in self.days]))
+        return rows
 
     def reported_on(self, days: Iterable[date]) -> "Feeds":
         """Only the events whose reporting date is one of ``days``, whenever they were loaded."""
-        days = list(days)
-        dated = F.col(DAY).isin([day.isoformat() for day in days])
-        sharded = F.col("shard_suffix").isin([shard_name(day) for day in days])
-        return self._narrowed({GAME_EVENTS: sharded, AD_EVENTS: dated, IAP_EVENTS: dated})
-
-    def deliveries(self, names: Iterable[str]) -> Deliveries:
-        """Which deliveries the named feeds hold. Only the load date column is read."""
-        found = {name: {} for name in names}
-        sizes = (self.read(name).groupBy(LOAD_DATE).count().withColumn("feed", F.lit(name)) for name in found)
-        for day, size, name in sorted(reduce(DataFrame.union, sizes).collect()):
-            found[name][day.isoformat()] = size
-        return found
-
-    def _open(self, name: str) -> DataFrame:
-        folder = Folder(self.spark, f"{self.data_dir}/{name}")
-        entries = folder.names()
-        if shards := [entry for entry in entries if re.fullmatch(_SHARD_FOLDER, entry)]:
-            return _read_shard_folders(folder, shards)
-        if entries and self.loaded_table(name).exists:
-            return self.loaded_table(name).read()
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-
-    def _narrowed(self, conditions: Mapping[str, Column]) -> "Feeds":
-        return replace(self, filters=(*self.filters, *conditions.items()))
+        return replace(self, days=list(days))
+
+    def opening_shards_of(self, days: Iterable[date]) -> "Feeds":
+        """The same feeds for a reader that wants no other day's gameplay, whose folders then stay unopened."""
+        return replace(self, shard_days=list(days))
+
+    def _open(self, name: str, files: Sequence[str] | None) -> DataFrame:
+        root, reader = Folder(self.spark, self.path(name)), self.spark.read.schema(SCHEMAS[name])
+        is_sharded = root.path.endswith(f"/{GAME_EVENTS}")
+        if files is None:
+            files = self._shard_folders(root) if is_sharded else [root.path]
+        elif root.exists():
+            reader = reader.option("basePath", root.path)
+        if not files:
+            return no_rows(self.spark, StructType.fromDDL(SCHEMAS[name]))
+        rows = reader.parquet(*map(literal_path, files))
+        return _with_shard_from_folder(rows) if is_sharded else rows
+
+    def _shard_folders(self, root: Folder) -> list[str]:
+        names = set(root.names(SHARD_PREFIX))
+        for days in (self.days, self.shard_days):
+            if days is not None:
+                names &= {SHARD_PREFIX + shard_name(day) for day in days}
+        return [f"{root.path}/{name}" for name in sorted(names)]
 
 
 @dataclass(frozen=True)
 class FeedStreams(Feeds):
-    """The same folder with the delivered feeds read as file streams. Lookups stay static."""
+    """The same folder with the delivered ``<name>.parquet`` feeds read as file streams. Lookups stay static."""
 
     files_per_batch: int | None = None
 
-    def _open(self, name: str) -> DataFrame:
+    def _open(self, name: str, files: Sequence[str] | None) -> DataFrame:
         if name not in DELIVERED_FEEDS:
-            return super()._open(name)
+            return super()._open(name, files)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if Folder(self.spark, self.path(name)).exists():
-            return reader.parquet(self.path(name))
+        folder = Folder(self.spark, f"{self.data_dir}/{name}.parquet")
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
-
+        return reader.parquet(folder.path if folder.exists() else f"{self.data_dir}/{{{name}.parquet}}")
 
-@dataclass(frozen=True)
-class Arrivals:
-    """What has been delivered since a table was last brought up to date.
-
-    ``feeds`` shows just those deliveries, and ``notes`` is to be committed together with their effect.
-    A delivery whose size has changed since it was applied, such as that of a day that was not over
-    yet, is offered again in full. ``has_revisions`` warns jobs for which that would count twice.
-    """
 
-    feeds: Feeds
-    notes: dict
-    is_empty: bool
-    has_revisions: bool
-
-    @classmethod
-    def since(cls, notes: Mapping, feeds: Feeds, names: Iterable[str]) -> "Arrivals":
-        """The deliveries of the named feeds that a table's ``notes`` do not list as they are now."""
-        new, together, has_revisions = {}, {}, False
-        for name, offered in feeds.deliveries(names).items():
-            applied = notes.get(DELIVERIES_NOTE, {}).get(name, {})
-            new[name] = {day: size for day, size in offered.items() if applied.get(day) != size}
-            together[name] = applied | offered
-            has_revisions |= any(day in applied for day in new[name])
-        return cls(feeds.delivered(new), {DELIVERIES_NOTE: together}, not any(new.values()), has_revisions)
-
-
-def _read_shard_folders(root: Folder, names: Iterable[str]) -> DataFrame:
-    """Gameplay that was exported as one folder per day, whose name stands in for the missing columns.
-
-    Spark applies filters on the file path while it plans the scan, so other days' files stay unread.
-    """
-    events = root.spark.read.schema(SCHEMAS[GAME_EVENTS]).parquet(*(f"{root.path}/{name}" for name in names))
-    suffix = F.regexp_extract("_metadata.file_path", f".*/{_SHARD_FOLDER}/", 1)
-    return events.withColumns({"shard_suffix": suffix, LOAD_DATE: F.coalesce(LOAD_DATE, shard_date(suffix))})
+def _with_shard_from_folder(events: DataFrame) -> DataFrame:
+    """Shards that were exported directly lack two columns, for which their folder's name stands in."""
+    suffix = F.coalesce("shard_suffix", F.regexp_extract("_metadata.file_path", f".*/{SHARD_PREFIX}([^/]*)/", 1))
+    return events.withColumns({"shard_suffix": suffix, LOAD_DATE: F.coalesce(LOAD_DATE, shard_date(suffix.substr(-8, 8)))})

@@ -1,27 +1,42 @@
 """Folder operations on any file system that the cluster's Hadoop configuration can reach."""
 
 import json
+import re
 from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A path on shared storage. ``folder / "name"`` gives a child, as with ``pathlib``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}".rstrip("/")
+        child._path = self._hadoop_path(child.path)
+        return child
 
     def exists(self) -> bool:
         """True for a folder, false for a file or nothing."""
         return self._fs.isDirectory(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name lies in this folder."""
+        return self._fs.exists((self / name)._path)
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``."""
         if not self.exists():
@@ -45,10 +60,15 @@ class Folder:
             stream.write(json.dumps(document, indent=1).encode())
 
     def rename_to(self, target: "Folder") -> None:
-        """Give this folder a name that is not taken yet."""
-        if target.exists() or not self._fs.rename(self._path, target._path):
+        """Give this folder or file a name that is not taken yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if self._fs.exists(target._path) or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot publish {target.path}; is another writer running?")
 
+    def remove(self) -> None:
+        """Delete this folder. Only for one that the running job has made itself."""
+        self._fs.delete(self._path, True)
+
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self._fs.exists(self._path):

@@ -13,7 +13,7 @@ PRICE_LADDER = "price_ladder"
 EVENT_FEEDS = (GAME_EVENTS, AD_EVENTS, IAP_EVENTS)
 DELIVERED_FEEDS = (*EVENT_FEEDS, IAP_REFUNDS, ATTRIBUTION_UPDATES)
 
-# The day a row reached the warehouse. All rows of a feed that share it form one delivery.
+# The day a row reached the warehouse.
 LOAD_DATE = "load_date"
 
 SCHEMAS = {

@@ -1,28 +1,36 @@
-"""Stored tables that change all at once or not at all.
+"""Plain table folders that survive a stop in the middle of a change.
 
-A plain overwrite removes the old files before the new ones exist, and a plain append doubles rows
-when it is retried. So each change is written by Spark into a hidden folder, which is then renamed
-to ``commit=<n>``. A small document inside lists the data folders that now make up the table, along
-with the job's own progress notes. Rows and progress therefore become visible together, and a job
-that was stopped can simply be started again.
+A plain overwrite removes the old files before the new ones exist, and a plain append doubles rows when it
+is retried. So Spark writes each change beside the table, under ``_history/<table>``, where one rename commits
+it together with the job's progress notes. The new folders are then moved into the table. If a job stops
+while they are, the next one to open the table finishes the moves.
 
-As with Spark's streaming checkpoints, the file system has to rename folders atomically, and a
-table has one writer at a time. Nothing is ever deleted here; see ``superseded_folders``.
+The table's own folder thus holds exactly one copy of its rows, for any tool to read. As with Spark's
+streaming checkpoints, the file system has to rename atomically, and a table has one writer at a time.
+
+A run removes the copies that it has itself written and replaced, so a stream leaves no trail. What earlier
+runs wrote is never deleted here: it is kept in the history, see ``superseded_folders``.
 """
 
 import uuid
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playledger.sources.folders import Folder
+from playledger.sources.folders import Folder, literal_path
 
 _COMMIT_PREFIX = "commit="
-_COMMIT_FILE = "_commit.json"
+_COMMIT_FILE = "commit.json"
+_PUBLISHED_FILE = "published.json"
+# A table without partitions is its own only part.
+_WHOLE = ""
+
+
+class TableInFlux(RuntimeError):
+    """A reader met tables that a job has not finished changing."""
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -35,21 +43,14 @@ def distinct_periods(rows: DataFrame, column: str) -> list:
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
-def _commit_name(version: int) -> str:
-    return f"{_COMMIT_PREFIX}{version:08d}"
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a folder.
+    """A table in a folder, as one run of a job sees it.
 
-    ``partition_by`` names a date or integer column with one folder per value. ``cluster_by`` names
-    the columns by which rows are range-partitioned and sorted, so that Parquet statistics skip
-    files. With a ``schema``, a table that was never written reads as empty instead of failing.
+    ``partition_by`` names a column with one folder per value, called ``<column>=<value>`` or, with
+    ``bare_folders``, just ``<value>``. ``cluster_by`` names the columns by which rows are range-partitioned
+    and sorted, so that Parquet statistics skip files. With a ``schema``, a table that was never written
+    reads as empty instead of failing. A ``read_only`` table raises ``TableInFlux`` rather than finish a change.
     """
 
     spark: SparkSession
@@ -58,11 +59,16 @@ class StoredTable:
     cluster_by: Sequence[str] = ()
     schema: str | None = None
     file_format: str = "parquet"
+    bare_folders: bool = False
+    read_only: bool = False
+    # The parts that this run has written entirely, and its commits that hold nothing of an earlier run.
+    _own_parts: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
+    _own_commits: list[Folder] = field(default_factory=list, init=False, compare=False, repr=False)
 
     @property
     def version(self) -> int:
         """The number of the latest commit, or 0."""
-        latest = Folder(self.spark, self.path).last_name(_COMMIT_PREFIX)
+        latest = self._history.last_name(_COMMIT_PREFIX)
         return int(latest.removeprefix(_COMMIT_PREFIX)) if latest else 0
 
     @property
@@ -73,83 +79,103 @@ class StoredTable:
     @property
     def notes(self) -> dict:
         """The progress notes that were committed with the current rows."""
-        return self._document(self.version)["notes"]
+        return self._current()["notes"]
 
     @property
     def partitions(self) -> set[str]:
         """The values of ``partition_by`` that have rows, as text."""
-        return set(map(_partition_of, self._document(self.version)["folders"]))
-
-    @property
-    def latest_folder(self) -> str:
-        """The folder of the latest commit. After ``replace``, any tool can read the whole table there."""
-        return f"{self.path}/{_commit_name(self.version)}"
+        self._current()
+        return {name.removeprefix(self._part("")) for name in Folder(self.spark, self.path).names(self._part(""))}
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows, optionally of some partitions only. Later commits do not affect them."""
-        document = self._document(self.version)
-        folders = document["folders"]
-        if partitions is not None:
-            wanted = set(map(str, partitions))
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self._load(document, folders)
-
-    def read_commit(self, version: int) -> DataFrame:
-        """The rows that one commit wrote."""
-        document = self._document(version)
-        return self._load(document, document["written"])
+        """The current rows, optionally of some partitions only. Use them before these are replaced."""
+        current = self._current()
+        if partitions is None:
+            return self._load(current, [_WHOLE] if Folder(self.spark, self.path).exists() else [])
+        return self._load(current, list(map(self._part, sorted(self.partitions & set(map(str, partitions))))))
+
+    def read_latest(self) -> DataFrame:
+        """The rows that the latest commit wrote."""
+        current = self._current()
+        return self._load(current, list(current["moves"].values()))
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None, arranged: bool = False) -> None:
         """Replace all rows and notes. Pass ``arranged`` if the rows are already well distributed."""
-        self._commit(rows, notes or {}, arranged, keeps=lambda partition, written: False)
-
-    def append(self, rows: DataFrame, notes: Mapping | None = None, arranged: bool = False) -> None:
-        """Add rows and notes to those already stored."""
-        self._commit(rows, {**self.notes, **(notes or {})}, arranged, keeps=lambda partition, written: True)
+        pending = self._stage(rows, arranged)
+        self._commit(pending, rows.schema, notes or {}, retired=[_WHOLE], moves={_WHOLE: _WHOLE})
 
     def replace_partitions(
         self, rows: DataFrame, notes: Mapping | None = None, arranged: bool = False, cleared: Iterable = ()
     ) -> None:
         """Replace the partitions found in ``rows`` or named in ``cleared``. Other files stay as they are."""
-        cleared = set(map(str, cleared))
+        pending = self._stage(rows, arranged)
+        moves = self._staged_parts(pending)
+        retired = sorted({*moves.values(), *map(self._part, cleared)})
+        self._commit(pending, rows.schema, {**self.notes, **(notes or {})}, retired, moves)
 
-        def keeps(partition: str, written: set[str]) -> bool:
-            return partition not in written and partition not in cleared
+    def append(self, rows: DataFrame, notes: Mapping | None = None, arranged: bool = False) -> None:
+        """Add rows and notes to those already stored."""
+        pending, table, moves = self._stage(rows, arranged), Folder(self.spark, self.path), {}
+        for staged, part in self._staged_parts(pending).items():
+            if (table / part).exists():
+                files = (pending / "rows" / staged).names("part-")
+                moves |= {f"{staged}/{name}".lstrip("/"): f"{part}/{name}".lstrip("/") for name in files}
+            else:
+                moves[staged] = part
+        self._commit(pending, rows.schema, {**self.notes, **(notes or {})}, retired=[], moves=moves)
 
-        self._commit(rows, {**self.notes, **(notes or {})}, arranged, keeps)
+    def compact(self, partitions: Iterable, most_appends: int = 8) -> None:
+        """Rewrite those of the given partitions whose files come from more than ``most_appends`` writes."""
 
-    def compact(self) -> None:
-        """Merge the files of many appends. Partitions that lie in a single folder are left alone."""
-        if self.partition_by is None:
-            self.replace(self.read(), self.notes)
-            return
-        folders = Counter(map(_partition_of, self._document(self.version)["folders"]))
-        self.replace_partitions(self.read(partition for partition, count in folders.items() if count > 1))
+        def writes(partition: object) -> int:
+            # Spark calls its files part-<task>-<id of the write>.
+            return len({name.split("-")[2] for name in Folder(self.spark, self._path_of(partition)).names("part-")})
+
+        if scattered := [partition for partition in partitions if writes(partition) > most_appends]:
+            self.replace_partitions(self.read(scattered))
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer uses, for the storage's retention policy to expire."""
-        latest = self.version
-        live = set(self._document(latest)["folders"])
-        written = (folder for version in range(1, latest) for folder in self._document(version)["written"])
-        return [f"{self.path}/{folder}" for folder in written if folder not in live]
-
-    def _document(self, version: int) -> dict:
-        commit = Folder(self.spark, f"{self.path}/{_commit_name(version)}")
-        if not commit.exists():
-            return {"schema": None, "folders": [], "written": [], "notes": {}}
-        return commit.read_json(_COMMIT_FILE)
+        """Older commits and stopped writes, which nothing reads any more, for a retention policy to expire."""
+        latest = self._commit_folder(self.version).path
+        return [path for name in self._history.names() if (path := f"{self._history.path}/{name}") != latest]
+
+    @property
+    def _history(self) -> Folder:
+        parent, _, name = self.path.rpartition("/")
+        return Folder(self.spark, f"{parent}/_history/{name}")
 
-    def _load(self, document: dict, folders: Sequence[str]) -> DataFrame:
+    def _commit_folder(self, version: int) -> Folder:
+        return self._history / f"{_COMMIT_PREFIX}{version:08d}"
+
+    def _part(self, value: object) -> str:
+        return str(value) if self.bare_folders else f"{self.partition_by}={value}"
+
+    def _path_of(self, partition: object) -> str:
+        return f"{self.path}/{self._part(partition)}"
+
+    def _current(self) -> dict:
+        """The latest commit's document, once its moves are done."""
+        commit = self._commit_folder(self.version)
+        if not commit.exists():
+            return {"schema": None, "moves": {}, "notes": {}}
+        document = commit.read_json(_COMMIT_FILE)
+        if not commit.has(_PUBLISHED_FILE):
+            if self.read_only:
+                raise TableInFlux(f"{self.path} is being changed; if its job has stopped, run it again")
+            self._publish(commit, document)
+        return document
+
+    def _load(self, document: dict, entries: Sequence[str]) -> DataFrame:
         if document["schema"] is not None:
             schema = StructType.fromJson(document["schema"])
         elif self.schema is not None:
             schema = StructType.fromDDL(self.schema)
         else:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        if not folders:
+        if not entries:
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
+        return reader.load([literal_path(f"{self.path}/{entry}") for entry in entries]).select(*schema.names)
 
     def _laid_out(self, rows: DataFrame, arranged: bool) -> DataFrame:
         if self.cluster_by:
@@ -160,28 +186,44 @@ class StoredTable:
             return rows.hint("rebalance", self.partition_by)
         return rows
 
-    def _commit(
-        self, rows: DataFrame, notes: Mapping, arranged: bool, keeps: Callable[[str, set[str]], bool]
-    ) -> None:
-        root = Folder(self.spark, self.path)
-        version = self.version
-        name = _commit_name(version + 1)
-        pending = root / f"_pending-{uuid.uuid4().hex}"
-
+    def _stage(self, rows: DataFrame, arranged: bool) -> Folder:
+        self._current()
+        pending = self._history / f"pending-{uuid.uuid4().hex}"
         writer = self._laid_out(rows, arranged).write
-        writer.save(pending.path, format=self.file_format, partitionBy=self.partition_by)
+        writer.save(f"{pending.path}/rows", format=self.file_format, partitionBy=self.partition_by)
+        return pending
 
-        if self.partition_by:
-            written = [f"{name}/{part}" for part in pending.names(f"{self.partition_by}=")]
-        else:
-            written = [name]
-        fresh = set(map(_partition_of, written))
-        kept = [folder for folder in self._document(version)["folders"] if keeps(_partition_of(folder), fresh)]
-        document = {
-            "schema": rows.schema.toNullable().jsonValue(),
-            "folders": kept + written,
-            "written": written,
-            "notes": dict(notes),
-        }
+    def _staged_parts(self, pending: Folder) -> dict[str, str]:
+        """Each folder that Spark has written, and what it will be called in the table."""
+        if self.partition_by is None:
+            return {_WHOLE: _WHOLE}
+        return {name: self._part(name.partition("=")[2]) for name in (pending / "rows").names(f"{self.partition_by}=")}
+
+    def _commit(
+        self, pending: Folder, schema: StructType, notes: Mapping, retired: Sequence[str], moves: Mapping[str, str]
+    ) -> None:
+        document = {"schema": schema.toNullable().jsonValue(), "retired": retired, "moves": moves, "notes": dict(notes)}
+        commit = self._commit_folder(self.version + 1)
         pending.write_json(_COMMIT_FILE, document)
-        pending.rename_to(root / name)
+        pending.rename_to(commit)
+        self._publish(commit, document)
+        self._own_parts.update(part for part in moves.values() if "part-" not in part)
+        while self._own_commits:
+            self._own_commits.pop().remove()
+        if not commit.has("inherited"):
+            self._own_commits.append(commit)
+
+    def _publish(self, commit: Folder, document: dict) -> None:
+        """Swap the commit's folders in. What is still staged tells which moves remain, so this can be repeated."""
+        table, staged = Folder(self.spark, self.path), commit / "rows"
+        sources = {target: source for source, target in document["moves"].items()}
+        retired = set(document["retired"])
+        for target in sorted(retired | sources.keys()):
+            if target in sources and not staged.has(sources[target]):
+                continue
+            if target in retired and table.has(target):
+                origin = "inherited" if self._own_parts.isdisjoint({target, _WHOLE}) else "replaced"
+                (table / target).rename_to(commit / f"{origin}/{target}")
+            if target in sources:
+                (staged / sources[target]).rename_to(table / target)
+        commit.write_json(_PUBLISHED_FILE, {})

@@ -6,23 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions import ColumnOrName
-from playledger.functions.dates import WEEK_US, floor_div
+from playledger.functions.dates import DAY_US, floor_div
 from playledger.functions.money import with_double_amounts
 from playledger.operators import checkout
+from playledger.operators.screening import screened
 from playledger.plans.warehouse import Warehouse
 from playledger.sources.feeds import FeedStreams
 from playledger.sources.schemas import IAP_EVENTS, PRICE_LADDER, SCHEMAS
 from playledger.sources.scratch import cached, output_dir
 from playledger.sources.tables import StoredTable, distinct_periods
 from playledger.streaming.runner import batch_note, consume, has_batch
-from playledger.vocabulary import TIME_US
+from playledger.vocabulary import TIME_US, USER
 
-_JUDGED_SCHEMA = f"{SCHEMAS[IAP_EVENTS]}, week bigint, outcome string"
+_JUDGED_SCHEMA = f"{SCHEMAS[IAP_EVENTS]}, day bigint, outcome string"
 _OUTCOME_SCHEMA = "user_pseudo_id string, attempt_us bigint, product_id string, purchase_us bigint, completed boolean"
 
 
-def _week(time_us: ColumnOrName) -> Column:
-    return floor_div(time_us, WEEK_US)
+def _day(time_us: ColumnOrName) -> Column:
+    return floor_div(time_us, DAY_US)
 
 
 def _origin() -> Column:
@@ -40,12 +41,13 @@ def route_purchases(
     """
     if has_batch(clean, batch_id):
         return
-    accepted_before = clean.read(distinct_periods(batch, "week") if clean.exists else [])
+    days = distinct_periods(batch, "day") if clean.exists else []
     is_accepted = F.col("outcome") == checkout.ACCEPTED
-    with cached(checkout.judge_purchases(batch, "origin", ladder, accepted_before)) as judged:
+    with cached(checkout.judge_purchases(batch, "origin", ladder, clean.read(days))) as judged:
         if not has_batch(quarantine, batch_id):
             quarantine.append(judged.where(~is_accepted), batch_note(batch_id))
         clean.append(judged.where(is_accepted), batch_note(batch_id))
+    clean.compact(days)
 
 
 def stream_purchase_validation(
@@ -57,26 +59,32 @@ def stream_purchase_validation(
 ) -> DataFrame:
     """Store each sound purchase once as it arrives, quarantine all others with a reason, and count both."""
     job_dir = f"{output_dir(spark, out_dir)}/live_purchases"
-    clean = StoredTable(spark, f"{job_dir}/clean", partition_by="week", schema=_JUDGED_SCHEMA)
+    clean = StoredTable(spark, f"{job_dir}/clean", partition_by="day", schema=_JUDGED_SCHEMA)
     quarantine = StoredTable(spark, f"{job_dir}/quarantine", schema=_JUDGED_SCHEMA)
     feeds = FeedStreams(spark, data_dir, files_per_batch=files_per_batch)
-    purchases = feeds.read(IAP_EVENTS).withColumns({"week": _week(TIME_US), "origin": _origin()})
+    purchases = feeds.read(IAP_EVENTS).withColumns({"day": _day(TIME_US), "origin": _origin()})
     consume(purchases, partial(route_purchases, clean, quarantine, feeds.read(PRICE_LADDER)), job_dir, every_seconds)
     return with_double_amounts(checkout.outcome_totals(clean.read().unionByName(quarantine.read())))
 
 
 def settle_attempts(seen: StoredTable, outcomes: StoredTable, batch: DataFrame, batch_id: int) -> None:
-    """Record a micro-batch of attempts and purchases, and match anew the weeks that it can affect.
+    """Record a micro-batch of attempts and purchases, and match anew just its users, products and days.
 
     Both sides stay on record, so either may arrive first and by any delay.
     """
     if has_batch(outcomes, batch_id):
         return
     if not has_batch(seen, batch_id):
-        seen.append(batch.distinct(), batch_note(batch_id), arranged=True)
-    weeks = distinct_periods(seen.read_commit(seen.version), "week")
-    settled = checkout.checkout_outcomes(seen.read(weeks)).withColumn("week", _week("attempt_us"))
-    outcomes.replace_partitions(settled.where(F.col("week").isin(weeks)), batch_note(batch_id), arranged=True)
+        seen.append(batch.distinct(), batch_note(batch_id))
+    keys = [USER, "product_id", "day"]
+    touched = seen.read_latest().select(*keys)
+    days = distinct_periods(touched, "day")
+    matched = checkout.checkout_outcomes(screened(seen.read(days), touched, keys))
+    settled = matched.withColumn("day", _day("attempt_us")).join(touched.distinct(), keys, "left_semi")
+    if outcomes.exists:
+        settled = settled.unionByName(outcomes.read(days).join(touched.distinct(), keys, "left_anti"))
+    outcomes.replace_partitions(settled.select(*matched.columns, "day"), batch_note(batch_id))
+    seen.compact(days)
 
 
 def stream_checkout_outcomes(
@@ -88,11 +96,11 @@ def stream_checkout_outcomes(
 ) -> DataFrame:
     """Match checkout attempts in the gameplay stream with the payment stream, to expose failing payments."""
     job_dir = f"{output_dir(spark, out_dir)}/live_checkouts"
-    seen = StoredTable(spark, f"{job_dir}/events", partition_by="week")
-    outcomes = StoredTable(spark, f"{job_dir}/outcomes", partition_by="week", schema=_OUTCOME_SCHEMA)
+    seen = StoredTable(spark, f"{job_dir}/events", partition_by="day")
+    outcomes = StoredTable(spark, f"{job_dir}/outcomes", partition_by="day", schema=_OUTCOME_SCHEMA)
     streams = Warehouse(FeedStreams(spark, data_dir, files_per_batch=files_per_batch))
-    # An event in a week's first minute is also filed under the week before, whose attempts it may settle.
-    weeks = F.sequence(_week(F.col(TIME_US) - checkout.CHECKOUT_TIMEOUT_US), _week(TIME_US))
-    events = checkout.checkout_events(streams.gameplay, streams.purchases).withColumn("week", F.explode(weeks))
+    # An event in a day's first minute is also filed under the day before, whose attempts it may settle.
+    days = F.sequence(_day(F.col(TIME_US) - checkout.CHECKOUT_TIMEOUT_US), _day(TIME_US))
+    events = checkout.checkout_events(streams.gameplay, streams.purchases).withColumn("day", F.explode(days))
     consume(events, partial(settle_attempts, seen, outcomes), job_dir, every_seconds)
-    return outcomes.read().drop("week")
+    return outcomes.read().drop("day")

@@ -1,12 +1,14 @@
 """Comparing Spark results with the SQL definitions, run by DuckDB on the same files."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playledger import definitions
 from playledger.sources.schemas import SCHEMAS
@@ -63,3 +65,19 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that Spark runs."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the plan of everything that Spark runs in a block, including what jobs store along the way."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList().takeRight(60)
+        return [listed.apply(position) for position in range(listed.size())]
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    yield plans
+    plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]

@@ -80,7 +80,7 @@ def configured(spark):
 
 @pytest.fixture
 def stopped_at(monkeypatch):
-    """A block whose job must die just before it would publish a commit with ``table`` in its path."""
+    """A block whose job must die just before it would give anything a path with ``table`` in it."""
 
     @contextmanager
     def block(table: str):

@@ -43,10 +43,18 @@ def test_queries_may_use_any_syntax_and_mention_writes(spark):
 
 
 def test_a_snapshot_replaces_the_last_one_and_is_offered_by_name(spark, data_dir, out_dir):
-    analysis.warehouse_snapshot(spark, deliver(data_dir, game_events=[play("a", 0)], iap_events=[buy("a", 0)]), out_dir)
+    deliver(data_dir, game_events=[play("a", 0)], iap_events=[buy("a", 0)])
+    analysis.warehouse_snapshot(spark, data_dir, out_dir, marts_database="snapshot")
     analysis.warehouse_snapshot(spark, deliver(data_dir, iap_events=[buy("b", 1)]), out_dir)
-    assert tuples(spark.table("analytics.dim_players"), "user_pseudo_id", "ltv_usd") == [("a", 0.99), ("b", 0.99)]
-    assert_same_rows(spark.table("raw.iap_events"), Feeds(spark, data_dir).read("iap_events"))
+    for players in (spark.table("snapshot.dim_players"), spark.read.parquet(f"{out_dir}/analytics/dim_players")):
+        assert tuples(players, "user_pseudo_id", "ltv_usd") == [("a", 0.99), ("b", 0.99)]
+    assert_same_rows(spark.table("raw_iap_events"), Feeds(spark, data_dir).read("iap_events"))
+    assert not spark.catalog.databaseExists("raw")
+
+
+def test_a_scheduled_freshness_scan_has_to_name_its_instant():
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["source_freshness", "feeds"])
 
 
 def test_the_command_line_runs_a_report_and_saves_it(spark, messy_data, out_dir):

@@ -10,7 +10,7 @@ from playledger.plans import export
 from playledger.sources import exports
 from playledger.streaming.export import stream_export_dedupe
 from tests.compare import assert_same_rows, defined
-from tests.feeds import ad, buy, deliver, micros, play
+from tests.feeds import ad, buy, day, deliver, micros, play
 
 # A made-up id with characters that JSON has to escape.
 PLAYER = 'a"\n玩'
@@ -22,7 +22,7 @@ FEEDS = {
 
 
 def lines_in(folder: str) -> list[dict]:
-    files = (file for file in Path(folder).glob("**/commit=*/**/part-*") if file.suffix != ".parquet")
+    files = [*Path(folder).glob("event_sample/**/part-*"), *Path(folder).glob("*/outbox/**/part-*")]
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
@@ -46,8 +46,10 @@ EVENTS = [
 ]
 
 
-def test_the_sample_is_written_as_bounded_batches_without_nulls(spark, data_dir, out_dir):
-    export.export_event_sample(spark, deliver(data_dir, **FEEDS), out_dir, batch_size=2)
+def test_the_sample_is_written_as_bounded_batches_without_nulls_and_replaces_the_last(spark, data_dir, out_dir):
+    deliver(data_dir, **FEEDS)
+    for _ in range(2):
+        export.export_event_sample(spark, data_dir, out_dir, batch_size=2)
     assert lines_in(out_dir) == [{"events": EVENTS[:2]}, {"events": EVENTS[2:]}]
 
 
@@ -70,17 +72,29 @@ def test_an_export_without_events_fails(spark, empty_data, out_dir):
 
 
 def test_repeated_and_stopped_runs_send_each_event_once(spark, messy_data, out_dir, stopped_at):
-    expected = defined("export_incremental", messy_data)
-    for stop in ("outbox/commit=00000001", "sent/commit=00000002"):
+    expected = defined("export_incremental", messy_data).drop_columns(["run", "event_type"])
+    for stop, loaded_before in (("outbox/commit=00000001", day(45)), ("sent/commit=00000002", None)):
         with stopped_at(stop):
-            export.export_incremental(spark, messy_data, out_dir, batch_size=50)
+            export.export_incremental(spark, messy_data, out_dir, loaded_before, batch_size=50)
     for _ in range(2):
-        assert_same_rows(export.export_incremental(spark, messy_data, out_dir, batch_size=50), expected)
-        exports.Exporter(spark, f"{out_dir}/event_export").sent.compact()
+        receipts = export.export_incremental(spark, messy_data, out_dir, batch_size=50)
+        assert_same_rows(receipts.drop("run", "event_type"), expected)
     sizes = [len(batch["events"]) for batch in lines_in(out_dir)]
     assert (max(sizes), sum(sizes)) == (50, expected.num_rows)
 
 
+def test_many_small_batches_open_only_their_own_day_and_leave_few_files(spark, data_dir, out_dir):
+    stream_export_dedupe(spark, deliver(data_dir, game_events=[play("a", 0)]), out_dir)
+    (history,) = Path(out_dir, "live_export", "sent").glob("day=*/*.parquet")
+    # Made-up garbage, which would fail any later batch that read this day of the record.
+    history.write_text("not Parquet")
+    for second in range(10):
+        deliver(data_dir, game_events=[play("a", 1, at=0), play("a", 1, at=second)])
+    assert stream_export_dedupe(spark, data_dir, out_dir, files_per_batch=1).count() == 11
+    assert len(list(Path(out_dir, "live_export", "sent").rglob("*.parquet"))) <= 4
+    assert len(list(Path(out_dir, "live_export", "_history", "sent").iterdir())) == 2
+
+
 def test_batches_can_be_handed_to_a_sender(spark, tmp_path):
     batches = spark.range(5, numPartitions=2).selectExpr("string(id) AS value")
     exports.deliver(batches, lambda text: (tmp_path / uuid.uuid4().hex).write_text(text))

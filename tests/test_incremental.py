@@ -1,42 +1,97 @@
 """Incremental jobs reach the result of a full build, however often they are stopped or repeated."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from playledger.plans import incremental
+from playledger.plans import build, incremental, payers, revenue
 from playledger.plans.export import export_incremental
 from playledger.plans.loading import load_ad_events
 from playledger.plans.warehouse import MartTables
-from playledger.sources.tables import StoredTable
-from tests.compare import assert_same_rows, defined, tuples
-from tests.feeds import ad, buy, day, deliver, micros, play
+from playledger.sources.arrivals import DeliveryRefused
+from playledger.sources.tables import StoredTable, TableInFlux
+from tests.compare import assert_same_rows, defined, executed_plans, tuples
+from tests.feeds import ad, arrow_table, buy, day, deliver, micros, play
 
+MIDWAY = date(2018, 9, 15)
 LATE = date(2018, 10, 1)
 
 
+def correct_file(data_dir: str, feed: str, rows: list[dict]) -> None:
+    (file,) = Path(data_dir, f"{feed}.parquet").iterdir()
+    pq.write_table(arrow_table(feed, rows), file)
+
+
 @pytest.mark.parametrize(
-    "job, stop, marker",
+    "job, stop, definition",
     [
-        (incremental.refresh_revenue_daily, "commit=00000002", ["rewritten"]),
-        (incremental.merge_dim_players, "commit=00000002", []),
-        (incremental.merge_refunds, "refund_cases/commit=00000002", []),
-        (incremental.attribution_backfill, "unplaced_attribution/commit=00000001", []),
+        (incremental.refresh_revenue_daily, "fct_revenue_daily/event_date=2018-09-20", "fct_revenue_daily"),
+        (incremental.merge_dim_players, "dim_players/commit=00000002", "dim_players"),
+        (incremental.publish_marts, "fct_retention_cohorts/commit=00000002", "publish_marts"),
+        (incremental.merge_refunds, "refund_cases/commit=00000002", "merge_refunds"),
+        (incremental.attribution_backfill, "unplaced_attribution/commit=00000002", "attribution_backfill"),
     ],
 )
-def test_a_stop_and_a_rerun_change_nothing(spark, messy_data, out_dir, stopped_at, job, stop, marker):
-    expected = defined(job.__name__, messy_data)
+def test_a_stop_and_a_rerun_change_nothing(spark, messy_data, out_dir, stopped_at, job, stop, definition):
+    job(spark, messy_data, out_dir, loaded_before=MIDWAY)
     with stopped_at(stop):
         job(spark, messy_data, out_dir)
-    assert_same_rows(job(spark, messy_data, out_dir), expected)
-    assert_same_rows(job(spark, messy_data, out_dir).drop(*marker), expected.drop_columns(marker))
+    for _ in range(2):
+        assert_same_rows(job(spark, messy_data, out_dir).drop("rewritten", "action"), defined(definition, messy_data))
+
+
+@pytest.mark.parametrize("job", [incremental.refresh_revenue_daily, incremental.merge_dim_players])
+def test_reports_on_built_marts_follow_either_upkeep_job(spark, messy_data, out_dir, job):
+    incremental.publish_marts(spark, messy_data, out_dir, loaded_before=MIDWAY)
+    job(spark, messy_data, out_dir)
+    for report in (payers.payer_kpis, revenue.dashboard_tiles):
+        assert_same_rows(report(spark, messy_data, out_dir), defined(report.__name__, messy_data))
+
+
+def test_marts_that_are_out_of_step_are_refused_until_published(spark, data_dir, out_dir):
+    incremental.publish_marts(spark, deliver(data_dir, game_events=[play("a", 0)]), out_dir, database="published")
+    build.fct_revenue_daily(spark, deliver(data_dir, game_events=[play("b", 0)]), out_dir)
+    with pytest.raises(TableInFlux):
+        payers.payer_kpis(spark, data_dir, out_dir)
+    incremental.publish_marts(spark, data_dir, out_dir)
+    for players in (spark.table("published.dim_players"), spark.read.parquet(f"{out_dir}/dim_players")):
+        assert tuples(players, "user_pseudo_id") == [("a",), ("b",)]
+
+
+def test_a_run_without_arrivals_reads_no_feed_rows_and_writes_nothing(spark, data_dir, out_dir):
+    incremental.publish_marts(spark, deliver(data_dir, game_events=[play("a", 0)], iap_events=[buy("a", 0)]), out_dir)
+    files = set(Path(out_dir).rglob("*"))
+    with executed_plans(spark) as plans:
+        incremental.publish_marts(spark, data_dir, out_dir).collect()
+    assert set(Path(out_dir).rglob("*")) == files
+    assert not [plan for plan in plans if "Scan parquet" in plan and "_events.parquet" in plan]
+
+
+def test_a_corrected_purchase_file_is_applied_and_a_corrected_ad_file_refused(spark, data_dir, out_dir):
+    deliver(data_dir, ad_events=[ad("a", 0)], iap_events=[buy("a", 0), buy("gone", 1), buy("same", 2)])
+    incremental.merge_dim_players(spark, data_dir, out_dir)
+    untouched = set(Path(out_dir, "fct_revenue_daily", f"event_date={day(2)}").iterdir())
+
+    correct_file(data_dir, "iap_events", [buy("a", 0, price_usd=49.99), buy("new", 3), buy("same", 2)])
+    assert tuples(incremental.merge_dim_players(spark, data_dir, out_dir), "user_pseudo_id", "ltv_usd", "action") == [
+        ("a", 49.99, "updated"),
+        ("new", 0.99, "inserted"),
+        ("same", 0.99, "unchanged"),
+    ]
+    assert set(Path(out_dir, "fct_revenue_daily", f"event_date={day(2)}").iterdir()) == untouched
+
+    correct_file(data_dir, "ad_events", [ad("b", 0)])
+    with pytest.raises(DeliveryRefused):
+        incremental.merge_dim_players(spark, data_dir, out_dir)
 
 
 def test_a_delivery_that_grows_after_it_was_applied_counts_once(spark, data_dir, out_dir):
     jobs = [incremental.refresh_revenue_daily, incremental.merge_dim_players, load_ad_events, export_incremental]
     for at in (0, 1):
         deliver(data_dir, ad_events=[ad("a", 0, "ad_impression", at)], iap_events=[buy("a", 0, at=at + 0.5)])
-        fact, players, loaded, exported = (job(spark, data_dir, out_dir, replay_from=None) for job in jobs)
+        fact, players, loaded, exported = (job(spark, data_dir, f"{out_dir}/{job.__name__}") for job in jobs)
     assert tuples(fact, "ad_impression_count", "iap_revenue_usd") == [(2, 1.98)]
     assert tuples(players, "ltv_usd", "action") == [(1.98, "updated")]
     assert tuples(loaded, "row_count") == [(2,)]
@@ -64,11 +119,13 @@ def test_a_backfill_replaces_its_range_even_where_rows_have_vanished(spark, data
     assert tuples(rows, "event_date", "user_pseudo_id", "rewritten") == [(day(0), "a", False), (day(1), "b", True)]
 
 
-def test_late_rows_update_only_the_players_they_really_change(spark, data_dir):
+def test_late_rows_update_only_the_players_they_really_change(spark, data_dir, out_dir):
     early = [play(user, 5) for user in ("moved", "same day", "idle")]
     late = [play("moved", 2, load_date=LATE), play("same day", 5, country="Japan", load_date=LATE)]
     label_first = [buy("labelled", 5, event_date="", payer_segment="whale"), buy("labelled", 6, load_date=LATE)]
-    merged = incremental.merge_dim_players(spark, deliver(data_dir, game_events=early + late, iap_events=label_first))
+    deliver(data_dir, game_events=early + late, iap_events=label_first)
+    incremental.merge_dim_players(spark, data_dir, out_dir, loaded_before=MIDWAY)
+    merged = incremental.merge_dim_players(spark, data_dir, out_dir)
     assert tuples(merged, "user_pseudo_id", "first_seen_date", "days_active", "payer_segment", "action") == [
         ("idle", day(5), 1, "non_payer", "unchanged"),
         ("labelled", day(6), 0, "whale", "inserted"),
@@ -93,7 +150,7 @@ def test_a_verdict_that_precedes_its_player_waits_for_them(spark, data_dir, out_
     verdict = {"update_id": 1, "user_pseudo_id": "b", "decided_at_us": 1, "traffic_source_name": "spring"}
     deliver(data_dir, game_events=[play("a", 0)], attribution_updates=[verdict | {"load_date": day(0)}])
     set_aside = StoredTable(spark, f"{out_dir}/unplaced_attribution")
-    incremental.attribution_backfill(spark, data_dir, out_dir, replay_from=None)
+    incremental.attribution_backfill(spark, data_dir, out_dir)
     assert tuples(set_aside.read(), "update_id") == [(1,)]
 
     deliver(data_dir, game_events=[play("b", 1)])

@@ -124,3 +124,18 @@ def test_a_stopped_build_shows_no_half_table_and_failed_tests_reach_the_caller(s
         build.warehouse_build(spark, data_dir, out_dir, strict=True)
     assert failure.value.failed == ["dim_players.payer_segment.accepted_values"]
     assert [table.read().count() for table in (tables.fact, tables.players, tables.cohorts)] == [5, 3, 4]
+
+
+def test_player_files_cover_disjoint_ranges_of_ids(spark, messy_data, out_dir, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    build.dim_players(spark, messy_data, out_dir)
+    files = [pq.read_table(file)["user_pseudo_id"].to_pylist() for file in Path(out_dir, "dim_players").glob("part-*")]
+    users = sum(sorted(files), [])
+    assert len(files) > 1 and users == sorted(users)
+
+
+def test_every_unknown_segment_is_stored_with_its_count(spark, data_dir, out_dir):
+    purchases = [buy(f"u{number}", 0, payer_segment=f"tier {number % 25:02}") for number in range(50)]
+    build.dim_players(spark, deliver(data_dir, iap_events=purchases), out_dir)
+    findings = spark.read.parquet(f"{out_dir}/dim_players_findings")
+    assert tuples(findings, "value", "row_count") == [(f"tier {number:02}", 2) for number in range(25)]

@@ -7,12 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from playledger.plans import loading
-from playledger.sources import deliveries, scratch
+from playledger.plans import loading, monitoring, staging
+from playledger.sources import scratch
+from playledger.sources.arrivals import DeliveryRefused
 from playledger.sources.feeds import Feeds
-from playledger.sources.tables import StoredTable
+from playledger.sources.tables import StoredTable, TableInFlux
 from tests.compare import assert_same_rows, tuples
-from tests.feeds import ad, arrow_table, buy, deliver
+from tests.feeds import ad, arrow_table, buy, day, deliver, play
 
 
 def rows(spark, *pairs: tuple[int, str]):
@@ -22,20 +23,43 @@ def rows(spark, *pairs: tuple[int, str]):
 def test_partitions_are_replaced_appended_cleared_and_compacted(spark, out_dir):
     table = StoredTable(spark, out_dir, partition_by="part")
     table.replace(rows(spark, (1, "a"), (2, "b"), (3, "c")), {"step": 1})
-    before = table.read()
     table.replace_partitions(rows(spark, (2, "B")), {"other": True}, cleared=[3])
-    table.append(rows(spark, (2, "more")), {"step": 3})
+    table.append(rows(spark, (2, "more"), (4, "d")), {"step": 3})
 
-    assert tuples(table.read()) == [(1, "a"), (2, "B"), (2, "more")]
+    expected = [(1, "a"), (2, "B"), (2, "more"), (4, "d")]
+    assert tuples(table.read()) == tuples(spark.read.parquet(out_dir), "part", "value") == expected
     assert tuples(table.read(partitions=[1, 9])) == [(1, "a")]
-    assert tuples(before) == [(1, "a"), (2, "b"), (3, "c")]
-    assert table.superseded_folders() == [f"{out_dir}/commit=00000001/part=2", f"{out_dir}/commit=00000001/part=3"]
+    assert tuples(table.read_latest()) == [(2, "more"), (4, "d")]
 
-    table.compact()
-    assert (table.read().count(), len(table.read().inputFiles())) == (3, 2)
+    table.compact([1, 2], most_appends=1)
+    assert (tuples(table.read()), len(table.read().inputFiles())) == (expected, 3)
     assert table.notes == {"step": 3, "other": True}
 
 
+def test_a_run_expires_its_own_old_copies_and_keeps_those_of_earlier_runs(spark, tmp_path, out_dir):
+    StoredTable(spark, out_dir).replace(rows(spark, (0, "earlier run")))
+    table = StoredTable(spark, out_dir)
+    for number in range(1, 6):
+        table.replace(rows(spark, (number, "this run")))
+    assert tuples(spark.read.parquet(out_dir)) == [(5, "this run")]
+    on_disk = sorted(pq.read_table(file)["part"][0].as_py() for file in tmp_path.rglob("*.parquet"))
+    assert on_disk == [0, 4, 5]
+    assert table.superseded_folders() == [f"{tmp_path}/_history/out/commit=0000000{number}" for number in (1, 2)]
+
+
+@pytest.mark.parametrize("stop", ["inherited/part=2", "out/part=2", "inherited/part=3"])
+def test_a_stop_between_two_moves_is_refused_by_readers_and_finished_by_the_next_job(spark, out_dir, stopped_at, stop):
+    def opened(**options) -> StoredTable:
+        return StoredTable(spark, out_dir, partition_by="part", **options)
+
+    opened().replace(rows(spark, (1, "a"), (2, "b"), (3, "c")))
+    with stopped_at(stop):
+        opened().replace_partitions(rows(spark, (1, "A"), (2, "B")), cleared=[3])
+    with pytest.raises(TableInFlux):
+        opened(read_only=True).read()
+    assert tuples(opened().read()) == tuples(opened(read_only=True).read()) == [(1, "A"), (2, "B")]
+
+
 def test_a_write_that_fails_in_a_task_leaves_the_old_rows(spark, out_dir):
     table = StoredTable(spark, out_dir)
     table.replace(spark.range(3))
@@ -53,7 +77,8 @@ def test_a_missing_table_is_an_error_unless_it_has_a_schema(spark, out_dir):
 def test_scratch_lies_in_the_checkpoint_folder_which_a_cluster_must_name(spark):
     root = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert scratch.scratch_dir(spark).startswith(root)
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/home/warehouse"}, sparkContext=context)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_dir(cluster)
 
@@ -69,14 +94,13 @@ MISFITS = {
 def test_one_misfit_among_sound_files_refuses_the_load(spark, data_dir, out_dir, misfit):
     deliver(data_dir, ad_events=[ad("a", 0)])
     pq.write_table(MISFITS[misfit](arrow_table("ad_events", [ad("b", 1)])), f"{data_dir}/ad_events.parquet/z z.parquet")
-    with pytest.raises(deliveries.DeliveryRefused):
+    with pytest.raises(DeliveryRefused):
         loading.load_ad_events(spark, data_dir, out_dir)
     assert not Path(out_dir).exists()
 
 
 def test_empty_input_writes_nothing(spark, empty_data, out_dir):
     loading.load_ad_events(spark, empty_data, out_dir)
-    assert not deliveries.write_delivery(Feeds(spark, empty_data).read("ad_events"), out_dir, "ad_events")
     assert not Path(out_dir).exists()
 
 
@@ -104,3 +128,47 @@ def test_stored_purchases_survive_an_empty_or_stopped_load(spark, data_dir, empt
     assert stored_users() == [("a",)]
     loading.load_iap_events(spark, data_dir, out_dir)
     assert stored_users() == [("a",), ("b",)]
+
+
+def test_further_files_for_a_loaded_date_are_added_and_a_changed_file_is_refused(spark, data_dir, out_dir):
+    for users in ("ab", "cde", "f"):
+        loading.load_ad_events(spark, deliver(data_dir, ad_events=[ad(user, 0) for user in users]), out_dir)
+    assert tuples(spark.read.parquet(f"{out_dir}/ad_events"), "user_pseudo_id") == list(zip("abcdef"))
+    pq.write_table(arrow_table("ad_events", [ad("x", 0)]), next(Path(data_dir, "ad_events.parquet").iterdir()))
+    with pytest.raises(DeliveryRefused, match="changed"):
+        loading.load_ad_events(spark, data_dir, out_dir)
+
+
+def test_late_gameplay_joins_its_old_shard_and_leaves_the_others_alone(spark, data_dir, out_dir, stopped_at):
+    odd_shards = [play("a", 1, shard_suffix=name) for name in ("intraday_20180802", "", "a/b [c]")]
+    deliver(data_dir, game_events=[play("a", 0), play("a", 1), *odd_shards, play(None, 0, load_date=day(9))])
+    loading.load_game_shards(spark, data_dir, out_dir, loaded_before=day(5))
+    untouched = set(Path(out_dir, "game_events", "events_20180802").iterdir())
+    with stopped_at("game_events/events_20180801"):
+        loading.load_game_shards(spark, data_dir, out_dir)
+
+    shards = loading.load_game_shards(spark, data_dir, out_dir)
+    assert tuples(shards, "shard_suffix", "row_count", "users", "deliveries", "staged_rows") == [
+        ("", 1, 1, 1, 0),
+        ("20180801", 2, 1, 2, 1),
+        ("20180802", 1, 1, 1, 1),
+        ("a/b [c]", 1, 1, 1, 0),
+        ("intraday_20180802", 1, 1, 1, 0),
+    ]
+    assert set(Path(out_dir, "game_events", "events_20180802").iterdir()) == untouched
+
+
+def test_reports_on_raw_gameplay_are_the_same_in_both_layouts(spark, messy_data, out_dir):
+    for load in (loading.load_game_shards, loading.load_ad_events, loading.load_iap_events):
+        load(spark, messy_data, out_dir)
+    reports = ["top_event_names", "event_param_profile", "source_freshness", "late_arrival_profile"]
+    for report in (staging.stage_gameplay, *(getattr(monitoring, name) for name in reports)):
+        assert_same_rows(report(spark, out_dir), report(spark, messy_data))
+
+
+@pytest.mark.parametrize("column", ["device", "event_params"])
+def test_a_nested_column_may_be_all_null_but_not_absent(spark, data_dir, out_dir, column):
+    deliver(data_dir, game_events=[play("a", 0)])
+    pq.write_table(arrow_table("game_events", [play("b", 0)]).drop_columns(column), f"{data_dir}/game_events.parquet/z")
+    with pytest.raises(DeliveryRefused, match=column):
+        loading.load_game_shards(spark, data_dir, out_dir)

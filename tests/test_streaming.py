@@ -37,8 +37,7 @@ def test_batches_and_stops_do_not_change_the_result(spark, data_dir, tmp_path, s
     assert_same_rows(result.drop(*free_columns), defined(job.__name__, data_dir).drop_columns(free_columns))
 
 
-def test_a_late_purchase_settles_an_attempt_from_the_week_before(spark, data_dir, out_dir):
-    # Stored weeks start on Thursdays, as 1970 did, and day 1 is a Thursday.
+def test_a_late_purchase_settles_an_attempt_from_the_day_before(spark, data_dir, out_dir):
     attempt = play("a", 0, "iap_attempt", at=86_399, event_params=[param("product_id", string_value="coins_small")])
     open_attempt = stream_checkout_outcomes(spark, deliver(data_dir, game_events=[attempt]), out_dir)
     assert tuples(open_attempt, "purchase_us", "completed") == [(None, False)]
