@@ -35,6 +35,7 @@ _OPTION_HELP = {
     "files_per_batch": "most files of a feed in one micro-batch",
     "every_seconds": "keep running and look for new files this often",
     "thresholds": "JSON object that overrides some of these",
+    "tests": "JSON list of test definitions like these",
     "expected": "JSON object with a low and a high bound per check",
 }
 
@@ -46,11 +47,13 @@ def instant(text: str) -> datetime:
 
 
 def _converter(annotation: type) -> Callable:
-    """How to turn an option's text into a value. Mappings and settings objects are given as JSON."""
+    """How to turn an option's text into a value. Lists, mappings and settings objects are given as JSON."""
     if isinstance(annotation, UnionType):
         return _converter(get_args(annotation)[0])
     if get_origin(annotation) is Mapping:
         return json.loads
+    if get_origin(annotation) is Sequence:
+        return lambda text: [_converter(get_args(annotation)[0])(json.dumps(entry)) for entry in json.loads(text)]
     if is_dataclass(annotation):
         fields = get_type_hints(annotation)
         return lambda text: annotation(**{k: _converter(fields.get(k, str))(v) for k, v in json.loads(text).items()})

@@ -14,6 +14,8 @@ from playledger.vocabulary import USER
 
 TRAITS = ("days_active", "gameplay_event_count", "ad_impression_count", "iap_revenue_usd")
 
+_MAX_PASSES = 500
+
 
 def player_traits(user_days: DataFrame) -> DataFrame:
     """Each player's lifetime activity, ad viewing and spending."""
@@ -30,7 +32,7 @@ def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Col
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def with_cluster(traits: DataFrame, clusters: int = 5, restarts: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_cluster(traits: DataFrame, clusters: int = 5, restarts: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a ``cluster`` by k-means on the standardised logarithms of the traits.
 
     Most players look exactly like many others, so training runs on distinct points with weights.
@@ -44,10 +46,10 @@ def with_cluster(traits: DataFrame, clusters: int = 5, restarts: int = 2, seed:
 
     distinct = traits.groupBy(F.array(*point).alias("point")).count().sortWithinPartitions("point")
     points = materialize(distinct.select(array_to_vector("point").alias("features"), "count"))
-    # Among very few points the default seeding can come up short of centres, which MLlib does not survive.
-    point_count = points.count()
-    seeding = "k-means||" if point_count >= 10 * clusters else "random"
-    trainer = KMeans(k=min(clusters, point_count), initMode=seeding, weightCol="count", maxIter=100, tol=1e-3)
+    # Seeds are drawn at random, as MLlib's default seeding can come up short of centres among few points.
+    trainer = KMeans(k=min(clusters, points.count()), initMode="random", weightCol="count", maxIter=_MAX_PASSES)
     fits = [trainer.setSeed(seed + attempt).fit(points) for attempt in range(restarts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter >= _MAX_PASSES:
+        raise ArithmeticError(f"the clusters did not settle in {_MAX_PASSES} passes")
     return traits.withColumn("cluster", _nearest(point, sorted(centre.tolist() for centre in best.clusterCenters())))

@@ -51,8 +51,8 @@ def fit_decay(days: np.ndarray, observed: np.ndarray, retained: np.ndarray, pena
         # Newton's method cannot overshoot while no log-odds moves by more than 1.
         weights += step / max(1, np.abs(design @ step).max())
         if np.abs(step).max() < _NEWTON_TOLERANCE:
-            break
-    return weights.tolist()
+            return weights.tolist()
+    raise ArithmeticError(f"a decay curve did not settle in {_NEWTON_STEPS} steps")
 
 
 def resampled_sums(
@@ -68,38 +68,34 @@ def resampled_sums(
     return np.array([generator.multinomial(draws, shares) @ values for draws in split[:, shard]])
 
 
-def flat(batch: pa.RecordBatch, column: str) -> np.ndarray:
+def _flat(batch: pa.RecordBatch, column: str) -> np.ndarray:
     """The items of a list column, end to end."""
     return batch[column].flatten().to_numpy()
 
 
-def level_terms(players: pa.RecordBatch, difficulty: np.ndarray) -> pa.RecordBatch:
+def level_terms(players: pa.RecordBatch) -> pa.RecordBatch:
     """Find each player's best skill for given difficulties, and sum up per level what follows.
 
-    ``players`` has the list columns ``level``, ``attempts`` and ``fails``, and ``difficulty`` runs
-    parallel to their items. The result holds each level's share of the penalised log-likelihood,
-    with its slope and curvature in that level's difficulty when skills are free to follow.
+    ``players`` has the parallel list columns ``level``, ``attempts``, ``fails`` and ``difficulty``. The result
+    holds the slope and curvature of the log-likelihood in each level's difficulty when skills are free to follow.
     """
-    attempts, fails = flat(players, "attempts"), flat(players, "fails")
+    attempts, fails, difficulty = (_flat(players, name) for name in ("attempts", "fails", "difficulty"))
     lengths = players["level"].value_lengths().to_numpy()
     owner = np.repeat(np.arange(len(lengths)), lengths)
 
     skill = np.zeros(len(lengths))
     for _ in range(_NEWTON_STEPS):
-        log_odds = difficulty - skill[owner]
-        chance = sigmoid(log_odds)
+        chance = sigmoid(difficulty - skill[owner])
         surprise, variance = fails - attempts * chance, attempts * chance * (1 - chance)
         skill_curvature = 1 + np.bincount(owner, variance)
         step = -(np.bincount(owner, surprise) + skill) / skill_curvature
         if np.abs(step).max(initial=0) < _NEWTON_TOLERANCE:
             break
         skill += np.clip(step, -1, 1)
+    else:
+        raise ArithmeticError(f"player skills did not settle in {_NEWTON_STEPS} steps")
 
-    terms = {
-        "fit": fails * log_odds - attempts * np.logaddexp(0, log_odds) - (skill**2 / 2 / lengths)[owner],
-        "slope": surprise,
-        "curvature": variance * (1 - variance / skill_curvature[owner]),
-    }
+    terms = {"slope": surprise, "curvature": variance * (1 - variance / skill_curvature[owner])}
     levels = players["level"].flatten().dictionary_encode()
     sums = {name: np.bincount(levels.indices.to_numpy(), values) for name, values in terms.items()}
     return pa.record_batch({"level": levels.dictionary, **sums})

@@ -3,121 +3,53 @@
 An attempt fails with probability ``sigmoid(difficulty - skill)``, and both kinds of parameter have
 a standard normal prior. Skills are as many as the players and never leave the executors: given the
 difficulties, each is a problem of its own, which the task holding that player solves. A pass over
-the data so returns just three sums per level, from which the difficulties take their next step.
+the data so returns just two sums per level, from which the difficulties take their next step.
 """
 
-from collections.abc import Callable, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.models.kernels import flat, level_terms
+from playledger.models.kernels import level_terms
 from playledger.sources.scratch import materialize
 from playledger.vocabulary import USER
 
-MAX_BROADCAST_LEVELS = 200_000
-
-_TERMS = ("fit", "slope", "curvature")
 _TOLERANCE = 2e-4
 _MAX_PASSES = 500
-_REMEMBERED_STEPS = 20
-
 
-def _by_player(cells: DataFrame, *extra_columns: str) -> DataFrame:
-    """One row per player with parallel lists. They are at most as long as the game has levels."""
-    columns = ["level", "attempts", "fails", *extra_columns]
-    histories = cells.groupBy(USER).agg(F.collect_list(F.struct(*columns)).alias("history"))
-    return histories.select(*(f"history.{name}" for name in columns))
 
-
-def _sum_terms(players: DataFrame, difficulty_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    terms = players.mapInArrow(
-        lambda batches: (level_terms(batch, difficulty_of(batch)) for batch in batches),
-        "level bigint, " + ", ".join(f"{name} double" for name in _TERMS),
+def _slopes(cells: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add each level's ``slope`` and ``curvature``. A player's lists are at most as long as the game has levels."""
+    columns = ["level", "attempts", "fails", "difficulty"]
+    terms = (
+        cells.join(levels.select("level", "difficulty"), "level")
+        .groupBy(USER)
+        .agg(F.collect_list(F.struct(*columns)).alias("history"))
+        .select(*(f"history.{name}" for name in columns))
+        .mapInArrow(lambda players: map(level_terms, players), "level bigint, slope double, curvature double")
     )
-    return terms.groupBy("level").agg(*(F.sum(name).alias(name) for name in _TERMS))
-
+    sums = terms.groupBy("level").agg(F.sum("slope").alias("slope"), F.sum("curvature").alias("curvature"))
+    return levels.join(sums, "level")
 
-def _ascent_direction(
-    slope: np.ndarray, curvature: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]
-) -> np.ndarray:
-    """The L-BFGS direction, from earlier steps and the falls in slope that they brought."""
-    direction, weights = slope.copy(), []
-    for step, fall in reversed(history):
-        weights.append(step @ direction / (step @ fall))
-        direction -= weights[-1] * fall
-    direction /= curvature
-    for step, fall in history:
-        direction += step * (weights.pop() - fall @ direction / (step @ fall))
-    return direction
 
+def fit_level_difficulty(cells: DataFrame) -> DataFrame:
+    """Per level, its attempts and fails, and how often a player of average skill would fail it.
 
-def _fit_by_broadcast(players: DataFrame, start: DataFrame) -> DataFrame:
-    """Keep the difficulties in one vector. This needs about ten passes at any number of players."""
-    spark = players.sparkSession
-    table = start.toArrow().sort_by("level")
-    levels, difficulty = table["level"].to_numpy(), table["difficulty"].to_numpy()
-
-    def evaluate(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        sums = _sum_terms(players, lambda batch: at[np.searchsorted(levels, flat(batch, "level"))])
-        fit, slope, curvature = (column.to_numpy() for column in sums.toArrow().sort_by("level").select(_TERMS))
-        return fit.sum() - at @ at / 2, slope - at, curvature + 1
-
-    fit, slope, curvature = evaluate(difficulty)
-    history, damping = [], 1.0
-    for _ in range(_MAX_PASSES):
-        direction = _ascent_direction(slope, curvature, history[-_REMEMBERED_STEPS:])
-        longest = np.abs(direction).max()
-        if longest < _TOLERANCE:
-            fitted = table.drop_columns("difficulty").append_column("difficulty", pa.array(difficulty + direction))
-            return spark.createDataFrame(fitted)
-        step = damping * direction / max(1, longest)
-        new_fit, new_slope, new_curvature = evaluate(difficulty + step)
-        if new_fit < fit and new_slope @ step < 0:
-            damping /= 2
-            continue
-        history.append((step, slope - new_slope))
-        difficulty, fit, slope, curvature, damping = difficulty + step, new_fit, new_slope, new_curvature, 1.0
-    raise RuntimeError(f"level difficulties did not settle in {_MAX_PASSES} passes")
-
+    ``cells`` has ``attempts`` and ``fails`` per user and ``level``. The difficulties stay in a table throughout.
+    """
+    cells = materialize(cells)
+    attempts, fails = F.sum("attempts"), F.sum("fails")
+    raw_difficulty = F.log((fails + 2) / (attempts - fails + 2))
+    levels = cells.groupBy("level").agg(attempts, fails, raw_difficulty).toDF("level", "attempts", "fails", "difficulty")
+    parameter_count = sum(cells.agg(F.countDistinct(USER), F.countDistinct("level")).first())
 
-def _fit_by_join(cells: DataFrame, levels: DataFrame, parameter_count: int) -> DataFrame:
-    """Keep the difficulties in a table. This takes more passes, but no machine holds all levels."""
     slope = F.col("slope") - F.col("difficulty")
     for _ in range(_MAX_PASSES):
-        players = _by_player(cells.join(levels.select("level", "difficulty"), "level"), "difficulty")
-        sums = materialize(levels.join(_sum_terms(players, lambda batch: flat(batch, "difficulty")), "level"))
+        sums = materialize(_slopes(cells, levels))
         # Only the prior resists a shift of all parameters together, so steps level by level hardly find it.
-        shift = sums.agg(F.sum(slope)).scalar() / (2 * parameter_count)
+        shift = (sums.agg(F.sum(slope)).first()[0] or 0.0) / max(2 * parameter_count, 1)
         step = F.greatest(F.least(slope / (F.col("curvature") + 1) + shift, F.lit(1.0)), F.lit(-1.0))
-        levels = sums.withColumn("difficulty", F.col("difficulty") + step).drop(*_TERMS)
+        levels = sums.withColumn("difficulty", F.col("difficulty") + step).drop("slope", "curvature")
         if sums.where(F.abs(step) >= _TOLERANCE).isEmpty():
-            return levels
-    raise RuntimeError(f"level difficulties did not settle in {_MAX_PASSES} passes")
-
-
-def fit_level_difficulty(cells: DataFrame, max_broadcast_levels: int = MAX_BROADCAST_LEVELS) -> DataFrame:
-    """Per level, its attempts and fails, and how often a player of average skill would fail it.
-
-    ``cells`` has ``attempts`` and ``fails`` per user and ``level``.
-    """
-    players = materialize(_by_player(cells))
-    attempts, fails = F.sum("attempts"), F.sum("fails")
-    start = materialize(
-        players.select(F.inline(F.arrays_zip("level", "attempts", "fails")))
-        .groupBy("level")
-        .agg(
-            attempts.alias("attempts"),
-            fails.alias("fails"),
-            F.log((fails + 2) / (attempts - fails + 2)).alias("difficulty"),
-        )
-    )
-    level_count = start.count()
-    if level_count > max_broadcast_levels:
-        fitted = _fit_by_join(materialize(cells), start, level_count + players.count())
-    else:
-        fitted = _fit_by_broadcast(players, start) if level_count else start
-    fail_rate = 1 / (1 + F.exp(-F.col("difficulty")))
-    return fitted.select("level", "attempts", "fails", fail_rate.alias("adjusted_fail_rate"))
+            fail_rate = 1 / (1 + F.exp(-F.col("difficulty")))
+            return levels.select("level", "attempts", "fails", fail_rate.alias("adjusted_fail_rate"))
+    raise ArithmeticError(f"level difficulties did not settle in {_MAX_PASSES} passes")

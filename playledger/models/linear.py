@@ -14,6 +14,7 @@ LABEL = "label"
 
 # The ridge penalty is fixed in total, so it steadies small samples and fades in large ones.
 _PRIOR_STRENGTH = 10.0
+_MAX_PASSES = 100
 
 _INVERSE_LINKS = {
     "identity": lambda linear: linear,
@@ -75,8 +76,11 @@ def fit_chance(examples: DataFrame, features: Sequence[str]) -> LinearModel:
     if not varying:
         return LinearModel("identity", profile.mean)
     ridge = _PRIOR_STRENGTH / (profile.size * profile.mean * (1 - profile.mean))
+    trainer = GeneralizedLinearRegression(family="binomial", regParam=ridge, maxIter=_MAX_PASSES, tol=1e-5)
     with cached(_vectors(examples, varying)) as vectors:
-        fitted = GeneralizedLinearRegression(family="binomial", regParam=ridge, maxIter=12, tol=1e-2).fit(vectors)
+        fitted = trainer.fit(vectors)
+    if fitted.summary.numIterations >= _MAX_PASSES:
+        raise ArithmeticError(f"the logistic regression did not settle in {_MAX_PASSES} passes")
     return LinearModel("logit", fitted.intercept, dict(zip(varying, map(float, fitted.coefficients))))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.events import named
 from playledger.functions.money import ratio, total
-from playledger.vocabulary import TIME_US, USER, WHALE
+from playledger.vocabulary import INSTALL, TIME_US, USER, WHALE
 
 SOURCE_COLUMNS = ("traffic_source_name", "traffic_source_medium", "traffic_source_source")
 
@@ -22,7 +22,7 @@ def touches(gameplay: DataFrame) -> DataFrame:
     reported = F.when(F.coalesce(*SOURCE_COLUMNS).isNotNull(), F.struct(TIME_US, *SOURCE_COLUMNS))
     return (
         gameplay.groupBy(USER, *SOURCE_COLUMNS)
-        .agg(F.min(TIME_US).alias(TIME_US), F.bool_or(named("first_open")).alias("is_install"))
+        .agg(F.min(TIME_US).alias(TIME_US), F.bool_or(named(INSTALL)).alias("is_install"))
         .select(USER, reported.alias("first_touch"), "is_install")
     )
 

@@ -138,11 +138,11 @@ def daily_looks(test_players: DataFrame) -> DataFrame:
 
 
 def retention_readout(
-    player_days: DataFrame, horizon: Column, experiment: str = PUSH_TEST, offsets: Sequence[int] = (1, 2, 7)
+    player_days: DataFrame, experiment: str = PUSH_TEST, offsets: Sequence[int] = (1, 2, 7)
 ) -> DataFrame:
     """The treatment's lift in exact-day retention at each age, with a two-proportion z-test."""
     armed = player_days.withColumn("variant", variant(experiment, USER))
-    cohorts = retention_cohorts(armed, horizon, offsets, by=["variant"])
+    cohorts = retention_cohorts(armed, offsets, by=["variant"])
 
     def line(offset: int) -> dict[str, Column]:
         counts = {"day_offset": F.lit(offset).cast("long")}

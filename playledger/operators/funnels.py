@@ -1,14 +1,18 @@
-"""Ordered funnels: a step is reached at its earliest event strictly after the step before."""
+"""Ordered funnels: a step is reached at its earliest event strictly after the step before.
+
+The first and last time of each step settle most of a funnel, and are a partial aggregate however active a
+user is. Single events are fetched only for the few users who have a later step that might follow them.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.events import named
 from playledger.functions.money import ratio
 from playledger.functions.rows import one_row_each
-from playledger.operators.ordering import in_slices, task_per_slice
+from playledger.operators.screening import screened
 from playledger.sources.scratch import materialize
 from playledger.vocabulary import PURCHASE, TIME_US, USER
 
@@ -16,58 +20,46 @@ PURCHASE_STEPS = ("session_start", "level_complete", PURCHASE)
 STORE_STEPS = ("store_open", "bundle_view", "iap_attempt", PURCHASE)
 
 
-def _decisive_events(events: DataFrame, keys: Sequence[str], steps: Sequence[str]) -> DataFrame:
-    """Number the steps, and keep just the earliest first step, the latest last step and no repeats."""
+def _step_bounds(events: DataFrame, keys: Sequence[str], steps: Sequence[str]) -> DataFrame:
+    """Per key, when it ``entered`` the first step, and the time of the ``last_<n>`` event of each step."""
     if len(set(steps)) < len(steps):
         raise ValueError("the steps of a funnel must have different event names")
-    step = F.coalesce(*(F.when(named(name), number) for number, name in enumerate(steps, start=1)))
-    inner_time = F.when(F.col("step").between(2, len(steps) - 1), F.col(TIME_US))
-    return (
-        events.where(named(*steps) & F.col(USER).isNotNull() & F.col(TIME_US).isNotNull())
-        .withColumn("step", step)
-        .groupBy(*keys, "step", inner_time.alias("inner_time"))
-        .agg(F.when(F.col("step") == 1, F.min(TIME_US)).otherwise(F.max(TIME_US)).alias(TIME_US))
-        .drop("inner_time")
-    )
+    times = [F.when(named(name), F.col(TIME_US)) for name in steps]
+    lasts = (F.max(time).alias(f"last_{number}") for number, time in enumerate(times, start=1))
+    usable = events.where(named(*steps) & F.col(USER).isNotNull())
+    return materialize(usable.groupBy(*keys).agg(F.min(times[0]).alias("entered"), *lasts))
 
 
-def _steps_reached(events: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """Per key, the number of steps ``reached``.
+def _steps_reached(bounds: DataFrame, events: DataFrame, keys: Sequence[str], steps: Sequence[str]) -> DataFrame:
+    """One row per key and ``step`` that it reaches.
 
-    A hot key's history is cut into as many slices as it needs. Each is reduced to a tiny array that
-    says how far the user gets in it, for every number of steps they might enter it with. Applying
-    those arrays in order gives the exact result, and a key has at most one per shuffle partition.
+    Whoever stands at a time before a step's last event reaches that step. When exactly they do matters
+    only if the step after it also has a later event.
     """
-    in_slice = Window.partitionBy(*keys, "_slice")
-    events = task_per_slice(in_slices(events, *keys, TIME_US))
-
-    def reached_at(done: int, step: int) -> Column:
-        """Aggregate over a slice: when a user who entered it with ``done`` steps reaches ``step``."""
-        counts = F.col("step") == step
-        if step > done + 1:
-            counts &= F.col(TIME_US) > F.col(f"from_{done}_to_{step - 1}")
-        return F.min(F.when(counts, F.col(TIME_US)))
-
-    # A step's events are compared with the time of the step before, which windows put on every row.
-    # The last step needs no such column: it is reached if its latest event comes late enough.
-    for depth in range(1, length - 1):
-        pairs = [(step - depth, step) for step in range(depth, length - 1)]
-        events = events.withColumns({f"from_{a}_to_{b}": reached_at(a, b).over(in_slice) for a, b in pairs})
-
-    def leaves_with(done: int) -> Column:
-        latest = F.max(F.when(F.col("step") == length, F.col(TIME_US)))
-        finishes = latest.isNotNull() if done == length - 1 else latest > reached_at(done, length - 1)
-        gains = (reached_at(done, step).isNotNull().cast("int") for step in range(done + 1, length))
-        return F.when(finishes, length).otherwise(sum(gains, F.lit(done)))
-
-    moves = events.groupBy(*keys, "_slice").agg(F.array(*map(leaves_with, range(length)), F.lit(length)).alias("moves"))
-    history = F.sort_array(F.collect_list(F.struct("_slice", "moves")))
-    reached = F.aggregate(history, F.lit(0), lambda done, entry: F.get(entry["moves"], done))
-    return moves.groupBy(*keys).agg(reached.alias("reached"))
+
+    def reaches(number: int) -> Column:
+        return F.col(f"last_{number}") > F.col("entered")
+
+    standing = bounds.where(F.col("entered").isNotNull())
+    reached = standing.select(*keys, F.lit(1).alias("step"))
+    if len(steps) > 2:
+        hopeful = standing.where(reaches(2) & reaches(3))
+        inner = events.where(named(*steps[1:-1])).select(*keys, "event_name", TIME_US)
+        events = materialize(screened(inner, hopeful, keys))
+    for number, name in enumerate(steps[1:], start=2):
+        standing = standing.where(reaches(number))
+        reached = reached.union(standing.select(*keys, F.lit(number)))
+        if number < len(steps):
+            # Both sides are plain scans, which lets adaptive execution split a very active user.
+            met = standing.where(reaches(number + 1)).join(events.where(named(name)), list(keys))
+            later = met.where(F.col(TIME_US) > F.col("entered")).groupBy(*standing.drop("entered").columns)
+            standing = later.agg(F.min(TIME_US).alias("entered"))
+            standing = materialize(standing) if number + 1 < len(steps) else standing
+    return reached
 
 
 def _users_per_step(length: int) -> list[Column]:
-    return [F.count_if(F.col("reached") >= step).alias(f"users_{step}") for step in range(1, length + 1)]
+    return [F.count_if(F.col("step") == step).alias(f"users_{step}") for step in range(1, length + 1)]
 
 
 def _step_lines(steps: Sequence[str]) -> Column:
@@ -93,19 +85,18 @@ def funnel_events(gameplay: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_STEPS) -> DataFrame:
     """One row per step with the users who reached it, and their share of the previous and first step."""
-    reached = _steps_reached(_decisive_events(events, [USER], steps), [USER], len(steps))
+    reached = _steps_reached(_step_bounds(events, [USER], steps), events, [USER], steps)
     return reached.agg(*_users_per_step(len(steps))).select(_step_lines(steps))
 
 
 def product_funnels(events: DataFrame, products: DataFrame, steps: Sequence[str] = STORE_STEPS) -> DataFrame:
     """A funnel for each row of ``products``. The first step names no product and opens all of them."""
     keys = [USER, "product_id"]
-    product = F.when(~named(steps[0]), F.col("product_id"))
-    decisive = materialize(_decisive_events(events.withColumn("product_id", product), keys, steps))
+    bounds = _step_bounds(events.withColumn("product_id", F.when(~named(steps[0]), F.col("product_id"))), keys, steps)
     # A user has one first step by now. It is copied only to the products that they went on to.
-    entries = decisive.where(F.col("step") == 1).drop("product_id")
-    continued = decisive.where(F.col("step") == 2).select(*keys).distinct().join(entries, USER)
-    reached = _steps_reached(decisive.where(F.col("step") > 1).unionByName(continued), keys, len(steps))
+    entries = bounds.select(USER, "entered").dropna()
+    continued = materialize(bounds.drop("entered").dropna(subset=["product_id", "last_2"]).join(entries, USER))
+    reached = _steps_reached(continued, events, keys, steps)
     return (
         products.select("product_id")
         .join(reached.groupBy("product_id").agg(*_users_per_step(len(steps))), "product_id", "left")

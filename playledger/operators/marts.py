@@ -6,7 +6,7 @@ are signals again, so the same code serves full builds, merges and streams. Spar
 before the shuffle, which reduces even the busiest user to one row per day and task.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +23,10 @@ from playledger.vocabulary import (
     COHORTS,
     DAY,
     FACT,
+    INSTALL,
     NON_PAYER,
     PLAYERS,
+    TIME_US,
     UNKNOWN,
     USER,
 )
@@ -32,6 +34,7 @@ from playledger.vocabulary import (
 _SIGNAL_KEYS = (DAY, USER, "country")
 _DERIVED = ("total_revenue_usd", "is_active_today", "is_paying_today")
 _HAS_COUNTRY = "has_country"
+_FOLDED_EVENTS = "folded_events"
 
 # For each mart, its date, and a count and an amount whose sums show that a copy of it is whole.
 _CONTROL_COLUMNS = {
@@ -52,13 +55,23 @@ def _aliased(measures: Measures | None) -> list[Column]:
     return [measure.alias(name) for name, measure in (measures or {}).items()]
 
 
+def folded_gameplay(gameplay: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """The earliest event of each user, day, country and value of some ``traits``, standing for all the others.
+
+    Installs keep their name. That is all that the marts and a player's first device or source depend on.
+    """
+    name = F.when(named(INSTALL), INSTALL).otherwise("").alias("event_name")
+    earliest, count = F.min(TIME_US).alias(TIME_US), F.count("*").alias(_FOLDED_EVENTS)
+    return gameplay.groupBy(*_SIGNAL_KEYS, *traits, name).agg(earliest, count)
+
+
 def gameplay_signals(gameplay: DataFrame, measures: Measures | None = None) -> DataFrame:
     """Gameplay as signals. It is the only feed that makes a player active or names their country."""
-    one = F.lit(1).cast("long")
-    return gameplay.select(DAY, USER, "country", one.alias("gameplay_event_count"), *_aliased(measures))
+    events = F.col(_FOLDED_EVENTS) if _FOLDED_EVENTS in gameplay.columns else F.lit(1).cast("long")
+    return gameplay.select(DAY, USER, "country", events.alias("gameplay_event_count"), *_aliased(measures))
 
 
-def ad_signals(ads: DataFrame) -> DataFrame:
+def ad_signals(ads: DataFrame, measures: Measures | None = None) -> DataFrame:
     """Ad events as signals. Revenue counts on booking rows only, even if others carry an amount."""
     return attributable(ads).select(
         DAY,
@@ -66,6 +79,7 @@ def ad_signals(ads: DataFrame) -> DataFrame:
         occurrences(named(AD_REQUEST)).alias("ad_request_count"),
         occurrences(named(AD_IMPRESSION)).alias("ad_impression_count"),
         F.when(named(AD_REVENUE), money("revenue_usd")).alias("ad_revenue_usd"),
+        *_aliased(measures),
     )
 
 
@@ -97,6 +111,13 @@ def signals(
     )
 
 
+def timed_signals(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame, gameplay_measures: Measures) -> DataFrame:
+    """One signal for each event that has a time, which it keeps."""
+    time = {TIME_US: F.col(TIME_US)}
+    played = gameplay_signals(gameplay, {**gameplay_measures, **time})
+    return _stacked(played, ad_signals(ads, time), purchase_signals(purchases, time)).where(F.col(TIME_US).isNotNull())
+
+
 def _sums(signals: DataFrame) -> list[Column]:
     sums = []
     for field in signals.schema:
@@ -267,10 +288,9 @@ def control_sums(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def summed(name: str) -> DataFrame:
         day, count, amount = _CONTROL_COLUMNS[name]
-        return (
-            tables[name]
-            .groupBy(F.lit(name).alias("table_name"), F.col(day).alias("table_date"))
-            .agg(F.count("*").alias("row_count"), F.sum(count).alias("control_count"), total(amount).alias("control_total"))
+        per_date = tables[name].groupBy(F.lit(name).alias("table_name"), F.col(day).alias("table_date"))
+        return per_date.agg(
+            F.count("*").alias("row_count"), F.sum(count).alias("control_count"), total(amount).alias("control_total")
         )
 
     return reduce(DataFrame.union, map(summed, tables))

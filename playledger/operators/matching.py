@@ -61,9 +61,11 @@ def match_nearest(
         events.where(named(anchor, *(partner.event_name for partner in partners.values())))
         .select(TIME_US, *keys, "event_name")
         .dropna()
-        .distinct()
         .withColumn("_serves_from", shifted("nearest_us"))
         .withColumn("_cell", F.explode(F.sequence(near_cell, far_cell)))
+        # One shuffle serves both the removal of repeats and the windows.
+        .repartition("_cell", *keys)
+        .distinct()
     )
     matched = placed.withColumns({name: _closest(p, ["_cell", *keys]) for name, p in partners.items()})
     return matched.where(named(anchor)).select(*keys, TIME_US, *partners)

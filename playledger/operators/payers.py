@@ -9,7 +9,7 @@ from playledger.functions.dates import week_start, weeks_between
 from playledger.functions.events import named
 from playledger.functions.money import money, ratio, total
 from playledger.functions.rows import one_row_each, one_row_per_dimension
-from playledger.operators.marts import payer_labels, with_segment
+from playledger.operators.marts import is_active, is_paying, payer_labels, with_segment
 from playledger.operators.ordering import group_total, quantiles
 from playledger.operators.staging import attributable
 from playledger.vocabulary import DAY, DOLPHIN, MINNOW, NON_PAYER, USER, WHALE
@@ -68,6 +68,54 @@ def segment_by_percentile(
     )
 
 
+def with_net_segment(players: DataFrame) -> DataFrame:
+    """Add the ``net_segment`` by percentiles of ``net_iap_usd``. Whoever is left without spend is no payer."""
+    pays = F.col("net_iap_usd") > 0
+    segmented = segment_by_percentile(players.where(pays), "net_iap_usd").select(*players.columns, "segment")
+    return players.where(~pays).withColumn("net_segment", F.lit(NON_PAYER)).union(segmented)
+
+
+def weekly_conversion(signals: DataFrame) -> DataFrame:
+    """For every week, the share of all players so far who have paid, and of its active players who paid in it.
+
+    A player has at most one row per week in the window over their history, and the last step one row per week.
+    """
+    history = Window.partitionBy(USER)
+    week, is_buyer = F.col("week_start"), F.col("is_buyer")
+    firsts = {
+        "is_new": week == F.min(week).over(history),
+        "converts": week == F.min(F.when(is_buyer, week)).over(history),
+    }
+    counts = {
+        "new_players": F.col("is_new"),
+        "new_payers": F.col("converts"),
+        "active_users": F.col("is_active"),
+        "active_buyers": F.col("is_active") & is_buyer,
+    }
+    weeks = (
+        signals.groupBy(USER, week_start(DAY).alias("week_start"))
+        .agg(F.bool_or(is_active()).alias("is_active"), F.bool_or(is_paying()).alias("is_buyer"))
+        .withColumns(firsts)
+        .groupBy(week.alias("counted_week"))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    )
+    before_next = F.coalesce(F.date_sub(F.lead("counted_week").over(Window.orderBy("counted_week")), 7), "counted_week")
+    so_far = Window.orderBy(week)
+    return (
+        weeks.withColumn("until", before_next)
+        .withColumn("week_start", F.explode(weeks_between("counted_week", "until")))
+        .withColumns({name: F.when(week == F.col("counted_week"), F.col(name)).otherwise(0) for name in counts})
+        .withColumns({"players": F.sum("new_players").over(so_far), "payers": F.sum("new_payers").over(so_far)})
+        .select(
+            *("week_start", "new_players", "new_payers", "players", "payers"),
+            ratio("payers", "players").alias("conversion_rate"),
+            "active_users",
+            "active_buyers",
+            ratio("active_buyers", "active_users").alias("active_conversion_rate"),
+        )
+    )
+
+
 def weekly_spend(purchases: DataFrame) -> DataFrame:
     """Booked purchases and spend per payer and week."""
     return (

@@ -1,9 +1,9 @@
 """Refunds and chargebacks, booked back onto the day of the purchase."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.money import total
+from playledger.functions.money import money, total
 from playledger.operators.staging import attributable
 from playledger.vocabulary import DAY, TIME_US, USER
 
@@ -36,18 +36,37 @@ def unmatched_cases(cases: DataFrame, payments: DataFrame) -> DataFrame:
     return _approved(cases).join(payments, _PAYMENT, "left_anti").select(*cases.columns)
 
 
-def net_revenue(payments: DataFrame, cases: DataFrame) -> DataFrame:
-    """Gross, refunded and net revenue per purchase date. No payment gives back more than it took."""
+def with_refunds(payments: DataFrame, cases: DataFrame) -> DataFrame:
+    """Add each payment's ``refund_usd``: what its approved cases claim, but no more than it took."""
     claims = _approved(cases).groupBy(*_PAYMENT).agg(total("amount_usd").alias("claimed_usd"))
     refund = F.greatest(F.least(F.zeroifnull("claimed_usd"), "gross_usd"), F.lit(0))
+    return payments.join(claims, _PAYMENT, "left").select(*payments.columns, refund.alias("refund_usd"))
+
+
+def _refund_totals() -> list[Column]:
+    return [F.count_if(F.col("refund_usd") > 0).alias("refunded_payments"), total("refund_usd").alias("refunded_usd")]
+
+
+def net_revenue(payments: DataFrame, cases: DataFrame) -> DataFrame:
+    """Gross, refunded and net revenue per purchase date."""
+    refunded_payments, refunded = _refund_totals()
     return (
-        payments.join(claims, _PAYMENT, "left")
+        with_refunds(payments, cases)
         .groupBy(DAY)
-        .agg(
-            F.count("*").alias("payments"),
-            F.count_if(refund > 0).alias("refunded_payments"),
-            total("gross_usd").alias("gross_usd"),
-            total(refund).alias("refunded_usd"),
-        )
+        .agg(F.count("*").alias("payments"), refunded_payments, total("gross_usd").alias("gross_usd"), refunded)
         .withColumn("net_usd", F.col("gross_usd") - F.col("refunded_usd"))
     )
+
+
+def net_values(players: DataFrame, refunded: DataFrame) -> DataFrame:
+    """Each player's purchase revenue and lifetime value less the refunds of their payments ``with_refunds``."""
+    refunds = money(F.zeroifnull("refunded_usd"))
+    return players.join(refunded.groupBy(USER).agg(*_refund_totals()), USER, "left").select(
+        USER,
+        "payer_segment",
+        "ltv_usd",
+        F.zeroifnull("refunded_payments").alias("refunded_payments"),
+        refunds.alias("refunded_usd"),
+        money(F.col("total_iap_revenue_usd") - refunds).alias("net_iap_usd"),
+        money(F.col("ltv_usd") - refunds).alias("net_ltv_usd"),
+    )

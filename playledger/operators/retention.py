@@ -6,7 +6,7 @@ yet reached an age is left out at that age, since it would otherwise count as lo
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.money import ratio, rounded_ratio
@@ -26,31 +26,29 @@ def _offset_rows(offsets: Sequence[int]) -> Column:
 
 
 def retention_cohorts(
-    player_days: DataFrame,
-    horizon: Column,
-    offsets: Sequence[int] = range(MAX_OFFSET + 1),
-    by: Sequence[str] = (),
+    player_days: DataFrame, offsets: Sequence[int] = range(MAX_OFFSET + 1), by: Sequence[str] = ()
 ) -> DataFrame:
     """Exact-day retention per cohort and age, optionally split ``by`` attributes of the player.
 
     Each player has exactly one row at age 0, so counting rows gives both the cohort's size and its
-    returns. Cohorts are expanded to all ages only after that; players never are.
+    returns. Cohorts are expanded to all ages only after that; players never are. The horizon comes
+    from the same counts, which saves a pass over the gameplay, so ``player_days`` must cover everyone.
     """
     cohort = [*by, "cohort_date"]
-    cells = (
-        player_days.where(F.col("day_offset") <= max(offsets))
-        .groupBy(*cohort, "day_offset")
-        .agg(F.count("*").alias("seen"), F.count_if("is_active_today").alias("active"))
+    cells = player_days.groupBy(*cohort, "day_offset").agg(
+        F.count("*").alias("seen"), F.count_if("is_active_today").alias("active")
     )
-    returns = F.collect_list(F.struct(F.col("day_offset").cast("long"), "active"))
+    returns = F.when(F.col("day_offset") <= max(offsets), F.struct(F.col("day_offset").cast("long"), "active"))
+    last_played = F.max(F.when(F.col("active") > 0, F.date_add("cohort_date", "day_offset")))
     cohorts = cells.groupBy(*cohort).agg(
         F.sum(F.when(on_days(0), F.col("seen"))).alias("cohort_size"),
-        F.map_from_entries(returns).alias("returns"),
+        F.map_from_entries(F.collect_list(returns)).alias("returns"),
+        F.max(last_played).over(Window.partitionBy()).alias("horizon"),
     )
     retained = F.zeroifnull(F.try_element_at("returns", "day_offset"))
     return (
         cohorts.withColumn("day_offset", _offset_rows(offsets))
-        .where(observed(F.col("day_offset"), horizon))
+        .where(observed(F.col("day_offset"), F.col("horizon")))
         .select(*cohort, "day_offset", "cohort_size", retained.alias("retained_users"))
         .withColumn("retention_rate", ratio("retained_users", "cohort_size"))
     )

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from playledger.functions.money import money, ratio, rounded_ratio, total
 from playledger.functions.rows import one_row_per_dimension
 from playledger.operators.marts import observed, on_days, per_player
-from playledger.operators.ordering import cumulative_counts, group_total, percent_rank, rank_descending, top_k
-from playledger.vocabulary import DAY, USER
+from playledger.operators.ordering import (
+    cumulative_counts,
+    group_total,
+    percent_rank,
+    quantiles,
+    rank_descending,
+    top_k,
+)
+from playledger.vocabulary import DAY, USER, WHALE
 
 LTV_HORIZONS = (7, 30, 90, 365)
 
@@ -17,6 +24,8 @@ LTV_HORIZONS = (7, 30, 90, 365)
 CONCENTRATION_BUCKETS = {"01_top_1pct": 0.01, "02_top_5pct": 0.05, "03_top_10pct": 0.10, "04_top_50pct": 0.50}
 LAST_BUCKET = "05_bottom_50pct"
 
+PLAYER_KINDS = ("ad_funded", WHALE, "other_payer")
+
 _REVENUES = ("ad_revenue_usd", "iap_revenue_usd", "total_revenue_usd")
 
 
@@ -120,15 +129,20 @@ def ltv_ranks(players: DataFrame) -> DataFrame:
     )
 
 
+def _bucket(buckets: Mapping[str, float]) -> Column:
+    """The band of a row of ``cumulative_counts``."""
+    position = percent_rank(F.col("rows_ahead"), F.col("population"))
+    bands = (F.when(position < bound, name) for name, bound in buckets.items())
+    return F.coalesce(*bands, F.lit(LAST_BUCKET)).alias("bucket")
+
+
 def concentration(players: DataFrame, buckets: Mapping[str, float] = CONCENTRATION_BUCKETS) -> DataFrame:
     """Revenue by band of percent rank. Equal values share a band, so only distinct values are ranked."""
     values = cumulative_counts(players, "ltv_usd", descending=True)
-    position = percent_rank(F.col("rows_ahead"), F.col("population"))
-    bucket = F.coalesce(*(F.when(position < bound, name) for name, bound in buckets.items()), F.lit(LAST_BUCKET))
     # Narrow factors keep all eight decimals in the product.
     revenue = F.col("ltv_usd").cast("decimal(24,8)") * F.col("count").cast("decimal(13,0)")
     return (
-        values.groupBy(bucket.alias("bucket"))
+        values.groupBy(_bucket(buckets))
         .agg(F.sum("count").alias("users"), total(revenue).alias("revenue"))
         .withColumn("all_revenue", money(group_total("revenue")))
         .select(
@@ -142,6 +156,45 @@ def concentration(players: DataFrame, buckets: Mapping[str, float] = CONCENTRATI
     )
 
 
+def player_kinds(players: DataFrame) -> DataFrame:
+    """Each player's revenue and which of the ``PLAYER_KINDS`` they are."""
+    ad_funded, whale, other_payer = PLAYER_KINDS
+    kind = F.when(~F.col("is_payer"), ad_funded).when(F.col("payer_segment") == WHALE, whale).otherwise(other_payer)
+    return players.select(kind.alias("player_kind"), "ltv_usd", "total_ad_revenue_usd", "total_iap_revenue_usd")
+
+
+def bucket_makeup(kinds: DataFrame, buckets: Mapping[str, float] = CONCENTRATION_BUCKETS) -> DataFrame:
+    """For each band of ``concentration`` and kind of player, their number, revenue, and exact median and top value.
+
+    Bands are ranges of value, so their few lower bounds place every player without a join.
+    """
+    floors = cumulative_counts(kinds, "ltv_usd", descending=True).groupBy(_bucket(buckets)).agg(F.min("ltv_usd"))
+    highest_first = sorted(floors.collect(), key=lambda band: -band[1])
+    bucket = F.coalesce(*(F.when(F.col("ltv_usd") >= floor, name) for name, floor in highest_first), F.lit(LAST_BUCKET))
+    placed, cell = kinds.withColumn("bucket", bucket), ["bucket", "player_kind"]
+    sums = placed.groupBy(*cell).agg(
+        F.count("*").alias("users"),
+        *(total(f"total_{name}").alias(name) for name in _REVENUES[:2]),
+        F.max("ltv_usd").alias("max_ltv_usd"),
+    )
+    every_cell = sums.select("bucket").distinct().withColumn("player_kind", F.explode(F.lit(list(PLAYER_KINDS))))
+    return (
+        every_cell.join(sums, cell, "left")
+        .join(quantiles(placed, "ltv_usd", {"median_ltv_usd": 0.5}, by=cell), cell, "left")
+        .fillna(0, ["users", *_REVENUES[:2]])
+        .withColumn("revenue", F.col("ad_revenue_usd") + F.col("iap_revenue_usd"))
+        .select(
+            *cell,
+            "users",
+            ratio("users", group_total("users", by=["bucket"])).alias("user_share"),
+            *_REVENUES[:2],
+            ratio("revenue", group_total("revenue", by=["bucket"])).alias("revenue_share"),
+            "median_ltv_usd",
+            "max_ltv_usd",
+        )
+    )
+
+
 def windowed_ltv(player_days: DataFrame, horizon: Column, ages: Sequence[int] = LTV_HORIZONS) -> DataFrame:
     """Each cohort's revenue and payers up to fixed ages, for the ages that it has reached.
 
@@ -173,17 +226,28 @@ def windowed_ltv(player_days: DataFrame, horizon: Column, ages: Sequence[int] =
     )
 
 
-def ltv_curve(windowed: DataFrame) -> DataFrame:
-    """Revenue per player up to each age, from ``windowed_ltv`` at consecutive ages starting with 0.
+def ltv_curve(player_days: DataFrame) -> DataFrame:
+    """Revenue per player up to every age that any cohort has reached.
 
     Each age adds what the cohorts that have reached it earned on that day. Averaging their totals
-    instead would let the curve fall whenever a strong young cohort drops out of view.
+    instead would let the curve fall whenever a strong young cohort drops out of view. All steps after
+    the first work on one row per cohort or per age.
     """
-    earlier = F.lag("revenue_usd", default=0).over(Window.partitionBy("cohort_date").orderBy("horizon_days"))
+    cohort_days = player_days.groupBy("cohort_date", "day_offset").agg(
+        F.count_if(on_days(0)).alias("installs"),
+        total("total_revenue_usd").alias("revenue"),
+        F.max(F.when(F.col("is_active_today"), F.col(DAY))).alias("played_on"),
+    )
+    cohorts = cohort_days.groupBy("cohort_date").agg(
+        F.sum("installs").alias("size"),
+        F.map_from_entries(F.collect_list(F.struct("day_offset", "revenue"))).alias("earned"),
+        F.datediff(F.max(F.max("played_on")).over(Window.partitionBy()), "cohort_date").alias("age"),
+    )
     ages = (
-        windowed.withColumn("earned", F.col("revenue_usd") - earlier)
-        .groupBy(F.col("horizon_days").alias("day_offset"))
-        .agg(F.sum("cohort_size").alias("players"), total("earned").alias("revenue_usd"))
+        cohorts.where(F.col("age") >= 0)
+        .withColumn("day_offset", F.explode(F.sequence(F.lit(0), "age")))
+        .groupBy("day_offset")
+        .agg(F.sum("size").alias("players"), total(F.try_element_at("earned", "day_offset")).alias("revenue_usd"))
         .withColumn("revenue_per_player_usd", ratio("revenue_usd", "players"))
     )
     return ages.withColumn("ltv_usd", F.sum("revenue_per_player_usd").over(Window.orderBy("day_offset")))
@@ -204,17 +268,15 @@ def group_days(user_days: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     )
 
 
-def arpdau_parts(group_days: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """What each group adds to each day's ARPDAU through ads and purchases, and the change since yesterday.
+def on_every_day(cells: DataFrame, group: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Sums of ``group_days`` for each group on every day with active users, whose number is added as ``dau``.
 
-    A group gets a row on every day with active users, even when it did nothing, because its
-    absence may be the very drop that is being looked for.
+    A group gets a row even when it did nothing, because its absence may be the very drop that is being
+    looked for. If the groups split the players in several ways, ``within`` names the columns that say which.
     """
-    group = ["dimension", "dimension_value"]
-    cells = group_days.select(DAY, one_row_per_dimension(dimensions), "active_users", "ad_usd", "iap_usd")
-    calendar = group_days.agg(F.collect_set(DAY)).scalar()
+    calendar = cells.agg(F.collect_set(DAY)).scalar()
     blanks = cells.select(*group).distinct().withColumn(DAY, calendar).withColumn(DAY, F.explode(DAY))
-    days = (
+    return (
         cells.unionByName(blanks, allowMissingColumns=True)
         .groupBy(DAY, *group)
         .agg(
@@ -222,9 +284,16 @@ def arpdau_parts(group_days: DataFrame, dimensions: Sequence[str]) -> DataFrame:
             total("ad_usd").alias("ad_usd"),
             total("iap_usd").alias("iap_usd"),
         )
-        .withColumn("dau", group_total("active_users", by=[DAY, "dimension"]))
+        .withColumn("dau", group_total("active_users", by=[DAY, *within]))
         .where(F.col("dau") > 0)
     )
+
+
+def arpdau_parts(group_days: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """What each group adds to each day's ARPDAU through ads and purchases, and the change since yesterday."""
+    group = ["dimension", "dimension_value"]
+    cells = group_days.select(DAY, one_row_per_dimension(dimensions), "active_users", "ad_usd", "iap_usd")
+    days = on_every_day(cells, group, within=["dimension"])
     yesterday = Window.partitionBy(*group).orderBy(F.unix_date(DAY)).rangeBetween(-1, -1)
     parts = {stream: ratio(f"{stream}_usd", "dau") for stream in ("ad", "iap")}
     return days.select(

@@ -5,8 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.functions.dates import floor_div
 from playledger.functions.hashing import session_id
+from playledger.functions.money import total
 from playledger.functions.rows import one_row_each
+from playledger.operators.marts import timed_signals
 from playledger.vocabulary import DAY, TIME_US, UNKNOWN, UNKNOWN_FEED_COUNTRY, USER
 
 ACTIVE_USER_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
@@ -19,7 +22,7 @@ def _or_unknown(country: Column) -> Column:
 def day_sessions(gameplay: DataFrame) -> DataFrame:
     """One session per user, day and country that lasts longer than an instant.
 
-    The telemetry has no session marker, so a day of play stands in for one and pauses never split it.
+    The telemetry has no session marker, so a day of play stands in for one. To split at pauses, see ``visits``.
     """
     return (
         gameplay.groupBy(USER, DAY, "country")
@@ -48,16 +51,40 @@ def activity_spans(gameplay: DataFrame) -> DataFrame:
     )
 
 
-def with_first_os(rows: DataFrame, gameplay: DataFrame) -> DataFrame:
-    """Add to player or user-day rows the ``device_os`` that the player's device reported first."""
-    first_os = (
-        gameplay.where(F.col("device_os").isNotNull())
-        .groupBy(USER, "device_os")
-        .agg(F.min(TIME_US).alias(TIME_US))
-        .groupBy(USER)
-        .agg(F.min(F.struct(TIME_US, "device_os"))["device_os"].alias("device_os"))
+def visits(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame, gap_us: int) -> DataFrame:
+    """One row per visit: a user's events of all three feeds, split wherever more than ``gap_us`` pass without any.
+
+    No visit can end inside a stretch of time as long as the gap. So events are first summed per such
+    stretch, before the shuffle, and the window sees at most one row for each, however active a user is.
+    """
+    engagement = {"engagement_time_msec": F.col("engagement_time_msec")}
+    counts = ["gameplay_event_count", *engagement, "ad_impression_count"]
+    sums = [
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+        total("ad_revenue_usd").alias("ad_revenue_usd"),
+        F.zeroifnull(F.sum("iap_purchase_count")).alias("iap_purchase_count"),
+        total("iap_revenue_usd").alias("iap_revenue_usd"),
+    ]
+    stretches = (
+        timed_signals(gameplay, ads, purchases, engagement)
+        .groupBy(USER, floor_div(TIME_US, gap_us))
+        .agg(F.min(TIME_US).alias("start_us"), F.max(TIME_US).alias("end_us"), *sums)
     )
-    return rows.join(first_os, USER, "left").fillna(UNKNOWN, "device_os")
+    history = Window.partitionBy(USER).orderBy("start_us")
+    continues = F.try_subtract("start_us", F.lag("end_us").over(history)) <= gap_us
+    return (
+        stretches.withColumn("opens", F.when(continues, 0).otherwise(1))
+        .withColumn("session_number", F.sum("opens").over(history))
+        .groupBy(USER, "session_number")
+        .agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"), *sums)
+    )
+
+
+def with_first(rows: DataFrame, gameplay: DataFrame, *traits: str) -> DataFrame:
+    """Add to player or user-day rows the value of each trait that the player's device reported first."""
+    firsts = (F.min(F.when(F.col(name).isNotNull(), F.struct(TIME_US, name)))[name].alias(name) for name in traits)
+    reported = gameplay.groupBy(USER, *traits).agg(F.min(TIME_US).alias(TIME_US)).groupBy(USER).agg(*firsts)
+    return rows.join(reported, USER, "left").fillna(UNKNOWN, list(traits))
 
 
 def growth_accounting(gameplay: DataFrame, horizon: Column) -> DataFrame:

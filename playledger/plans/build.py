@@ -55,8 +55,7 @@ def store_players(stored: StoredWarehouse) -> None:
 
 def store_cohorts(stored: StoredWarehouse) -> None:
     """Rebuild the cohorts from the stored fact alone."""
-    cohorts = retention.retention_cohorts(stored.player_days, stored.horizon)
-    stored.tables.cohorts.replace(cohorts, stored.tables.fact.notes)
+    stored.tables.cohorts.replace(retention.retention_cohorts(stored.player_days), stored.tables.fact.notes)
 
 
 def offer_marts(tables: MartTables, database: str | None = None) -> dict[str, DataFrame]:

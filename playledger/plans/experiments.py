@@ -1,12 +1,23 @@
-"""Planning and reading the starter-bundle price test and the day-1 push test."""
+"""Planning and reading the starter-bundle price test, the day-1 push test, and tests of your own."""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.money import with_double_amounts
 from playledger.models import uncertainty
-from playledger.operators import experiments
+from playledger.operators import experiments, readouts
+from playledger.operators.readouts import Experiment
 from playledger.plans.warehouse import open_warehouse
+from playledger.vocabulary import WHALE
+
+RUNNING_TESTS = (
+    Experiment("first_day_offer", 1, ("starter_bundle",)),
+    Experiment("bundle_content", 7, ("starter_bundle",), entry_event="iap_attempt"),
+    Experiment("whale_event", 14, ("mega_pack", "ultimate_bundle"), entry_date=date(2018, 9, 1), segment=WHALE),
+)
 
 
 def _price_test_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +56,11 @@ def price_test_bootstrap(spark: SparkSession, data_dir: str, resamples: int = 40
 
 def push_test_readout(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """The push test's lift on days 1, 2 and 7. A loss on day 2 means that returns merely came earlier."""
-    warehouse = open_warehouse(spark, data_dir, marts_dir)
-    return experiments.retention_readout(warehouse.player_days, warehouse.horizon)
+    return experiments.retention_readout(open_warehouse(spark, data_dir, marts_dir).player_days)
+
+
+def experiment_readout(spark: SparkSession, data_dir: str, tests: Sequence[Experiment] = RUNNING_TESTS) -> DataFrame:
+    """Revenue, conversion and retention per arm, with the lift and its error, for any tests that you define."""
+    warehouse = open_warehouse(spark, data_dir)
+    player_days = warehouse.player_days_with(readouts.entry_measures(tests), readouts.conversion_measures(tests))
+    return readouts.compare_arms(readouts.player_outcomes(player_days, warehouse.purchases, tests), tests)

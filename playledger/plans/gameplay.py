@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.functions.dates import MINUTE_US
+from playledger.functions.money import with_double_amounts
 from playledger.models.level_difficulty import fit_level_difficulty
 from playledger.operators import levels, sampling, sessions
 from playledger.plans.warehouse import open_warehouse
-from playledger.sources.scratch import materialize
+from playledger.sources.scratch import materialize, output_dir
+from playledger.sources.tables import StoredTable
 from playledger.vocabulary import USER
 
 
@@ -14,6 +17,14 @@ def user_day_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.day_sessions(open_warehouse(spark, data_dir).gameplay)
 
 
+def fct_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_minutes: int = 30) -> DataFrame:
+    """Build and store the fact of actual visits, split at pauses, with their engagement time, ads and purchases."""
+    warehouse = open_warehouse(spark, data_dir)
+    table = StoredTable(spark, f"{output_dir(spark, out_dir)}/fct_sessions")
+    table.replace(sessions.visits(warehouse.gameplay, warehouse.ads, warehouse.purchases, gap_minutes * MINUTE_US))
+    return with_double_amounts(table.read())
+
+
 def user_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's span from first to last gameplay event."""
     return sessions.activity_spans(open_warehouse(spark, data_dir).gameplay)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.functions.money import with_double_amounts
-from playledger.operators import attribution, funnels, payers, sessions, store
+from playledger.operators import attribution, funnels, payers, refunds, sessions, store
 from playledger.plans.warehouse import open_warehouse
 from playledger.sources.schemas import PRICE_LADDER
 from playledger.sources.scratch import materialize
@@ -22,6 +22,18 @@ def payer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_double_amounts(payers.segment_by_percentile(spend, "spend_usd").select(columns))
 
 
+def net_player_ltv(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Every player's lifetime value and segment net of approved refunds and chargebacks."""
+    warehouse = open_warehouse(spark, data_dir, marts_dir)
+    net = materialize(refunds.net_values(warehouse.players, warehouse.refunded_payments))
+    return with_double_amounts(payers.with_net_segment(net))
+
+
+def weekly_conversion(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Paying conversion week by week, of all players so far and of that week's active ones, to spot a dip."""
+    return payers.weekly_conversion(open_warehouse(spark, data_dir, marts_dir).signals)
+
+
 def approx_segment_cutoffs(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Quick estimates of the spend and value thresholds behind segments and concentration buckets."""
     return payers.approximate_cutoffs(open_warehouse(spark, data_dir, marts_dir).players)
@@ -47,9 +59,9 @@ def lapsed_whales(spark: SparkSession, data_dir: str, quiet_days: int = 14) -> D
 
 def whale_index(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Which countries, operating systems and campaigns bring more than their share of whales."""
-    warehouse = open_warehouse(spark, data_dir, marts_dir).for_countries()
+    warehouse = open_warehouse(spark, data_dir, marts_dir).for_traits("device_os", *attribution.SOURCE_COLUMNS)
     campaigns = attribution.current_sources(warehouse.attribution).withColumnRenamed("traffic_source_name", "campaign")
-    players = sessions.with_first_os(warehouse.players, warehouse.gameplay).join(campaigns, USER, "left")
+    players = sessions.with_first(warehouse.players, warehouse.gameplay, "device_os").join(campaigns, USER, "left")
     return payers.whale_index(players, ["country", "device_os", "campaign"])
 
 

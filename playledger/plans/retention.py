@@ -25,12 +25,11 @@ def retention_vs_benchmark(spark: SparkSession, data_dir: str, marts_dir: str |
 
 def retention_by_dimension(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Day 1, 7 and 30 retention by payer segment, country, country tier and operating system."""
-    warehouse = open_warehouse(spark, data_dir, marts_dir).for_countries()
-    player_days = sessions.with_first_os(warehouse.player_days, warehouse.gameplay)
+    warehouse = open_warehouse(spark, data_dir, marts_dir).for_traits("device_os")
+    player_days = sessions.with_first(warehouse.player_days, warehouse.gameplay, "device_os")
     traits = ["payer_segment", "country", "device_os"]
-    cohorts = retention.retention_cohorts(
-        marts.with_segment(player_days, warehouse.purchases), warehouse.horizon, retention.KEY_OFFSETS, by=traits
-    )
+    segmented = marts.with_segment(player_days, warehouse.purchases)
+    cohorts = retention.retention_cohorts(segmented, retention.KEY_OFFSETS, by=traits)
     return retention.by_dimension(ads.with_tier(cohorts, warehouse.feeds.read(COUNTRY_TIERS)), [*traits, "tier"])
 
 
@@ -59,5 +58,5 @@ def retention_curve_fit(spark: SparkSession, data_dir: str, marts_dir: str | Non
     """A decay curve fitted to each country's retention and extended to day 90."""
     warehouse = open_warehouse(spark, data_dir, marts_dir).for_countries()
     ages = range(1, retention.MAX_OFFSET + 1)
-    cohorts = retention.retention_cohorts(warehouse.player_days, warehouse.horizon, ages, by=["country"])
+    cohorts = retention.retention_cohorts(warehouse.player_days, ages, by=["country"])
     return fit_curves(retention.pooled(cohorts, by=["country"]), "country")

@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.functions.events import named
 from playledger.functions.money import with_double_amounts
-from playledger.operators import attribution, dashboard, marts, revenue
+from playledger.operators import attribution, dashboard, diagnosis, marts, revenue, sessions
 from playledger.operators.staging import filter_events
 from playledger.plans.warehouse import open_warehouse
 from playledger.sources.schemas import INSTALL_COSTS
 from playledger.sources.scratch import materialize
-from playledger.vocabulary import DAY, USER
+from playledger.vocabulary import DAY, UNINSTALL, USER
 
 _PAYBACK_DAY = 7
 
@@ -53,6 +54,24 @@ def arpdau_decomposition(spark: SparkSession, data_dir: str, marts_dir: str | No
     return revenue.arpdau_parts(materialize(days), dimensions)
 
 
+def arpdau_device_shift(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Daily ARPDAU by device, telling a change in the device mix from a change in what each device earns."""
+    device = ["device_os", "device_category"]
+    warehouse = open_warehouse(spark, data_dir, marts_dir).for_traits(*device)
+    days = revenue.group_days(sessions.with_first(warehouse.user_days, warehouse.gameplay, *device), device)
+    return with_double_amounts(diagnosis.mix_and_rate(materialize(days), device))
+
+
+def revenue_drop_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day on which revenue fell, the spenders behind the drop, with their play, uninstalls and refunds."""
+    warehouse = open_warehouse(spark, data_dir)
+    user_days = materialize(warehouse.user_days_with({"uninstalls": marts.occurrences(named(UNINSTALL))}).drop("country"))
+    drops = diagnosis.drop_days(user_days, marts.latest_day(user_days.where("is_active_today")))
+    spenders = diagnosis.spenders_behind(drops, user_days, warehouse.refunded_payments)
+    segmented = marts.with_segment(spenders, warehouse.purchases)
+    return with_double_amounts(segmented.select(DAY, USER, "payer_segment", *spenders.columns[2:]))
+
+
 def ltv_by_segment(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Players, purchase revenue and mean lifetime value per payer segment."""
     return with_double_amounts(revenue.ltv_by_segment(open_warehouse(spark, data_dir, marts_dir).players))
@@ -81,22 +100,26 @@ def revenue_concentration(spark: SparkSession, data_dir: str, marts_dir: str | N
     return with_double_amounts(revenue.concentration(open_warehouse(spark, data_dir, marts_dir).players))
 
 
+def top_player_makeup(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Whether the top 1% of players, and each lower band, are whales, other payers or funded by ads."""
+    kinds = revenue.player_kinds(open_warehouse(spark, data_dir, marts_dir).players)
+    return with_double_amounts(revenue.bucket_makeup(materialize(kinds)))
+
+
 def windowed_ltv(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Each cohort's value and conversion at fixed ages, so that young and old cohorts compare fairly."""
     warehouse = open_warehouse(spark, data_dir, marts_dir)
     return with_double_amounts(revenue.windowed_ltv(warehouse.player_days, warehouse.horizon))
 
 
-def ltv_curve(spark: SparkSession, data_dir: str, marts_dir: str | None = None, max_age: int = 90) -> DataFrame:
+def ltv_curve(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """How revenue per player builds up day by day after install, to see when a cost per install pays back."""
-    warehouse = open_warehouse(spark, data_dir, marts_dir)
-    windowed = revenue.windowed_ltv(warehouse.player_days, warehouse.horizon, range(max_age + 1))
-    return with_double_amounts(revenue.ltv_curve(windowed))
+    return with_double_amounts(revenue.ltv_curve(open_warehouse(spark, data_dir, marts_dir).player_days))
 
 
 def campaign_roas(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Day-7 return on acquisition spend and cost per whale for each paid campaign, after late verdicts."""
-    warehouse = open_warehouse(spark, data_dir, marts_dir)
+    warehouse = open_warehouse(spark, data_dir, marts_dir).for_traits(*attribution.SOURCE_COLUMNS)
     sources = attribution.current_sources(warehouse.attribution.where("is_install"))
     installs = revenue.early_revenue(warehouse.player_days, warehouse.horizon, _PAYBACK_DAY).join(sources, USER)
     segmented = marts.with_segment(installs, warehouse.purchases)

@@ -7,6 +7,5 @@ FROM (
            revenue_usd / players AS revenue_per_player_usd
     FROM (SELECT user_pseudo_id, unnest(range(observed_age + 1)) AS age FROM player_ages)
     LEFT JOIN aged_fact USING (user_pseudo_id, age)
-    WHERE age <= 90
     GROUP BY age
 )

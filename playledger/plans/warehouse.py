@@ -1,5 +1,6 @@
 """One object that hands out the staged feeds and the marts, whether derived on the fly or stored."""
 
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -7,11 +8,11 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from playledger.functions.dates import days_between
-from playledger.operators import marts, retention, staging
+from playledger.operators import marts, refunds, retention, staging
 from playledger.operators.attribution import attribute, touches
 from playledger.operators.marts import Measures
 from playledger.sources.feeds import Feeds
-from playledger.sources.schemas import AD_EVENTS, ATTRIBUTION_UPDATES, GAME_EVENTS, IAP_EVENTS
+from playledger.sources.schemas import AD_EVENTS, ATTRIBUTION_UPDATES, GAME_EVENTS, IAP_EVENTS, IAP_REFUNDS
 from playledger.sources.scratch import materialize
 from playledger.sources.tables import StoredTable, TableInFlux
 from playledger.vocabulary import COHORTS, DAY, FACT, PLAYERS, USER
@@ -108,7 +109,7 @@ class Warehouse:
     @cached_property
     def cohorts(self) -> DataFrame:
         """Exact-day retention per cohort."""
-        return retention.retention_cohorts(self.player_days, self.horizon)
+        return retention.retention_cohorts(self.player_days)
 
     @cached_property
     def horizon(self) -> Column:
@@ -120,10 +121,19 @@ class Warehouse:
         """Each player's first-touch traffic source and the latest verdict on it."""
         return attribute(touches(self.gameplay), self.feeds.read(ATTRIBUTION_UPDATES))
 
+    @cached_property
+    def refunded_payments(self) -> DataFrame:
+        """The payments of which the latest notices give something back, with that ``refund_usd``."""
+        cases = refunds.latest_cases(self.feeds.read(IAP_REFUNDS))
+        return refunds.with_refunds(refunds.payments(self.purchases), cases).where("refund_usd > 0")
+
+    def user_days_with(self, gameplay: Measures | None = None, purchases: Measures | None = None) -> DataFrame:
+        """``user_days`` with further daily sums that the fact lacks, taken from the raw feeds."""
+        return marts.user_days(marts.signals(self.gameplay, self.ads, self.purchases, gameplay, purchases))
+
     def player_days_with(self, gameplay: Measures | None = None, purchases: Measures | None = None) -> DataFrame:
-        """``player_days`` with further daily sums that the fact lacks, taken from the raw feeds."""
-        signals = marts.signals(self.gameplay, self.ads, self.purchases, gameplay, purchases)
-        return marts.player_days(marts.user_days(signals))
+        """``player_days`` with such further sums."""
+        return marts.player_days(self.user_days_with(gameplay, purchases))
 
     def marts(self) -> dict[str, DataFrame]:
         """The three marts by table name, in dependency order."""
@@ -137,6 +147,12 @@ class Warehouse:
         """The same marts, computed once for a report that reads them several times."""
         return _SharedWarehouse(self.feeds)
 
+    def for_traits(self, *traits: str) -> "Warehouse":
+        """The same marts for a report that also needs the players' first ``traits``, with one pass over gameplay."""
+        folded = copy(self.for_countries())
+        folded.gameplay = materialize(marts.folded_gameplay(self.gameplay, traits))
+        return folded
+
 
 class _CountryWarehouse(Warehouse):
     @cached_property

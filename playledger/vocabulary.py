@@ -15,6 +15,8 @@ NON_PAYER = "non_payer"
 PAYER_SEGMENTS = (WHALE, DOLPHIN, MINNOW)
 PLAYER_SEGMENTS = (*PAYER_SEGMENTS, NON_PAYER)
 
+INSTALL = "first_open"
+UNINSTALL = "app_remove"
 AD_REQUEST = "ad_request"
 AD_IMPRESSION = "ad_impression"
 AD_REVENUE = "ad_revenue"

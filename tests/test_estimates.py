@@ -89,8 +89,7 @@ def test_retention_curves_reach_the_maximum(spark, data):
         assert fitted[country] == pytest.approx((days.n.iloc[0], *curve[[0, 29, 89]], curve.sum()), rel=1e-3)
 
 
-@pytest.mark.parametrize("max_broadcast_levels", [1000, 0])
-def test_level_difficulties_reach_the_joint_maximum(spark, messy_data, max_broadcast_levels):
+def test_level_difficulties_reach_the_joint_maximum(spark, messy_data):
     # Two made-up players add a level that is always failed and one that never is.
     extremes = spark.sql("VALUES ('weak', 1L, 3L, 3L), ('weak', 90L, 9L, 9L), ('ann', 91L, 20L, 0L)")
     cells = attempts_per_player_level(open_warehouse(spark, messy_data).gameplay).union(extremes)
@@ -99,7 +98,7 @@ def test_level_difficulties_reach_the_joint_maximum(spark, messy_data, max_broad
     design = np.hstack([np.eye(levels.max() + 1)[levels], -np.eye(users.max() + 1)[users]])
     difficulty = ridge_logistic(design, table.attempts.to_numpy(), table.fails.to_numpy(), 0.5)[: levels.max() + 1]
 
-    fitted = tuples(fit_level_difficulty(cells, max_broadcast_levels))
+    fitted = tuples(fit_level_difficulty(cells))
     assert [row[:3] for row in fitted] == list(table.groupby("level")[["attempts", "fails"]].sum().itertuples())
     assert [row[3] for row in fitted] == pytest.approx((1 / (1 + np.exp(-difficulty))).tolist(), rel=0.002)
 

@@ -8,7 +8,7 @@ from playledger.jobs import all_jobs
 from playledger.plans import build, revenue
 from playledger.plans.warehouse import Warehouse
 from playledger.sources.feeds import Feeds
-from tests.compare import physical_plan
+from tests.compare import executed_plans, physical_plan
 from tests.feeds import day
 
 
@@ -69,11 +69,35 @@ def test_gameplay_is_scanned_once_with_few_shuffles(spark, messy_data, name, mos
     assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= most_shuffles
 
 
-@pytest.mark.parametrize("name, most_shuffles", [("purchase_funnel", 1), ("ltv_percent_rank", 3)])
-def test_windows_over_stored_slices_need_no_shuffle_of_their_own(spark, messy_data, name, most_shuffles):
-    plan = physical_plan(all_jobs()[name](spark, messy_data))
+@pytest.mark.parametrize(
+    "name, gameplay_scans, most_shuffles",
+    [
+        ("retention_full_curve", 1, 6),
+        ("retention_restatement", 2, 12),
+        ("retention_by_dimension", 1, 12),
+        ("campaign_roas", 1, 12),
+        ("whale_index", 1, 12),
+        ("arpdau_device_shift", 1, 14),
+        ("ltv_curve", 1, 5),
+        ("weekly_conversion", 1, 4),
+        ("fct_sessions", 1, 2),
+        ("purchase_funnel", 2, 4),
+        ("store_intent_funnel", 2, 6),
+        ("ad_request_matching", 0, 2),
+    ],
+)
+def test_scans_and_shuffles_including_those_before_a_stored_step(spark, messy_data, name, gameplay_scans, most_shuffles):
+    with executed_plans(spark) as plans:
+        all_jobs()[name](spark, messy_data).collect()
+    work = "\n".join(plans)
+    assert len(re.findall(r"^Location: .*/game_events", work, re.MULTILINE)) == gameplay_scans
+    assert len(re.findall(r"^\(\d+\) Exchange", work, re.MULTILINE)) <= most_shuffles
+
+
+def test_windows_over_stored_slices_need_no_shuffle_of_their_own(spark, messy_data):
+    plan = physical_plan(revenue.ltv_percent_rank(spark, messy_data))
     assert not scans(plan, "game_events")
-    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= most_shuffles
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= 3
 
 
 @pytest.mark.parametrize("name, operator", [("top_country_revenue", "TakeOrdered"), ("top_event_names", "GroupLimit")])
