@@ -13,11 +13,15 @@ from playledger.vocabulary import USER
 DEFAULT_SEED = 42
 MIN_PAYER_QUOTA = 5
 
+MAX_GATHERED_ROWS = 1_000_000
+
 _PREFIX_DIGITS = 3
 
 
 def first_by_hash(players: DataFrame, size: int) -> DataFrame:
-    """The ``size`` players that come first by the MD5 of their id. Meant for small samples."""
+    """The ``size`` players that come first by the MD5 of their id. For large samples, see ``sample_count``."""
+    if size > MAX_GATHERED_ROWS:
+        raise ValueError(f"one task gathers this sample, so it cannot exceed {MAX_GATHERED_ROWS} players")
     return players.orderBy(F.md5(USER), USER).limit(max(size, 0))
 
 

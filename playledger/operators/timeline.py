@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.operators.sampling import MAX_GATHERED_ROWS
 from playledger.operators.staging import filter_events
 from playledger.vocabulary import AD_IMPRESSION, PURCHASE, TIME_US, USER
 
@@ -37,6 +38,8 @@ def first_events(timeline: DataFrame, max_events: int) -> DataFrame:
 
     Cutting overall, and not per user, keeps histories whole except for the last one.
     """
+    if max_events > MAX_GATHERED_ROWS:
+        raise ValueError(f"one task numbers these events, so they cannot exceed {MAX_GATHERED_ROWS}")
     order = timeline.columns
     kept = timeline.orderBy(*order).limit(max_events)
     return kept.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *order)

@@ -91,6 +91,18 @@ def test_held_out_outcomes_and_payer_labels_reach_no_score(spark, messy_data, da
     assert dict(tuples(changed, "user_pseudo_id", "score")) == pytest.approx(scores)
 
 
+@pytest.mark.parametrize("job", [predictions.payer_propensity_model, predictions.ltv_forecast])
+def test_later_purchases_of_held_out_players_and_payer_labels_reach_no_prediction(spark, messy_data, data_dir, job):
+    query = "SELECT user_pseudo_id, first_seen_date - DATE '2018-08-01' FROM result WHERE md5(user_pseudo_id) < '4'"
+    first_days = zip(*defined("dim_players", messy_data, query).to_pydict().values())
+    feeds = messy_feeds()
+    feeds["iap_events"] += [buy(user, first + 9, "mega_pack") for user, first in first_days]
+    feeds["iap_events"] = [row | {"payer_segment": "whale"} for row in feeds["iap_events"]]
+    before, after = (tuples(job(spark, folder)) for folder in (messy_data, deliver(data_dir, **feeds)))
+    assert [row[-2] for row in after] != [row[-2] for row in before]
+    assert [row[-1] for row in after] == pytest.approx([row[-1] for row in before])
+
+
 def test_clusters_are_tight_and_settled(spark, data):
     players = predictions.player_clusters(spark, data).toArrow().to_pandas().sort_values("user_pseudo_id")
     query = """SELECT count(*) FILTER (is_active_today), sum(gameplay_event_count)::INT, sum(ad_impression_count)::INT,
