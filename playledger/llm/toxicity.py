@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from playledger.llm.documents import map_pieces, texts_of
 from playledger.llm.training import labelled_sample
-from playledger.llm.words import CharacterTable, TextBatch, Words, bounds_of
+from playledger.llm.words import CharacterTable, TextBatch, Words, bounds_of, scramble
 from playledger.sources.scratch import materialize
 
 _IS_STOP = CharacterTable(lambda character: character in ".!?…", np.bool_)
 _IS_SPACE = CharacterTable(str.isspace, np.bool_)
-_LOWEST_BIAS = -20.0
+# By how many standard deviations a word must be too frequent in toxic documents to be suspect, and to be evident.
+_SUSPECT_EXCESS = 3
+_EVIDENT_EXCESS = 8
+_LOWEST_BIAS = -15.0
 _PATIENCE = 25
 
 
@@ -74,22 +77,37 @@ class NoisyOrModel:
     bias: float
 
 
-def _suspect_words(examples: DataFrame, toxic_share: float, size: int) -> pd.Index:
-    """The hashes of the words that most exceed their expected number of toxic documents."""
+def _suspect_words(examples: DataFrame, toxic_share: float, size: int) -> pd.Series:
+    """By word hash, the greatest excesses over the expected number of toxic documents.
+
+    Toxic documents that first use a word between the same neighbours count once. Otherwise every rare word
+    of a text with many near copies would look guilty.
+    """
 
     def count(piece: pa.RecordBatch) -> dict:
         words = Words.of(piece["text"].to_pylist())
-        terms, distinct = pd.factorize(words.hashes.view(np.int64))
-        owners, terms = np.divmod(pd.unique(words.owners * (len(distinct) + 1) + terms), len(distinct) + 1)
-        in_toxic = np.bincount(terms[piece["label"].to_numpy()[owners] == 1], minlength=len(distinct))
-        return {"word": distinct, "documents": np.bincount(terms), "toxic": in_toxic}
+        owners, hashes = words.owners, words.hashes.view(np.int64)
+        is_first = ~pd.Series(hashes + owners).duplicated().to_numpy()
+        is_toxic = piece["label"].to_numpy()[owners] == 1
+        contexts = (scramble(np.roll(words.hashes, 1)) + np.roll(words.hashes, -1)).view(np.int64)
+        # The neighbours of a text's first and last word belong to other texts.
+        contexts[(owners != np.roll(owners, 1)) | (owners != np.roll(owners, -1))] = contexts[:1] = contexts[-1:] = 0
+        in_toxic = np.flatnonzero(is_first & is_toxic)
+        in_clean, clean_counts = np.unique(hashes[is_first & ~is_toxic], return_counts=True)
+        return {
+            "word": np.append(hashes[in_toxic], in_clean),
+            "context": pa.concat_arrays([pa.array(contexts[in_toxic]), pa.nulls(len(in_clean), pa.int64())]),
+            "clean": np.append(np.zeros(len(in_toxic), np.int64), clean_counts),
+        }
 
-    counts = map_pieces(examples, count, "word long, documents long, toxic long")
-    totals = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
+    counts = map_pieces(examples, count, "word long, context long, clean long")
+    toxic = F.countDistinct("context")
+    totals = counts.groupBy("word").agg(toxic.alias("toxic"), (toxic + F.sum("clean")).alias("documents"))
     expected = F.col("documents") * toxic_share
     excess = (F.col("toxic") - expected) / F.sqrt(expected * (1 - toxic_share))
-    suspects = totals.where((F.col("toxic") >= 2) & (excess >= 3)).orderBy(excess.desc(), "word").limit(size)
-    return pd.Index([row.word for row in suspects.collect()], dtype=np.int64)
+    suspects = totals.where((F.col("toxic") >= 2) & (excess >= _SUSPECT_EXCESS)).select("word", excess.alias("excess"))
+    table = suspects.orderBy(F.desc("excess"), "word").limit(size).toArrow()
+    return pd.Series(table["excess"].to_numpy(), table["word"].to_numpy())
 
 
 @dataclass(frozen=True)
@@ -146,15 +164,20 @@ class _Bags:
         return loss, np.append(by_weight, by_bias)
 
 
-def _most_likely(bags: _Bags, words: int, penalty: float, tolerance: float = 1e-4) -> np.ndarray:
+def _most_likely(bags: _Bags, is_evident: np.ndarray, penalty: float, tolerance: float = 1e-4) -> np.ndarray:
     """Non-negative word weights under a lasso penalty, followed by the bias.
 
+    One offence per document is enough to explain the labels, so a lasso would discard every word that
+    happens to occur only beside others. Evident words therefore start as offensive and go unpenalised:
+    only clean documents can lower them.
+
     Each parameter has a step size of its own, which grows while its gradient keeps its sign (resilient
     propagation), so rare words learn as fast as frequent ones. The search ends when the loss stops falling.
     """
-    floors, penalties = np.append(np.zeros(words), _LOWEST_BIAS), np.append(np.full(words, penalty), 0)
-    parameters = np.append(np.zeros(words), -5.0)
-    steps, previous = np.full(words + 1, 0.1), np.zeros(words + 1)
+    floors = np.append(np.zeros(len(is_evident)), _LOWEST_BIAS)
+    penalties = np.append(np.where(is_evident, 0, penalty), 0)
+    parameters = np.append(np.where(is_evident, 3 - _LOWEST_BIAS, 0), -5.0)
+    steps, previous = np.full(len(parameters), 0.1), np.zeros(len(parameters))
     best, lowest, idle = parameters, np.inf, 0
     while idle < _PATIENCE:
         loss, gradient = bags.loss_and_gradient(parameters)
@@ -180,17 +203,18 @@ def fit_noisy_or(
     """Learn from the whole texts of at most ``max_examples`` of ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
     Spark counts the examples' words and reduces each example to where the ``vocabulary_size`` most suspect
-    ones occur. Only these positions are gathered for the fit. Null labels are ignored and repeated rows
-    count once. Without examples of both classes, the model finds nothing toxic.
+    ones occur. Only these positions are gathered for the fit. Null labels are ignored, and copies of a
+    text count once. Without examples of both classes, the model finds nothing toxic.
     """
-    examples = materialize(labelled_sample(documents, labels, max_examples).dropDuplicates(["doc_id"]))
+    sample = labelled_sample(documents, labels, max_examples)
+    examples = materialize(sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
     toxic_share = examples.agg(F.avg("label")).first()[0]
     if toxic_share in (None, 0, 1):
         return NoisyOrModel(pd.Index([], dtype=np.int64), np.zeros(0), _LOWEST_BIAS)
-    vocabulary = _suspect_words(examples, toxic_share, vocabulary_size)
-    parameters = _most_likely(_Bags.of(examples, vocabulary), len(vocabulary), penalty)
+    excess = _suspect_words(examples, toxic_share, vocabulary_size)
+    parameters = _most_likely(_Bags.of(examples, excess.index), excess.to_numpy() >= _EVIDENT_EXCESS, penalty)
     used = np.flatnonzero(parameters[:-1])
-    return NoisyOrModel(vocabulary[used], parameters[used], float(parameters[-1]))
+    return NoisyOrModel(excess.index[used], parameters[used], float(parameters[-1]))
 
 
 def score_toxicity(documents: DataFrame, model: NoisyOrModel, sentence_threshold: float = 0.5) -> DataFrame:
