@@ -13,11 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.documents import ascii_lower, identified_texts, unused_name, whole_text
+from playledger.operators.screening import screened
 from playledger.sources.scratch import materialize
 
 Keep = Literal["smallest", "largest"]
 
 
+class DigestCollision(RuntimeError):
+    """Two different texts agree in all their digests."""
+
+
 def _identity(text: Column) -> Column:
     """A digest, with the length and an unrelated checksum against which equal digests are verified."""
     return F.struct(
@@ -70,25 +75,41 @@ def _root_run(digests: DataFrame, keep: Keep, fan_in: int, entries_per_range: in
     return materialize(runs.select(F.inline_outer("entries")))
 
 
+def _require_equal_texts(copies: DataFrame, texts: DataFrame) -> None:
+    """Compare, byte for byte, every text that is about to be dropped with the one that stays."""
+    members = copies.select("doc_id", "text_hash", "identity", "kept").distinct()
+    suspects = screened(texts, members, ["doc_id"]).withColumn("text_hash", F.xxhash64("text"))
+    lowered = ascii_lower(F.col("text")).alias("text")
+    compared = materialize(suspects.join(members, ["doc_id", "text_hash"]).select("doc_id", "identity", "kept", lowered))
+    keepers = compared.where("kept").select("identity", F.col("text").alias("kept_text"))
+    if clash := compared.where("NOT kept").join(keepers, "identity").where("text != kept_text").select("doc_id").head():
+        raise DigestCollision(f"document {clash.doc_id} has the digests of a different text")
+
+
 def exact_duplicate_groups(
-    documents: DataFrame, keep: Keep = "smallest", fan_in: int = 4, entries_per_range: int = 256
+    documents: DataFrame,
+    keep: Keep = "smallest",
+    fan_in: int = 4,
+    entries_per_range: int = 256,
+    compare_texts: bool = True,
 ) -> DataFrame:
     """Group the documents whose texts are identical after lower-casing A to Z.
 
     Gives each input row's ``doc_id``, the ``keep_id`` of its group, the ``group_size``, whether it is
     ``kept``, the ``text_sha256`` of the lower-cased text and a ``text_hash`` of the text as it was.
-    ``fan_in`` runs meet in each merge; 2 gives the plain binomial tree. Texts are read once and never
-    shuffled: entries merge when their SHA-256, length and 64-bit checksum all agree.
+    ``fan_in`` runs meet in each merge; 2 gives the plain binomial tree. Entries merge only when their SHA-256,
+    length and 64-bit checksum all agree. With ``compare_texts``, the copies are then read again, and
+    ``DigestCollision`` is raised rather than drop a text that differs from its keeper.
 
     A null text counts as empty, and long texts are digested whole. Rows without an id are left out.
     Repeated rows each count toward the size and get the same answer. No rows give no rows.
     """
     if fan_in < 2:
         raise ValueError("a merge needs at least two runs")
-    lowered = identified_texts(documents).withColumn("lowered", ascii_lower(F.col("text")))
+    texts = identified_texts(documents)
     # Stored, so that a row keeps its run whichever executor reads it again.
     digests = materialize(
-        lowered.select(
+        texts.withColumn("lowered", ascii_lower(F.col("text"))).select(
             "doc_id",
             _identity(F.col("lowered")).alias("identity"),
             F.xxhash64("text").alias("text_hash"),
@@ -98,14 +119,12 @@ def exact_duplicate_groups(
     # Both sides are plain scans, which lets adaptive execution split a large group over several tasks.
     copied = _root_run(digests, keep, fan_in, entries_per_range).where(F.col("copies") > 1)
     keep_id = F.coalesce(_rank(F.col("rank"), keep), "doc_id")
-    return digests.join(copied, "identity", "left").select(
-        "doc_id",
-        keep_id.alias("keep_id"),
-        F.coalesce("copies", F.lit(1)).alias("group_size"),
-        (keep_id == F.col("doc_id")).alias("kept"),
-        F.lower(F.hex("identity.digest")).alias("text_sha256"),
-        "text_hash",
-    )
+    answers = {"keep_id": keep_id, "group_size": F.coalesce("copies", F.lit(1)), "kept": keep_id == F.col("doc_id")}
+    groups = digests.join(copied, "identity", "left").withColumns(answers).drop("run", "rank", "copies")
+    if compare_texts:
+        groups = materialize(groups)
+        _require_equal_texts(groups.where(F.col("group_size") > 1), texts)
+    return groups.select("doc_id", *answers, F.lower(F.hex("identity.digest")).alias("text_sha256"), "text_hash")
 
 
 def drop_exact_duplicates(documents: DataFrame, keep: Keep = "smallest") -> DataFrame:

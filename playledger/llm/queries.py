@@ -36,6 +36,18 @@ URL_RULES = (
 )
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "warez")
 
+# What ``exact_duplicates`` returns, in the most direct DuckDB SQL.
+EXACT_DUPLICATES_SQL = """
+    SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept,
+           sha256(lowered) AS text_sha256
+    FROM (
+        SELECT doc_id,
+               translate(ifnull(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered
+        FROM documents
+    )
+    WINDOW same AS (PARTITION BY lowered)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
