@@ -14,9 +14,16 @@ _BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table td th tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th", "tr"), "th": ("td", "th", "tr"), "tr": ("tr",)}
+_CLOSED_BY = {
+    "li": ("li",),
+    "tr": ("tr",),
+    **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
+    **dict.fromkeys(("td", "th"), ("td", "th", "tr")),
+}
 
 # Words in a class, id or role that mark something other than the article.
 _FURNITURE_WORDS = frozenset(
@@ -27,6 +34,8 @@ _FURNITURE_WORDS = frozenset(
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A character number beyond Unicode, which could have more digits than Python converts.
+_OVERLONG_CHARACTER = re.compile("&#[0-9]{20,};?")
 _DEEPEST = 100
 
 
@@ -67,11 +76,15 @@ class _TreeBuilder(HTMLParser):
         self._run_link_chars = 0
 
     def tree(self, html: str) -> Node:
-        self.feed(html)
+        self.feed(_OVERLONG_CHARACTER.sub("\ufffd", html))
         self.close()
         self._end_run()
         return self._blocks[0]
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read "<![" as the start of a comment, whereas the base class may raise."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self.handle_data(" ")
@@ -152,7 +165,7 @@ def _without_furniture(node: Node, page_chars: int, in_article: bool) -> list[No
 
 
 def parse(html: str) -> Node:
-    """The blocks of a page that hold visible text, with references decoded and white space collapsed."""
+    """The blocks of a page that hold visible text, with escaped characters decoded and white space collapsed."""
     page = _TreeBuilder().tree(html)
     for node in reversed([node for node in page.walk() if node.tag != TEXT]):
         _total(node)
