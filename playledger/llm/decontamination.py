@@ -33,9 +33,9 @@ class LeakSearch:
     Passages of ``passage_words`` are embedded in ``rank`` dimensions, fitted to about ``fit_passages`` of
     them, and are candidates from ``min_cosine``. An item's *overlap* is the share of its words in its longest
     common subsequence with the text nearby. It has leaked from ``min_overlap``, or from
-    ``min_overlap_with_answer`` beside its answer. So that function words alone never suffice, the rarer
-    half of its words must also reach ``min_rare_overlap``. An item without an answer is taken for a
-    completion task, whose answer is its last ``closing_words``. The benchmark is searched for in blocks of
+    ``min_overlap_with_answer`` beside its answer. So that function words alone never suffice, its rarer
+    words, half of all at least, must also reach ``min_rare_overlap``. An item without an answer is taken for
+    a completion task, whose answer is its last ``closing_words``. The benchmark is searched for in blocks of
     about ``block_chars`` characters, which bounds what is sent to the tasks.
     """
 
@@ -106,7 +106,8 @@ class _Index:
             item, owner = self.items[number], int(passages.owners[passage])
             # The passage may hold any part of the item, which a paraphrase may also have lengthened.
             first, reach = bounds[owner] + int(passages.first_words[passage]), item.words.length * 5 // 4
-            nearby = slice(max(first - reach, bounds[owner]), min(first + search.passage_words + reach, bounds[owner + 1]))
+            last = first + search.passage_words
+            nearby = slice(max(first - reach, bounds[owner]), min(last + reach, bounds[owner + 1]))
             terms = passages.terms[nearby].tolist()
             if item.rare_words.share_in(terms) < search.min_rare_overlap:
                 continue
@@ -128,7 +129,8 @@ def _index(texts: DataFrame, block: DataFrame, search: LeakSearch) -> _Index:
     items = []
     for row, own in zip(rows, map(slice, passages.words.bounds, passages.words.bounds[1:])):
         terms = passages.terms[own]
-        rare = terms[np.sort(np.argsort(-space.idf[terms], kind="stable")[: (len(terms) + 1) // 2])]
+        rarity = space.idf[terms]
+        rare = terms[rarity >= min(np.median(rarity), rarity.max() / 2)] if len(terms) else terms
         given = Words.of([row.answer or ""]).hashes.tobytes()
         answer = given or passages.words.hashes[own][-search.closing_words :].tobytes()
         items.append(_Item(row.item_id, Subsequence(terms.tolist()), Subsequence(rare.tolist()), answer))
