@@ -21,6 +21,7 @@ from playledger.llm.training import fit_logistic
 from playledger.sources.scratch import materialize
 
 _CANDIDATES = "doc_id long, kind string, start long, end long, votes array<tinyint>, traits array<string>"
+_BY_POSITION = ("start", "end", "kind")
 
 # Before any evidence, a labeler is believed to be right this often, as firmly as by this many observations.
 _PRIOR_RELIABILITY = 0.85
@@ -102,7 +103,8 @@ def _scored(candidates: DataFrame, max_examples: int) -> DataFrame:
         return candidates.withColumn("score", F.lit(0.0))
     labelled = _with_soft_labels(candidates)
     hashing = HashingTF(inputCol="evidence", outputCol="features", numFeatures=1 << 17, binary=True)
-    classifier = fit_logistic(hashing.transform(_examples(labelled, max_examples)), 0.5, lasso=False, tolerance=1e-6)
+    # Without an intercept, a span that resembles nothing stays at one half, however many others are personal.
+    classifier = fit_logistic(hashing.transform(_examples(labelled, max_examples)), penalty=0.5, intercept=False)
     scored = classifier.transform(hashing.transform(labelled.withColumn("evidence", _evidence())))
     return scored.withColumn("score", vector_to_array(F.col("probability"))[1])
 
@@ -120,7 +122,8 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.6, max_example
     texts = identified_texts(documents)
     scored = _scored(_voted_candidates(texts), max_examples)
     accepted = scored.where(F.col("kind").isin(*CERTAIN_KINDS) | (F.col("score") >= threshold))
-    ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), "kind", "start", "end", "score")
+    rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
+    ranked = F.struct(rank, "kind", "start", "end", "score")
     in_order = F.transform(F.sort_array(F.collect_set(ranked)), lambda span: span.dropFields("rank"))
     found = accepted.groupBy("doc_id").agg(in_order.alias("spans"))
     every_document = texts.select("doc_id").distinct().join(found, "doc_id", "left")
@@ -134,13 +137,13 @@ def redacted(text: Column, spans: Column) -> Column:
         return F.struct(done.alias("done"), position.cast("int").alias("position"))
 
     def step(state: Column, span: Column) -> Column:
-        position = state["position"]
-        marked = F.concat(text.substr(position + 1, span["start"] - position), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        position, marker = state["position"], F.format_string("[%s]", F.upper(span["kind"]))
+        marked = F.concat(text.substr(position + 1, span["start"] - position), marker)
         added = F.when(span["start"] >= position, marked).otherwise("")
         return reached(F.concat(state["done"], added), F.greatest(position, span["end"]))
 
     def finish(state: Column) -> Column:
         return F.concat(state["done"], F.substr(text, state["position"] + 1))
 
-    by_position = F.sort_array(F.transform(spans, lambda span: F.struct(*(span[n].alias(n) for n in ("start", "end", "kind")))))
-    return F.aggregate(by_position, reached(F.lit(""), F.lit(0)), step, finish)
+    by_position = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in _BY_POSITION)))
+    return F.aggregate(F.sort_array(by_position), reached(F.lit(""), F.lit(0)), step, finish)

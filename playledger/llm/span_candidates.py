@@ -32,7 +32,7 @@ _NUMBERED_KINDS = {
     "bank_account": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{9}",
     "birth_date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}",
-    "local_phone": r"(?:\([0-9]{2,5}\)|[0-9]{3,5})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}",
+    "local_phone": r"(?<![0-9] )(?:\([0-9]{2,5}\)|[0-9]{3,5})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?! [0-9])",
     "account_number": r"[0-9]{6,20}",
     "address": rf"[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}",
     "secret": r"(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+",

@@ -45,9 +45,10 @@ class Mention:
     def at(cls, document: str, span: Span) -> "Mention":
         """Read a span and its surroundings."""
         kind, start, end = span
-        parts = document[start:end], document[max(0, start - _CONTEXT_CHARS) : start], document[end : end + _CONTEXT_CHARS]
+        text, leading = document[start:end], document[max(0, start - _CONTEXT_CHARS) : start]
+        parts = text, leading, document[end : end + _CONTEXT_CHARS]
         words, before, after = (_WORD.findall(part.lower()) for part in parts)
-        return cls(kind, parts[0], words, before[-_CONTEXT_WORDS:], after[:_CONTEXT_WORDS])
+        return cls(kind, text, words, before[-_CONTEXT_WORDS:], after[:_CONTEXT_WORDS])
 
     def features(self) -> list[str]:
         """What the final classifier sees of the span, apart from the votes."""

@@ -27,7 +27,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     return texts_of(documents).join(F.broadcast(chosen), "doc_id")
 
 
-def fit_logistic(examples: DataFrame, penalty: float, lasso: bool, tolerance: float) -> LogisticRegressionModel:
+def fit_logistic(
+    examples: DataFrame, penalty: float, lasso: bool = False, intercept: bool = True, tolerance: float = 1e-6
+) -> LogisticRegressionModel:
     """Fit ``label`` to ``features`` under a ``weight``, or raise if the fit does not settle.
 
     ``penalty`` weighs the coefficients' absolute values (``lasso``) or half their squares against the summed loss.
@@ -37,6 +39,7 @@ def fit_logistic(examples: DataFrame, penalty: float, lasso: bool, tolerance: fl
         weightCol="weight",
         regParam=penalty / total_weight,
         elasticNetParam=float(lasso),
+        fitIntercept=intercept,
         standardization=False,
         tol=tolerance,
         maxIter=_MAX_ITERATIONS,
