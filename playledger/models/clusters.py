@@ -32,7 +32,7 @@ def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Col
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def with_cluster(traits: DataFrame, clusters: int = 5, restarts: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_cluster(traits: DataFrame, clusters: int = 5, restarts: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a ``cluster`` by k-means on the standardised logarithms of the traits.
 
     Most players look exactly like many others, so training runs on distinct points with weights.
@@ -46,8 +46,8 @@ def with_cluster(traits: DataFrame, clusters: int = 5, restarts: int = 3, seed:
 
     distinct = traits.groupBy(F.array(*point).alias("point")).count().sortWithinPartitions("point")
     points = materialize(distinct.select(array_to_vector("point").alias("features"), "count"))
-    # Seeds are drawn at random, as MLlib's default seeding can come up short of centres among few points.
-    trainer = KMeans(k=min(clusters, points.count()), initMode="random", weightCol="count", maxIter=_MAX_PASSES)
+    # Among few points a seeding step may add just one centre, and MLlib does not survive coming up short.
+    trainer = KMeans(k=min(clusters, points.count()), initSteps=clusters, weightCol="count", maxIter=_MAX_PASSES)
     fits = [trainer.setSeed(seed + attempt).fit(points) for attempt in range(restarts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     if best.summary.numIter >= _MAX_PASSES:

@@ -38,8 +38,8 @@ def fit_level_difficulty(cells: DataFrame) -> DataFrame:
     """
     cells = materialize(cells)
     attempts, fails = F.sum("attempts"), F.sum("fails")
-    raw_difficulty = F.log((fails + 2) / (attempts - fails + 2))
-    levels = cells.groupBy("level").agg(attempts, fails, raw_difficulty).toDF("level", "attempts", "fails", "difficulty")
+    raw_difficulty = F.log((fails + 2) / (attempts - fails + 2)).alias("difficulty")
+    levels = cells.groupBy("level").agg(attempts.alias("attempts"), fails.alias("fails"), raw_difficulty)
     parameter_count = sum(cells.agg(F.countDistinct(USER), F.countDistinct("level")).first())
 
     slope = F.col("slope") - F.col("difficulty")

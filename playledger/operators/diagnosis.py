@@ -14,7 +14,7 @@ from playledger.vocabulary import DAY, USER
 
 
 def _beside_the_day_before(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Each measure as ``current_<measure>`` and ``prior_<measure>``, on every day that has either. No row counts as 0."""
+    """Each measure as ``current_<name>`` and ``prior_<name>`` on every day that has either. An absent row is 0."""
     sides = one_row_each([{"on": F.col(DAY), "side": "current"}, {"on": F.date_add(DAY, 1), "side": "prior"}])
     sums = (
         F.zeroifnull(F.max(F.when(F.col("side") == side, F.col(measure)))).alias(f"{side}_{measure}")

@@ -42,7 +42,8 @@ class Experiment:
 
 def entry_measures(experiments: Sequence[Experiment]) -> Measures:
     """The daily gameplay sums that ``player_outcomes`` needs."""
-    return {f"entries_{n}": occurrences(named(test.entry_event)) for n, test in enumerate(experiments) if test.entry_event}
+    events = (test.entry_event for test in experiments)
+    return {f"entries_{n}": occurrences(named(event)) for n, event in enumerate(events) if event}
 
 
 def conversion_measures(experiments: Sequence[Experiment]) -> Measures:

@@ -65,7 +65,8 @@ def arpdau_device_shift(spark: SparkSession, data_dir: str, marts_dir: str | Non
 def revenue_drop_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day on which revenue fell, the spenders behind the drop, with their play, uninstalls and refunds."""
     warehouse = open_warehouse(spark, data_dir)
-    user_days = materialize(warehouse.user_days_with({"uninstalls": marts.occurrences(named(UNINSTALL))}).drop("country"))
+    uninstalls = {"uninstalls": marts.occurrences(named(UNINSTALL))}
+    user_days = materialize(warehouse.user_days_with(uninstalls).drop("country"))
     drops = diagnosis.drop_days(user_days, marts.latest_day(user_days.where("is_active_today")))
     spenders = diagnosis.spenders_behind(drops, user_days, warehouse.refunded_payments)
     segmented = marts.with_segment(spenders, warehouse.purchases)

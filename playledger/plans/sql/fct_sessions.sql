@@ -7,8 +7,8 @@ WITH happenings AS (
     )
     WHERE user_pseudo_id IS NOT NULL AND event_date IS NOT NULL AND event_timestamp_us IS NOT NULL
 ), paused AS (
-    SELECT *, event_timestamp_us - lag(event_timestamp_us) OVER (PARTITION BY user_pseudo_id ORDER BY event_timestamp_us)
-              AS pause
+    SELECT *, event_timestamp_us
+              - lag(event_timestamp_us) OVER (PARTITION BY user_pseudo_id ORDER BY event_timestamp_us) AS pause
     FROM happenings
 ), numbered AS (
     SELECT *, 1 + count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_pseudo_id ORDER BY event_timestamp_us)

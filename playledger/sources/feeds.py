@@ -104,4 +104,5 @@ class FeedStreams(Feeds):
 def _with_shard_from_folder(events: DataFrame) -> DataFrame:
     """Shards that were exported directly lack two columns, for which their folder's name stands in."""
     suffix = F.coalesce("shard_suffix", F.regexp_extract("_metadata.file_path", f".*/{SHARD_PREFIX}([^/]*)/", 1))
-    return events.withColumns({"shard_suffix": suffix, LOAD_DATE: F.coalesce(LOAD_DATE, shard_date(suffix.substr(-8, 8)))})
+    load_date = F.coalesce(LOAD_DATE, shard_date(suffix.substr(-8, 8)))
+    return events.withColumns({"shard_suffix": suffix, LOAD_DATE: load_date})

@@ -63,7 +63,8 @@ def test_spenders_behind_a_drop_share_a_rank_and_can_exceed_it(spark, data_dir):
 def test_refunds_are_capped_at_the_payment_and_can_unmake_a_payer(spark, data_dir):
     reversed_case = [refund(2, "b", 0, 4.0), refund(2, "b", 0, 4.0, "reversed", revision=2)]
     purchases = [pay("a", 0, 50.0, payer_segment="whale"), pay("b", 0, 4.0), pay("c", 0, 6.0)]
-    deliver(data_dir, iap_events=purchases, iap_refunds=[refund(1, "a", 0, 99.0), *reversed_case, refund(3, "c", 0, 3.0)])
+    notices = [refund(1, "a", 0, 99.0), *reversed_case, refund(3, "c", 0, 3.0)]
+    deliver(data_dir, iap_events=purchases, iap_refunds=notices)
     assert tuples(payers.net_player_ltv(spark, data_dir)) == [
         ("a", "whale", 50, 1, 50, 0, 0, "non_payer"),
         ("b", "non_payer", 4, 0, 0, 4, 4, "whale"),
@@ -126,8 +127,9 @@ def test_a_test_defined_on_the_command_line_is_read_over_its_own_window(spark, d
 
 def test_the_price_test_counts_days_0_to_6(spark, data_dir):
     # In this test only f is a control.
-    purchases = [pay("a", 6, 10.0, product_id="starter_bundle"), pay("b", 7, 99.0), pay("f", 0, 3.0, product_id="mega_pack")]
-    deliver(data_dir, game_events=[*(play(user, 0) for user in "abf"), play("a", 7), play("c", 1)], iap_events=purchases)
+    purchases = [pay("a", 6, 10.0, product_id="starter_bundle"), pay("f", 0, 3.0, product_id="mega_pack")]
+    played = [*(play(user, 0) for user in "abf"), play("a", 7), play("c", 1)]
+    deliver(data_dir, game_events=played, iap_events=[*purchases, pay("b", 7, 99.0)])
     expected = [("control", 1, 3, None, 0, 0, 0, 1, 0), ("treatment", 2, 5, 5, 1, 0.5, 10, 0, 0.5)]
     assert_close(tuples(experiments.price_test_readout(spark, data_dir)), expected)
 
@@ -171,11 +173,13 @@ def test_exactly_twice_the_median_is_no_anomaly_and_six_days_are_no_baseline(spa
     amounts = [1.0] * 6 + [9.0, 2.0, 2.01, 0.5, 0.49]
     deliver(data_dir, iap_events=[pay("a", on, usd) for on, usd in enumerate(amounts)])
     days = tuples(monitoring.metric_anomalies(spark, data_dir).where("metric = 'iap_revenue'"))
-    assert [row[3:] for row in days[6:]] == [(6, None, False), (7, 1, False), (8, 1, True), (9, 1, False), (10, 1, True)]
+    judged = [row[3:] for row in days[6:]]
+    assert judged == [(6, None, False), (7, 1, False), (8, 1, True), (9, 1, False), (10, 1, True)]
 
 
 def test_every_raw_dollar_is_accounted_for(spark, data_dir):
-    purchases = [pay("a", 0, 1.0)] * 3 + [pay(None, 0, 10.0, event_date=None), pay("a", 0, 100.0, event_date="soon")] * 2
+    unbookable = [pay(None, 0, 10.0, event_date=None), pay("a", 0, 100.0, event_date="soon")]
+    purchases = [pay("a", 0, 1.0)] * 3 + unbookable * 2
     deliver(data_dir, iap_events=purchases, ad_events=[ad("a", 0, "ad_impression", revenue_usd=5.0)])
     assert tuples(monitoring.revenue_reconciliation(spark, data_dir)) == [
         ("ad", 0, 0, 0, 0, 0, 0, True),

@@ -4,7 +4,6 @@ import hashlib
 from datetime import date
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from playledger.functions import dates, hashing, money

@@ -86,7 +86,7 @@ def test_gameplay_is_scanned_once_with_few_shuffles(spark, messy_data, name, mos
         ("ad_request_matching", 0, 2),
     ],
 )
-def test_scans_and_shuffles_including_those_before_a_stored_step(spark, messy_data, name, gameplay_scans, most_shuffles):
+def test_scans_and_shuffles_including_those_of_stored_steps(spark, messy_data, name, gameplay_scans, most_shuffles):
     with executed_plans(spark) as plans:
         all_jobs()[name](spark, messy_data).collect()
     work = "\n".join(plans)
