@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.sources.scratch import materialize
+from playledger.sources.tables import no_rows
 
 
 def with_root(rows: DataFrame, forest: DataFrame, node: str, name: str) -> DataFrame:
@@ -25,15 +26,17 @@ def _flattened(parents: DataFrame) -> DataFrame:
             return parents
 
 
-def join_components(forest: DataFrame, links: DataFrame) -> DataFrame:
-    """The forest after adding ``links``, whose ``left`` and ``right`` are roots of ``forest``.
+def join_components(forest: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The forest after adding ``links``, whose ``left`` and ``right`` are roots of ``forest`` if there is one yet.
 
     Each root is hooked under its smallest smaller neighbour, and the links are contracted along the
     hooks until none is left. Two such steps at least halve the number of roots that still have a link.
     """
+    if forest is None:
+        forest = no_rows(links.sparkSession, links.toDF("node", "root").schema)
     while not (links := materialize(links.where(F.col("left") != F.col("right")))).isEmpty():
-        smallest_neighbour = F.min(F.least("left", "right")).alias("root")
-        hooks = _flattened(materialize(links.groupBy(F.greatest("left", "right").alias("node")).agg(smallest_neighbour)))
+        by_greater_end = links.groupBy(F.greatest("left", "right").alias("node"))
+        hooks = _flattened(materialize(by_greater_end.agg(F.min(F.least("left", "right")).alias("root"))))
         forest = with_root(forest, hooks, "root", "root").unionByName(hooks)
         links = with_root(with_root(links, hooks, "left", "left"), hooks, "right", "right")
     return materialize(forest)

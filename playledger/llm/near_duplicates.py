@@ -1,9 +1,10 @@
 """Classes of near-duplicate documents: ProbMinHash, banding, exact verification and connected components.
 
-Documents whose signatures agree in a band share a *bucket*. A bucket is never expanded into all its pairs.
-Its members are compared with a pivot, which settles a group of near copies of any size in one pass. Only
-if it then still holds several classes do further pivots follow, until every pair in it has been compared,
-lies in one class, or is proved too far apart. No bucket is capped or skipped.
+Documents whose signatures agree in a band share a bucket, and the buckets with the same smallest member, their
+*hub*, form a *neighbourhood*. No pairs are ever listed. A neighbourhood is verified in *tiles* of bounded size, and
+most fit into one. In a larger one, every block of members meets one lot of pivots, which settles a group of
+near copies of any size in a single pass. Further lots follow only for members that are still outside its
+largest class and not proved too far from all others. Nothing is capped or skipped.
 """
 
 from dataclasses import dataclass
@@ -11,16 +12,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.components import join_components, with_root
 from playledger.llm.documents import identified_texts, map_pieces
-from playledger.llm.probminhash import ShingleSets, band_keys, probability_jaccard, signatures
+from playledger.llm.probminhash import ShingleSets, band_keys, merged_classes, signatures
+from playledger.operators.screening import screened
 from playledger.sources.scratch import materialize
 
-_PIVOT_GROWTH = 32
+_PIVOT_GROWTH = 8
+# A shorter text is counted as this many shingles, which bounds the number of texts in a tile.
+_LEAST_SIZE = 1024
 _ROUNDING = 1e-9
+_MEMBER = ("hub", "doc_id", "size", "class_id")
 
 
 @dataclass(frozen=True)
@@ -28,18 +33,14 @@ class Similarity:
     """Two texts are linked if their weighted shingles have a probability Jaccard of ``threshold`` or more.
 
     With these bands, a pair at exactly 0.8 shares no bucket once in 17,000 times, and one at 0.85 once in
-    four million.
+    four million. A tile holds two blocks of about ``block_shingles`` each.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_slots: int = 6
-
-    @property
-    def most_oddness(self) -> float:
-        """The greatest summed oddness of two linked texts; see ``_oddness``."""
-        return 1 / self.threshold - 1 + _ROUNDING
+    block_shingles: int = 1 << 17
 
     def shingled(self, texts: pa.Array) -> ShingleSets:
         """The weighted shingles of a piece of texts."""
@@ -55,114 +56,113 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return {
             "doc_id": piece["doc_id"],
             "fingerprint": [xxhash.xxh3_128_digest(b"".join(arrays)) for arrays in sets.each()],
+            "size": np.maximum(np.diff(sets.bounds), _LEAST_SIZE),
             "buckets": pa.FixedSizeListArray.from_arrays(keys.ravel(), similarity.bands),
         }
 
-    return materialize(map_pieces(texts, sketch, "doc_id long, fingerprint binary, buckets array<long>"))
-
+    return materialize(map_pieces(texts, sketch, "doc_id long, fingerprint binary, size long, buckets array<long>"))
 
-def _with_original(sketches: DataFrame) -> DataFrame:
-    """The documents that have the very shingles of one with a smaller id, their ``original``."""
-    originals = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.count("*").alias("size"))
-    copied = materialize(originals.where(F.col("size") > 1).drop("size"))
-    return materialize(sketches.drop("buckets").join(copied, "fingerprint").where("doc_id != original"))
 
+def _neighbourhoods(originals: DataFrame) -> DataFrame:
+    """The ``hub``, ``doc_id`` and ``size`` of all members, each in a class of its own."""
+    entries = originals.select("doc_id", "size", F.explode("buckets").alias("bucket"))
+    extremes = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+    shared = materialize(extremes.where("hub != last").drop("last"))
+    members = entries.join(shared, "bucket").select("hub", "doc_id", "size").distinct()
+    return materialize(members.withColumn("class_id", F.col("doc_id")))
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of all buckets with more than one, each in a class of its own."""
-    members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    extremes = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("majority"))
-    shared = materialize(extremes.where("first != majority").drop("first"))
-    return materialize(members.join(shared, "bucket").withColumns({"class_id": F.col("doc_id"), "oddness": F.lit(0.0)}))
 
+def _dealt(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of neighbourhoods with several classes, each in a ``block`` out of ``blocks``.
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several classes, with the largest as the ``majority``."""
-    members = materialize(members.drop("majority"))
-    sizes = members.groupBy("bucket", "class_id").count()
-    largest = F.max(F.struct("count", "class_id"))["class_id"]
-    buckets = sizes.groupBy("bucket").agg(F.count("*").alias("classes"), largest.alias("majority"))
-    return members.join(materialize(buckets.where(F.col("classes") > 1).drop("classes")), "bucket")
-
+    Those outside the largest class are also dealt into ``lots`` of pivots. Every pair from two classes has an
+    end among them, so the others need no ``lot``.
+    """
+    classes = members.groupBy("hub", "class_id").agg(F.sum("size").alias("size"))
+    plans = classes.groupBy("hub").agg(
+        F.max(F.struct("size", "class_id"))["class_id"].alias("majority"),
+        F.ceil(F.sum("size") / similarity.block_shingles).alias("blocks"),
+        F.ceil((F.sum("size") - F.max("size")) / similarity.block_shingles).alias("lots"),
+    )
+    block, lot = (F.pmod(F.xxhash64("doc_id"), count) for count in ("blocks", "lots"))
+    planned = members.select(*_MEMBER).join(materialize(plans.where("lots > 0")), "hub")
+    return materialize(planned.withColumns({"block": block, "lot": F.when(F.expr("class_id != majority"), lot)}))
 
-def _pivots(members: DataFrame, lots: int) -> DataFrame:
-    """Deal each bucket into ``lots`` and take the least odd member of each.
 
-    Every pair from two classes has an end outside the majority, whose members thus never need to be pivots.
-    """
-    outside = members.where(F.col("class_id") != F.col("majority"))
-    least_odd = F.min(F.struct("oddness", "doc_id", "class_id")).alias("pivot")
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(lots))
-    return materialize(outside.groupBy("bucket", lot).agg(least_odd).select("bucket", "pivot"))
+def _verified_links(dealt: DataFrame, texts: DataFrame, lots: int, similarity: Similarity) -> DataFrame:
+    """The links between classes in the tiles that pair each of the first ``lots`` with each block."""
 
+    def verify(tile: pa.Table) -> pa.Table:
+        classes = tile["class_id"].to_numpy()
+        merged = merged_classes(similarity.shingled(tile["text"]), classes, similarity.threshold - _ROUNDING)
+        classes, firsts = np.unique(classes, return_index=True)
+        return pa.table({"left": classes, "right": merged[firsts]})
 
-def _verified_links(members: DataFrame, pivots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of classes in which a pivot and a member of its bucket really are similar."""
-    undecided = (F.col("class_id") != F.col("pivot.class_id")) & (
-        F.col("oddness") + F.col("pivot.oddness") <= similarity.most_oddness
-    )
-    met = members.join(pivots, "bucket").where(undecided)
-    pairs = met.selectExpr("doc_id", "class_id", "pivot.doc_id AS pivot_id", "pivot.class_id AS pivot_class")
-    pivot_texts = texts.toDF("pivot_id", "pivot_text")
+    def tile(lot: Column, block: Column) -> Column:
+        return lot * F.col("blocks") + block
 
-    def verify(piece: pa.RecordBatch) -> dict:
-        sets = (similarity.shingled(piece[name]).each() for name in ("text", "pivot_text"))
-        linked = piece.filter(np.fromiter(map(probability_jaccard, *sets), float) >= similarity.threshold - _ROUNDING)
-        return {"left": linked["class_id"], "right": linked["pivot_class"]}
+    def below(count: Column) -> Column:
+        return F.sequence(F.lit(0), count - 1)
 
-    with_texts = materialize(pairs).distinct().join(pivot_texts, "pivot_id").join(texts, "doc_id")
-    return map_pieces(with_texts, verify, "left long, right long")
+    as_member = F.transform(below(F.least("lots", F.lit(lots))), lambda lot: tile(lot, F.col("block")))
+    as_pivot = F.transform(below(F.col("blocks")), lambda block: tile(F.col("lot"), block))
+    tiles = F.when(F.col("lot") < lots, F.array_union(as_member, as_pivot)).otherwise(as_member)
+    # Stored, so that adaptive execution can share out the copying of a pivot's text to its many tiles.
+    seats = materialize(dealt.select("hub", "doc_id", "class_id", F.explode(tiles).alias("tile")))
+    return seats.join(texts, "doc_id").groupBy("hub", "tile").applyInArrow(verify, "left long, right long")
 
 
-def _oddness(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that can still be linked to another class, with their ``oddness``.
+def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that can still be linked to another class.
 
-    That is the weight of a text's shingles that no member of another class has, over the weight of the
-    rest. Texts of oddness a and b have a similarity of at most 1 / (1 + a + b). This clears, without any
-    comparison, the large buckets of documents that only have a passage in common.
+    A text's similarity to any other is at most the share of its weight that lies in shingles which occur in
+    other classes. This clears, without any comparison, the many documents that only have a passage in common.
     """
 
     def unfold(piece: pa.RecordBatch) -> dict:
         sets = similarity.shingled(piece["text"])
-        ids = {name: piece[name].take(sets.owners) for name in ("doc_id", "class_id", "text_hash")}
-        return ids | {"shingle": sets.shingles.view(np.int64), "weight": sets.weights}
+        ids = {name: piece[name].take(sets.owners) for name in ("doc_id", "class_id")}
+        shares = sets.weights / np.bincount(sets.owners, sets.weights)[sets.owners]
+        return ids | {"shingle": sets.shingles.view(np.int64), "share": shares}
 
     open_texts = texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
-    schema = "doc_id long, class_id long, text_hash long, shingle long, weight double"
-    shingles = materialize(map_pieces(open_texts.withColumn("text_hash", F.xxhash64("text")), unfold, schema))
+    shingles = materialize(map_pieces(open_texts, unfold, "doc_id long, class_id long, shingle long, share double"))
     reach = shingles.groupBy("shingle").agg((F.min("class_id") != F.max("class_id")).alias("crosses"))
-    marked = shingles.join(materialize(reach.where("crosses")), "shingle", "left")
-    ratio = F.try_divide(F.sum("weight"), F.sum(F.when(F.col("crosses"), F.col("weight")))) - 1
-    per_text = marked.groupBy("doc_id", "text_hash").agg(ratio.alias("oddness"))
-    return materialize(per_text.where(F.col("oddness") <= similarity.most_oddness).drop("text_hash"))
-
-
-def _linked_forest(forest: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Grow the forest by the links inside the buckets."""
-    # The only shuffle of all texts. Later passes read just those that share a bucket.
-    texts = materialize(texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id").distinct())
-    lots = 1
-    while not members.isEmpty():
-        pivots = _pivots(members, lots)
-        forest = join_components(forest, _verified_links(members, pivots, texts, similarity))
-        waiting = members.join(pivots.select("bucket", "pivot.doc_id"), ["bucket", "doc_id"], "left_anti")
-        members = materialize(_unsettled(with_root(waiting, forest, "doc_id", "class_id")))
-        if not members.isEmpty():
-            linkable = members.drop("oddness").join(_oddness(members, texts, similarity), "doc_id")
-            members = materialize(_unsettled(linkable))
-        lots *= _PIVOT_GROWTH
-    return forest
+    crossing = shingles.join(materialize(reach.where("crosses")), "shingle").groupBy("doc_id")
+    enough = crossing.agg(F.sum("share").alias("share")).where(F.col("share") >= similarity.threshold - _ROUNDING)
+    return materialize(members.join(enough, "doc_id", "left_semi"))
+
+
+def _linked_forest(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The forest of all links inside the neighbourhoods."""
+    ids = members.select("doc_id").distinct()
+    texts = materialize(screened(texts, ids, ["doc_id"]).join(ids, "doc_id").distinct())
+    forest, lots = None, 1
+    while True:
+        dealt = _dealt(members, similarity)
+        forest = join_components(forest, _verified_links(dealt, texts, lots, similarity))
+        # A pivot has now met all of its neighbourhood, and leaves it.
+        waiting = dealt.where((F.col("lots") > lots) & (F.coalesce("lot", F.lit(lots)) >= lots))
+        if waiting.isEmpty():
+            return forest
+        reclassed = materialize(with_root(waiting, forest, "doc_id", "class_id"))
+        members, lots = _linkable(_dealt(reclassed, similarity), texts, similarity), lots * _PIVOT_GROWTH
 
 
 def _followers(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``root`` for every document that is not the smallest of its class."""
     texts = identified_texts(documents)
     sketches = _sketches(texts, similarity)
-    copies = _with_original(sketches)
-    members = _shared_buckets(sketches.join(copies, ["doc_id", "fingerprint"], "left_anti"))
-    copy_roots = copies.selectExpr("doc_id AS node", "original AS root")
-    forest = _linked_forest(copy_roots.limit(0), members, texts, similarity)
-    together = with_root(copy_roots, forest, "root", "root").unionByName(forest)
+    # Texts with the very same shingles are searched for once, as the one with the smallest id.
+    alike = [F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("size", "buckets"))]
+    originals = materialize(sketches.groupBy("fingerprint").agg(*alike, F.max("doc_id").alias("last")))
+    forest = _linked_forest(_neighbourhoods(originals), texts, similarity)
+
+    copied = originals.where("doc_id != last").select("fingerprint", F.col("doc_id").alias("root"))
+    copies = sketches.select("fingerprint", F.col("doc_id").alias("node")).join(
+        with_root(copied, forest, "root", "root"), "fingerprint"
+    )
+    together = copies.where("node != root").drop("fingerprint").unionByName(forest)
     return together.groupBy("node").agg(F.min("root").alias("root"))
 
 

@@ -105,3 +105,31 @@ def probability_jaccard(left: tuple[np.ndarray, np.ndarray], right: tuple[np.nda
     x, y = x[order], y[order]
     x_after, y_up_to = left[1].sum() - x.cumsum(), right[1].sum() - y.sum() + y.cumsum()
     return float(np.sum(1 / (x_after / x + y_up_to / y)))
+
+
+def merged_classes(sets: ShingleSets, classes: np.ndarray, threshold: float) -> np.ndarray:
+    """For each set, the smallest of ``classes`` that a chain of similarities from ``threshold`` connects it with.
+
+    A set is held against all later ones of other classes at once. If the common shingles make up shares
+    s and t of two sets' weights, their similarity is at most 1 / (1 / s + 1 / t - 1), so the exact value is
+    needed for little more than the links that really merge two classes.
+    """
+    distinct, terms = np.unique(sets.shingles, return_inverse=True)
+    classes, each = classes.copy(), sets.each()
+    sizes, totals = np.diff(sets.bounds), np.bincount(sets.owners, sets.weights)
+    own_weights = np.zeros(len(distinct))
+    for number in range(len(sets)):
+        others = number + np.flatnonzero(classes[number:] != classes[number])
+        if not len(others):
+            continue
+        own, theirs = terms[sets.bounds[number] : sets.bounds[number + 1]], spread(sets.bounds[others], sizes[others])
+        own_weights[own] = each[number][1]
+        met, starts = own_weights[terms[theirs]], bounds_of(sizes[others])[:-1]
+        own_weights[own] = 0
+        s = np.add.reduceat(met, starts) / totals[number]
+        t = np.add.reduceat(sets.weights[theirs] * (met > 0), starts) / totals[others]
+        for other in others[(s > 0) & (s * t >= threshold * (s + t - s * t))]:
+            low, high = sorted((classes[number], classes[other]))
+            if low != high and probability_jaccard(each[number], each[other]) >= threshold:
+                classes[classes == high] = low
+    return classes
