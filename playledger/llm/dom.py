@@ -27,11 +27,16 @@ _CLOSED_BY = {
 
 # Words in a class, id or role that mark something other than the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disclaimer footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright disclaimer discussion footer gdpr "
+    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
+    "share sharing sidebar social sponsor sponsored subscribe topbar widget".split()
 )
+# Words that mark the article or its own parts.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# A class that describes the layout or the topic, such as "has-sidebar", and not the element itself.
+_MODIFIER = re.compile(r"(?<!\S)(?:tag|category)-\S*|(?<![^\s_-])(?:has|with|no)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A character number beyond Unicode, which could have more digits than Python converts.
@@ -135,7 +140,7 @@ def _described(attributes: dict) -> tuple[tuple[str, ...], bool]:
     """An element's names, and whether it is hidden from readers."""
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    return tuple(map(str.lower, _NAME_WORD.findall(names))), is_hidden
+    return tuple(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))), is_hidden
 
 
 def _total(node: Node) -> None:
@@ -149,17 +154,25 @@ def _total(node: Node) -> None:
         node.has_headline |= child.has_headline
 
 
-def _without_furniture(node: Node, page_chars: int, in_article: bool) -> list[Node]:
-    """What is left of a node: itself, nothing, or just the headline from an article's own header."""
-    if node.tag == TEXT or node.tag == "h1" and in_article:
+def _is_furniture(node: Node, page_chars: int, ancestors: frozenset[str]) -> bool:
+    # Whatever it is called, an element with the headline and most of the text wraps the article.
+    if node.has_headline and (node.tag in ("article", "main") or 2 * node.chars > page_chars):
+        return False
+    # An article inside another is how HTML marks a reader's comment.
+    is_comment = node.tag == "article" and "article" in ancestors
+    return is_comment or node.tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(node.names)
+
+
+def _without_furniture(node: Node, page_chars: int, ancestors: frozenset[str] = frozenset()) -> list[Node]:
+    """What is left of a node below these tags: itself, nothing, or just the headings of the article's own header."""
+    if node.tag == TEXT or node.tag == "h1" and "article" in ancestors:
         return [node]
-    # A wrapper called "has-sidebar", or a form around the whole page, is no furniture.
-    is_wrapper = node.has_headline and (node.tag in ("article", "main") or 2 * node.chars > page_chars)
-    if not is_wrapper and (node.tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(node.names)):
-        is_own_header = in_article and "header" in (node.tag, *node.names)
-        return [inner for inner in node.walk() if inner.tag == "h1"] if is_own_header else []
-    in_article = in_article or node.tag in ("article", "main")
-    node.children = [kept for child in node.children for kept in _without_furniture(child, page_chars, in_article)]
+    if _is_furniture(node, page_chars, ancestors):
+        is_own = ancestors & {"article", "main"} or _ARTICLE_WORDS.intersection(node.names)
+        is_own_header = is_own and "header" in (node.tag, *node.names)
+        return [inner for inner in node.walk() if inner.tag in ("h1", "h2")] if is_own_header else []
+    ancestors |= {node.tag}
+    node.children = [kept for child in node.children for kept in _without_furniture(child, page_chars, ancestors)]
     _total(node)
     return [node]
 
@@ -169,5 +182,5 @@ def parse(html: str) -> Node:
     page = _TreeBuilder().tree(html)
     for node in reversed([node for node in page.walk() if node.tag != TEXT]):
         _total(node)
-    _without_furniture(page, page.chars, in_article=False)
+    _without_furniture(page, page.chars)
     return page

@@ -23,6 +23,8 @@ _CONSTANT_SHARE = 0.9
 _STORIES_FOR_A_SLOT = 2
 _STORIES_AMONG_VARYING = 3
 _STORIES_IN_AN_ARTICLE = 8
+# A slot that a smaller share of all stories fills is no part of the site's layout.
+_LAYOUT_SHARE = 0.2
 
 
 @dataclass(slots=True, eq=False)
@@ -38,13 +40,15 @@ class Slot:
     chars: int = 0
     link_chars: int = 0
 
-    def template_texts(self) -> set[str]:
+    def template_texts(self, story_count: int) -> set[str]:
         """The texts of this slot that are not content: the constant ones, or all if the slot is mostly links."""
         if self.is_headline and self.in_article:
             return set()
         if 2 * self.link_chars > self.chars and not (self.in_article or self.is_headline):
             return set(self.stories)
         filled = len(set().union(*self.stories.values()))
+        if filled < _LAYOUT_SHARE * story_count:
+            return set()
         constant = {text for text, stories in self.stories.items() if len(stories) >= _CONSTANT_SHARE * filled}
         if len(constant) == len(self.stories):
             return constant if filled >= _STORIES_FOR_A_SLOT else set()
@@ -120,7 +124,8 @@ class Wrapper:
                 slot.stories[node.text].add(story)
                 slot.chars += node.chars
                 slot.link_chars += node.link_chars
-        self._template_texts = {slot: slot.template_texts() for slot in set(self._slots.values()) if slot.tag == TEXT}
+        text_slots = {slot for slot in self._slots.values() if slot.tag == TEXT}
+        self._template_texts = {slot: slot.template_texts(len(stories)) for slot in text_slots}
         self._content_chars, self._uses = Counter(), Counter()
         for page in pages:
             self._weigh(page)
