@@ -80,7 +80,8 @@ def _require_equal_texts(copies: DataFrame, texts: DataFrame) -> None:
     members = copies.select("doc_id", "text_hash", "identity", "kept").distinct()
     suspects = screened(texts, members, ["doc_id"]).withColumn("text_hash", F.xxhash64("text"))
     lowered = ascii_lower(F.col("text")).alias("text")
-    compared = materialize(suspects.join(members, ["doc_id", "text_hash"]).select("doc_id", "identity", "kept", lowered))
+    found = suspects.join(members, ["doc_id", "text_hash"])
+    compared = materialize(found.select("doc_id", "identity", "kept", lowered))
     keepers = compared.where("kept").select("identity", F.col("text").alias("kept_text"))
     if clash := compared.where("NOT kept").join(keepers, "identity").where("text != kept_text").select("doc_id").head():
         raise DigestCollision(f"document {clash.doc_id} has the digests of a different text")

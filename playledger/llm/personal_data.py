@@ -82,7 +82,7 @@ def _evidence() -> Column:
 
 
 def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
-    """Weighted training rows. Each span is shown with its votes and without, so that its traits learn to stand alone."""
+    """Weighted training rows. A span is shown with its votes and without, so its traits learn to stand alone."""
     distinct = labelled.select("kind", "votes", "traits", "log_odds").distinct()
     sample = materialize(distinct.orderBy(F.xxhash64("votes", "traits")).limit(max_examples))
     is_silent = ~F.exists("votes", lambda vote: vote != 0)
