@@ -24,13 +24,13 @@ _STEPS_PER_CHECKPOINT = 4
 class Propagation:
     """How far scores spread, and when they block a host.
 
-    A host passes on ``damping`` of its score at each of ``steps`` steps. It is blocked if distrust makes up
-    more than ``block_share`` of its two scores and reaches ``min_distrust``, on a scale where every seed
-    brings in a score of 1. A host's links are spread over tasks in lots of ``links_per_task``.
+    A host passes on ``damping`` of its score at each step, until a step adds no more than ``tolerance`` of all score.
+    It is blocked if distrust makes up more than ``block_share`` of its two scores and reaches ``min_distrust``,
+    on a scale where every seed brings in a score of 1. Its links are spread over tasks in lots of ``links_per_task``.
     """
 
     damping: float = 0.85
-    steps: int = 20
+    tolerance: float = 0.005
     block_share: float = 0.5
     min_distrust: float = 1e-4
     links_per_task: int = 100_000
@@ -73,29 +73,37 @@ def _transitions(links: DataFrame, links_per_task: int) -> tuple[DataFrame, Data
     return senders, materialize(shares.toDF("seed", "host", "lot", "neighbour", "share"))
 
 
-def judge_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
-    """``host``, ``trust``, ``distrust`` and ``verdict`` for the hosts of ``links`` and ``seeds`` (``host``, ``seed``).
+def _propagated(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:
+    """The personalised PageRank (``score``) of each host from each kind of ``seed``, by power iteration.
 
-    Seeds keep their verdict, and one that has both is blocked. Repeated links add up; links to the same
-    host, and those with a null or empty end, are ignored. Score that reaches a host without links stays there.
+    Scores only grow, and by at most ``damping`` times as much as in the step before, so the iteration always ends.
     """
-    seeds = materialize(seeds.select("host", "seed").dropna().groupBy("host").agg(F.max("seed").alias("seed")))
     senders, transitions = _transitions(links, propagation.links_per_task)
     restarts = seeds.withColumn("score", F.lit(1 - propagation.damping))
 
     def added(left: DataFrame, right: DataFrame) -> DataFrame:
         together = left.unionByName(right, allowMissingColumns=True).groupBy("seed", "host")
-        return together.agg(F.sum("score").alias("score"), F.max("lots").alias("lots"))
+        return together.agg(F.sum("score").alias("score"), F.sum("gain").alias("gain"), F.max("lots").alias("lots"))
+
+    lot = F.explode(F.sequence(F.lit(0), F.col("lots") - 1))
+    passed_on = [(propagation.damping * F.col(name) * F.col("share")).alias(name) for name in ("score", "gain")]
+    scores = start = materialize(added(restarts.withColumn("gain", F.col("score")), senders.drop("total")))
+    while scores.agg(F.sum("gain") > propagation.tolerance * F.sum("score")).first()[0]:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            received = scores.where("score > 0").withColumn("lot", lot).join(transitions, ["seed", "host", "lot"])
+            scores = added(start.drop("gain"), received.select("seed", F.col("neighbour").alias("host"), *passed_on))
+        scores = materialize(scores)
+    return scores
 
-    scores = start = materialize(added(restarts, senders.drop("total")))
-    for step in range(1, propagation.steps + 1):
-        sent = scores.where("score > 0").withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
-        passed_on = (propagation.damping * F.col("score") * F.col("share")).alias("score")
-        received = sent.join(transitions, ["seed", "host", "lot"])
-        scores = added(start, received.select("seed", F.col("neighbour").alias("host"), passed_on))
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
 
+def judge_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
+    """``host``, ``trust``, ``distrust`` and ``verdict`` for the hosts of ``links`` and ``seeds`` (``host``, ``seed``).
+
+    Seeds keep their verdict, and one that has both is blocked. Repeated links add up; links to the same
+    host, and those with a null or empty end, are ignored. Score that reaches a host without links stays there.
+    """
+    seeds = materialize(seeds.select("host", "seed").dropna().groupBy("host").agg(F.max("seed").alias("seed")))
+    scores = _propagated(links, seeds, propagation)
     both = scores.groupBy("host").pivot("seed", [ALLOW, BLOCK]).sum("score").fillna(0).toDF("host", "trust", "distrust")
     trust, distrust = F.col("trust"), F.col("distrust")
     is_suspect = (distrust >= propagation.min_distrust) & (distrust > propagation.block_share * (trust + distrust))

@@ -1,4 +1,4 @@
-"""URL rules by hand, and trust propagation against a matrix iteration. All hosts are made up."""
+"""URL rules by hand, and trust propagation against the solution of its linear system. All hosts are made up."""
 
 import random
 
@@ -13,15 +13,13 @@ from tests.llm.corpus import keyed, table
 PAGES = "page_id long, url string, html string"
 
 
-def personalised_pagerank(weights: np.ndarray, seeds: list[int], steps: int) -> np.ndarray:
+def personalised_pagerank(weights: np.ndarray, seeds: list[int], damping: float) -> np.ndarray:
     moves = weights / weights.sum(axis=1, keepdims=True).clip(min=1)
-    scores = restarts = 0.15 * np.isin(range(len(weights)), seeds)
-    for _ in range(steps):
-        scores = restarts + 0.85 * scores @ moves
-    return scores
+    restarts = (1 - damping) * np.isin(range(len(weights)), seeds)
+    return np.linalg.solve(np.eye(len(weights)) - damping * moves.T, restarts)
 
 
-def test_scores_match_a_matrix_iteration_when_a_hub_is_split(spark):
+def test_scores_converge_to_the_exact_ones_when_a_hub_is_split(spark):
     pick = random.Random(6).randrange
     links = [(pick(30), pick(30), 1 + pick(3)) for _ in range(60)] + [(0, target, 1) for target in range(30)]
     weights = np.zeros((30, 30))
@@ -32,13 +30,13 @@ def test_scores_match_a_matrix_iteration_when_a_hub_is_split(spark):
     hosts = judge_hosts(
         table(spark, rows, "source string, target string, weight long"),
         table(spark, seeds, "host string, seed string"),
-        Propagation(steps=6, links_per_task=4),
+        Propagation(damping=0.5, tolerance=1e-4, links_per_task=4),
     )
     found = keyed(hosts, "host", "trust", "distrust", "verdict")
     trust, distrust, verdicts = zip(*(found[str(host)] for host in range(30)))
-    assert trust == pytest.approx(personalised_pagerank(weights, [0, 1], 6))
-    assert distrust == pytest.approx(personalised_pagerank(weights.T, [2, 3], 6))
-    judged = ["block" if bad > good else "allow" for good, bad in zip(trust, distrust)]
+    assert trust == pytest.approx(personalised_pagerank(weights, [0, 1], 0.5), abs=1e-4)
+    assert distrust == pytest.approx(personalised_pagerank(weights.T, [2, 3], 0.5), abs=1e-4)
+    judged = ["block" if bad > good and bad >= 1e-4 else "allow" for good, bad in zip(trust, distrust)]
     assert list(verdicts) == ["allow", "allow", "block", "block", *judged[4:]]
 
 
