@@ -11,7 +11,7 @@ from playledger.operators import checks, marts, retention
 from playledger.plans.staging import stage_ads, stage_gameplay, stage_purchases
 from playledger.plans.warehouse import MartTables, StoredWarehouse, Warehouse
 from playledger.sources.arrivals import FILES_NOTE, list_files
-from playledger.sources.catalog import register_tables, register_views
+from playledger.sources.catalog import register_tables
 from playledger.sources.feeds import Feeds
 from playledger.sources.schemas import EVENT_FEEDS
 from playledger.sources.scratch import materialize, output_dir
@@ -81,9 +81,8 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     for stage in (stage_gameplay, stage_ads, stage_purchases):
         stage(spark, data_dir)
-    stored = build_marts(spark, data_dir, out_dir)
-    register_views(stored.marts())
-    report = checks.run_suites(model_tests(name, rows) for name, rows in stored.marts().items())
+    offered = offer_marts(build_marts(spark, data_dir, out_dir).tables)
+    report = checks.run_suites(model_tests(name, rows) for name, rows in offered.items())
     if strict:
         report = materialize(report)
         checks.assert_passed(report)

@@ -55,14 +55,13 @@ def refresh_fact(feeds: Feeds, fact: StoredTable) -> list[date]:
     arrivals.refuse_changes(GAME_EVENTS, AD_EVENTS)
     if arrivals.is_empty and arrivals.only_grew(IAP_EVENTS):
         return []
-    arrived, notes = Warehouse(arrivals.feeds), arrivals.notes
-    touched = arrived.signals.select(DAY)
+    arrived = Warehouse(arrivals.feeds).signals
+    touched = arrived.select(DAY)
     if not arrivals.only_grew(IAP_EVENTS):
         corrected = marts.days_with_other_purchases(fact.read(), Warehouse(feeds).purchases)
-        touched = arrived.signals.where(F.col("iap_purchase_count").isNull()).select(DAY).union(corrected)
-        notes[FILES_NOTE][IAP_EVENTS] = arrivals.offered[IAP_EVENTS]
+        touched = arrived.where(F.col("iap_purchase_count").isNull()).select(DAY).union(corrected)
     days = distinct_periods(touched, DAY)
-    _rebuild_days(feeds, fact, days, notes)
+    _rebuild_days(feeds, fact, days, {FILES_NOTE: arrivals.offered})
     return days
 
 

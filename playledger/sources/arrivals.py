@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.sources.feeds import Feeds
-from playledger.sources.folders import literal_path
+from playledger.sources.folders import Folder, literal_path
 from playledger.sources.schemas import LOAD_DATE
 
 FILES_NOTE = "files"
@@ -29,7 +29,7 @@ class DeliveryRefused(ValueError):
 
 def list_files(feeds: Feeds, names: Iterable[str]) -> FileRecord:
     """The files of the named feeds, as a run over ``feeds`` reads them."""
-    roots = {name: feeds.path(name) for name in names}
+    roots = {name: Folder(feeds.spark, feeds.path(name)).qualified() for name in names}
     reader = feeds.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listings = (
         reader.load(literal_path(root)).select(F.lit(name), "path", "length", F.unix_millis("modificationTime"))
@@ -37,8 +37,7 @@ def list_files(feeds: Feeds, names: Iterable[str]) -> FileRecord:
     )
     record, read_until = {name: {} for name in roots}, (feeds.loaded_before or date.max).isoformat()
     for name, path, length, modified in reduce(DataFrame.union, listings).collect():
-        below_root = f"{path}/".rpartition(f"/{roots[name].rpartition('/')[2]}/")[2].rstrip("/")
-        record[name][below_root] = [length, modified, read_until]
+        record[name][path.removeprefix(roots[name]).lstrip("/")] = [length, modified, read_until]
     return record
 
 

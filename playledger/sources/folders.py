@@ -29,6 +29,10 @@ class Folder:
         child._path = self._hadoop_path(child.path)
         return child
 
+    def qualified(self) -> str:
+        """This path with its scheme, as listings spell it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """True for a folder, false for a file or nothing."""
         return self._fs.isDirectory(self._path)

@@ -98,6 +98,12 @@ def test_a_delivery_that_grows_after_it_was_applied_counts_once(spark, data_dir,
     assert tuples(exported, "run") == [(1,), (1,), (2,), (2,)]
 
 
+def test_rows_hidden_by_an_earlier_cutoff_come_back_with_the_next_run(spark, data_dir, out_dir):
+    incremental.refresh_revenue_daily(spark, deliver(data_dir, game_events=[play("late", 0, load_date=LATE)]), out_dir)
+    incremental.refresh_revenue_daily(spark, deliver(data_dir, game_events=[play("a", 0)]), out_dir, MIDWAY)
+    assert tuples(incremental.refresh_revenue_daily(spark, data_dir, out_dir), "user_pseudo_id") == [("a",), ("late",)]
+
+
 def test_a_refresh_leaves_the_files_of_untouched_dates_alone(spark, data_dir, out_dir):
     deliver(data_dir, game_events=[play("a", 0), play("a", 1), play("a", 2)])
     incremental.refresh_revenue_daily(spark, data_dir, out_dir)

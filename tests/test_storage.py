@@ -172,3 +172,9 @@ def test_a_nested_column_may_be_all_null_but_not_absent(spark, data_dir, out_dir
     pq.write_table(arrow_table("game_events", [play("b", 0)]).drop_columns(column), f"{data_dir}/game_events.parquet/z")
     with pytest.raises(DeliveryRefused, match=column):
         loading.load_game_shards(spark, data_dir, out_dir)
+
+
+def test_a_delivered_file_may_be_named_like_its_feed(spark, data_dir, out_dir):
+    loading.load_ad_events(spark, deliver(data_dir, ad_events=[ad("a", 0)]), out_dir)
+    pq.write_table(arrow_table("ad_events", [ad("b", 1)]), f"{data_dir}/ad_events.parquet/ad_events.parquet")
+    assert tuples(loading.load_ad_events(spark, data_dir, out_dir), "row_count") == [(1,), (1,)]
