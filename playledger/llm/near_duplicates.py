@@ -112,8 +112,8 @@ def _verified_links(dealt: DataFrame, texts: DataFrame, lots: int, similarity: S
     return seats.join(texts, "doc_id").groupBy("hub", "tile").applyInArrow(verify, "left long, right long")
 
 
-def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that can still be linked to another class.
+def _without_loners(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the would-be pivots that cannot be linked to another class.
 
     A text's similarity to any other is at most the share of its weight that lies in shingles which occur in
     other classes. This clears, without any comparison, the many documents that only have a passage in common.
@@ -121,16 +121,20 @@ def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
     def unfold(piece: pa.RecordBatch) -> dict:
         sets = similarity.shingled(piece["text"])
-        ids = {name: piece[name].take(sets.owners) for name in ("doc_id", "class_id")}
-        shares = sets.weights / np.bincount(sets.owners, sets.weights)[sets.owners]
-        return ids | {"shingle": sets.shingles.view(np.int64), "share": shares}
-
-    open_texts = texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
-    shingles = materialize(map_pieces(open_texts, unfold, "doc_id long, class_id long, shingle long, share double"))
+        rows = piece.drop_columns("text").take(sets.owners).to_pandas()
+        rows["shingle"] = sets.shingles.view(np.int64)
+        rows["share"] = sets.weights / np.bincount(sets.owners, sets.weights)[sets.owners]
+        # Of the near copies in a largest class, all that matters is which shingles they have between them.
+        return dict(rows[rows["is_pivot"] | ~rows.duplicated(["class_id", "shingle"])])
+
+    roles = dealt.groupBy("doc_id", "class_id").agg((F.count("lot") > 0).alias("is_pivot"))
+    schema = "doc_id long, class_id long, is_pivot boolean, shingle long, share double"
+    shingles = materialize(map_pieces(texts.join(roles, "doc_id"), unfold, schema))
     reach = shingles.groupBy("shingle").agg((F.min("class_id") != F.max("class_id")).alias("crosses"))
-    crossing = shingles.join(materialize(reach.where("crosses")), "shingle").groupBy("doc_id")
-    enough = crossing.agg(F.sum("share").alias("share")).where(F.col("share") >= similarity.threshold - _ROUNDING)
-    return materialize(members.join(enough, "doc_id", "left_semi"))
+    crossing = shingles.where("is_pivot").join(materialize(reach.where("crosses")), "shingle")
+    shares = crossing.groupBy("doc_id").agg(F.sum("share").alias("share"))
+    stays = F.col("lot").isNull() | (F.col("share") >= similarity.threshold - _ROUNDING)
+    return materialize(dealt.join(shares, "doc_id", "left").where(stays))
 
 
 def _linked_forest(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -146,7 +150,8 @@ def _linked_forest(members: DataFrame, texts: DataFrame, similarity: Similarity)
         if waiting.isEmpty():
             return forest
         reclassed = materialize(with_root(waiting, forest, "doc_id", "class_id"))
-        members, lots = _linkable(_dealt(reclassed, similarity), texts, similarity), lots * _PIVOT_GROWTH
+        members = _without_loners(_dealt(reclassed, similarity), texts, similarity)
+        lots *= _PIVOT_GROWTH
 
 
 def _followers(documents: DataFrame, similarity: Similarity) -> DataFrame:
