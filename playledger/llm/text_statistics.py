@@ -26,6 +26,9 @@ STATISTICS = (
     "repeated_line_share",
 )
 
+# Any text repeats its words more the longer it is, so repeats are counted within consecutive windows.
+_WINDOW_WORDS = 256
+
 _KINDS = ("lower", "upper", "digit", "space", "stop", "exclamation", "symbol")
 _KIND_OF_CATEGORY = {"L": "lower", "M": "lower", "N": "digit"}
 
@@ -66,8 +69,8 @@ def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
 def measure(texts: Sequence[str]) -> dict[str, np.ndarray]:
     """The ``STATISTICS`` of a piece of texts. A share of nothing is 0.
 
-    A stutter is a word that equals the one before it. The repeated shares count the words, pairs of
-    neighbouring words and lines that occurred earlier in the same text.
+    A stutter is a word that equals the one before it. A repeated line occurred earlier in the text, and a
+    repeated word or pair of neighbouring words earlier in its window.
     """
     words = Words.of(texts)
     owners, kinds = words.owners, _characters_by_kind(words.batch)
@@ -83,6 +86,7 @@ def measure(texts: Sequence[str]) -> dict[str, np.ndarray]:
 
     paired = np.flatnonzero(owners[1:] == owners[:-1])
     first, second = words.hashes[paired], words.hashes[paired + 1]
+    windows = scramble(((np.arange(len(owners)) - words.bounds[owners]) // _WINDOW_WORDS).view(np.uint64))
     return {
         "words": words.counts.astype(float),
         "mean_word_length": _ratio(letters + kinds["digit"], words.counts),
@@ -90,8 +94,8 @@ def measure(texts: Sequence[str]) -> dict[str, np.ndarray]:
         "upper_share": _ratio(kinds["upper"], letters),
         **{f"{kind}_share": _ratio(kinds[kind], visible) for kind in ("digit", "stop", "exclamation", "symbol")},
         "stutter_share": _ratio(per_text(owners[paired[first == second]]), words.counts),
-        "repeated_word_share": repeated_share(words.hashes, owners),
-        "repeated_pair_share": repeated_share(scramble(first) + second, owners[paired]),
+        "repeated_word_share": repeated_share(words.hashes + windows, owners),
+        "repeated_pair_share": repeated_share(scramble(first) + second + windows[paired], owners[paired]),
         "repeated_line_share": _ratio(lines - distinct_lines, lines),
     }
 

@@ -42,3 +42,8 @@ def test_statistics_by_hand():
         "repeated_line_share": 1 / 3,
     }
     assert tuple(measured) == STATISTICS and not any(values[1] for values in measured.values())
+
+
+def test_long_prose_seems_no_more_repetitive_than_short():
+    short, long = measure([prose("short", 1000), prose("long", 200_000)])["repeated_word_share"]
+    assert abs(long - short) < 0.05
