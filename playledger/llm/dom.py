@@ -41,6 +41,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A character number beyond Unicode, which could have more digits than Python converts.
 _OVERLONG_CHARACTER = re.compile("&#[0-9]{20,};?")
+_TAG_OPENING = re.compile("<[A-Za-z/!?]")
 _DEEPEST = 100
 
 
@@ -81,6 +82,9 @@ class _TreeBuilder(HTMLParser):
         self._run_link_chars = 0
 
     def tree(self, html: str) -> Node:
+        # Browsers ignore a tag that never ends, whereas the base class would rescan it from each "<".
+        if unfinished := _TAG_OPENING.search(html, html.rfind(">") + 1):
+            html = html[: unfinished.start()]
         self.feed(_OVERLONG_CHARACTER.sub("\ufffd", html))
         self.close()
         self._end_run()

@@ -90,7 +90,7 @@ def _grown(slot: Slot, shape: Shape, pairs: tuple) -> dict:
             child, below = matched[position]
             after = slot.children.index(child, after) + 1
         else:
-            tag, names, below = *child_shape[:2], ()
+            (tag, names, _), below = child_shape, ()
             child = Slot(tag, names, slot.is_headline or tag == "h1", slot.in_article or tag == "article")
             slot.children.insert(after, child)
             after += 1
@@ -167,19 +167,25 @@ class Wrapper:
         weighty = [node for node in articles if 3 * self._usual_chars(node) >= self._usual_chars(page)]
         if declared := [node for node in articles if node.has_headline] or weighty:
             return declared
-        while inner := next(self._narrower(page), None):
-            page = inner
-        return [page]
-
-    def _narrower(self, node: Node) -> Iterator[Node]:
+        root = next((node for node in page.walk() if node.tag == "main"), page)
+        title = self._title(root)
+        while inner := next(self._narrower(root, title), None):
+            root = inner
+        return [root]
+
+    def _title(self, root: Node) -> Node | None:
+        """The first varying h1, or else a lone h2. Several of those would be the headings of sections."""
+        headings = [node for node in root.walk() if node.tag in ("h1", "h2") and self._usual_chars(node)]
+        return next((node for node in headings if node.tag == "h1" or len(headings) == 1), None)
+
+    def _narrower(self, node: Node, title: Node | None) -> Iterator[Node]:
         """The children, best first, that could hold the whole article on their own."""
         total = sum(map(self._usual_chars, node.children))
         alike = Counter(self._slots[child] for child in node.children)
         containers = [child for child in node.children if child.tag not in _PROSE and alike[self._slots[child]] == 1]
         for child in containers:
-            # A headline with a line or two around it is a heading for its siblings.
-            if child.has_headline and len(child.children) + (child.children[0].tag != "h1") > 1:
-                if 4 * self._usual_chars(child) > total:
-                    yield child
+            # A block with little more than the title is only a heading for its siblings.
+            if title in child.walk() and self._usual_chars(child) > max(total / 4, 3 * self._usual_chars(title)):
+                yield child
         if not any(child.tag in (*_PROSE, "section") and self._usual_chars(child) for child in node.children):
             yield from (child for child in containers if 2 * self._usual_chars(child) > total)

@@ -33,6 +33,10 @@ TEMPLATES = {
         "<form><div class=qa><p>{noise}</p></div><div class=zb><div class=yc><h1>{title}</h1></div>"
         "<div class=xd>{body}</div></div><div class=we>Imprint</div></form>"
     ),
+    "no headline": (
+        "<p class=z>{noise}</p><div class=b><h2>{title}</h2>{body}</div>"
+        "<div class=c><div><p>{noise} {noise} {noise} {noise}</div><div><p>{noise} {noise} {noise}</div></div>"
+    ),
     "table": (
         "<table><tr><td colspan=2>Welcome<tr><td class=l><a href=/>{noise}</a>"
         "<td class=r><h1>{title}</h1>{body}</table>Last line of every page"
@@ -84,9 +88,10 @@ def test_a_quotation_that_two_of_many_stories_share_is_no_template():
         ("<article>x<ul><li>a<ul><li>b</ul><li>c</ul>y<hr>z</article>", ["x", "a", "b", "c", "y", "z"]),
         ("</div><p>1 < 2<span hidden>no</span><p style='display: none'>no<p>yes</i>", ["1 < 2", "yes"]),
         ("<div>" * 3000 + "deep", ["deep"]),
+        ("<p>cut off" + "<a " * 100_000, ["cut off"]),
         (f"<![odd[ x ]]><p>a&#{'9' * 5000};<style>p", ["a\ufffd"]),
     ],
-    ids=["inline", "lists", "hidden", "deep", "broken"],
+    ids=["inline", "lists", "hidden", "deep", "unfinished", "broken"],
 )
 def test_blocks_of_unusual_markup(html, blocks):
     assert articles(html) == [blocks]
