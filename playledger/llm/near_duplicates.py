@@ -8,8 +8,10 @@ largest class and not proved too far from all others. Nothing is capped or skipp
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -25,6 +27,8 @@ _PIVOT_GROWTH = 8
 # A shorter text is counted as this many shingles, which bounds the number of texts in a tile.
 _LEAST_SIZE = 1024
 _ROUNDING = 1e-9
+# No shingle is negative, so this one can stand for all that are known to occur in several classes.
+_GRANTED = -1
 _MEMBER = ("hub", "doc_id", "size", "class_id")
 
 
@@ -112,27 +116,39 @@ def _verified_links(dealt: DataFrame, texts: DataFrame, lots: int, similarity: S
     return seats.join(texts, "doc_id").groupBy("hub", "tile").applyInArrow(verify, "left long, right long")
 
 
+def _shingle_evidence(similarity: Similarity, piece: pa.RecordBatch) -> dict:
+    """One row per distinct shingle of a piece, with its ``lowest`` and ``highest`` class and the pivots' ``claims``.
+
+    A claim is the share of a pivot's weight that depends on the shingle. Where the piece itself shows a shingle in
+    two classes, the claims are granted on the spot and added up, so frequent shingles carry none into the shuffle.
+    """
+    sets = similarity.shingled(piece["text"])
+    rows = piece.drop_columns("text").take(sets.owners).to_pandas()
+    rows["shingle"] = sets.shingles.view(np.int64)
+    rows["share"] = sets.weights / np.bincount(sets.owners, sets.weights)[sets.owners]
+    reach = rows.groupby("shingle")["class_id"].agg(lowest="min", highest="max")
+
+    pivots = rows[rows["is_pivot"]]
+    is_granted = pivots["shingle"].map(reach["lowest"] != reach["highest"])
+    claims = pivots.groupby([pivots["shingle"].mask(is_granted, _GRANTED), "doc_id"])["share"].sum().reset_index()
+    reach = pd.concat([pd.DataFrame({"lowest": 0, "highest": 1}, [_GRANTED]), reach])
+    bounds = np.append(claims["shingle"].searchsorted(reach.index), len(claims))
+    entries = pa.StructArray.from_arrays([claims["doc_id"].to_numpy(), claims["share"].to_numpy()], ["doc_id", "share"])
+    return {"shingle": reach.index.to_numpy(), **reach, "claims": pa.ListArray.from_arrays(bounds, entries)}
+
+
 def _without_loners(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Drop the would-be pivots that cannot be linked to another class.
 
     A text's similarity to any other is at most the share of its weight that lies in shingles which occur in
     other classes. This clears, without any comparison, the many documents that only have a passage in common.
     """
-
-    def unfold(piece: pa.RecordBatch) -> dict:
-        sets = similarity.shingled(piece["text"])
-        rows = piece.drop_columns("text").take(sets.owners).to_pandas()
-        rows["shingle"] = sets.shingles.view(np.int64)
-        rows["share"] = sets.weights / np.bincount(sets.owners, sets.weights)[sets.owners]
-        # Of the near copies in a largest class, all that matters is which shingles they have between them.
-        return dict(rows[rows["is_pivot"] | ~rows.duplicated(["class_id", "shingle"])])
-
     roles = dealt.groupBy("doc_id", "class_id").agg((F.count("lot") > 0).alias("is_pivot"))
-    schema = "doc_id long, class_id long, is_pivot boolean, shingle long, share double"
-    shingles = materialize(map_pieces(texts.join(roles, "doc_id"), unfold, schema))
-    reach = shingles.groupBy("shingle").agg((F.min("class_id") != F.max("class_id")).alias("crosses"))
-    crossing = shingles.where("is_pivot").join(materialize(reach.where("crosses")), "shingle")
-    shares = crossing.groupBy("doc_id").agg(F.sum("share").alias("share"))
+    schema = "shingle long, lowest long, highest long, claims array<struct<doc_id: long, share: double>>"
+    evidence = materialize(map_pieces(texts.join(roles, "doc_id"), partial(_shingle_evidence, similarity), schema))
+    reach = evidence.groupBy("shingle").agg((F.min("lowest") != F.max("highest")).alias("crosses"))
+    granted = evidence.where(F.size("claims") > 0).join(materialize(reach.where("crosses")), "shingle")
+    shares = granted.select(F.inline("claims")).groupBy("doc_id").agg(F.sum("share").alias("share"))
     stays = F.col("lot").isNull() | (F.col("share") >= similarity.threshold - _ROUNDING)
     return materialize(dealt.join(shares, "doc_id", "left").where(stays))
 

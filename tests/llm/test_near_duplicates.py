@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from playledger.llm.components import join_components
-from playledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from playledger.llm.near_duplicates import Similarity, _without_loners, drop_near_duplicates, near_duplicate_classes
 from playledger.llm.probminhash import ShingleSets, probability_jaccard, signatures
 from tests.compare import tuples
 from tests.llm.corpus import keyed, prose, table, words
@@ -74,6 +74,16 @@ def test_classes_are_those_of_all_pairs(spark, similarity):
     assert tuples(classes) == [(doc_id, root, doc_id == root) for doc_id, root in expected.items()]
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 3, 100])
+def test_texts_that_only_share_a_passage_are_cleared_in_any_batching(spark, configured, rows_per_batch):
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
+    # Of each text's shingles, 96 are the passage's and as many as its id are its own.
+    rows = [(own, " ".join(words("passage", 100) + [f"x{own}y{n}" for n in range(own)])) for own in range(20, 30)]
+    texts = table(spark, rows).select("doc_id", "text")
+    dealt = texts.selectExpr("doc_id", "doc_id AS class_id", "nullif(doc_id, 29) AS lot")
+    assert tuples(_without_loners(dealt, texts, Similarity()), "doc_id") == list(zip([20, 21, 22, 23, 24, 29]))
+
+
 def test_long_texts_are_compared_whole_and_one_whole_row_stays(spark):
     opening, ending, other_ending = (prose(seed, 30_000) for seed in "abc")
     rows = [(1, opening + ending), (2, opening + other_ending), (3, f"{opening} Inserted. {ending}")]
