@@ -21,6 +21,7 @@ from playledger.llm.words import CharacterTable, TextBatch, Words, bounds_of, sc
 from playledger.sources.scratch import materialize
 
 _IS_STOP = CharacterTable(lambda character: character in ".!?…", np.bool_)
+_IS_BREAK = CharacterTable(lambda character: character in "\n。！？", np.bool_)
 _IS_SPACE = CharacterTable(str.isspace, np.bool_)
 # By how many standard deviations a word must be too frequent in toxic documents to be suspect, and to be evident.
 _SUSPECT_EXCESS = 3
@@ -30,12 +31,12 @@ _PATIENCE = 25
 
 
 def _sentence_breaks(batch: TextBatch) -> np.ndarray:
-    """The positions of line breaks, and of white space that follows a full stop or the like."""
+    """The positions of line breaks and full-width stops, and of white space that follows any other stop."""
     found = []
     for start, code_points in batch.stretches():
-        breaks = code_points == ord("\n")
+        breaks = _IS_BREAK[code_points]
         after_stop = np.flatnonzero(_IS_STOP[code_points]) + 1
-        breaks[after_stop] = _IS_SPACE[code_points[after_stop]]
+        breaks[after_stop] |= _IS_SPACE[code_points[after_stop]]
         found.append(np.flatnonzero(breaks) + start)
     return np.concatenate(found)
 

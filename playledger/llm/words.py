@@ -1,7 +1,7 @@
 """Splitting a batch of texts into hashed words, with array operations only.
 
-A word is a run of letters, digits and combining marks, compared without case. Scripts that are written
-without spaces therefore yield one word per phrase.
+A word is a run of letters, digits and combining marks, compared without case. Chinese and Japanese are written
+without spaces, so each of their characters counts as a word.
 """
 
 import unicodedata
@@ -13,6 +13,9 @@ import numpy as np
 _STRETCH_CHARS = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+# How the Unicode names of Chinese and Japanese characters begin, and a bit above all code points that marks these.
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA")
+_STANDS_ALONE = 1 << 21
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -71,7 +74,9 @@ class TextBatch:
 
 
 def _folded(character: str) -> int:
-    return ord(character.casefold()[0]) if unicodedata.category(character)[0] in "LNM" else 0
+    if unicodedata.category(character)[0] not in "LNM":
+        return 0
+    return ord(character.casefold()[0]) + _STANDS_ALONE * unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS)
 
 
 _FOLDED = CharacterTable(_folded, np.uint32)
@@ -80,11 +85,13 @@ _FOLDED = CharacterTable(_folded, np.uint32)
 def _hashed_words(offset: int, code_points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A polynomial hash of every word: weigh letters by position, sum them, and divide by the first weight."""
     letters = _FOLDED[code_points]
-    edges = np.flatnonzero(np.diff(letters != 0, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
+    is_letter = letters != 0
+    can_join = is_letter & (letters < _STANDS_ALONE)
+    is_apart = np.concatenate([[True], ~(can_join[:-1] & can_join[1:]), [True]])
+    starts, ends = np.flatnonzero(is_letter & is_apart[:-1]), np.flatnonzero(is_letter & is_apart[1:]) + 1
     powers, inverses = (np.full(len(letters), base, np.uint64).cumprod() for base in (_BASE, _INVERSE_BASE))
     powers *= letters
-    sums = np.diff(powers.cumsum(out=powers)[ends], prepend=np.uint64(0))
+    sums = np.diff(powers.cumsum(out=powers)[ends - 1], prepend=np.uint64(0))
     return scramble(sums * inverses[starts]), starts + offset, ends + offset
 
 

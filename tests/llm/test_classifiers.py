@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from playledger.llm import queries, toxicity
 from playledger.llm.quality import Rule, drop_low_quality, fit_rule_ensemble, score_quality, tree_rules
 from playledger.llm.text_statistics import measure
-from playledger.llm.toxicity import fit_noisy_or, score_toxicity
+from playledger.llm.toxicity import NoisyOrModel, fit_noisy_or, score_toxicity
+from playledger.llm.words import Words
 from tests.compare import tuples
 from tests.llm.corpus import keyed, prose, table
 
@@ -81,6 +83,13 @@ def test_document_labels_alone_locate_offending_sentences(spark):
     assert found[902][0] < 0.5 < found[903][0]
 
 
+def test_full_width_stops_end_a_sentence_without_a_space(spark):
+    text = "天气很好。你真蠢！明天见。"
+    model = NoisyOrModel(pd.Index(Words.of(["蠢"]).hashes.view(np.int64)), np.array([20.0]), -10.0)
+    (scored,) = score_toxicity(table(spark, [(1, text)]), model).collect()
+    assert [text[start:end] for start, end, _ in scored.offending] == ["你真蠢"]
+
+
 @pytest.mark.parametrize("labels, quality", [([], 1 / 2), ([(1, 1)], 2 / 3), ([(1, 1), (2, 0)], 1 / 2)])
 def test_with_nothing_to_learn_from_all_texts_score_alike(spark, labels, quality):
     documents, labelled = table(spark, [(1, "Same."), (2, "Same.")]), table(spark, labels, LABELS)

@@ -2,18 +2,20 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playledger.llm.probminhash import ShingleSets, probability_jaccard
 from playledger.llm.text_statistics import STATISTICS, measure
 from playledger.llm.words import Words
 from tests.llm.corpus import prose
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("aAbé9 .\n—玩🙂", max_size=30), min_size=1, max_size=6))
+@given(st.lists(st.text("aAbé9 .\n—玩の한🙂", max_size=30), min_size=1, max_size=6))
 def test_words_are_found_and_hashed_like_a_regular_expression_would(texts):
-    expected = [re.findall(r"\w+", text.lower()) for text in texts]
+    expected = [re.findall(r"[玩の]|[^\W玩の]+", text.lower()) for text in texts]
     words = Words.of(texts)
     spelled = [words.batch.joined[start:end].lower() for start, end in zip(words.starts, words.ends)]
     assert spelled == sum(expected, []) and words.counts.tolist() == list(map(len, expected))
@@ -25,6 +27,12 @@ def test_a_text_of_many_stretches_has_the_words_of_its_parts():
     assert Words.of([part * 150]).hashes.tolist() == Words.of([part]).hashes.tolist() * 150
 
 
+def test_one_changed_character_leaves_a_text_without_spaces_a_near_copy():
+    text = "".join(chr(ord("一") + n) for n in range(104))
+    sets = ShingleSets.of([text, f"{text[:50]}の{text[51:]}"], 5)
+    assert probability_jaccard(*sets.each()) == pytest.approx(95 / 105)
+
+
 def test_statistics_by_hand():
     measured = measure(["Go go GO!\nab # 12\nab # 12", ""])
     assert {name: values[0] for name, values in measured.items()} == {
