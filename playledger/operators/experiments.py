@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from playledger.functions.hashing import CONTROL, TREATMENT, variant
 from playledger.functions.money import money, ratio, total
 from playledger.functions.rows import one_row_each
-from playledger.operators.marts import Measures, active_on, observed, occurrences, on_days, per_player
+from playledger.operators.marts import (
+    Measures,
+    active_on,
+    as_horizon,
+    last_played,
+    observed,
+    occurrences,
+    on_days,
+    per_player,
+)
 from playledger.operators.retention import retention_cohorts
 from playledger.vocabulary import USER
 
@@ -52,16 +61,18 @@ def planned_scenarios(starter_conversion: Column, day1_retention: Column) -> dic
     return {**starter, PUSH_TEST: (day1_retention, day1_retention + PUSH_LIFT)}
 
 
-def baselines(player_days: DataFrame, purchases: DataFrame, horizon: Column) -> DataFrame:
+def baselines(player_days: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row with the measured starter conversion, day-1 retention and installs per day."""
     cohorts = player_days.groupBy("cohort_date").agg(
-        F.count_if(on_days(0)).alias("size"), F.count_if(on_days(1) & F.col("is_active_today")).alias("returned")
+        F.count_if(on_days(0)).alias("size"),
+        F.count_if(on_days(1) & F.col("is_active_today")).alias("returned"),
+        as_horizon(last_played()),
     )
     # A product that was never sold has no baseline, which is not the same as a baseline of zero.
     buyers_if_sold = F.when(F.count("*") > 0, F.countDistinct(USER))
     starter_buyers = purchases.where(F.col("product_id") == STARTER_PRODUCT).agg(buyers_if_sold).scalar()
     return (
-        cohorts.withColumn("observed_size", F.when(observed(1, horizon), F.col("size")))
+        cohorts.withColumn("observed_size", F.when(observed(1, F.col("horizon")), F.col("size")))
         .agg(
             F.sum("size").alias("players"),
             ratio(F.sum("returned"), F.sum("observed_size")).alias("day1_retention"),

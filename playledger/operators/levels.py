@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from playledger.functions.events import named
 from playledger.functions.money import ratio
-from playledger.operators.marts import Measures, active_on, observed, occurrences, on_days, per_player
+from playledger.operators.marts import (
+    Measures,
+    active_on,
+    as_horizon,
+    last_played,
+    observed,
+    occurrences,
+    on_days,
+    per_player,
+)
 from playledger.operators.ordering import group_total
 from playledger.vocabulary import DAY, USER
 
@@ -19,15 +28,19 @@ def activation_measures() -> Measures:
     return {"completions": occurrences(named(LEVEL_COMPLETE))}
 
 
-def first_day_activation(player_days: DataFrame, horizon: Column) -> DataFrame:
+def first_day_activation(player_days: DataFrame) -> DataFrame:
     """How many levels players completed on their first day, by whether they came back on the next."""
     completed = F.sum(F.when(on_days(0), F.col("completions")))
     group = ["returned_day1"]
+    outcomes = {"returned_day1": active_on(1), "levels_completed": completed}
     return (
-        per_player(player_days, {"returned_day1": active_on(1), "levels_completed": completed})
-        .where(observed(1, horizon))
-        .groupBy(*group, "levels_completed")
-        .agg(F.count("*").alias("players"), F.sum("levels_completed").alias("levels"))
+        per_player(player_days, {**outcomes, "last_played": last_played()})
+        .groupBy("cohort_date", *outcomes)
+        .agg(F.count("*").alias("players"), as_horizon(F.max("last_played")))
+        .where(observed(1, F.col("horizon")))
+        .groupBy(*outcomes)
+        .agg(F.sum("players").alias("players"))
+        .withColumn("levels", F.col("players") * F.col("levels_completed"))
         .withColumn("share_of_group", ratio("players", group_total("players", group)))
         .withColumn("group_mean_levels", ratio(group_total("levels", group), group_total("players", group)))
         .drop("levels")

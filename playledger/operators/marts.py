@@ -268,6 +268,19 @@ def active_on(day_offset: int) -> Column:
     return F.bool_or(on_days(day_offset) & F.col("is_active_today"))
 
 
+def last_played() -> Column:
+    """Aggregate over player-days: the latest one with gameplay."""
+    return F.max(F.when(F.col("is_active_today"), F.col(DAY)))
+
+
+def as_horizon(latest_in_group: Column) -> Column:
+    """The latest of an aggregate's dates over all groups, which spares a second pass over the gameplay.
+
+    The groups meet in one task, so they must be a summary by date or cohort, and must cover every player.
+    """
+    return F.max(latest_in_group).over(Window.partitionBy()).alias("horizon")
+
+
 def observed(day_offset: Column | int, horizon: Column) -> Column:
     """True if a cohort has reached this age by the horizon, the last day on which anyone played."""
     return F.datediff(horizon, "cohort_date") >= day_offset

@@ -6,12 +6,12 @@ yet reached an age is left out at that age, since it would otherwise count as lo
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.money import ratio, rounded_ratio
 from playledger.functions.rows import one_row_each, one_row_per_dimension
-from playledger.operators.marts import active_on, is_active, observed, on_days, per_player
+from playledger.operators.marts import active_on, as_horizon, is_active, last_played, observed, on_days, per_player
 from playledger.vocabulary import DAY, USER
 
 MAX_OFFSET = 30
@@ -39,11 +39,10 @@ def retention_cohorts(
         F.count("*").alias("seen"), F.count_if("is_active_today").alias("active")
     )
     returns = F.when(F.col("day_offset") <= max(offsets), F.struct(F.col("day_offset").cast("long"), "active"))
-    last_played = F.max(F.when(F.col("active") > 0, F.date_add("cohort_date", "day_offset")))
     cohorts = cells.groupBy(*cohort).agg(
         F.sum(F.when(on_days(0), F.col("seen"))).alias("cohort_size"),
         F.map_from_entries(F.collect_list(returns)).alias("returns"),
-        F.max(last_played).over(Window.partitionBy()).alias("horizon"),
+        as_horizon(F.max(F.when(F.col("active") > 0, F.date_add("cohort_date", "day_offset")))),
     )
     retained = F.zeroifnull(F.try_element_at("returns", "day_offset"))
     return (
@@ -100,27 +99,30 @@ def by_dimension(split_cohorts: DataFrame, dimensions: Sequence[str]) -> DataFra
     return pooled(stacked, by=["dimension", "dimension_value"])
 
 
-def conditional(
-    player_days: DataFrame, horizon: Column, steps: Sequence[tuple[int, int]] = ((1, 7), (7, 30))
-) -> DataFrame:
+def conditional(player_days: DataFrame, steps: Sequence[tuple[int, int]] = ((1, 7), (7, 30))) -> DataFrame:
     """Of the players active at one age, the share also active at a later one.
 
     ``retention_ratio`` beside it is the quotient of the two plain rates. It is often quoted as the
     same thing, but can exceed 1 because it does not follow the same players.
     """
     ages = sorted({age for step in steps for age in step})
-    players = per_player(player_days, {f"active_{age}": active_on(age) for age in ages})
+    returns = {f"active_{age}": active_on(age) for age in ages}
+    players = per_player(player_days, {**returns, "last_played": last_played()})
+    groups = players.groupBy("cohort_date", *returns).agg(F.count("*").alias("size"), as_horizon(F.max("last_played")))
+
+    def players_who(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("size"))))
 
     def reached(age: int) -> Column:
         return observed(age, F.col("horizon"))
 
     def plain_rate(age: int) -> Column:
-        return ratio(F.count_if(f"active_{age}"), F.count_if(reached(age)))
+        return ratio(players_who(F.col(f"active_{age}")), players_who(reached(age)))
 
     lines = []
     for start, end in steps:
         in_base = F.col(f"active_{start}") & reached(end)
-        base, returned = F.count_if(in_base), F.count_if(in_base & F.col(f"active_{end}"))
+        base, returned = players_who(in_base), players_who(in_base & F.col(f"active_{end}"))
         lines.append(
             {
                 "from_day": start,
@@ -131,10 +133,10 @@ def conditional(
                 "retention_ratio": ratio(plain_rate(end), plain_rate(start)),
             }
         )
-    return players.withColumn("horizon", horizon).select(one_row_each(lines))
+    return groups.select(one_row_each(lines))
 
 
-def rolling(signals: DataFrame, horizon: Column, max_offset: int = MAX_OFFSET) -> DataFrame:
+def rolling(signals: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:
     """Per cohort and age, the players who were active at that age or at any later one."""
     lives = signals.groupBy(USER).agg(
         F.min(DAY).alias("cohort_date"), F.max(F.when(is_active(), F.col(DAY))).alias("last_active_date")
@@ -142,14 +144,14 @@ def rolling(signals: DataFrame, horizon: Column, max_offset: int = MAX_OFFSET) -
     survived = F.datediff("last_active_date", "cohort_date") >= F.col("day_offset")
     return (
         lives.groupBy("cohort_date", "last_active_date")
-        .count()
+        .agg(F.count("*").alias("count"), as_horizon(F.col("last_active_date")))
         .withColumn("day_offset", _offset_rows(range(max_offset + 1)))
+        .where(observed(F.col("day_offset"), F.col("horizon")))
         .groupBy("cohort_date", "day_offset")
         .agg(
             F.sum("count").alias("cohort_size"),
             F.sum(F.when(survived, F.col("count")).otherwise(0)).alias("surviving_users"),
         )
-        .where(observed(F.col("day_offset"), horizon))
         .withColumn("rolling_rate", ratio("surviving_users", "cohort_size"))
     )
 

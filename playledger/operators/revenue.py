@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.money import money, ratio, rounded_ratio, total
 from playledger.functions.rows import one_row_per_dimension
-from playledger.operators.marts import observed, on_days, per_player
+from playledger.operators.marts import as_horizon, last_played, observed, on_days, per_player
 from playledger.operators.ordering import (
     cumulative_counts,
     group_total,
@@ -195,7 +195,7 @@ def bucket_makeup(kinds: DataFrame, buckets: Mapping[str, float] = CONCENTRATION
     )
 
 
-def windowed_ltv(player_days: DataFrame, horizon: Column, ages: Sequence[int] = LTV_HORIZONS) -> DataFrame:
+def windowed_ltv(player_days: DataFrame, ages: Sequence[int] = LTV_HORIZONS) -> DataFrame:
     """Each cohort's revenue and payers up to fixed ages, for the ages that it has reached.
 
     A player counts as a payer on the day of their first purchase only, so that cohort-days can be
@@ -209,18 +209,19 @@ def windowed_ltv(player_days: DataFrame, horizon: Column, ages: Sequence[int] =
             F.count_if(on_days(0)).alias("installs"),
             F.count_if("converts").alias("new_payers"),
             total("total_revenue_usd").alias("revenue"),
+            as_horizon(last_played()),
         )
     )
     return (
         cohort_days.withColumn("horizon_days", F.explode(F.lit(list(ages))))
         .where(F.col("day_offset") <= F.col("horizon_days"))
+        .where(observed(F.col("horizon_days"), F.col("horizon")))
         .groupBy("cohort_date", "horizon_days")
         .agg(
             F.sum("installs").alias("cohort_size"),
             F.sum("new_payers").alias("payers"),
             total("revenue").alias("revenue_usd"),
         )
-        .where(observed(F.col("horizon_days"), horizon))
         .withColumn("avg_ltv_usd", ratio("revenue_usd", "cohort_size"))
         .withColumn("conversion_rate", ratio("payers", "cohort_size"))
     )

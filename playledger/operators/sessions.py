@@ -9,7 +9,7 @@ from playledger.functions.dates import floor_div
 from playledger.functions.hashing import session_id
 from playledger.functions.money import total
 from playledger.functions.rows import one_row_each
-from playledger.operators.marts import timed_signals
+from playledger.operators.marts import as_horizon, timed_signals
 from playledger.vocabulary import DAY, TIME_US, UNKNOWN, UNKNOWN_FEED_COUNTRY, USER
 
 ACTIVE_USER_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
@@ -87,7 +87,7 @@ def with_first(rows: DataFrame, gameplay: DataFrame, *traits: str) -> DataFrame:
     return rows.join(reported, USER, "left").fillna(UNKNOWN, list(traits))
 
 
-def growth_accounting(gameplay: DataFrame, horizon: Column) -> DataFrame:
+def growth_accounting(gameplay: DataFrame) -> DataFrame:
     """Each day's active users as new, continuing from yesterday or returning, and yesterday's who are gone."""
     history = Window.partitionBy(USER).orderBy(DAY)
     since, until = F.datediff(DAY, F.lag(DAY).over(history)), F.datediff(F.lead(DAY).over(history), DAY)
@@ -104,8 +104,10 @@ def growth_accounting(gameplay: DataFrame, horizon: Column) -> DataFrame:
         .agg(
             F.count_if(move != "lapsed").alias("dau"),
             *(F.count_if(move == kind).alias(f"{kind}_users") for kind in ("new", "continuing", "returning", "lapsed")),
+            as_horizon(F.max(F.when(move != "lapsed", F.col(DAY)))),
         )
-        .where(F.col(DAY) <= horizon)
+        .where(F.col(DAY) <= F.col("horizon"))
+        .drop("horizon")
     )
 
 

@@ -34,7 +34,7 @@ def assign_variant(spark: SparkSession, data_dir: str, marts_dir: str | None = N
 def experiment_sample_size(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Players per arm and days needed to read each test, from measured baselines and the install rate."""
     warehouse = open_warehouse(spark, data_dir, marts_dir)
-    baselines = experiments.baselines(warehouse.player_days, warehouse.purchases, warehouse.horizon)
+    baselines = experiments.baselines(warehouse.player_days, warehouse.purchases)
     scenarios = experiments.planned_scenarios(F.col("starter_conversion"), F.col("day1_retention"))
     return experiments.sample_sizes(baselines, scenarios)
 

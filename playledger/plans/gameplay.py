@@ -46,14 +46,13 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why daily active users moved: how many were new, stayed on, came back or stayed away."""
-    warehouse = open_warehouse(spark, data_dir)
-    return sessions.growth_accounting(warehouse.gameplay, warehouse.horizon)
+    return sessions.growth_accounting(open_warehouse(spark, data_dir).gameplay)
 
 
 def first_day_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levels completed on the first day, by players who did and did not return on the next."""
     warehouse = open_warehouse(spark, data_dir)
-    return levels.first_day_activation(warehouse.player_days_with(levels.activation_measures()), warehouse.horizon)
+    return levels.first_day_activation(warehouse.player_days_with(levels.activation_measures()))
 
 
 def level_fail_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

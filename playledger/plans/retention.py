@@ -35,14 +35,12 @@ def retention_by_dimension(spark: SparkSession, data_dir: str, marts_dir: str |
 
 def conditional_retention(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Of the players back on day 1 or 7, the share still there on day 7 or 30."""
-    warehouse = open_warehouse(spark, data_dir, marts_dir)
-    return retention.conditional(warehouse.player_days, warehouse.horizon)
+    return retention.conditional(open_warehouse(spark, data_dir, marts_dir).player_days)
 
 
 def rolling_retention(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Per cohort, the share active on day N or later, which tells churn from irregular play."""
-    warehouse = open_warehouse(spark, data_dir, marts_dir)
-    return retention.rolling(warehouse.signals, warehouse.horizon)
+    return retention.rolling(open_warehouse(spark, data_dir, marts_dir).signals)
 
 
 def retention_restatement(

@@ -110,7 +110,7 @@ def top_player_makeup(spark: SparkSession, data_dir: str, marts_dir: str | None
 def windowed_ltv(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Each cohort's value and conversion at fixed ages, so that young and old cohorts compare fairly."""
     warehouse = open_warehouse(spark, data_dir, marts_dir)
-    return with_double_amounts(revenue.windowed_ltv(warehouse.player_days, warehouse.horizon))
+    return with_double_amounts(revenue.windowed_ltv(warehouse.player_days))
 
 
 def ltv_curve(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:

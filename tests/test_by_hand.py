@@ -9,7 +9,7 @@ import pytest
 
 from playledger import cli
 from playledger.operators.readouts import Experiment
-from playledger.plans import experiments, export, gameplay, monitoring, payers, revenue
+from playledger.plans import experiments, export, gameplay, monitoring, payers, retention, revenue
 from tests.compare import tuples
 from tests.feeds import ad, buy, day, deliver, micros, param, play
 
@@ -228,3 +228,17 @@ def test_growth_lateness_and_export_volume(spark, long_lives):
     delays = tuples(monitoring.late_arrival_profile(spark, long_lives))
     assert delays == [("game_events", 0, 3, 0.75), ("game_events", 3, 1, 1), ("iap_events", 0, 2, 1)]
     assert tuples(export.export_volume(spark, long_lives)) == [("iap_purchase", 2), ("session_start", 4)]
+
+
+def test_only_gameplay_moves_the_horizon_and_the_horizon_itself_counts(spark, data_dir):
+    played = [play("a", 0, "level_complete"), play("a", 1), play("a", 7), play("b", 1), play("b", 2), play("c", 7)]
+    deliver(data_dir, game_events=played, iap_events=[pay("a", 7, 2.0), pay("b", 40, 5.0)])
+
+    windows = revenue.windowed_ltv(spark, data_dir)
+    assert tuples(windows, "cohort_date", "horizon_days", "revenue_usd") == [(day(0), 7, 2.0)]
+    steps = retention.conditional_retention(spark, data_dir)
+    assert tuples(steps, "from_day", "base_users", "conditional_rate") == [(1, 1, 1.0), (7, 0, None)]
+    oldest = retention.rolling_retention(spark, data_dir).groupBy("cohort_date").max("day_offset")
+    assert tuples(oldest) == [(day(0), 7), (day(1), 6), (day(7), 0)]
+    activation = gameplay.first_day_activation(spark, data_dir)
+    assert tuples(activation, "returned_day1", "levels_completed", "players") == [(True, 0, 1), (True, 1, 1)]

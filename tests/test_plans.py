@@ -79,6 +79,12 @@ def test_gameplay_is_scanned_once_with_few_shuffles(spark, messy_data, name, mos
         ("whale_index", 1, 12),
         ("arpdau_device_shift", 1, 14),
         ("ltv_curve", 1, 5),
+        ("windowed_ltv", 1, 4),
+        ("conditional_retention", 1, 4),
+        ("rolling_retention", 1, 3),
+        ("growth_accounting", 1, 4),
+        ("first_day_activation", 1, 4),
+        ("experiment_sample_size", 1, 6),
         ("weekly_conversion", 1, 4),
         ("fct_sessions", 1, 2),
         ("purchase_funnel", 2, 4),
