@@ -10,14 +10,16 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.documents import texts_of, unused_name, whole_text
+from playledger.llm.lasso import fit_lasso
 from playledger.llm.text_statistics import STATISTICS, text_statistics
-from playledger.llm.training import fit_logistic, labelled_sample
+from playledger.llm.training import labelled_sample
 from playledger.sources.scratch import materialize
 
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
@@ -86,6 +88,22 @@ def _candidate_rules(examples: DataFrame, trees: int, depth: int) -> list[Rule]:
     return sorted(set(tree_rules(forest.fit(ordered.select("label", features)).toDebugString)))
 
 
+def _patterns(examples: DataFrame, rules: Sequence[Rule]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct combination of rules that hold and of a label, and the number of examples that show it.
+
+    Only the sample's statistics are gathered. Most candidates will be discarded, so they are not compiled.
+    """
+    sample = examples.select("label", "statistics.*").toArrow()
+    columns = {name: sample[name].to_numpy() for name in sample.column_names}
+    holding = [
+        np.all([(columns[name] > bound) == (side == ">") for name, side, bound in rule.conditions], axis=0)
+        for rule in rules
+    ]
+    packed, counts = np.unique(np.packbits([columns["label"] == 1, *holding], axis=0).T, axis=0, return_counts=True)
+    distinct = np.unpackbits(packed, axis=1, count=len(rules) + 1)
+    return distinct[:, 1:].view(np.bool_), distinct[:, 0], counts
+
+
 def fit_rule_ensemble(
     documents: DataFrame,
     labels: DataFrame,
@@ -96,26 +114,21 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn rules from at most ``max_examples`` of ``labels`` (``doc_id``, ``label``; 1 is good).
 
-    A greater lasso ``penalty`` leaves fewer rules. Null labels are ignored and repeated rows count once.
+    A greater lasso ``penalty`` leaves fewer rules. Null labels are ignored, and a repeated id counts once, with
+    its wordiest text.
+
     Without examples of both classes there is nothing to tell apart: the ensemble then has no rules, and
     gives every text the smoothed share of good examples, which is one half if there are none.
     """
     sample = labelled_sample(documents, labels, max_examples)
     measured = sample.select("doc_id", "label", text_statistics(F.col("text")).alias("statistics"))
-    examples = materialize(measured.distinct())
+    examples = materialize(measured.groupBy("doc_id", "label").agg(F.max("statistics").alias("statistics")))
     good, bad = examples.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
     rules = _candidate_rules(examples, trees, depth) if good and bad else []
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
-
-    # Most examples satisfy the same rules, so the lasso runs on the distinct patterns and their counts.
-    pattern = F.array(*(rule.holds("statistics") for rule in rules)).alias("pattern")
-    patterns = materialize(examples.groupBy("label", pattern).agg(F.count("*").alias("weight")))
-    ordered = patterns.coalesce(1).sortWithinPartitions("label", "pattern")
-    features = array_to_vector(F.col("pattern").cast("array<double>"))
-    lasso = fit_logistic(ordered.withColumn("features", features), penalty, lasso=True, tolerance=1e-5)
-    weights = {rule: float(weight) for rule, weight in zip(rules, lasso.coefficients.toArray()) if weight}
-    return RuleEnsemble(lasso.intercept, weights)
+    intercept, weights = fit_lasso(*_patterns(examples, rules), penalty)
+    return RuleEnsemble(intercept, {rule: float(weight) for rule, weight in zip(rules, weights) if weight})
 
 
 def score_quality(documents: DataFrame, ensemble: RuleEnsemble) -> DataFrame:

@@ -28,17 +28,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
 
 
 def fit_logistic(
-    examples: DataFrame, penalty: float, lasso: bool = False, intercept: bool = True, tolerance: float = 1e-6
+    examples: DataFrame, penalty: float, intercept: bool = True, tolerance: float = 1e-6
 ) -> LogisticRegressionModel:
     """Fit ``label`` to ``features`` under a ``weight``, or raise if the fit does not settle.
 
-    ``penalty`` weighs the coefficients' absolute values (``lasso``) or half their squares against the summed loss.
+    ``penalty`` weighs half the coefficients' squares against the summed loss.
     """
     total_weight = examples.agg(F.sum("weight")).first()[0]
     model = LogisticRegression(
         weightCol="weight",
         regParam=penalty / total_weight,
-        elasticNetParam=float(lasso),
         fitIntercept=intercept,
         standardization=False,
         tol=tolerance,
