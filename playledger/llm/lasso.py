@@ -24,14 +24,9 @@ def _quadratic_minimum(start: np.ndarray, slopes: np.ndarray, hessian: np.ndarra
     return point
 
 
-def fit_lasso(
-    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float, tolerance: float = 1e-3
+def _newton_fit(
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float, tolerance: float
 ) -> tuple[float, np.ndarray]:
-    """The intercept and weights with the least summed log loss plus ``penalty`` times the weights' absolute values.
-
-    Row ``i`` stands for ``counts[i]`` examples, and both labels must occur. The fit ends when no single
-    parameter can lower that sum at a slope above ``tolerance``, and raises if it never gets there.
-    """
     design = np.column_stack([np.ones(len(features), np.bool_), features])
     penalties = np.append(0.0, np.full(features.shape[1], penalty))
     parameters, log_odds = np.zeros(len(penalties)), np.zeros(len(labels))
@@ -56,3 +51,22 @@ def fit_lasso(
             step, shift = step / 2, shift / 2
         parameters, log_odds = parameters + step, log_odds + shift
     raise ArithmeticError(f"the lasso did not settle in {_MAX_STEPS} steps")
+
+
+def fit_lasso(
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float, tolerance: float = 1e-3
+) -> tuple[float, np.ndarray]:
+    """The intercept and weights with the least summed log loss plus ``penalty`` times the weights' absolute values.
+
+    Row ``i`` stands for ``counts[i]`` examples, and both labels must occur. The fit ends when no single
+    parameter can lower that sum at a slope above ``tolerance``, and raises if it never gets there.
+
+    Features that are equal or opposite in every row share their weight evenly. That costs the same as giving it
+    to any one of them, and lets them outvote each other on new rows where they part.
+    """
+    is_flipped = features[0]
+    aligned = features ^ is_flipped
+    _, firsts, groups = np.unique(np.packbits(aligned, axis=0), axis=1, return_index=True, return_inverse=True)
+    intercept, weights = _newton_fit(aligned[:, firsts], labels, counts, penalty, tolerance)
+    shares = (weights / np.bincount(groups))[groups]
+    return intercept + float(shares[is_flipped].sum()), np.where(is_flipped, -shares, shares)

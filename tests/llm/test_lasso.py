@@ -17,6 +17,13 @@ def test_the_penalty_moves_that_many_examples_across_a_single_feature():
     assert (intercept, intercept + weight) == pytest.approx((math.log(12 / 28), math.log(53 / 7)), abs=1e-3)
 
 
+def test_equal_and_opposite_features_share_their_weight():
+    feature, labels, counts = ONE_FEATURE
+    intercept, (weight,) = fit_lasso(feature, labels, counts, penalty=2)
+    shifted, weights = fit_lasso(np.hstack([feature, ~feature, feature]), labels, counts, penalty=2)
+    assert [shifted, *weights] == pytest.approx([intercept + weight / 3, weight / 3, -weight / 3, weight / 3])
+
+
 def test_a_great_penalty_leaves_only_the_intercept():
     intercept, (weight,) = fit_lasso(*ONE_FEATURE, penalty=17)
     assert weight == 0 and intercept == pytest.approx(math.log(65 / 35), abs=1e-3)
