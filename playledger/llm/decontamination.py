@@ -1,8 +1,10 @@
 """Finding documents that leak benchmark items, word for word or in paraphrase.
 
 Every passage of every document is embedded in a latent semantic space and compared by cosine with the
-passages of the items. Around each close passage, the longest common subsequence with the item decides,
-with a lower bar if the item's answer stands there too. Documents are scanned in place and never shuffled.
+passages of the items; short items are compared with short passages, so that other words do not drown them.
+Passages that quote an item are also looked up exactly, so no copy depends on its cosine. Around each passage
+found, the longest common subsequence with the item decides, with a lower bar if the item's answer stands
+there too. Documents are scanned in place and never shuffled.
 """
 
 import math
@@ -18,12 +20,15 @@ from pyspark.sql.types import StructType
 
 from playledger.llm.documents import as_columns, identified_texts, map_pieces, whole_text
 from playledger.llm.latent_space import LatentSpace, PassageCutter, Passages, fit_latent_space
+from playledger.llm.quotations import Quotations
 from playledger.llm.words import Words
 from playledger.sources.scratch import materialize
 from playledger.sources.tables import no_rows
 
 _LEAKS = "doc_id long, item_id long, overlap double, has_answer boolean, cosine double, start long, end long"
 _COSINES_AT_ONCE = 1 << 20
+_PASSAGES_AT_ONCE = 256
+_SHORTEST_PASSAGE = 8
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,9 @@ class LeakSearch:
     words, half of all at least, must also reach ``min_rare_overlap``. An item without an answer is taken for
     a completion task, whose answer is its last ``closing_words``. The benchmark is searched for in blocks of
     about ``block_chars`` characters, which bounds what is sent to the tasks.
+
+    For a shorter item, passages are halved until they are no longer than it, down to eight words. Whatever its
+    cosine, a passage is a candidate if it starts a copy of a whole item or of ``quoted_words`` consecutive words.
     """
 
     passage_words: int = 32
@@ -48,6 +56,14 @@ class LeakSearch:
     min_rare_overlap: float = 0.4
     closing_words: int = 4
     block_chars: int = 500_000
+    quoted_words: int = 13
+
+    def passage_words_for(self, item_words: int) -> int:
+        """The length of the passages in which an item of this length is looked for."""
+        length = self.passage_words
+        while length > max(item_words, _SHORTEST_PASSAGE):
+            length = max(length // 2, _SHORTEST_PASSAGE)
+        return length
 
 
 class Subsequence:
@@ -78,31 +94,59 @@ class _Item:
     answer: bytes
 
 
+@dataclass(frozen=True)
+class _Group:
+    """The items that share a passage length, with the vector of each of their passages and its item, in order."""
+
+    passage_words: int
+    vectors: np.ndarray
+    item_of_vector: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Index:
-    """A block of items, with the vector of each of their passages and the item it belongs to."""
+    """A block of items, ready to be searched for."""
 
     search: LeakSearch
     space: LatentSpace
     items: list[_Item]
-    vectors: np.ndarray
-    item_of_vector: np.ndarray
-
-    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """Every passage, item and cosine from ``min_cosine``. There is no limit on their number."""
-        embedded, step = self.space.embed(passages), max(1, _COSINES_AT_ONCE // len(self.vectors))
-        for first in range(0, len(embedded), step):
-            cosines = (embedded[first : first + step] @ self.vectors.T).ravel()
-            close = np.flatnonzero(cosines >= self.search.min_cosine)
-            rows, columns = np.divmod(close, len(self.vectors))
-            yield from zip((rows + first).tolist(), self.item_of_vector[columns].tolist(), cosines[close].tolist())
+    groups: list[_Group]
+    quotations: Quotations
+
+    def candidates(self, group: _Group, passages: Passages, quotes: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Every passage and item that are close or among the ``quotes``, with their best cosine. There is no limit.
+
+        ``quotes`` holds sorted pairs, each as the passage times the number of items, plus the item.
+        """
+        count, step = len(self.items), max(1, min(_PASSAGES_AT_ONCE, _COSINES_AT_ONCE // len(group.vectors)))
+        vector_bounds = np.searchsorted(group.item_of_vector, np.arange(count + 1))
+        for first in range(0, len(passages.owners), step):
+            cosines = self.space.embed(passages, slice(first, first + step)) @ group.vectors.T
+            rows, columns = np.divmod(np.flatnonzero(cosines >= self.search.min_cosine), len(group.vectors))
+            rising = np.argsort(cosines[rows, columns])
+            rows, columns = rows[rising], columns[rising]
+            pairs = zip((rows + first).tolist(), group.item_of_vector[columns].tolist())
+            best = dict(zip(pairs, cosines[rows, columns].tolist()))
+            for quote in quotes[slice(*np.searchsorted(quotes, [first * count, (first + step) * count]))].tolist():
+                passage, number = divmod(quote, count)
+                own = slice(vector_bounds[number], vector_bounds[number + 1])
+                best.pop((passage, number), None)
+                yield passage, number, float(cosines[passage - first, own].max())
+            yield from ((*pair, cosine) for pair, cosine in best.items())
 
     def leaks(self, piece: pa.RecordBatch) -> Iterator[tuple]:
         """The candidates in a piece of documents that the exact checks confirm."""
-        search, doc_ids = self.search, piece["doc_id"].to_pylist()
-        passages = self.space.cutter.cut(piece["text"].to_pylist())
-        words, bounds = passages.words, passages.words.bounds.tolist()
-        for passage, number, cosine in self.candidates(passages):
+        doc_ids, cut = piece["doc_id"].to_pylist(), self.space.cutter.cut(piece["text"].to_pylist())
+        places, numbers = self.quotations.find(cut.words)
+        for group in self.groups:
+            passages = Passages.of(cut.words, cut.terms, group.passage_words)
+            own = np.isin(numbers, group.item_of_vector)
+            quotes = np.unique(passages.holding(places[own]) * len(self.items) + numbers[own])
+            yield from self._confirmed(doc_ids, passages, self.candidates(group, passages, quotes))
+
+    def _confirmed(self, doc_ids: list[int], passages: Passages, candidates: Iterator[tuple]) -> Iterator[tuple]:
+        search, words, bounds = self.search, passages.words, passages.words.bounds.tolist()
+        for passage, number, cosine in candidates:
             item, owner = self.items[number], int(passages.owners[passage])
             # The passage may hold any part of the item, which a paraphrase may also have lengthened.
             first, reach = bounds[owner] + int(passages.first_words[passage]), item.words.length * 5 // 4
@@ -134,7 +178,14 @@ def _index(texts: DataFrame, block: DataFrame, search: LeakSearch) -> _Index:
         given = Words.of([row.answer or ""]).hashes.tobytes()
         answer = given or passages.words.hashes[own][-search.closing_words :].tobytes()
         items.append(_Item(row.item_id, Subsequence(terms.tolist()), Subsequence(rare.tolist()), answer))
-    return _Index(search, space, items, space.embed(passages), passages.owners)
+
+    groups, counts = [], passages.words.counts
+    lengths = np.array([search.passage_words_for(count) for count in counts.tolist()])
+    for length in np.unique(lengths[counts > 0]).tolist():
+        numbers = np.flatnonzero((lengths == length) & (counts > 0))
+        cut = PassageCutter(cutter.vocabulary, length).cut([wording[number] for number in numbers])
+        groups.append(_Group(length, space.embed(cut), numbers[cut.owners]))
+    return _Index(search, space, items, groups, Quotations(passages.words, search.quoted_words))
 
 
 def _blocks(benchmark: DataFrame, answer: str | None, block_chars: int) -> Iterator[DataFrame]:
@@ -161,8 +212,8 @@ def find_leaks(
 
     Whole texts are searched, without regard to case and punctuation. Null and wordless texts match
     nothing, on either side. Documents without an id are left out, an item without one is reported as
-    null, and repeated rows count once. If either table is empty, so is the result. For items of fewer
-    than ten words, choose shorter passages.
+    null, and repeated rows count once. If either table is empty, so is the result. A word-for-word copy
+    is always found, however short the item; a paraphrase only if one of its passages reaches ``min_cosine``.
     """
     texts = identified_texts(documents)
     found = no_rows(documents.sparkSession, StructType.fromDDL(_LEAKS))
