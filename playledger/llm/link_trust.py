@@ -4,12 +4,16 @@ Trust is the personalised PageRank of trusted seeds: good hosts link to good hos
 blocked seeds along reversed links: a host that links to bad ones is suspect, while being linked from
 them is no fault (Gyöngyi et al., "Combating web spam with TrustRank", 2004; Krishnan and Raj, "Web spam
 detection with anti-trust rank", 2006).
+
+A host's distrust is split among all that link to it, so the members of a large link farm get little each. Whether
+a tie is too faint to count therefore also depends on *exposure*: the chance that a walk along a host's own links
+ends on a blocked seed without meeting a trusted one. That is the same however many others link to the same places.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.documents import ascii_lower
@@ -18,6 +22,7 @@ from playledger.sources.scratch import materialize
 
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 _STEPS_PER_CHECKPOINT = 4
+_EXPOSURE = "exposure"
 
 
 @dataclass(frozen=True)
@@ -25,8 +30,9 @@ class Propagation:
     """How far scores spread, and when they block a host.
 
     A host passes on ``damping`` of its score at each step, until a step adds no more than ``tolerance`` of all score.
-    It is blocked if distrust makes up more than ``block_share`` of its two scores and reaches ``min_distrust``,
-    on a scale where every seed brings in a score of 1. Its links are spread over tasks in lots of ``links_per_task``.
+    It is blocked if distrust makes up more than ``block_share`` of its trust and distrust, and its distrust or
+    exposure reaches ``min_distrust``, on a scale where every seed brings in a score of 1. Its links are spread over
+    tasks in lots of ``links_per_task``.
     """
 
     damping: float = 0.85
@@ -55,10 +61,15 @@ def seed_hosts(pages: DataFrame, links: DataFrame, rules: Sequence[UrlRule], blo
     return hosts.withColumn("seed", seed).dropna()
 
 
-def _transitions(links: DataFrame, links_per_task: int) -> tuple[DataFrame, DataFrame]:
+def _as_exposure(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("seed") == BLOCK).withColumn("seed", F.lit(_EXPOSURE))
+
+
+def _transitions(links: DataFrame, seeds: DataFrame, links_per_task: int) -> tuple[DataFrame, DataFrame]:
     """Each host's number of ``lots``, and the ``share`` of its score that goes to each ``neighbour``.
 
-    Both directions are in one table, told apart by the ``seed`` verdict that spreads along them.
+    Both directions are in one table, told apart by the ``seed`` verdict that spreads along them. Exposure is a
+    third kind. It takes the way of distrust, but a link counts by its share of the linking host's links.
     """
     proper = links.where("source != target AND source != '' AND target != '' AND weight > 0")
     forward, backward = (
@@ -69,8 +80,22 @@ def _transitions(links: DataFrame, links_per_task: int) -> tuple[DataFrame, Data
     lots = F.ceil(F.count("*") / links_per_task).alias("lots")
     senders = materialize(edges.groupBy("seed", "host").agg(F.sum("weight").alias("total"), lots))
     lot, share = F.pmod(F.xxhash64("neighbour"), "lots"), F.col("weight") / F.col("total")
-    shares = edges.join(senders, ["seed", "host"]).select("seed", "host", lot, "neighbour", share)
-    return senders, materialize(shares.toDF("seed", "host", "lot", "neighbour", "share"))
+    dealt = materialize(edges.join(senders, ["seed", "host"]).withColumn("lot", lot))
+    untrusted = senders.where(F.col("seed") == ALLOW).join(seeds, ["seed", "host"], "left_anti")
+    own_totals = untrusted.select(F.col("host").alias("neighbour"), "total")
+    exposing = _as_exposure(dealt).drop("total").join(own_totals, "neighbour")
+    shares = dealt.unionByName(exposing).select("seed", "host", "lot", "neighbour", share.alias("share"))
+    return senders.union(_as_exposure(senders)), materialize(shares)
+
+
+def _by_host(scores: DataFrame) -> DataFrame:
+    kinds = scores.groupBy("host").pivot("seed", [ALLOW, BLOCK, _EXPOSURE]).sum("score")
+    return kinds.fillna(0).toDF("host", "trust", "distrust", "exposure")
+
+
+def _is_suspect(trust: Column, distrust: Column, exposure: Column, propagation: Propagation) -> Column:
+    is_tied = F.greatest(distrust, exposure) >= propagation.min_distrust
+    return is_tied & (distrust > propagation.block_share * (trust + distrust))
 
 
 def _propagated(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:
@@ -78,8 +103,8 @@ def _propagated(links: DataFrame, seeds: DataFrame, propagation: Propagation) ->
 
     Scores only grow, and by at most ``damping`` times as much as in the step before, so the iteration always ends.
     """
-    senders, transitions = _transitions(links, propagation.links_per_task)
-    restarts = seeds.withColumn("score", F.lit(1 - propagation.damping))
+    senders, transitions = _transitions(links, seeds, propagation.links_per_task)
+    restarts = seeds.union(_as_exposure(seeds)).withColumn("score", F.lit(1 - propagation.damping))
 
     def added(left: DataFrame, right: DataFrame) -> DataFrame:
         together = left.unionByName(right, allowMissingColumns=True).groupBy("seed", "host")
@@ -103,12 +128,10 @@ def judge_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     host, and those with a null or empty end, are ignored. Score that reaches a host without links stays there.
     """
     seeds = materialize(seeds.select("host", "seed").dropna().groupBy("host").agg(F.max("seed").alias("seed")))
-    scores = _propagated(links, seeds, propagation)
-    both = scores.groupBy("host").pivot("seed", [ALLOW, BLOCK]).sum("score").fillna(0).toDF("host", "trust", "distrust")
-    trust, distrust = F.col("trust"), F.col("distrust")
-    is_suspect = (distrust >= propagation.min_distrust) & (distrust > propagation.block_share * (trust + distrust))
+    hosts = _by_host(_propagated(links, seeds, propagation))
+    is_suspect = _is_suspect(F.col("trust"), F.col("distrust"), F.col("exposure"), propagation)
     verdict = F.coalesce("seed", F.when(is_suspect, BLOCK).otherwise(ALLOW))
-    return materialize(both.join(seeds, "host", "left").withColumn("verdict", verdict).drop("seed"))
+    return materialize(hosts.join(seeds, "host", "left").withColumn("verdict", verdict).drop("seed", "exposure"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], hosts: DataFrame) -> DataFrame:

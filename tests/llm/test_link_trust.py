@@ -40,6 +40,24 @@ def test_scores_converge_to_the_exact_ones_when_a_hub_is_split(spark):
     assert list(verdicts) == ["allow", "allow", "block", "block", *judged[4:]]
 
 
+def blocked_hosts(spark, links: list[tuple], seeds: list[tuple]) -> set[str]:
+    hosts = judge_hosts(
+        table(spark, links, "source string, target string, weight long"),
+        table(spark, seeds, "host string, seed string"),
+    )
+    return {host for host, verdict in keyed(hosts, "host", "verdict").items() if verdict == "block"}
+
+
+def test_large_link_farms_are_blocked_also_behind_a_hub_that_is_no_seed(spark):
+    farms = [(f"{hub} farm {number}", hub, 1) for hub in ("bad", "hub") for number in range(5000)]
+    heavy = [("hub", "bad", 100_000)]
+    innocent = [("directory", "bad", 1), ("directory", "good", 10_000), ("good", "news", 1), ("news", "bad", 1)]
+    blocked = blocked_hosts(spark, farms + heavy + innocent, [("bad", "block"), ("good", "allow")])
+    members = {source for source, _, _ in farms}
+    assert len(blocked & members) == 10_000
+    assert blocked - members == {"bad", "hub"}
+
+
 def test_rules_come_first_and_links_decide_the_rest(spark):
     to_casino = "<A class=x HREF='//Casino.test/win'>win</a><a href='/local'>home</a>"
     cases = [
