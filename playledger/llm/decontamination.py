@@ -4,7 +4,7 @@ Every passage of every document is embedded in a latent semantic space and compa
 passages of the items; short items are compared with short passages, so that other words do not drown them.
 Passages that quote an item are also looked up exactly, so no copy depends on its cosine. Around each passage
 found, the longest common subsequence with the item decides, with a lower bar if the item's answer stands
-there too. Documents are scanned in place and never shuffled.
+there too; a quotation is a leak by itself. Documents are scanned in place and never shuffled.
 """
 
 import math
@@ -44,7 +44,7 @@ class LeakSearch:
     about ``block_chars`` characters, which bounds what is sent to the tasks.
 
     For a shorter item, passages are halved until they are no longer than it, down to eight words. Whatever its
-    cosine, a passage is a candidate if it starts a copy of a whole item or of ``quoted_words`` consecutive words.
+    cosine, a copy of a whole item is a leak. So is one of ``quoted_words`` consecutive words, whatever its overlap.
     """
 
     passage_words: int = 32
@@ -113,8 +113,8 @@ class _Index:
     groups: list[_Group]
     quotations: Quotations
 
-    def candidates(self, group: _Group, passages: Passages, quotes: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Every passage and item that are close or among the ``quotes``, with their best cosine. There is no limit.
+    def candidates(self, group: _Group, passages: Passages, quotes: np.ndarray) -> Iterator[tuple]:
+        """Every passage and item that are close or quoted, their best cosine, and whether quoted. There is no limit.
 
         ``quotes`` holds sorted pairs, each as the passage times the number of items, plus the item.
         """
@@ -131,8 +131,8 @@ class _Index:
                 passage, number = divmod(quote, count)
                 own = slice(vector_bounds[number], vector_bounds[number + 1])
                 best.pop((passage, number), None)
-                yield passage, number, float(cosines[passage - first, own].max())
-            yield from ((*pair, cosine) for pair, cosine in best.items())
+                yield passage, number, float(cosines[passage - first, own].max()), True
+            yield from ((*pair, cosine, False) for pair, cosine in best.items())
 
     def leaks(self, piece: pa.RecordBatch) -> Iterator[tuple]:
         """The candidates in a piece of documents that the exact checks confirm."""
@@ -146,17 +146,17 @@ class _Index:
 
     def _confirmed(self, doc_ids: list[int], passages: Passages, candidates: Iterator[tuple]) -> Iterator[tuple]:
         search, words, bounds = self.search, passages.words, passages.words.bounds.tolist()
-        for passage, number, cosine in candidates:
+        for passage, number, cosine, is_quoted in candidates:
             item, owner = self.items[number], int(passages.owners[passage])
             # The passage may hold any part of the item, which a paraphrase may also have lengthened.
             first, reach = bounds[owner] + int(passages.first_words[passage]), item.words.length * 5 // 4
             last = first + search.passage_words
             nearby = slice(max(first - reach, bounds[owner]), min(last + reach, bounds[owner + 1]))
             terms = passages.terms[nearby].tolist()
-            if item.rare_words.share_in(terms) < search.min_rare_overlap:
+            if not is_quoted and item.rare_words.share_in(terms) < search.min_rare_overlap:
                 continue
             overlap, has_answer = item.words.share_in(terms), item.answer in words.hashes[nearby].tobytes()
-            if overlap >= (search.min_overlap_with_answer if has_answer else search.min_overlap):
+            if is_quoted or overlap >= (search.min_overlap_with_answer if has_answer else search.min_overlap):
                 origin = words.batch.bounds[owner]
                 start, end = words.starts[nearby][0] - origin, words.ends[nearby][-1] - origin
                 yield doc_ids[owner], item.item_id, overlap, has_answer, cosine, start, end
@@ -213,7 +213,7 @@ def find_leaks(
     Whole texts are searched, without regard to case and punctuation. Null and wordless texts match
     nothing, on either side. Documents without an id are left out, an item without one is reported as
     null, and repeated rows count once. If either table is empty, so is the result. A word-for-word copy
-    is always found, however short the item; a paraphrase only if one of its passages reaches ``min_cosine``.
+    of an item or of ``quoted_words`` of it is always found; a paraphrase only if a passage reaches ``min_cosine``.
     """
     texts = identified_texts(documents)
     found = no_rows(documents.sparkSession, StructType.fromDDL(_LEAKS))
