@@ -23,14 +23,16 @@ from playledger.sources.scratch import materialize
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 _STEPS_PER_CHECKPOINT = 4
 _EXPOSURE = "exposure"
+_ROUNDING_ERROR = 1e-15
 
 
 @dataclass(frozen=True)
 class Propagation:
     """How far scores spread, and when they block a host.
 
-    A host passes on ``damping`` of its score at each step, until a step adds no more than ``tolerance`` of all score.
-    It is blocked if distrust makes up more than ``block_share`` of its trust and distrust, and its distrust or
+    A host passes on ``damping`` of its score at each step, until no score of any host grows by more than
+    ``tolerance`` of itself and no verdict can change any more, or none grows by ``tolerance`` of ``min_distrust``.
+    A host is blocked if distrust makes up more than ``block_share`` of its trust and distrust, and its distrust or
     exposure reaches ``min_distrust``, on a scale where every seed brings in a score of 1. Its links are spread over
     tasks in lots of ``links_per_task``.
     """
@@ -98,6 +100,26 @@ def _is_suspect(trust: Column, distrust: Column, exposure: Column, propagation:
     return is_tied & (distrust > propagation.block_share * (trust + distrust))
 
 
+def _is_settled(scores: DataFrame, seeds: DataFrame, propagation: Propagation) -> bool:
+    """Whether to stop. Each score of each host is tested by itself, so that other hosts cannot end its growth."""
+    negligible = max(propagation.tolerance * propagation.min_distrust, _ROUNDING_ERROR)
+    is_growing = F.col("gain") > F.greatest(propagation.tolerance * F.col("score"), F.lit(negligible))
+    gains = F.sum("gain").alias("total"), F.max("gain").alias("greatest"), F.max(is_growing).alias("is_growing")
+    kinds = scores.where("gain > 0").groupBy("seed").agg(*gains).collect()
+    if all(kind.greatest <= negligible for kind in kinds):
+        return True
+    if any(kind.is_growing for kind in kinds):
+        return False
+
+    # Every step damps the total gain of trust and distrust, and the greatest of exposure. That bounds what is to come.
+    tail = propagation.damping / (1 - propagation.damping)
+    to_come = {kind.seed: tail * (kind.greatest if kind.seed == _EXPOSURE else kind.total) for kind in kinds}
+    trust, distrust, exposure = F.col("trust"), F.col("distrust"), F.col("exposure")
+    at_best = _is_suspect(trust + to_come.get(ALLOW, 0), distrust, exposure, propagation)
+    at_worst = _is_suspect(trust, distrust + to_come.get(BLOCK, 0), exposure + to_come.get(_EXPOSURE, 0), propagation)
+    return _by_host(scores).where(at_best != at_worst).join(seeds, "host", "left_anti").isEmpty()
+
+
 def _propagated(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:
     """The personalised PageRank (``score``) of each host from each kind of ``seed``, by power iteration.
 
@@ -113,7 +135,7 @@ def _propagated(links: DataFrame, seeds: DataFrame, propagation: Propagation) ->
     lot = F.explode(F.sequence(F.lit(0), F.col("lots") - 1))
     passed_on = [(propagation.damping * F.col(name) * F.col("share")).alias(name) for name in ("score", "gain")]
     scores = start = materialize(added(restarts.withColumn("gain", F.col("score")), senders.drop("total")))
-    while scores.agg(F.sum("gain") > propagation.tolerance * F.sum("score")).first()[0]:
+    while not _is_settled(scores, seeds, propagation):
         for _ in range(_STEPS_PER_CHECKPOINT):
             received = scores.where("score > 0").withColumn("lot", lot).join(transitions, ["seed", "host", "lot"])
             scores = added(start.drop("gain"), received.select("seed", F.col("neighbour").alias("host"), *passed_on))

@@ -58,6 +58,13 @@ def test_large_link_farms_are_blocked_also_behind_a_hub_that_is_no_seed(spark):
     assert blocked - members == {"bad", "hub"}
 
 
+def test_unrelated_seeds_do_not_end_the_propagation_early(spark):
+    chain = [(f"hop {number + 1}", f"hop {number}", 1) for number in range(10)]
+    unrelated = [(f"{verdict} {number}", verdict) for verdict in ("allow", "block") for number in range(500)]
+    blocked = blocked_hosts(spark, chain, [("hop 0", "block"), *unrelated])
+    assert sum(source in blocked for source, _, _ in chain) == 10
+
+
 def test_rules_come_first_and_links_decide_the_rest(spark):
     to_casino = "<A class=x HREF='//Casino.test/win'>win</a><a href='/local'>home</a>"
     cases = [
