@@ -21,6 +21,7 @@ from playledger.llm.tokenizer import Tokenizer
 from playledger.sources.scratch import materialize
 
 _DOCUMENT = ["doc_id", "text_hash"]
+_SEQUENCE = ["sequence_id", "capacity", "sequence_tokens"]
 _PLACEMENTS = (
     "doc_id long, text_hash long, token_start long, n_tokens int, "
     "sequence_id long, offset int, sequence_tokens int, capacity int"
@@ -114,30 +115,48 @@ def pack_documents(
     return dealt.groupBy("shard").applyInPandas(pack, _PLACEMENTS)
 
 
-def token_sequences(documents: DataFrame, placements: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Carry out a plan of ``pack_documents`` on the same documents.
-
-    Gives each ``sequence_id`` its ``input_ids``, padded to the capacity with end-of-text tokens, and the
-    ``doc_ids`` and ``piece_lengths`` from which a trainer builds the attention mask.
-    """
+def _filled(documents: DataFrame, placements: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Each planned sequence with its ``pieces`` in order and its padded ``input_ids``."""
     longest = placements.agg(F.max("n_tokens")).first()[0] or 1
     tokens = F.col("tokens")
     cut = F.transform(
         F.sequence(F.lit(0), F.size(tokens) - 1, F.lit(longest)),
-        lambda start: F.struct(start.alias("token_start"), F.slice(tokens, start + 1, longest).alias("ids")),
+        lambda at: F.struct(at.cast("long").alias("token_start"), F.slice(tokens, at + 1, longest).alias("ids")),
     )
     key = [*_DOCUMENT, "token_start"]
     contents = _tokenized(documents, tokenizer, with_ids=True).select(*_DOCUMENT, F.inline(cut)).dropDuplicates(key)
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "n_tokens", "ids"))).alias("pieces")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", *key, "n_tokens", "ids"))).alias("pieces")
     padding = F.array_repeat(F.lit(tokenizer.end_of_text), F.col("capacity") - F.col("sequence_tokens"))
-    return (
-        placements.join(contents, key)
-        .groupBy("sequence_id", "capacity", "sequence_tokens")
-        .agg(in_order)
-        .select(
-            "sequence_id",
-            F.concat(F.flatten("pieces.ids"), padding).alias("input_ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.n_tokens").alias("piece_lengths"),
-        )
+    # Grouping before the shuffle would not make the tokens fewer, only sort and copy them once more.
+    placed = placements.join(contents, key).repartition("sequence_id")
+    return placed.groupBy(*_SEQUENCE).agg(in_order).withColumn("input_ids", F.concat(F.flatten("pieces.ids"), padding))
+
+
+def token_sequences(documents: DataFrame, placements: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Carry out a plan of ``pack_documents`` on the same documents.
+
+    Gives each ``sequence_id`` its ``input_ids``, padded to the capacity with end-of-text tokens, and the
+    ``doc_ids`` and ``piece_lengths`` from which a trainer builds the attention mask.
+    """
+    return _filled(documents, placements, tokenizer).select(
+        "sequence_id",
+        "input_ids",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.n_tokens").alias("piece_lengths"),
+    )
+
+
+def build_sequences(documents: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float]) -> DataFrame:
+    """Plan the sequences and fill them: the rows of ``pack_documents``, with one more column.
+
+    The piece at ``offset`` 0 carries the padded ``input_ids`` of its whole sequence, and the others null, so that
+    every token is stored once.
+    """
+    placements = materialize(pack_documents(documents, tokenizer, costs))
+    filled = _filled(documents, placements, tokenizer)
+    # Attaching the tokens before the pieces become rows avoids a copy of them for each piece.
+    described = F.transform(
+        "pieces",
+        lambda piece: piece.dropFields("ids").withField("input_ids", F.when(piece["offset"] == 0, F.col("input_ids"))),
     )
+    return filled.select(*_SEQUENCE, F.inline(described)).select(*placements.columns, "input_ids")

@@ -12,7 +12,7 @@ from playledger.llm.exact_duplicates import exact_duplicate_groups
 from playledger.llm.extraction import extract_articles
 from playledger.llm.link_trust import host_links, judge_hosts, judge_urls, seed_hosts
 from playledger.llm.near_duplicates import near_duplicate_classes
-from playledger.llm.packing import pack_documents, training_costs
+from playledger.llm.packing import build_sequences, training_costs
 from playledger.llm.personal_data import find_personal_data
 from playledger.llm.quality import RuleEnsemble, fit_rule_ensemble, score_quality
 from playledger.llm.span_candidates import CERTAIN_KINDS
@@ -75,8 +75,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Where each piece of every document goes in training sequences of 512 to 8,192 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer.load(vocabulary), SEQUENCE_COSTS)
+    """Padded training sequences of 512 to 8,192 tokens, and where each piece of every document lies in them."""
+    return build_sequences(read_table(spark, data_dir, "documents"), Tokenizer.load(vocabulary), SEQUENCE_COSTS)
 
 
 def apply_crawl_policy(pages: DataFrame, links: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import base64
 from collections import defaultdict
 
+import corpus_pipeline
 from playledger.llm.packing import Packing, best_fit, pack_documents, token_sequences, training_costs
+from playledger.llm.queries import SEQUENCE_COSTS, packed_sequences
 from playledger.llm.tokenizer import Tokenizer
 from tests.compare import tuples
 from tests.llm.corpus import prose, table
@@ -40,6 +42,22 @@ def test_every_token_comes_back_from_well_filled_sequences(spark):
     assert tuples(pack_documents(documents.coalesce(1), BYTES, COSTS, pieces_per_shard=200)) == tuples(plan)
 
 
+def test_the_query_and_the_last_stage_return_the_padded_sequences_with_their_plan(spark, tmp_path):
+    texts = {number: prose(number, 10 * number) for number in range(30)} | {30: prose("long", 6000)}
+    documents, tokenizer = table(spark, [*texts.items(), (1, texts[1]), (None, "no id")]), Tokenizer.load()
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    plan, encode = pack_documents(documents, tokenizer, SEQUENCE_COSTS), tokenizer.encoder()
+    expected = {}
+    for piece in plan.collect():
+        tokens = encode(texts[piece.doc_id])[piece.token_start : piece.token_start + piece.n_tokens]
+        sequence = expected.setdefault((piece.sequence_id, 0), [tokenizer.end_of_text] * piece.capacity)
+        sequence[piece.offset : piece.offset + piece.n_tokens] = tokens
+
+    for packed in packed_sequences(spark, str(tmp_path)), corpus_pipeline.pack_sequences(spark, documents, ""):
+        assert {(row.sequence_id, row.offset): row.input_ids for row in packed.collect() if row.input_ids} == expected
+        assert tuples(packed, *plan.columns) == tuples(plan)
+
+
 def test_encoding_in_stretches_gives_the_tokens_of_the_whole_text():
     tokenizer, text = Tokenizer.load(), prose("text", 9000) + "\n\n  It's <|endoftext|> 玩"
     assert tokenizer.encoder()(text) == [*tokenizer.encoding().encode_ordinary(text), 50256]
