@@ -35,8 +35,8 @@ _SHORTEST_PASSAGE = 8
 class LeakSearch:
     """How leaks are looked for.
 
-    Passages of ``passage_words`` are embedded in ``rank`` dimensions, fitted to about ``fit_passages`` of
-    them, and are candidates from ``min_cosine``. An item's *overlap* is the share of its words in its longest
+    Passages of ``passage_words`` are embedded in ``rank`` dimensions, fitted to all of them, ``fit_passages``
+    at a time, and are candidates from ``min_cosine``. An item's *overlap* is the share of its words in its longest
     common subsequence with the text nearby. It has leaked from ``min_overlap``, or from
     ``min_overlap_with_answer`` beside its answer. So that function words alone never suffice, its rarer
     words, half of all at least, must also reach ``min_rare_overlap``. An item without an answer is taken for

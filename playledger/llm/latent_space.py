@@ -3,6 +3,9 @@
 The matrix A has a row per passage and is never gathered. Starting from a random basis B, tasks compute
 A'(AB) for their own rows and Spark adds up the results; repeating this turns B toward the leading right
 singular vectors (Halko, Martinsson and Tropp, "Finding structure with randomness", 2011).
+
+Every passage takes part. To make the repeats cheap, each task first folds the rows that have only common terms
+into their part of A'A, whose size does not depend on how many they are.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,14 +19,19 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playledger.llm.documents import map_batches, map_pieces, pieces
-from playledger.llm.words import Words, bounds_of, scramble, spread
+from playledger.llm.documents import map_batches, map_pieces
+from playledger.llm.words import Words, bounds_of, spread
 from playledger.sources.scratch import materialize
 
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
-_PASSAGES_PER_TASK = 8192
+_PASSAGES_PER_TASK = 2_000_000
+# A task keeps a sum for each pair of this many terms, in 128 MB.
+_COMMON_TERMS = 4096
+_TERMS_AT_ONCE = 512
+_MATRIX = "terms array<int>, scale double, term int, partners binary, sums binary"
 
 
 @dataclass(frozen=True)
@@ -58,10 +66,6 @@ class Passages:
         """The last passage that holds each of these places in ``terms``."""
         return np.searchsorted(self.words.bounds[self.owners] + self.first_words, places, side="right") - 1
 
-    def rows(self) -> np.ndarray:
-        """The terms of each passage."""
-        return np.hstack([self.halves[self.first_halves], self.halves[self.first_halves + 1]])
-
 
 @dataclass(frozen=True)
 class PassageCutter:
@@ -70,6 +74,11 @@ class PassageCutter:
     vocabulary: pd.Index
     passage_words: int
 
+    @property
+    def term_type(self) -> np.dtype:
+        """The narrowest integers that hold every term."""
+        return np.min_scalar_type(len(self.vocabulary))
+
     def cut(self, texts: Sequence[str]) -> Passages:
         """Split texts into words, number these, and cut them into passages."""
         words = Words.of(texts)
@@ -100,40 +109,119 @@ class LatentSpace:
         return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors)).clip(min=1e-9)[:, None]
 
 
-def _passage_frequencies(texts: DataFrame, cutter: PassageCutter) -> np.ndarray:
+def _numbered(texts: DataFrame, cutter: PassageCutter) -> DataFrame:
+    """The ``halves`` of each text, stored as bytes, so that the fit splits a text into words only once."""
+
+    def number(piece: pa.RecordBatch) -> dict:
+        cut = cutter.cut(piece["text"].to_pylist())
+        starts = cut.first_halves[cut.first_words == 0]
+        return {"halves": [own.tobytes() for own in np.split(cut.halves.astype(cutter.term_type), starts[1:])]}
+
+    return materialize(map_pieces(texts.select("text"), number, "halves binary"))
+
+
+def _passage_rows(batches: Iterator[pa.RecordBatch], cutter: PassageCutter, at_once: int) -> Iterator[np.ndarray]:
+    """The terms of every passage of numbered texts, ``at_once`` passages at a time."""
+    half = cutter.passage_words // 2
+    for batch in filter(len, batches):
+        texts = batch["halves"].to_pylist()
+        halves = np.frombuffer(b"".join(texts), cutter.term_type).reshape(-1, half)
+        lasts = np.cumsum(list(map(len, texts))) // (half * halves.itemsize) - 1
+        firsts = np.delete(np.arange(len(halves)), lasts)
+        for some in np.split(firsts, range(at_once, len(firsts), at_once)):
+            yield np.hstack([halves[some], halves[some + 1]]).astype(np.int32)
+
+
+def _passage_frequencies(numbered: DataFrame, cutter: PassageCutter, at_once: int) -> np.ndarray:
     """In how many passages each term occurs. Term 0 is counted in all, which gives their number."""
     size = len(cutter.vocabulary) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = np.zeros(size, np.int64)
-        for piece in pieces(batches):
-            rows = np.sort(cutter.cut(piece["text"].to_pylist()).rows(), axis=1)
+        for rows in _passage_rows(batches, cutter, at_once):
+            rows.sort(axis=1)
             counts += np.bincount(rows[np.diff(rows, axis=1, prepend=np.int32(0)) > 0], minlength=size)
             counts[0] += len(rows)
         yield {"term": np.flatnonzero(counts), "passages": counts[counts > 0]}
 
-    totals = map_batches(texts, count, "term int, passages long").groupBy("term").sum("passages").toArrow()
+    totals = map_batches(numbered, count, "term int, passages long").groupBy("term").sum("passages").toArrow()
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), size)
 
 
-def _matrix_rows(texts: DataFrame, cutter: PassageCutter, idf: np.ndarray, passages: float, most: int) -> DataFrame:
-    """About ``most`` of the texts' ``passages``, with the ``scale`` that gives them equal lengths and one in total."""
-    share = min(1.0, most / max(passages, 1))
-    # Most of the thinning is done on whole texts, before they are split. The rest keeps long texts from dominating.
-    text_share = min(1.0, 8 * share)
-    chosen = texts.where(F.pmod(F.xxhash64(*texts.columns), F.lit(1 << 40)) < text_share * (1 << 40))
+def _squared_lengths(columns: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Those of the TF-IDF vectors of passages, each given as a column in which equal terms are neighbours."""
+    squares, repeats = idf**2, np.zeros(columns.shape[1], np.int32)
+    total = squares.take(columns[0])
+    for above, terms in zip(columns, columns[1:]):
+        # The square of a term's count is the sum of as many odd numbers.
+        repeats = (repeats + 1) * (terms == above)
+        total += (2 * repeats + 1) * squares.take(terms)
+    return total.clip(min=1e-9)
 
-    def sample(piece: pa.RecordBatch) -> dict:
-        cut = cutter.cut(piece["text"].to_pylist())
-        lots = scramble((piece["seed"].to_numpy()[cut.owners] + cut.first_words).view(np.uint64))
-        rows = cut.rows()[lots / 2**64 <= share / text_share]
-        repeats = (rows[:, :, None] == rows[:, None, :]).sum(axis=2)
-        squared_lengths = (repeats * idf[rows] ** 2).sum(axis=1).clip(min=1e-9)
-        terms = pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1])
-        return {"terms": terms, "scale": (squared_lengths * share * max(passages, 1)) ** -0.5}
 
-    seeded = chosen.select("text", F.xxhash64(*texts.columns).alias("seed"))
-    return map_pieces(seeded, sample, "terms array<int>, scale double")
+def _add_pairs(sums: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> None:
+    """Add each passage's weight to ``sums`` for every pair of its terms, and half of it for a term with itself.
+
+    A passage is a column of falling terms, and those with the most come first, so that all zeros are skipped.
+    """
+    for place, count in enumerate(np.count_nonzero(columns, axis=1)):
+        starts = columns[place, :count].astype(np.int64) * len(sums)
+        np.add.at(sums.ravel(), starts + columns[place, :count], weights[:count] / 2)
+        for others in columns[:place, :count]:
+            np.add.at(sums.ravel(), starts + others, weights[:count])
+
+
+def _matrix_rows(
+    numbered: DataFrame, cutter: PassageCutter, idf: np.ndarray, passages: float, at_once: int
+) -> DataFrame:
+    """All of the texts' ``passages``, with the ``scale`` that gives them equal lengths and one in total.
+
+    Those that have only common terms are folded into rows of a triangle T, whose T + T' is their part of A'A
+    before the IDF: a ``term``, its ``partners`` and their ``sums``. The others stay rows of ``terms``.
+    """
+    by_frequency = np.append(0, 1 + np.argsort(idf[1:], kind="stable")).astype(np.int32)
+    ranks, common = np.argsort(by_frequency).astype(np.int32), min(len(idf), _COMMON_TERMS)
+    names = StructType.fromDDL(_MATRIX).names
+
+    def only(count: int, **columns: Sequence) -> dict:
+        return {name: columns.get(name, [None] * count) for name in names}
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        triangle = np.zeros((common, common))
+        for rows in _passage_rows(batches, cutter, at_once):
+            rows = rows[np.argsort(-np.count_nonzero(rows, axis=1))]
+            columns = np.ascontiguousarray(np.sort(ranks.take(rows), axis=1).T[::-1])
+            weights = 1 / (_squared_lengths(columns, idf[by_frequency]) * passages)
+            rare = columns[0] >= common
+            _add_pairs(triangle, columns.compress(~rare, axis=1), weights[~rare])
+            if rare.any():
+                terms = pa.FixedSizeListArray.from_arrays(rows[rare].ravel(), rows.shape[1])
+                yield only(len(terms), terms=terms, scale=np.sqrt(weights[rare]))
+        met = np.flatnonzero(triangle.any(axis=1))
+        for some in np.split(met, range(_TERMS_AT_ONCE, len(met), _TERMS_AT_ONCE)):
+            partners = [by_frequency[np.flatnonzero(row)].tobytes() for row in triangle[some]]
+            sums = [row[row != 0].astype(np.float32).tobytes() for row in triangle[some]]
+            yield only(len(some), term=by_frequency[some], partners=partners, sums=sums)
+
+    return map_batches(numbered, fold, _MATRIX)
+
+
+def _add_row_products(total: np.ndarray, batch: pa.RecordBatch, weighted: np.ndarray) -> None:
+    rows = pc.list_flatten(batch["terms"]).to_numpy().reshape(len(batch), -1)
+    projected = _summed(weighted, rows) * batch["scale"].to_numpy()[:, None] ** 2
+    passages, terms = np.nonzero(rows)[0], rows[rows > 0].astype(np.int64)
+    for dimension, values in enumerate(np.ascontiguousarray(projected.T)):
+        total[:, dimension] += np.bincount(terms, values[passages], len(total))
+
+
+def _add_triangle_products(total: np.ndarray, batch: pa.RecordBatch, weighted: np.ndarray) -> None:
+    terms, partners = batch["term"].to_numpy(), np.frombuffer(b"".join(batch["partners"].to_pylist()), np.int32)
+    owners = np.repeat(np.arange(len(terms)), pc.binary_length(batch["partners"]).to_numpy() // partners.itemsize)
+    is_met = np.bincount(partners, minlength=len(total)) > 0
+    block = np.zeros((len(terms), is_met.sum()), np.float32)
+    block[owners, (np.cumsum(is_met) - 1)[partners]] = np.frombuffer(b"".join(batch["sums"].to_pylist()), np.float32)
+    np.add.at(total, terms, (block @ weighted[is_met]).astype(total.dtype))
+    total[is_met] += block.T @ weighted[terms]
 
 
 def _gram_product(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -142,12 +230,12 @@ def _gram_product(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.n
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         total = np.zeros(weighted.shape)
-        for batch in filter(len, batches):
-            rows = pc.list_flatten(batch["terms"]).to_numpy().reshape(len(batch), -1)
-            projected = _summed(weighted, rows) * batch["scale"].to_numpy()[:, None] ** 2
-            passages, terms = np.nonzero(rows)[0], rows[rows > 0].astype(np.int64)
-            for dimension, values in enumerate(np.ascontiguousarray(projected.T)):
-                total[:, dimension] += np.bincount(terms, values[passages], len(total))
+        for batch in batches:
+            rows, folded = batch.filter(batch["terms"].is_valid()), batch.filter(batch["terms"].is_null())
+            if len(rows):
+                _add_row_products(total, rows, weighted)
+            for first in range(0, len(folded), _TERMS_AT_ONCE):
+                _add_triangle_products(total, folded.slice(first, _TERMS_AT_ONCE), weighted)
         met = np.flatnonzero(total.any(axis=1))
         yield {"term": met, "sums": pa.FixedSizeListArray.from_arrays(total[met].ravel(), total.shape[1])}
 
@@ -159,7 +247,10 @@ def _gram_product(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.n
 
 
 def right_singular_vectors(matrix: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
-    """The leading ``rank`` of them, as columns. A row of the matrix is ``scale`` times the TF-IDF of its ``terms``."""
+    """The leading ``rank`` of them, as columns. A row of the matrix is ``scale`` times the TF-IDF of its ``terms``.
+
+    Rows without ``terms`` stand for many that have been folded together.
+    """
     product = np.random.default_rng(0).standard_normal((len(idf), min(rank + _OVERSAMPLING, len(idf))))
     for _ in range(_POWER_ITERATIONS + 1):
         basis = np.linalg.qr(product).Q
@@ -172,16 +263,21 @@ def fit_latent_space(
 ) -> LatentSpace:
     """A space in which to search the texts of ``corpus`` for those of ``queries``.
 
-    Frequencies are counted over all passages. The SVD sees about ``fit_passages`` of each side at most,
-    and gives both sides the same total weight: the queries make it span what is looked for, and the corpus
+    Frequencies and the SVD cover every passage; ``fit_passages`` is only how many a task holds at a time.
+    Both sides have the same total weight: the queries make the space span what is looked for, and the corpus
     adds the directions in which ordinary text differs from them.
     """
-    sides = [(texts, _passage_frequencies(texts.select("text"), cutter)) for texts in (corpus, queries)]
+    numbered = [_numbered(texts, cutter) for texts in (corpus, queries)]
+    sides = [(texts, _passage_frequencies(texts, cutter, fit_passages)) for texts in numbered]
     frequencies = sum(counts for _, counts in sides)
     idf = np.log((frequencies[0] + 1) / frequencies.clip(min=1))
     idf[0] = 0
-    corpus_rows, query_rows = (_matrix_rows(texts, cutter, idf, counts[0], fit_passages) for texts, counts in sides)
-    tasks = 1 + int(sum(min(counts[0], fit_passages) for _, counts in sides)) // _PASSAGES_PER_TASK
-    matrix = materialize(corpus_rows.union(query_rows).repartition(tasks))
+    # Every task hands on sums of about the same size, however few passages it has, so tasks are merged.
+    tasks = [1 + int(counts[0]) // _PASSAGES_PER_TASK for _, counts in sides]
+    corpus_rows, query_rows = (
+        _matrix_rows(texts.coalesce(count), cutter, idf, counts[0], fit_passages)
+        for (texts, counts), count in zip(sides, tasks)
+    )
+    matrix = materialize(corpus_rows.union(query_rows)).coalesce(max(tasks))
     term_vectors = right_singular_vectors(matrix, idf, rank) * idf[:, None]
     return LatentSpace(cutter, idf, np.ascontiguousarray(term_vectors, np.float32))

@@ -3,10 +3,13 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from playledger.llm import latent_space
 from playledger.llm.decontamination import LeakSearch, Subsequence, contamination_report, drop_contaminated, find_leaks
-from playledger.llm.latent_space import right_singular_vectors
+from playledger.llm.latent_space import PassageCutter, fit_latent_space, right_singular_vectors
+from playledger.llm.words import Words
 from tests.compare import tuples
 from tests.llm.corpus import keyed, prose, table, words
 
@@ -48,6 +51,23 @@ def test_the_distributed_svd_finds_the_leading_subspace(spark):
     assert np.linalg.svd(exact @ found).S == pytest.approx(1, abs=1e-3)
 
 
+@pytest.mark.parametrize("common_terms", [4096, 15])
+def test_the_space_is_that_of_a_dense_svd_of_every_passage(spark, monkeypatch, common_terms):
+    monkeypatch.setattr(latent_space, "_COMMON_TERMS", common_terms, raising=False)
+    pick, known = random.Random(3), [f"word{number}" for number in range(19)]
+    sides = [[pick.choices([*known, "unknown"], k=pick.randrange(40)) for _ in range(size)] for size in (200, 30)]
+    passages = [[text[at : at + 8] for text in side for at in range(0, max(len(text) - 4, 1), 4)] for side in sides]
+    counts = [np.array([[passage.count(word) for word in known] for passage in side]) for side in passages]
+    idf = np.log((sum(map(len, counts)) + 1) / np.count_nonzero(np.vstack(counts), axis=0))
+    units = [rows * idf / np.linalg.norm(rows * idf, axis=1, keepdims=True).clip(min=1e-9) for rows in counts]
+    exact = np.linalg.svd(np.vstack([rows / len(rows) ** 0.5 for rows in units]), full_matrices=False).Vh[:4]
+
+    corpus, queries = (table(spark, list(enumerate(map(" ".join, side)))) for side in sides)
+    cutter = PassageCutter(pd.Index(Words.of(known).hashes), passage_words=8)
+    found = fit_latent_space(corpus, queries, cutter, rank=4, fit_passages=50).term_vectors[1:] / idf[:, None]
+    assert found @ found.T == pytest.approx(exact.T @ exact, abs=1e-4)
+
+
 def test_recall_against_a_full_scan_with_far_fewer_dimensions_than_passages(spark):
     texts = {number: prose(f"clean {number}", 120) for number in range(150)}
     for number, item in enumerate(ITEMS):
