@@ -1,8 +1,10 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else. The junk is made up."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from playledger.llm import latent_space
 from playledger.sources.scratch import materialize
 from tests.compare import tuples
 from tests.llm.corpus import prose, table
@@ -36,5 +38,21 @@ def test_each_stage_drops_its_own_cases_from_what_the_last_one_kept(spark, corpu
     assert tuples(corpus_pipeline.STAGES[-1][1](spark, docs, folder), "doc_id") == list(zip(sorted(ids)))
 
 
+def test_every_passage_of_a_large_corpus_weighs_in_the_decontamination_model(spark, corpus_dir, monkeypatch):
+    solve, weights = latent_space.right_singular_vectors, []
+
+    def watched(matrix, idf, rank):
+        weights.extend(np.diag(latent_space._gram_product(matrix, idf, np.eye(len(idf))))[1:])
+        return solve(matrix, idf, rank)
+
+    monkeypatch.setattr(latent_space, "right_singular_vectors", watched)
+    # Each text has 4,000 passages, of which only the first holds a word of the benchmark.
+    known = sorted(set(QUESTION.lower().replace(".", "").split()))
+    folder = corpus_dir([(word + " x" * (16 * 4001 - 1), n) for n, word in enumerate(known)], [])
+    kept = corpus_pipeline.keep_uncontaminated(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert kept.count() == len(known)
+    assert sum(weights) - 1 == pytest.approx(1 / 4000, rel=2e-3)
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir([], [])).collect() == []
