@@ -1,34 +1,49 @@
 """Writing events as JSON for a product-analytics service, each of them once."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import DAY_US, MILLISECOND_US, floor_div
+from playledger.functions.dates import DAY_US, HOUR_US, MILLISECOND_US, floor_div
 from playledger.operators.screening import screened
-from playledger.sources.scratch import cached
-from playledger.sources.tables import StoredTable, distinct_periods
+from playledger.operators.sizing import is_crowded, periods_into_tasks
+from playledger.sources.tables import StoredTable
 from playledger.vocabulary import TIME_US, USER
 
 DEFAULT_BATCH_SIZE = 1000
+# About 25 MB of JSON. A larger run is written with gzip.
+MAX_PLAIN_EVENTS = 100_000
 
 EVENT_PROPERTIES = ("placement", "revenue_usd", "product_id")
 USER_PROPERTIES = ("country", "payer_segment")
 
-# What an insert id is made of. Time comes first, as it is far quicker to sort by than text.
-_INSERT_ID_PARTS = (TIME_US, USER)
+# What an insert id is made of. The user comes first, as events in that order compress far better.
+_INSERT_ID_PARTS = (USER, TIME_US)
 _RECEIPT = "insert_id string, user_id string, time bigint, event_type string"
 
 
-def _one_per_insert_id(timeline: DataFrame) -> DataFrame:
-    """One event per user and microsecond. The smallest is kept, so that a retry picks the same one."""
-    details = F.struct(*(name for name in timeline.columns if name not in _INSERT_ID_PARTS))
-    return timeline.groupBy(*_INSERT_ID_PARTS).agg(F.min(details).alias("kept")).select(USER, TIME_US, "kept.*")
+def _rows_per_day(events: DataFrame) -> Counter:
+    """The calendar bounds the number of days."""
+    return Counter(dict(events.groupBy("day").count().dropna().collect()))
+
+
+def _one_per_insert_id(events: DataFrame, rows_per_day: Counter, in_burst: Column) -> DataFrame:
+    """One event per user and microsecond, arranged by day. The smallest is kept, so that a retry picks the same one.
+
+    A user's hour stays in one task, unless its rows are ``in_burst``: those lose their copies first and are spread out.
+    """
+    thinned = events.where(~in_burst).union(events.where(in_burst).distinct())
+    moment = F.when(in_burst, F.col(TIME_US)).otherwise(floor_div(TIME_US, HOUR_US))
+    arranged = periods_into_tasks(thinned, "day", rows_per_day, USER, moment)
+    keys = ["day", *_INSERT_ID_PARTS]
+    details = F.struct(*(name for name in events.columns if name not in keys))
+    return arranged.groupBy(*keys, "_task").agg(F.min(details).alias("kept")).select(*keys, "kept.*")
 
 
 def export_events(
@@ -101,7 +116,8 @@ class Exporter:
 
     An insert id contains its event's time, so all its copies fall on the same day. A run opens just
     those days of the record and shuffles just the entries that may match, so its cost follows its own
-    size, and it needs no watermark after which a late copy would slip by.
+    size, and it needs no watermark after which a late copy would slip by. One shuffle drops
+    the repeats, drops what was sent and arranges the rest by day.
     """
 
     spark: SparkSession
@@ -115,7 +131,10 @@ class Exporter:
 
     @cached_property
     def outbox(self) -> StoredTable:
-        """JSON lines in one folder per ``run``. A line is a batch, or one event if there is no ``batch_size``."""
+        """JSON lines in one folder per ``run``. A line is a batch, or one event if there is no ``batch_size``.
+
+        The files of a run with more than ``MAX_PLAIN_EVENTS`` are compressed, and end in ``.gz``.
+        """
         columns, file_format = ("value string", "text") if self.batch_size else (_RECEIPT, "json")
         return StoredTable(
             self.spark, f"{self.path}/outbox", partition_by="run", schema=f"{columns}, run int", file_format=file_format
@@ -133,10 +152,12 @@ class Exporter:
         """Export one event for each insert id in ``timeline`` that no earlier run has exported."""
         self._complete_outbox()
         notes = (notes or {}) | {"run": self.sent.notes.get("run", 0) + 1}
-        events = _one_per_insert_id(timeline).select(*timeline.columns, floor_div(TIME_US, DAY_US).alias("day"))
-        with cached(events):
-            days = distinct_periods(events, "day") if self.sent.exists else []
-            self.sent.append(self._unsent(events, days) if days else events, notes)
+        events = timeline.withColumn("day", floor_div(TIME_US, DAY_US))
+        rows_per_day = _rows_per_day(events)
+        days = sorted(rows_per_day) if self.sent.exists else []
+        in_burst = is_crowded(events, rows_per_day.total(), USER, floor_div(TIME_US, HOUR_US))
+        choose = self._unsent if days else _one_per_insert_id
+        self.sent.append(choose(events, rows_per_day, in_burst).select(*events.columns), notes, arranged=True)
         self._complete_outbox()
         self.sent.compact(days)
 
@@ -145,9 +166,12 @@ class Exporter:
         if run > self.outbox.notes.get("run", 0):
             events = export_events(self.sent.read_latest())
             lines = json_batches(events, self.batch_size) if self.batch_size else _nest_properties(events)
-            self.outbox.append(lines.withColumn("run", F.lit(run)), {"run": run}, arranged=True)
-
-    def _unsent(self, events: DataFrame, days: list[int]) -> DataFrame:
-        earlier = screened(self.sent.read(days), events, _INSERT_ID_PARTS)
-        # The record only grows, so it is never broadcast.
-        return events.join(earlier.hint("merge"), list(_INSERT_ID_PARTS), "left_anti").select(*events.columns)
+            codec = "gzip" if events.count() > MAX_PLAIN_EVENTS else None
+            self.outbox.append(lines.withColumn("run", F.lit(run)), {"run": run}, arranged=True, compression=codec)
+
+    def _unsent(self, events: DataFrame, rows_per_day: Counter, in_burst: Column) -> DataFrame:
+        recorded = self.sent.read(rows_per_day).select("day", *_INSERT_ID_PARTS)
+        earlier = screened(recorded, events, _INSERT_ID_PARTS).withColumn("_is_new", F.lit(False))
+        # An entry of the record is smaller than any new event, so it displaces those with its insert id.
+        both = events.select(F.lit(True).alias("_is_new"), "*").unionByName(earlier, allowMissingColumns=True)
+        return _one_per_insert_id(both, rows_per_day + _rows_per_day(recorded), in_burst).where("_is_new")

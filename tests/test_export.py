@@ -1,15 +1,18 @@
 """The JSON that is exported, and that nothing is exported twice."""
 
+import gzip
 import json
+import re
 import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from playledger.plans import export
 from playledger.sources import exports
 from playledger.streaming.export import stream_export_dedupe
-from tests.compare import assert_same_rows, defined
+from tests.compare import assert_same_rows, defined, executed_plans, tuples
 from tests.feeds import ad, buy, day, deliver, micros, play
 
 # A made-up id with characters that JSON has to escape.
@@ -95,6 +98,36 @@ def test_many_small_batches_open_only_their_own_day_and_leave_few_files(spark, d
     assert len(list(Path(out_dir, "live_export", "_history", "sent").iterdir())) == 2
 
 
+def timeline(spark, count: int, user: str = "string(id % 50)", time: str = "id * 2000000"):
+    texts = (f"'x' AS {name}" for name in ("event_name", "country", "placement", "product_id", "payer_segment"))
+    identity = f"{user} AS user_pseudo_id", f"{time} AS event_timestamp_us"
+    return spark.range(count).selectExpr(*identity, *texts, "0.5D AS revenue_usd")
+
+
+def test_a_large_run_is_shuffled_once_and_compressed(spark, out_dir, configured):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    exporter = exports.Exporter(spark, out_dir)
+    exporter.run(timeline(spark, 10))
+    with executed_plans(spark) as plans:
+        exporter.run(timeline(spark, 120_010))
+    assert tuples(exporter.receipts().distinct().groupBy("run").count()) == [(1, 10), (2, 120_000)]
+    assert len(re.findall(r"^\(\d+\) Exchange\nInput.*user_pseudo_id", "\n".join(plans), re.MULTILINE)) == 1
+    stored = b"".join(file.read_bytes() for file in Path(out_dir).glob("outbox/run=2/part-*"))
+    text = gzip.decompress(stored)
+    assert sum(len(json.loads(line)["events"]) for line in text.splitlines()) == 120_000
+    assert len(stored) < len(text) / 5
+
+
+def test_a_burst_of_one_user_is_spread_over_many_tasks_and_sent_once(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("playledger.operators.sizing.ROWS_PER_TASK", 1000)
+    exporter = exports.Exporter(spark, out_dir)
+    for count in (3000, 8000):
+        exporter.run(timeline(spark, count, "'hot'", "least(id, 3999)"))
+    assert tuples(exporter.receipts(), "insert_id", "run") == sorted((f"hot-{n}", 1 + n // 3000) for n in range(4000))
+    files = exporter.sent.read().select(F.input_file_name().alias("file"))
+    assert max(size for _, size in tuples(files.groupBy("file").count())) < 1200
+
+
 def test_batches_can_be_handed_to_a_sender(spark, tmp_path):
     batches = spark.range(5, numPartitions=2).selectExpr("string(id) AS value")
     exports.deliver(batches, lambda text: (tmp_path / uuid.uuid4().hex).write_text(text))
