@@ -1,7 +1,10 @@
 """Streams end with the batch result, whatever the batching, the lateness and the stops in between."""
 
+import gzip
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -37,6 +40,15 @@ def test_batches_and_stops_do_not_change_the_result(spark, data_dir, tmp_path, s
     assert_same_rows(result.drop(*free_columns), defined(job.__name__, data_dir).drop_columns(free_columns))
 
 
+def test_a_backlog_is_exported_compressed_beside_small_plain_batches(spark, data_dir, out_dir):
+    stream_export_dedupe(spark, deliver(data_dir, game_events=[play("a", 0, at=0)]), out_dir)
+    backlog = [play("a", 0, at=second) for second in range(110_000)]
+    assert stream_export_dedupe(spark, deliver(data_dir, game_events=backlog), out_dir).count() == len(backlog)
+    stored = b"".join(file.read_bytes() for file in Path(out_dir).glob("live_export/outbox/run=2/part-*"))
+    ids = sorted(json.loads(line)["insert_id"] for line in gzip.decompress(stored).splitlines())
+    assert ids == [f"a-{micros(0, second)}" for second in range(1, len(backlog))]
+
+
 def test_a_late_purchase_settles_an_attempt_from_the_day_before(spark, data_dir, out_dir):
     attempt = play("a", 0, "iap_attempt", at=86_399, event_params=[param("product_id", string_value="coins_small")])
     open_attempt = stream_checkout_outcomes(spark, deliver(data_dir, game_events=[attempt]), out_dir)
