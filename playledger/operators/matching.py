@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import floor_div
 from playledger.functions.events import named
+from playledger.operators.sizing import hashed_into_tasks
 from playledger.vocabulary import TIME_US
 
 
@@ -48,6 +49,8 @@ def match_nearest(
     or maximum then hands it on. A window covers one key and one cell of ``cell_us``, and repeats are
     dropped first, so it holds at most one row per name and microsecond however hot the key is.
     A partner whose reach crosses a cell border is copied into the neighbouring cell.
+
+    The events are counted first, so that more of them make more tasks and not larger ones.
     """
     if any(abs(partner.farthest_us - partner.nearest_us) > cell_us for partner in partners.values()):
         raise ValueError("a cell must be at least as long as every partner's tolerance")
@@ -57,15 +60,11 @@ def match_nearest(
         return F.col(TIME_US) - F.coalesce(*shifts, F.lit(0))
 
     near_cell, far_cell = floor_div("_serves_from", cell_us), floor_div(shifted("farthest_us"), cell_us)
-    placed = (
-        events.where(named(anchor, *(partner.event_name for partner in partners.values())))
-        .select(TIME_US, *keys, "event_name")
-        .dropna()
-        .withColumn("_serves_from", shifted("nearest_us"))
-        .withColumn("_cell", F.explode(F.sequence(near_cell, far_cell)))
-        # One shuffle serves both the removal of repeats and the windows.
-        .repartition("_cell", *keys)
-        .distinct()
-    )
+    names = [anchor, *(partner.event_name for partner in partners.values())]
+    usable = events.where(named(*names)).select(TIME_US, *keys, "event_name").dropna()
+    serving = usable.withColumn("_serves_from", shifted("nearest_us"))
+    in_cells = serving.withColumn("_cell", F.explode(F.sequence(near_cell, far_cell)))
+    # One shuffle serves both the removal of repeats and the windows.
+    placed = hashed_into_tasks(in_cells, usable.count(), "_cell", *keys).distinct()
     matched = placed.withColumns({name: _closest(p, ["_cell", *keys]) for name, p in partners.items()})
     return matched.where(named(anchor)).select(*keys, TIME_US, *partners)

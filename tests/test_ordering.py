@@ -53,6 +53,16 @@ def test_a_single_hot_key_is_spread_over_many_tasks(spark, many_slices):
         assert max(sizes.values()) < sizes.total() / 3
 
 
+def test_more_events_are_matched_in_more_tasks_than_the_session_has_shuffle_partitions(spark, configured):
+    configured({"spark.sql.shuffle.partitions": "1"})
+    name = "if(id % 2 = 0, 'x', 'y') AS event_name"
+    events = spark.range(1_200_000).selectExpr(f"'hot' AS {USER}", name, f"id AS {TIME_US}")
+    matched = match_nearest(events, [USER], "y", {"before": Partner("x", -1, -9)}, cell_us=100)
+    right = matched.where(F.col("before") == F.col(TIME_US) - 1).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tuples(right.groupBy("task").count())]
+    assert sum(sizes) == 600_000 and max(sizes) <= 250_000
+
+
 def test_quantiles_match_numpy_in_every_group(spark, many_slices):
     rng = random.Random(2)
     sizes = {"hot": 900, None: 10, "pair": 2, "lone": 1}
