@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators import funnels, ordering, sampling
 from playledger.operators.matching import Partner, match_nearest
+from playledger.sources.scratch import materialize
 from playledger.vocabulary import TIME_US, USER
 from tests.compare import tuples
 
@@ -56,7 +57,8 @@ def test_a_single_hot_key_is_spread_over_many_tasks(spark, many_slices):
 def test_more_events_are_matched_in_more_tasks_than_the_session_has_shuffle_partitions(spark, configured):
     configured({"spark.sql.shuffle.partitions": "1"})
     name = "if(id % 2 = 0, 'x', 'y') AS event_name"
-    events = spark.range(1_200_000).selectExpr(f"'hot' AS {USER}", name, f"id AS {TIME_US}")
+    # Stored, since Spark would fold a literal user out of the keys and then shuffle again.
+    events = materialize(spark.range(1_200_000).selectExpr(f"'hot' AS {USER}", name, f"id AS {TIME_US}"))
     matched = match_nearest(events, [USER], "y", {"before": Partner("x", -1, -9)}, cell_us=100)
     right = matched.where(F.col("before") == F.col(TIME_US) - 1).select(F.spark_partition_id().alias("task"))
     sizes = [size for _, size in tuples(right.groupBy("task").count())]
