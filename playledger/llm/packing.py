@@ -8,19 +8,26 @@ greatest length.
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from playledger.llm.documents import identified_texts, map_batches, pieces
+from playledger.llm.documents import as_columns, identified_texts, map_batches, pieces
 from playledger.llm.tokenizer import Tokenizer
 from playledger.sources.scratch import materialize
 
-_DOCUMENT = ["doc_id", "text_hash"]
+_PIECES_PER_SHARD = 4096
+_SEQUENCES_AT_ONCE = 128
+
+_PIECE = ["doc_id", "text_hash", "token_start"]
+_CONTENTS = "doc_id long, text_hash long, token_start long, n_tokens int, ids binary"
 _SEQUENCE = ["sequence_id", "capacity", "sequence_tokens"]
 _PLACEMENTS = (
     "doc_id long, text_hash long, token_start long, n_tokens int, "
@@ -69,20 +76,62 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> Packing:
     return Packing(sequences, offsets, filled, [min(holding(tokens), key=costs.get) for tokens in filled])
 
 
-def _tokenized(documents: DataFrame, tokenizer: Tokenizer, with_ids: bool) -> DataFrame:
+def _id_type(tokenizer: Tokenizer) -> np.dtype:
+    return np.min_scalar_type(tokenizer.greatest_id)
+
+
+def _tokenized(documents: DataFrame, tokenizer: Tokenizer, longest: int) -> DataFrame:
+    """The pieces of every document. Their ``ids`` are bytes, which Spark moves far more cheaply than arrays."""
+    id_type = _id_type(tokenizer)
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encode = tokenizer.encoder()
-        for piece in pieces(batches):
-            encoded = map(encode, piece["text"].to_pylist())
-            tokens = list(encoded if with_ids else map(len, encoded))
-            yield {"doc_id": piece["doc_id"], "text_hash": piece["text_hash"], "tokens": tokens}
+        for some in pieces(batches):
+            cut = []
+            for doc_id, text, text_hash in zip(*some.to_pydict().values()):
+                ids = np.array(encode(text), id_type)
+                for start in range(0, len(ids), longest):
+                    own = ids[start : start + longest]
+                    cut.append((doc_id, text_hash, start, len(own), own.tobytes()))
+            yield as_columns(cut, _CONTENTS)
+
+    return map_batches(identified_texts(documents).withColumn("text_hash", F.xxhash64("text")), tokenize, _CONTENTS)
+
+
+def _dealt(cut: DataFrame, pieces_per_shard: int) -> tuple[GroupedData, int]:
+    """The distinct pieces in shards, each with a task of its own, and the number of shards."""
+    stored = materialize(cut)
+    shards = max(1, math.ceil(stored.select(*_PIECE).distinct().count() / pieces_per_shard))
+    dealt = stored.withColumn("shard", F.pmod(F.xxhash64(*_PIECE), F.lit(shards)).cast("int"))
+    # One shuffle serves both the removal of repeats and the packing.
+    return dealt.repartitionById(shards, "shard").dropDuplicates(["shard", *_PIECE]).groupBy("shard"), shards
+
+
+def _placed(shard: pd.DataFrame, shards: int, costs: Mapping[int, float]) -> pd.DataFrame:
+    ordered = shard.sort_values(["n_tokens", *_PIECE], ascending=[False, True, True, True])
+    packing = best_fit(ordered["n_tokens"].tolist(), costs)
+    return ordered.drop(columns="shard").assign(
+        sequence_id=np.array(packing.sequences, np.int64) * shards + ordered["shard"],
+        offset=packing.offsets,
+        sequence_tokens=[packing.filled[sequence] for sequence in packing.sequences],
+        capacity=[packing.capacities[sequence] for sequence in packing.sequences],
+    )
+
 
-    texts = identified_texts(documents).withColumn("text_hash", F.xxhash64("text"))
-    return map_batches(texts, tokenize, f"doc_id long, text_hash long, tokens {'array<int>' if with_ids else 'long'}")
+def _filler(tokenizer: Tokenizer) -> Callable[[Iterable[bytes], int], np.ndarray]:
+    """A function from the ``ids`` of a sequence's pieces, in order, and its capacity to its padded tokens."""
+    id_type, end_of_text = _id_type(tokenizer), tokenizer.end_of_text
+
+    def fill(contents: Iterable[bytes], capacity: int) -> np.ndarray:
+        ids, padded = np.frombuffer(b"".join(contents), id_type), np.full(capacity, end_of_text, np.int32)
+        padded[: len(ids)] = ids
+        return padded
+
+    return fill
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float], pieces_per_shard: int = 4096
+    documents: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float], pieces_per_shard: int = _PIECES_PER_SHARD
 ) -> DataFrame:
     """Plan the sequences, given the cost of each permitted length. Only token counts are shuffled.
 
@@ -94,42 +143,8 @@ def pack_documents(
     Every document ends with the end-of-text token, which is all that a null or empty text has. Rows
     without an id are left out, repeated rows are packed once, and no rows give no rows.
     """
-    longest = max(costs)
-    counts = materialize(_tokenized(documents, tokenizer, with_ids=False).distinct())
-    starts = F.explode(F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(longest)))
-    size = F.least(F.col("tokens") - F.col("token_start"), F.lit(longest))
-    cut = counts.withColumn("token_start", starts).withColumn("n_tokens", size).drop("tokens")
-    shards = max(1, math.ceil(cut.count() / pieces_per_shard))
-
-    def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        ordered = shard.sort_values(["n_tokens", *_DOCUMENT, "token_start"], ascending=[False, True, True, True])
-        packing = best_fit(ordered["n_tokens"].tolist(), costs)
-        return ordered.drop(columns="shard").assign(
-            sequence_id=[sequence * shards for sequence in packing.sequences] + ordered["shard"],
-            offset=packing.offsets,
-            sequence_tokens=[packing.filled[sequence] for sequence in packing.sequences],
-            capacity=[packing.capacities[sequence] for sequence in packing.sequences],
-        )
-
-    dealt = cut.withColumn("shard", F.pmod(F.xxhash64(*_DOCUMENT, "token_start"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInPandas(pack, _PLACEMENTS)
-
-
-def _filled(documents: DataFrame, placements: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each planned sequence with its ``pieces`` in order and its padded ``input_ids``."""
-    longest = placements.agg(F.max("n_tokens")).first()[0] or 1
-    tokens = F.col("tokens")
-    cut = F.transform(
-        F.sequence(F.lit(0), F.size(tokens) - 1, F.lit(longest)),
-        lambda at: F.struct(at.cast("long").alias("token_start"), F.slice(tokens, at + 1, longest).alias("ids")),
-    )
-    key = [*_DOCUMENT, "token_start"]
-    contents = _tokenized(documents, tokenizer, with_ids=True).select(*_DOCUMENT, F.inline(cut)).dropDuplicates(key)
-    in_order = F.sort_array(F.collect_list(F.struct("offset", *key, "n_tokens", "ids"))).alias("pieces")
-    padding = F.array_repeat(F.lit(tokenizer.end_of_text), F.col("capacity") - F.col("sequence_tokens"))
-    # Grouping before the shuffle would not make the tokens fewer, only sort and copy them once more.
-    placed = placements.join(contents, key).repartition("sequence_id")
-    return placed.groupBy(*_SEQUENCE).agg(in_order).withColumn("input_ids", F.concat(F.flatten("pieces.ids"), padding))
+    dealt, shards = _dealt(_tokenized(documents, tokenizer, max(costs)).drop("ids"), pieces_per_shard)
+    return dealt.applyInPandas(lambda shard: _placed(shard, shards, costs), _PLACEMENTS)
 
 
 def token_sequences(documents: DataFrame, placements: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -138,9 +153,15 @@ def token_sequences(documents: DataFrame, placements: DataFrame, tokenizer: Toke
     Gives each ``sequence_id`` its ``input_ids``, padded to the capacity with end-of-text tokens, and the
     ``doc_ids`` and ``piece_lengths`` from which a trainer builds the attention mask.
     """
-    return _filled(documents, placements, tokenizer).select(
+    longest, fill = placements.agg(F.max("n_tokens")).first()[0] or 1, _filler(tokenizer)
+    contents = _tokenized(documents, tokenizer, longest).drop("n_tokens").dropDuplicates(_PIECE)
+    in_order = F.sort_array(F.collect_list(F.struct("offset", *_PIECE, "n_tokens", "ids"))).alias("pieces")
+    padded = F.udf(lambda ids, capacity: fill(ids, capacity).tolist(), "array<int>")
+    # Grouping before the shuffle would not make the tokens fewer, only sort and copy them once more.
+    placed = placements.join(contents, _PIECE).repartition("sequence_id")
+    return placed.groupBy(*_SEQUENCE).agg(in_order).select(
         "sequence_id",
-        "input_ids",
+        padded("pieces.ids", "capacity").alias("input_ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.n_tokens").alias("piece_lengths"),
     )
@@ -150,13 +171,19 @@ def build_sequences(documents: DataFrame, tokenizer: Tokenizer, costs: Mapping[i
     """Plan the sequences and fill them: the rows of ``pack_documents``, with one more column.
 
     The piece at ``offset`` 0 carries the padded ``input_ids`` of its whole sequence, and the others null, so that
-    every token is stored once.
+    every token is stored once. A sequence never leaves its shard, so the task that plans it fills it too:
+    texts are tokenised once and tokens shuffled once.
     """
-    placements = materialize(pack_documents(documents, tokenizer, costs))
-    filled = _filled(documents, placements, tokenizer)
-    # Attaching the tokens before the pieces become rows avoids a copy of them for each piece.
-    described = F.transform(
-        "pieces",
-        lambda piece: piece.dropFields("ids").withField("input_ids", F.when(piece["offset"] == 0, F.col("input_ids"))),
-    )
-    return filled.select(*_SEQUENCE, F.inline(described)).select(*placements.columns, "input_ids")
+    dealt, shards = _dealt(_tokenized(documents, tokenizer, max(costs)), _PIECES_PER_SHARD)
+    schema = StructType.fromDDL(f"{_PLACEMENTS}, input_ids array<int>")
+    fill, arrow_schema = _filler(tokenizer), to_arrow_schema(schema)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        placed = _placed(pa.Table.from_batches(batches).to_pandas(), shards, costs)
+        for _, some in placed.groupby(placed["sequence_id"] // (shards * _SEQUENCES_AT_ONCE)):
+            contents = some.groupby("sequence_id")["ids"].agg(list)
+            rows = zip(some["sequence_id"], some["offset"], some["capacity"])
+            tokens = [None if offset else fill(contents[sequence], capacity) for sequence, offset, capacity in rows]
+            yield pa.RecordBatch.from_pydict({**some, "input_ids": tokens}, arrow_schema)
+
+    return dealt.applyInArrow(build, schema)

@@ -33,6 +33,11 @@ class Tokenizer:
         """The first id after the vocabulary."""
         return len(self.rank_file.splitlines())
 
+    @property
+    def greatest_id(self) -> int:
+        """The greatest id that encoding can give, even if the rank file has gaps."""
+        return max([self.end_of_text, *map(int, self.rank_file.split()[1::2])])
+
     def encoding(self) -> tiktoken.Encoding:
         """The vocabulary, without special tokens, ready to encode and decode."""
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.rank_file.splitlines())}

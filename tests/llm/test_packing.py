@@ -1,13 +1,14 @@
 """Best fit by hand, and a round trip from texts to sequences and back."""
 
 import base64
+import re
 from collections import defaultdict
 
 import corpus_pipeline
-from playledger.llm.packing import Packing, best_fit, pack_documents, token_sequences, training_costs
+from playledger.llm.packing import Packing, best_fit, build_sequences, pack_documents, token_sequences, training_costs
 from playledger.llm.queries import SEQUENCE_COSTS, packed_sequences
 from playledger.llm.tokenizer import Tokenizer
-from tests.compare import tuples
+from tests.compare import executed_plans, tuples
 from tests.llm.corpus import prose, table
 
 # A made-up vocabulary in which every byte is a token.
@@ -58,6 +59,23 @@ def test_the_query_and_the_last_stage_return_the_padded_sequences_with_their_pla
         assert tuples(packed, *plan.columns) == tuples(plan)
 
 
+def test_building_sequences_tokenises_once_and_shuffles_the_tokens_once(spark, configured):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    texts = {number: prose(number, 1 + number % 50) for number in range(5000)}
+    documents = table(spark, [*texts.items(), (0, texts[0])])
+    with executed_plans(spark) as plans:
+        rows = build_sequences(documents, BYTES, COSTS).collect()
+    work = "\n".join(plans)
+    assert len(re.findall(r"^\(\d+\) MapInArrow", work, re.MULTILINE)) == 1
+    assert len(re.findall(r"^\(\d+\) Exchange\nInput.*\b(ids|first)#", work, re.MULTILINE)) == 1
+
+    sequences, restored = {row.sequence_id: row.input_ids for row in rows if row.offset == 0}, defaultdict(list)
+    for piece in sorted(rows, key=lambda row: row.token_start):
+        restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.n_tokens]
+    assert restored == {doc_id: [*text.encode(), BYTES.end_of_text] for doc_id, text in texts.items()}
+    assert sorted(row[:-1] for row in rows) == sorted(map(tuple, pack_documents(documents, BYTES, COSTS).collect()))
+
+
 def test_encoding_in_stretches_gives_the_tokens_of_the_whole_text():
     tokenizer, text = Tokenizer.load(), prose("text", 9000) + "\n\n  It's <|endoftext|> 玩"
     assert tokenizer.encoder()(text) == [*tokenizer.encoding().encode_ordinary(text), 50256]
