@@ -1,15 +1,75 @@
-"""Lasso logistic regression on a bounded table of yes-or-no features.
+"""Lasso logistic regression on a table of yes-or-no features.
 
 Each Newton step minimises a quadratic model of the loss by coordinate descent, over the features in use and the few
 that most want to enter (Friedman, Hastie and Tibshirani, "Regularization paths for generalized linear models via
-coordinate descent", 2010). On so small a table, a Spark job per gradient would cost far more than the arithmetic.
+coordinate descent", 2010). A step needs only sums over the rows, which tasks compute and Spark adds up. A small
+table is gathered instead, since a Spark job per sum would cost far more than the arithmetic.
 """
 
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import islice
+from operator import methodcaller
+
 import numpy as np
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 
 _ENTERING = 16
 _SWEEPS = 30
+_DESCENT_STEPS = 50
 _MAX_STEPS = 2000
+_ROWS_PER_TASK = 50_000
+_ROWS_AT_ONCE = 4096
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Some rows of the table. Row ``i`` stands for ``counts[i]`` examples."""
+
+    features: np.ndarray
+    labels: np.ndarray
+    counts: np.ndarray
+
+    def groups(self, is_flipped: np.ndarray) -> np.ndarray:
+        """A number for each feature, shared by those that are equal in these rows once some are flipped."""
+        return _column_numbers(np.packbits(self.features ^ is_flipped, axis=0))
+
+    def design(self, is_flipped: np.ndarray, kept: np.ndarray) -> "_Block":
+        """The same rows with a constant feature for the intercept, followed by the ``kept`` ones."""
+        aligned = (self.features ^ is_flipped)[:, kept]
+        return replace(self, features=np.column_stack([np.ones(len(aligned), np.bool_), aligned]))
+
+    def _log_odds(self, parameters: np.ndarray) -> np.ndarray:
+        used = np.flatnonzero(parameters)
+        return np.einsum("ij,j->i", self.features[:, used], parameters[used])
+
+    def loss_and_slopes(self, parameters: np.ndarray) -> np.ndarray:
+        """The summed log loss, followed by its gradient."""
+        log_odds = self._log_odds(parameters)
+        errors = np.exp(-np.logaddexp(0, -log_odds)) - self.labels
+        loss = self.counts @ np.logaddexp(0, np.where(self.labels, -log_odds, log_odds))
+        return np.append(loss, np.einsum("i,ij->j", self.counts * errors, self.features))
+
+    def hessian(self, parameters: np.ndarray, free: np.ndarray) -> np.ndarray:
+        """That of the summed log loss, for the ``free`` parameters."""
+        chances = np.exp(-np.logaddexp(0, -self._log_odds(parameters)))
+        scaled = self.features[:, free] * np.sqrt(self.counts * chances * (1 - chances))[:, None]
+        return scaled.T @ scaled
+
+
+def _mapped(table: _Block | RDD, function: Callable[[_Block], _Block]) -> _Block | RDD:
+    return table.map(function) if isinstance(table, RDD) else function(table)
+
+
+def _reduced(table: _Block | RDD, function: Callable[[_Block], np.ndarray], combine: Callable = np.add) -> np.ndarray:
+    return table.map(function).treeReduce(combine) if isinstance(table, RDD) else function(table)
+
+
+def _column_numbers(*rows: np.ndarray) -> np.ndarray:
+    """A number for each column of these rows, which equal columns share."""
+    return np.unique(np.vstack(rows), axis=1, return_inverse=True)[1]
 
 
 def _quadratic_minimum(start: np.ndarray, slopes: np.ndarray, hessian: np.ndarray, penalties: np.ndarray) -> np.ndarray:
@@ -24,35 +84,65 @@ def _quadratic_minimum(start: np.ndarray, slopes: np.ndarray, hessian: np.ndarra
     return point
 
 
-def _newton_fit(
-    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float, tolerance: float
-) -> tuple[float, np.ndarray]:
-    design = np.column_stack([np.ones(len(features), np.bool_), features])
-    penalties = np.append(0.0, np.full(features.shape[1], penalty))
-    parameters, log_odds = np.zeros(len(penalties)), np.zeros(len(labels))
+def _solved_minimum(start: np.ndarray, slopes: np.ndarray, hessian: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """The same minimum from linear systems, as descent crawls when features differ in few of many noisy examples.
 
-    def cost(at: np.ndarray, odds: np.ndarray) -> float:
-        return counts @ np.logaddexp(0, np.where(labels, -odds, odds)) + penalties @ np.abs(at)
+    With fixed signs the penalty is linear. A weight leaves where it would change its sign, and once none
+    does, the one that gains most enters.
+    """
+    damped = hessian + 1e-10 * (1 + hessian.max()) * np.eye(len(start))
+    point, signs = start.copy(), np.sign(start * penalties)
+    for _ in range(_SWEEPS * len(start)):
+        used, move = (signs != 0) | (penalties == 0), np.zeros(len(start))
+        pulls = slopes + damped @ (point - start)
+        move[used] = -np.linalg.solve(damped[np.ix_(used, used)], (pulls + penalties * signs)[used])
+        reaches = np.divide(-point, move, out=np.ones(len(start)), where=(point + move) * signs < 0)
+        point += reaches.min() * move
+        if reaches.min() < 1:
+            point[reaches.argmin()] = signs[reaches.argmin()] = 0
+            continue
+        pulls += damped @ move
+        gains = np.where(used, 0, np.abs(pulls) - penalties)
+        if gains.max() <= 1e-7:
+            break
+        signs[gains.argmax()] = -np.sign(pulls[gains.argmax()])
+    return point
 
-    for _ in range(_MAX_STEPS):
-        chances = np.exp(-np.logaddexp(0, -log_odds))
-        slopes = np.einsum("i,ij->j", counts * (chances - labels), design)
+
+def _newton_fit(design: _Block | RDD, penalties: np.ndarray, tolerance: float) -> tuple[float, np.ndarray]:
+    def cost_and_slopes(at: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = _reduced(design, methodcaller("loss_and_slopes", at))
+        return sums[0] + penalties @ np.abs(at), sums[1:]
+
+    parameters = np.zeros(len(penalties))
+    cost, slopes = cost_and_slopes(parameters)
+    for number in range(_MAX_STEPS):
         gains = np.abs(slopes + penalties * np.sign(parameters)) - penalties * (parameters == 0)
         if gains.max() <= tolerance:
             return float(parameters[0]), parameters[1:]
 
         free = np.union1d(np.flatnonzero(parameters), [0, *np.argsort(-gains, kind="stable")[:_ENTERING]])
-        columns = design[:, free]
-        scaled = columns * np.sqrt(counts * chances * (1 - chances))[:, None]
+        hessian = _reduced(design, methodcaller("hessian", parameters, free))
+        minimum = _quadratic_minimum if number < _DESCENT_STEPS else _solved_minimum
         step = -parameters
-        step[free] += _quadratic_minimum(parameters[free], slopes[free], scaled.T @ scaled, penalties[free])
-        shift, before = np.einsum("ij,j->i", columns, step[free]), cost(parameters, log_odds)
-        while cost(parameters + step, log_odds + shift) > before:
-            step, shift = step / 2, shift / 2
-        parameters, log_odds = parameters + step, log_odds + shift
+        step[free] += minimum(parameters[free], slopes[free], hessian, penalties[free])
+        # Spark adds in any order, so the same cost may come back with other last digits.
+        while (reached := cost_and_slopes(parameters + step))[0] > cost * (1 + 1e-12):
+            step = step / 2
+        parameters, (cost, slopes) = parameters + step, reached
     raise ArithmeticError(f"the lasso did not settle in {_MAX_STEPS} steps")
 
 
+def _fit(table: _Block | RDD, penalty: float, tolerance: float) -> tuple[float, np.ndarray]:
+    is_flipped = (table.first() if isinstance(table, RDD) else table).features[0]
+    groups = _reduced(table, methodcaller("groups", is_flipped), _column_numbers)
+    firsts = np.unique(groups, return_index=True)[1]
+    design = _mapped(table, methodcaller("design", is_flipped, firsts))
+    intercept, weights = _newton_fit(design, np.append(0.0, np.full(len(firsts), penalty)), tolerance)
+    shares = (weights / np.bincount(groups))[groups]
+    return intercept + float(shares[is_flipped].sum()), np.where(is_flipped, -shares, shares)
+
+
 def fit_lasso(
     features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float, tolerance: float = 1e-3
 ) -> tuple[float, np.ndarray]:
@@ -64,9 +154,34 @@ def fit_lasso(
     Features that are equal or opposite in every row share their weight evenly. That costs the same as giving it
     to any one of them, and lets them outvote each other on new rows where they part.
     """
-    is_flipped = features[0]
-    aligned = features ^ is_flipped
-    _, firsts, groups = np.unique(np.packbits(aligned, axis=0), axis=1, return_index=True, return_inverse=True)
-    intercept, weights = _newton_fit(aligned[:, firsts], labels, counts, penalty, tolerance)
-    shares = (weights / np.bincount(groups))[groups]
-    return intercept + float(shares[is_flipped].sum()), np.where(is_flipped, -shares, shares)
+    return _fit(_Block(features, labels, counts), penalty, tolerance)
+
+
+def _packed(rows: Iterator[Row], at_once: int) -> Iterator[tuple[bytes, np.ndarray]]:
+    while some := list(islice(rows, at_once)):
+        patterns, counts = zip(*some)
+        yield b"".join(patterns), np.array(counts)
+
+
+def _unpacked(patterns: bytes, counts: np.ndarray, width: int) -> _Block:
+    bits = np.unpackbits(np.frombuffer(patterns, np.uint8).reshape(len(counts), -1), axis=1, count=width + 1)
+    return _Block(bits[:, 1:].view(np.bool_), bits[:, 0], counts)
+
+
+def fit_lasso_to_patterns(
+    patterns: DataFrame, width: int, penalty: float, tolerance: float = 1e-3
+) -> tuple[float, np.ndarray]:
+    """``fit_lasso`` for any number of rows, each a ``pattern`` and the ``count`` of examples that show it.
+
+    A pattern is the label and then ``width`` features, as bytes from ``numpy.packbits``.
+    """
+    rows, tasks = patterns.select("pattern", "count"), math.ceil(patterns.count() / _ROWS_PER_TASK)
+    if tasks == 1:
+        (whole,) = _packed(iter(sorted(rows.collect())), _ROWS_PER_TASK)
+        return _fit(_unpacked(*whole, width), penalty, tolerance)
+    dealt = rows.repartition(tasks, "pattern").sortWithinPartitions("pattern")
+    packed = dealt.rdd.mapPartitions(lambda own: _packed(own, _ROWS_AT_ONCE)).cache()
+    try:
+        return _fit(packed.map(lambda block: _unpacked(*block, width)), penalty, tolerance)
+    finally:
+        packed.unpersist()

@@ -11,18 +11,22 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.documents import texts_of, unused_name, whole_text
-from playledger.llm.lasso import fit_lasso
+from playledger.llm.documents import map_batches, texts_of, unused_name, whole_text
+from playledger.llm.lasso import fit_lasso_to_patterns
 from playledger.llm.text_statistics import STATISTICS, text_statistics
-from playledger.llm.training import labelled_sample
+from playledger.llm.training import usable_labels
+from playledger.operators.screening import screened
 from playledger.sources.scratch import materialize
 
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
+_EXAMPLES_PER_TASK = 50_000
+_LABEL_SLOTS = 1 << 20
 
 # A statistic, "<=" or ">", and a bound.
 Condition = tuple[str, str, float]
@@ -78,9 +82,20 @@ def tree_rules(description: str) -> Iterator[Rule]:
         yield Rule.along([condition for _, condition in path])
 
 
-def _candidate_rules(examples: DataFrame, trees: int, depth: int) -> list[Rule]:
-    # Bagging follows the order of rows, so the bounded sample is given one that does not depend on the input's layout.
-    ordered = examples.coalesce(1).sortWithinPartitions("doc_id", "statistics")
+def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``label`` and ``statistics`` of every labelled document.
+
+    Texts that may have a label are measured where they lie, so only their statistics are shuffled to meet it.
+    """
+    known = materialize(usable_labels(labels.select(F.col("doc_id").cast("long").alias("doc_id"), "label")))
+    texts = screened(texts_of(documents), known, ["doc_id"], _LABEL_SLOTS)
+    measured = texts.select("doc_id", text_statistics(F.col("text")).alias("statistics"))
+    return materialize(measured.groupBy("doc_id").agg(F.max("statistics").alias("statistics")).join(known, "doc_id"))
+
+
+def _candidate_rules(examples: DataFrame, count: int, trees: int, depth: int) -> list[Rule]:
+    # Bagging follows the tasks and order of rows, so they are given ones that do not depend on the input's layout.
+    ordered = examples.repartition(math.ceil(count / _EXAMPLES_PER_TASK), "doc_id").sortWithinPartitions("doc_id")
     features = array_to_vector(F.array("statistics.*")).alias("features")
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=512, featureSubsetStrategy="0.5", minInstancesPerNode=2, seed=1
@@ -88,31 +103,29 @@ def _candidate_rules(examples: DataFrame, trees: int, depth: int) -> list[Rule]:
     return sorted(set(tree_rules(forest.fit(ordered.select("label", features)).toDebugString)))
 
 
-def _patterns(examples: DataFrame, rules: Sequence[Rule]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct combination of rules that hold and of a label, and the number of examples that show it.
+def _patterns(examples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each distinct ``pattern`` of a label and of rules that hold, and the ``count`` of examples that show it.
 
-    Only the sample's statistics are gathered. Most candidates will be discarded, so they are not compiled.
+    Most candidates will be discarded, so they are not compiled.
     """
-    sample = examples.select("label", "statistics.*").toArrow()
-    columns = {name: sample[name].to_numpy() for name in sample.column_names}
-    holding = [
-        np.all([(columns[name] > bound) == (side == ">") for name, side, bound in rule.conditions], axis=0)
-        for rule in rules
-    ]
-    packed, counts = np.unique(np.packbits([columns["label"] == 1, *holding], axis=0).T, axis=0, return_counts=True)
-    distinct = np.unpackbits(packed, axis=1, count=len(rules) + 1)
-    return distinct[:, 1:].view(np.bool_), distinct[:, 0], counts
+    conjunctions = [rule.conditions for rule in rules]
+
+    def pack(batch: pa.RecordBatch) -> dict:
+        columns = {name: batch[name].to_numpy() for name in batch.column_names}
+        holding = [
+            np.all([(columns[name] > bound) == (side == ">") for name, side, bound in conditions], axis=0)
+            for conditions in conjunctions
+        ]
+        return {"pattern": [bits.tobytes() for bits in np.packbits([columns["label"] == 1, *holding], axis=0).T]}
+
+    packed = map_batches(examples.select("label", "statistics.*"), lambda batches: map(pack, batches), "pattern binary")
+    return materialize(packed.groupBy("pattern").count())
 
 
 def fit_rule_ensemble(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 50_000,
-    trees: int = 24,
-    depth: int = 5,
-    penalty: float = 0.5,
+    documents: DataFrame, labels: DataFrame, *, trees: int = 24, depth: int = 5, penalty: float = 0.5
 ) -> RuleEnsemble:
-    """Learn rules from at most ``max_examples`` of ``labels`` (``doc_id``, ``label``; 1 is good).
+    """Learn rules from all of ``labels`` (``doc_id``, ``label``; 1 is good).
 
     A greater lasso ``penalty`` leaves fewer rules. Null labels are ignored, and a repeated id counts once, with
     its wordiest text.
@@ -120,14 +133,12 @@ def fit_rule_ensemble(
     Without examples of both classes there is nothing to tell apart: the ensemble then has no rules, and
     gives every text the smoothed share of good examples, which is one half if there are none.
     """
-    sample = labelled_sample(documents, labels, max_examples)
-    measured = sample.select("doc_id", "label", text_statistics(F.col("text")).alias("statistics"))
-    examples = materialize(measured.groupBy("doc_id", "label").agg(F.max("statistics").alias("statistics")))
+    examples = _examples(documents, labels)
     good, bad = examples.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
-    rules = _candidate_rules(examples, trees, depth) if good and bad else []
+    rules = _candidate_rules(examples, good + bad, trees, depth) if good and bad else []
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
-    intercept, weights = fit_lasso(*_patterns(examples, rules), penalty)
+    intercept, weights = fit_lasso_to_patterns(_patterns(examples, rules), len(rules), penalty)
     return RuleEnsemble(intercept, {rule: float(weight) for rule, weight in zip(rules, weights) if weight})
 
 

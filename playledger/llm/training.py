@@ -15,15 +15,18 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """One ``label`` per ``doc_id``. Labels other than 0 and 1 are ignored, and of an id's conflicting labels 1 wins."""
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+    return usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` for at most ``max_examples`` labels, chosen by a hash of the id.
+    """``doc_id``, ``text`` and ``label`` for at most ``max_examples`` usable labels, chosen by a hash of the id.
 
-    Labels other than 0 and 1 are ignored, and of an id's conflicting labels 1 wins. The bound is what
-    allows the labels to be broadcast, so no text is shuffled.
+    The bound is what allows the labels to be broadcast, so no text is shuffled.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    distinct = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    chosen = materialize(distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    chosen = materialize(usable_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     return texts_of(documents).join(F.broadcast(chosen), "doc_id")
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 _SLOTS = 1 << 22
 
 
-def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], slots: int = _SLOTS) -> DataFrame:
     """Every row whose keys occur in ``wanted``, and a few others, so an exact join has to follow.
 
-    What is broadcast is the set of hash slots in use, which is bounded however large ``wanted`` grows.
+    What is broadcast is the set of hash ``slots`` in use, which is bounded however large ``wanted`` grows.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(slots))
     in_use = wanted.select(slot.alias("_slot")).distinct()
     return rows.join(F.broadcast(in_use), slot == F.col("_slot"), "left_semi")

@@ -57,6 +57,16 @@ def test_a_few_rules_tell_unseen_junk_from_prose(spark):
     assert kept.columns == documents.columns and tuples(kept, "doc_id") == [(n,) for n, score in scored if score >= 0.3]
 
 
+def test_rules_grown_in_several_tasks_do_not_depend_on_the_layout(spark, monkeypatch):
+    monkeypatch.setattr("playledger.llm.quality._EXAMPLES_PER_TASK", 40)
+    texts = [(n, prose(n, 20 + n % 90) if n % 4 else SPOILERS[n % 3](prose(n, 30))) for n in range(200)]
+    labels = table(spark, [(n, int(n % 4 > 0)) for n in range(150)], "doc_id int, label int")
+    ensemble = fit_rule_ensemble(table(spark, texts), labels)
+    # With a single slot, the texts without a label are measured as well.
+    monkeypatch.setattr("playledger.llm.quality._LABEL_SLOTS", 1)
+    assert ensemble.weights and fit_rule_ensemble(table(spark, texts[::-1], partitions=5), labels) == ensemble
+
+
 def test_the_noisy_or_gradient_is_that_of_its_loss():
     bags = toxicity._Bags(*map(np.array, ([True, False, True], [2, 3, 1], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 0])))
     at = np.array([0.7, 1.9, -2.0])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
-from playledger.llm.lasso import fit_lasso
+from playledger.llm.lasso import fit_lasso, fit_lasso_to_patterns
 
 ONE_FEATURE = np.array([[False], [False], [True], [True]]), np.array([0, 1, 0, 1]), np.array([30, 10, 5, 55])
 
@@ -46,3 +46,32 @@ def test_noisy_labels_give_the_weights_that_spark_finds(spark):
     intercept, weights = fit_lasso(features, labels, counts, penalty=6)
     assert [intercept, *weights] == pytest.approx([expected.intercept, *expected.coefficients.toArray()], abs=0.01)
     assert 2 <= np.count_nonzero(weights) < 24
+
+
+def test_a_table_too_large_to_gather_gives_the_same_weights(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    features, counts = draw.random((600, 12)) < 0.4, draw.integers(1, 5, 600)
+    labels = 2 * features[:, 0] - 3 * features[:, 1] + draw.logistic(size=600) > 0
+    # The opposite of the first feature, and a copy of the second that parts from it in a single row.
+    features = np.column_stack([features, ~features[:, 0], features[:, 1] ^ (np.arange(600) == 7)])
+    rows = list(zip(map(bytes, np.packbits(np.column_stack([labels, features]), axis=1)), counts.tolist()))
+    patterns = spark.createDataFrame(rows, "pattern binary, count long")
+
+    monkeypatch.setattr("playledger.llm.lasso._ROWS_PER_TASK", 100)
+    monkeypatch.setattr(type(patterns), "collect", lambda _: pytest.fail("the table was gathered"))
+    intercept, weights = fit_lasso_to_patterns(patterns, 14, penalty=6)
+    assert [intercept, *weights] == pytest.approx(np.append(*fit_lasso(features, labels, counts, penalty=6)), abs=1e-3)
+    assert weights[0] == -weights[12] > 0 and weights[1] != weights[13]
+
+
+def test_millions_of_noisy_examples_settle_although_their_features_nearly_agree():
+    draw = np.random.default_rng(2)
+    features = np.vstack([[True] * 40, [False] * 40, draw.random((150, 40)) < 0.5]).repeat(2, axis=0)
+    labels = np.arange(304) % 2
+    counts = np.append([400_000, 3_600_000, 900_000, 100_000], draw.integers(1, 30, 300))
+    intercept, weights = fit_lasso(features, labels, counts, penalty=0.5)
+
+    errors = counts * (1 / (1 + np.exp(-intercept - features @ weights)) - labels)
+    slopes, used = errors @ features, weights != 0
+    assert errors.sum() == pytest.approx(0, abs=2e-3) and np.abs(slopes).max() < 0.502
+    assert slopes[used] == pytest.approx(-0.5 * np.sign(weights[used]), abs=2e-3)

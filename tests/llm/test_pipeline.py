@@ -5,6 +5,8 @@ import pytest
 
 import corpus_pipeline
 from playledger.llm import latent_space
+from playledger.llm.quality import score_quality
+from playledger.llm.training import is_held_out
 from playledger.sources.scratch import materialize
 from tests.compare import tuples
 from tests.llm.corpus import prose, table
@@ -54,5 +56,20 @@ def test_every_passage_of_a_large_corpus_weighs_in_the_decontamination_model(spa
     assert sum(weights) - 1 == pytest.approx(1 / 4000, rel=2e-3)
 
 
+def test_every_label_of_a_large_corpus_weighs_in_the_quality_model(spark, tmp_path, monkeypatch):
+    is_good = "int(id % 4 > 0)"
+    text = f"if({is_good} = 1, 'A plain sentence.', '### | ###') AS text"
+    docs = spark.range(80_000).selectExpr("id AS doc_id", text, f"{is_good} AS quality")
+    docs.drop("quality").write.parquet(f"{tmp_path}/documents.parquet")
+    docs.drop("text").write.parquet(f"{tmp_path}/labels.parquet")
+    (_, bad), (_, good) = tuples(docs.where(~is_held_out()).groupBy("quality").count())
+
+    monkeypatch.setattr(corpus_pipeline, "drop_low_quality", lambda rows, rules, _: score_quality(rows, rules))
+    scored = corpus_pipeline.keep_good_quality(spark, docs.where("doc_id < 2"), str(tmp_path))
+    (_, junk), (_, sentence) = tuples(scored)
+    # The penalty leaves half an example of each class on the wrong side, so the scores tell how many there were.
+    assert (0.5 / junk, 0.5 / (1 - sentence)) == pytest.approx((bad, good), rel=5e-3)
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir([], [])).collect() == []
